@@ -1,0 +1,14 @@
+-- Rows, subscriptions and a sum for each table of the vault after both deliveries.
+WITH fact AS ${vault_fct_events}
+SELECT 'vault_stage' AS table_name, count(*) AS row_count, count(DISTINCT subscription_id) AS subscriptions,
+       sum(mrr_amount)::DECIMAL(28, 2) AS control_total
+FROM ${staged_feed(billing_feed_delta)}
+UNION ALL
+SELECT 'hub_subscription', count(*), count(DISTINCT subscription_hk), NULL FROM ${hub_subscription}
+UNION ALL
+SELECT 'sat_subscription_status', count(*), count(DISTINCT subscription_hk), sum(mrr_amount)::DECIMAL(28, 2)
+FROM ${sat_subscription_status}
+UNION ALL
+SELECT 'vault_fct_events', count(*), count(DISTINCT subscription_id), sum(mrr_amount)::DECIMAL(28, 2) FROM fact
+UNION ALL
+SELECT 'vault_mart_arr', count(*), NULL, sum(arr)::DECIMAL(28, 2) FROM ${annual_revenue(fact)}
