@@ -1,6 +1,6 @@
 """Taking landed billing files into the raw layer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.concurrency import side_by_side
@@ -8,9 +8,9 @@ from runrate.sources import landed_files
 from runrate.sources.warehouse import Warehouse
 
 
-def read_landed_folder(warehouse: Warehouse, folder: str) -> DataFrame:
+def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files in and below a folder, one row each. ``file_id`` is a hash of the file's path."""
-    texts = warehouse.spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
+    texts = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
     name = F.col("_metadata.file_path")
     return texts.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("csv_text"))
 

@@ -67,6 +67,7 @@ class Snapshot:
     partitioning: str | None = None
     folders: list[str] = field(default_factory=list)
     loads: Mapping[str, str] = field(default_factory=dict)
+    is_csv: bool = False
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -86,7 +87,7 @@ class Snapshot:
         if not paths:
             return empty_frame(self.table.spark, schema)
         reader = self.table.spark.read.schema(schema)
-        return reader.options(**CSV_READ_OPTIONS).csv(paths) if self.table.is_csv else reader.parquet(*paths)
+        return reader.options(**CSV_READ_OPTIONS).csv(paths) if self.is_csv else reader.parquet(*paths)
 
 
 class Table:
@@ -96,7 +97,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
-        self.is_csv = is_csv
+        self._is_csv = is_csv
         self._partitioning = partitioning
 
     def current(self) -> Snapshot:
@@ -161,7 +162,7 @@ class Table:
             kept = [name for name in current.folders if _partition_of(name) not in partitions]
         written = self._write(rows.select(*columns), f"v{current.version + 1:08d}-{uuid4().hex[:8]}", partitioning)
         loads = {**current.loads, load.source: load.id} if load else current.loads
-        return Snapshot(self, current.version + 1, columns, partitioning, kept + written, loads)
+        return Snapshot(self, current.version + 1, columns, partitioning, kept + written, loads, self._is_csv)
 
     def publish(self, snapshot: Snapshot) -> Snapshot:
         """Make a draft current. Raises ``FileExistsError`` if the table has changed since it was drafted."""
@@ -188,7 +189,7 @@ class Table:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             placed = rows.withColumn(_PARTITION, F.expr(partitioning)).hint("rebalance", _PARTITION)
             writer = placed.write.partitionBy(_PARTITION)
-        if self.is_csv:
+        if self._is_csv:
             writer.options(**CSV_WRITE_OPTIONS).csv(f"{self.path}/{name}")
         else:
             writer.parquet(f"{self.path}/{name}")
