@@ -119,7 +119,8 @@ def _vault(spark: SparkSession, options: argparse.Namespace) -> int:
         raise UsageError("--delivery goes with the raw step, or with no step at all")
     if options.delivery:
         load = vault_load.begin_delivery if options.step else vault_load.load_delivery
-        load(vault, spark.read.schema(FEED_SCHEMA).parquet(options.delivery), options.delivery_id, strict=options.strict)
+        feed = spark.read.schema(FEED_SCHEMA).parquet(options.delivery)
+        load(vault, feed, options.delivery_id, strict=options.strict)
     elif options.step:
         vault_load.run_step(vault, options.step)
     else:

@@ -7,7 +7,7 @@ from runrate.concurrency import side_by_side
 from runrate.functions.billing import is_annual, twelve_months_of
 from runrate.functions.parsing import parse_price
 from runrate.operators.counted import COPIES, count_by
-from runrate.operators.skew import lookup
+from runrate.operators.joins import lookup
 from runrate.sources.scratch import materialize
 from runrate.star.book import latest_records
 from runrate.star.staging import stage_billing

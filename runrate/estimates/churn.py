@@ -20,8 +20,8 @@ FEATURES = (*ATTRIBUTES, "tenure_band", "mrr_band")
 
 # Hashing keeps the model this size however many values occur, and gives unseen ones a weight near 0.
 HASHED_FEATURES = 2**12
-# The precision of the Gaussian prior on each weight; it keeps rare values from being learned by heart.
-PRIOR_PRECISION = 20.0
+# The ridge penalty on the standardised features, which lets the fit converge in about twenty passes.
+RIDGE_PENALTY = 0.02
 # Scores are rounded, so that the order in which tasks finish cannot show in them.
 SCORE_DECIMALS = 5
 
@@ -47,13 +47,10 @@ def fit(training: DataFrame) -> PipelineModel:
     prior = literal_frame(training.sparkSession, [(False, 1), (True, 1)], f"churned boolean, {COPIES} bigint")
     cells = count_by(training, *FEATURES, "churned").unionByName(prior, allowMissingColumns=True)
     cells = materialize(cells.withColumn("label", F.col("churned").cast("double")))
-    (example_count,) = cells.agg(F.sum(COPIES)).first()
     hasher = FeatureHasher(
         inputCols=list(FEATURES), categoricalCols=list(FEATURES), numFeatures=HASHED_FEATURES, outputCol="features"
     )
-    regression = LogisticRegression(
-        weightCol=COPIES, regParam=PRIOR_PRECISION / example_count, standardization=False, tol=1e-4
-    )
+    regression = LogisticRegression(weightCol=COPIES, regParam=RIDGE_PENALTY, tol=1e-4)
     return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
 
 

@@ -10,7 +10,7 @@ from runrate.functions.money import ratio
 from runrate.functions.periods import last_closed_month
 from runrate.history.versions import following, month_end_versions
 from runrate.operators.frames import union_all
-from runrate.operators.skew import lookup
+from runrate.operators.joins import lookup
 from runrate.sources.literals import literal_frame
 from runrate.sources.scratch import materialize
 

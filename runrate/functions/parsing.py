@@ -5,43 +5,43 @@ from pyspark.sql import functions as F
 
 from runrate.functions.money import MONEY
 
-PRICE_FORM = r"-?[0-9]{1,12}(?:\.[0-9]+)?"
+PRICE_FORM = r"-?[0-9]{1,12}(?:[.][0-9]+)?"
 WHOLE_NUMBER_FORM = r"-?[0-9]{1,9}"
 DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_FORM = DATE_FORM + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def is_filled(cell: Column | str) -> Column:
+def is_filled(column: str) -> Column:
     """Whether the cell holds more than spaces; null for a null cell."""
-    return F.trim(cell) != ""
+    return F.expr(f"trim(`{column}`) != ''")
 
 
-def parse_text(cell: Column | str) -> Column:
+def parse_text(column: str) -> Column:
     """The cell verbatim, or null if it is empty or only spaces."""
-    return F.when(is_filled(cell), F.col(cell) if isinstance(cell, str) else cell)
+    return F.expr(f"CASE WHEN trim(`{column}`) != '' THEN `{column}` END")
 
 
-def parse_price(cell: Column | str) -> Column:
+def parse_price(column: str) -> Column:
     """A plain decimal number, rounded half away from zero to cents."""
-    return _parse(cell, PRICE_FORM, MONEY)
+    return _parse(column, PRICE_FORM, MONEY)
 
 
-def parse_whole_number(cell: Column | str) -> Column:
+def parse_whole_number(column: str) -> Column:
     """An integer of up to nine digits."""
-    return _parse(cell, WHOLE_NUMBER_FORM, "int")
+    return _parse(column, WHOLE_NUMBER_FORM, "int")
 
 
-def parse_date(cell: Column | str) -> Column:
+def parse_date(column: str) -> Column:
     """A real day written ``yyyy-MM-dd``."""
-    return _parse(cell, DATE_FORM, "date")
+    return _parse(column, DATE_FORM, "date")
 
 
-def parse_time(cell: Column | str) -> Column:
+def parse_time(column: str) -> Column:
     """A real time written ``yyyy-MM-dd HH:mm:ss``, without a zone."""
-    return _parse(cell, TIME_FORM, "timestamp_ntz")
+    return _parse(column, TIME_FORM, "timestamp_ntz")
 
 
-def _parse(cell: Column | str, form: str, data_type: str) -> Column:
+def _parse(column: str, form: str, data_type: str) -> Column:
     """Cast only what fits the form: a cast alone would accept ``1e3`` as a price and ``2024`` as a date."""
-    trimmed = F.trim(cell)
-    return F.when(trimmed.rlike(rf"\A{form}\z"), trimmed.try_cast(data_type))
+    trimmed = f"trim(`{column}`)"
+    return F.expr(rf"CASE WHEN {trimmed} RLIKE r'\A{form}\z' THEN try_cast({trimmed} AS {data_type}) END")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.operators.components import connected_components
-from runrate.operators.skew import lookup
+from runrate.operators.joins import lookup
 from runrate.sources.scratch import materialize
 
 

@@ -8,7 +8,7 @@ from runrate.functions.money import MONEY, or_zero, ratio, total
 from runrate.functions.periods import month_key, seconds_between
 from runrate.model import BILLING_CYCLES, TIERS
 from runrate.operators.frames import with_values
-from runrate.operators.skew import lookup
+from runrate.operators.joins import lookup
 from runrate.operators.timeline import Timeline
 
 SECONDS_PER_DAY = 86_400

@@ -1,7 +1,7 @@
 """Reusable data checks. Each yields its offending rows, and passes if there are none."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runrate.operators.counted import COPIES, copies, count_by
 from runrate.operators.frames import union_all
-from runrate.operators.merge import without_keys_of
+from runrate.operators.joins import without_keys_of
 from runrate.sources.literals import literal_frame
 
 Tables = Mapping[str, DataFrame]

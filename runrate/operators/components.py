@@ -1,23 +1,30 @@
 """Connected components by randomised contraction.
 
-In each pass every node moves to the member of its closed neighbourhood with the smallest hash, and
-edges inside one merged node disappear. A new hash per pass shrinks any graph by a constant factor
-in expectation, so a chain of n nodes takes about log n passes, each on less data than the last.
-See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+In each pass every node moves to the connected node with the smallest hash that it can see, and
+edges inside one merged node disappear. A node sees at least its neighbours, so a new hash per pass
+shrinks any graph by a constant factor in expectation: a chain of n nodes takes about log n passes,
+each on less data than the last. See Bögeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020. A node also sees all it is joined to within one Arrow batch of edges, which
+saves the many nearly empty passes at the end.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.operators.skew import lookup
+from runrate.operators.joins import lookup
 from runrate.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as the columns ``a`` and ``b``.
 
-    Returns ``node`` and ``component`` for every node with an edge to another. The label is one of
-    the component's nodes, and is the same on every run. Passes go on until no edge is left.
+    Returns ``node`` and ``component`` for every node with an edge to another. The label is any one
+    of the component's nodes. Passes go on until no edge is left.
     """
     moves: list[DataFrame] = []
     edges = materialize(_without_loops_or_repeats(edges))
@@ -37,9 +44,26 @@ def _without_loops_or_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = edges.select(F.least(*ends).alias("offer"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    def hashed(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+
+    def merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns)
+            nodes = pc.unique(ends.sort().field("node"))
+            a, b = pc.index_in(ends.field("node"), nodes).to_numpy().reshape(2, -1)
+            # Nodes are numbered in hash order. Hook the larger root of each edge under the smaller, then flatten.
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "offer": nodes.take(root)})
+
+    offers = edges.select(hashed("a").alias("a"), hashed("b").alias("b")).mapInArrow(
+        merge_within_batches, edges.toDF("node", "offer").schema
+    )
+    return offers.groupBy("node").agg(F.min(hashed("offer"))["node"].alias("component"))
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame, probe: DataFrame) -> DataFrame:

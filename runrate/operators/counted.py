@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.operators.skew import lookup
+from runrate.operators.joins import lookup
 
 COPIES = "copies"
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.operators.frames import greatest_per_key, with_values
-from runrate.operators.skew import is_small, lookup
+from runrate.operators.joins import narrow_to_keys, without_keys_of
 from runrate.sources.warehouse import Load, Table
 
 
@@ -26,27 +26,12 @@ def refuse_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> None:
         raise RepeatedKeyError(f"the delivery repeats merge keys, for example {repeated.asDict()}")
 
 
-def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
-
-
-def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``, including all that have a null in their key."""
-    known = other.select(*keys)
-    wanted = rows.select(*keys).distinct()
-    if not is_small(known) and is_small(wanted):
-        # A few rows against a large table: filter the table by broadcast instead of shuffling it.
-        known = known.join(wanted, list(keys), "left_semi")
-    return lookup(rows, known.distinct(), keys, "left_anti")
-
-
 def insert_new_keys(table: Table, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
     """Add the rows whose key is not stored yet. Stored rows never change; repeats in ``rows`` all go in."""
     if table.has_applied(load):
         return
     if table.has_files():
-        rows = without_keys_of(rows, table.read(table.partitions_of(rows)), keys)
+        rows = without_keys_of(rows, _possible_matches(table, rows, keys), keys)
     table.append(rows, load)
 
 
@@ -54,12 +39,11 @@ def insert_new_rows(table: Table, rows: DataFrame, load: Load | None = None) ->
     """Add each distinct row that is not stored yet, comparing all columns with null equal to null."""
     if table.has_applied(load):
         return
-    fresh = rows.distinct()
+    seen = rows.withColumn("_is_new", F.lit(True))
     if table.has_files():
-        whole_row = F.struct(*rows.columns).alias("row")
-        stored = table.read(table.partitions_of(rows))
-        fresh = without_keys_of(fresh.select(whole_row), stored.select(whole_row), ["row"]).select("row.*")
-    table.append(fresh, load)
+        seen = seen.unionByName(_possible_matches(table, rows, rows.columns).withColumn("_is_new", F.lit(False)))
+    distinct = seen.groupBy(*rows.columns).agg(F.every("_is_new").alias("_is_new"))
+    table.append(distinct.where("_is_new").drop("_is_new"), load)
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
@@ -94,3 +78,15 @@ def add_to_totals(
     parts = table.read().unionByName(changes) if table.has_files() else changes
     totals = parts.groupBy(*groups).agg(*sums)
     table.replace(totals if keep is None else totals.where(keep), load=load)
+
+
+def _possible_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that may share a key with the delivery.
+
+    Most of a delivery is for new months and can match nothing. While its other rows are few, the
+    years of history that they reach into are scanned but not shuffled.
+    """
+    stored, delivered = table.current(), table.count_per_partition(rows)
+    shared = stored.partitions() & delivered.keys()
+    overlapping = rows.where(stored.partition_value().isin(shared))
+    return narrow_to_keys(stored.read(shared), overlapping, keys, sum(delivered[partition] for partition in shared))

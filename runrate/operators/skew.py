@@ -1,4 +1,4 @@
-"""Finding keys with too many rows for one task, and joining in spite of them."""
+"""Finding keys with too many rows for one task."""
 
 import math
 from collections.abc import Sequence
@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runrate.operators.sizes import is_small
+
 # A key is hot if it has more rows than this setting and more than one part in MAX_HOT_KEYS of all rows.
 HOT_KEY_SETTING = "spark.runrate.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 8192
 
 _PROBE_BUCKETS = 4 * MAX_HOT_KEYS
-_SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -24,12 +25,6 @@ class HotKeys:
     pieces: int
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The hot keys, null included, or ``None`` if there are none.
 
@@ -51,25 +46,3 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not hot_rows:
         return None
     return HotKeys(fingerprint.isin(list(hot_rows)), math.ceil(2 * sum(hot_rows.values()) / limit))
-
-
-def lookup(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", *, probe: DataFrame | None = None
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, with ``other``, which has few rows per key.
-
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``; null keys match nothing. Spark
-    broadcasts ``other`` if it is small. Beyond that, the rows of hot keys are salted over many
-    tasks and their partners copied to each. ``probe`` is a frame with about the same key
-    frequencies as ``rows`` that is cheaper to scan for hot keys.
-    """
-    hot = None if is_small(other) else find_hot_keys(rows if probe is None else probe, keys)
-    if hot is None:
-        joined = rows.join(other, list(keys), how)
-    else:
-        # The partition number spreads even identical rows, and is the same when a lost task runs again.
-        salt = F.when(hot.matches, F.pmod(F.spark_partition_id(), F.lit(hot.pieces))).otherwise(0)
-        every_salt = F.sequence(F.lit(0), F.when(hot.matches, hot.pieces - 1).otherwise(0))
-        copied = other.withColumn(_SALT, F.explode(every_salt))
-        joined = rows.withColumn(_SALT, salt).join(copied, [*keys, _SALT], how).drop(_SALT)
-    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))

@@ -8,7 +8,8 @@ from runrate.concurrency import side_by_side
 from runrate.functions.billing import is_annual, monthly_revenue
 from runrate.functions.money import or_zero, total
 from runrate.operators.counted import COPIES, count_by
-from runrate.operators.skew import lookup
+from runrate.operators.joins import lookup
+from runrate.operators.sizes import measured
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Release, Warehouse
 from runrate.star import marts
@@ -22,7 +23,7 @@ PUBLISHED = "published"
 def screen_billing(staged: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
     """Add each staged row's ``outcome``: the first reason to refuse it, or ``published``."""
     repeated = count_by(staged, "subscription_id").where(F.col(COPIES) > 1)
-    rows = lookup(staged, repeated, ["subscription_id"])
+    rows = lookup(staged, measured(repeated), ["subscription_id"])
     rows = lookup(rows, _sound_keys(customers, "customer_id", "country_code"), ["customer_id"], probe=staged)
     rows = lookup(rows, _sound_keys(plans, "plan_id", "plan_tier"), ["plan_id"], probe=staged)
     outcome = (

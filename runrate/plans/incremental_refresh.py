@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from runrate import model
 from runrate.concurrency import side_by_side
 from runrate.operators.frames import pair_up
-from runrate.operators.merge import upsert, without_keys_of
+from runrate.operators.joins import without_keys_of
+from runrate.operators.merge import upsert
+from runrate.sources.partitioning import UNDATED, year_of
 from runrate.sources.scratch import materialize
-from runrate.sources.warehouse import UNDATED, Release, Snapshot, Warehouse
+from runrate.sources.warehouse import Release, Snapshot, Warehouse
 from runrate.star import marts
 from runrate.star.book import latest_states
 from runrate.star.fact import events_of_distinct, lifecycle_events
@@ -55,17 +57,17 @@ def apply_extract(warehouse: Warehouse, billing: DataFrame, customers: DataFrame
 def restated_cells(before: DataFrame, after: DataFrame) -> DataFrame:
     """The cells that were added, removed or changed between two states of the revenue summary."""
     measures = {"active_subscriptions": "subscriptions", "total_mrr_usd": "mrr", "total_arr_usd": "arr"}
-    old, new = F.col("before"), F.col("after")
+    sides = ("before", "after")
+    old, new = map(F.col, sides)
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    shown = [F.col(side)[name].alias(f"{short}_{side}") for name, short in measures.items() for side in ("before", "after")]
+    shown = [F.col(side)[name].alias(f"{short}_{side}") for name, short in measures.items() for side in sides]
     cells = pair_up(before, after, marts.SUMMARY_CELL).where(~old.eqNullSafe(new))
     return cells.select(*marts.SUMMARY_CELL, change_type.alias("change_type"), *shown)
 
 
 def _restate_marts(release: Release, warehouse: Warehouse, events: Snapshot, months: set[str]) -> None:
     """Recompute the summary for the changed months and the ARR mart for their years; keep all other cells."""
-    years = {month.partition("-")[0] for month in months}
-    whole_years = [month for month in events.partitions() if month.partition("-")[0] in years]
+    years = set(map(year_of, months))
 
     def restate(mart: model.TableModel, period_key: str, periods: set[str], cells: DataFrame) -> None:
         table = warehouse.declared(mart)
@@ -74,6 +76,6 @@ def _restate_marts(release: Release, warehouse: Warehouse, events: Snapshot, mon
 
     side_by_side(
         warehouse.spark,
-        lambda: restate(model.MART_ARR, "year_key", years, marts.arr_mart(events.read(whole_years))),
+        lambda: restate(model.MART_ARR, "year_key", years, marts.arr_mart(events.read_years(years))),
         lambda: restate(model.MART_REVENUE, "month_key", months, marts.revenue_summary(events.read(months))),
     )

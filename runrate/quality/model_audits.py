@@ -11,7 +11,8 @@ from runrate.operators.assertions import Tables
 from runrate.operators.counted import COPIES, all_copies_of, copies, count_by
 from runrate.operators.frames import union_all
 from runrate.sources.literals import literal_frame
-from runrate.sources.warehouse import Snapshot, Warehouse, by_month
+from runrate.sources.partitioning import by_month
+from runrate.sources.warehouse import Snapshot, Warehouse
 from runrate.star.marts import roll_up
 
 

@@ -7,7 +7,7 @@ from runrate.functions.billing import is_annual
 from runrate.functions.money import MONEY, TOTAL, or_zero, total
 from runrate.functions.periods import year_key
 from runrate.operators.frames import with_values
-from runrate.operators.skew import lookup
+from runrate.operators.joins import lookup
 
 
 def arr_against_prices(mart: DataFrame, staged: DataFrame) -> DataFrame:
@@ -64,12 +64,16 @@ def extract_against_feed(book: DataFrame, current_versions: DataFrame) -> DataFr
         # The feed zeroes MRR in some other states, so amounts are comparable only while active.
         .when((extract["status"] == "active") & differs["mrr_amount"], "mrr_differs")
     )
-    shown = {"status": "status", "plan": "plan", "mrr": "mrr_amount"}
     both = side(book, "extract", "plan_id", "customer_id").join(
         side(current_versions, "feed", "plan_code", "user_id"), "subscription_id", "full"
     )
     return both.select(
         "subscription_id",
         finding.alias("finding"),
-        *(F.col(name)[field].alias(f"{name}_{label}") for label, field in shown.items() for name in ("extract", "feed")),
+        extract["status"].alias("extract_status"),
+        feed["status"].alias("feed_status"),
+        extract["plan"].alias("extract_plan"),
+        feed["plan"].alias("feed_plan"),
+        extract["mrr_amount"].alias("extract_mrr"),
+        feed["mrr_amount"].alias("feed_mrr"),
     ).where(F.col("finding").isNotNull())

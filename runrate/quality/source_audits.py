@@ -10,7 +10,7 @@ from runrate.functions.parsing import is_filled, parse_date, parse_price, parse_
 from runrate.functions.sketching import distinct_sketch
 from runrate.operators.counted import COPIES, count_by
 from runrate.operators.frames import union_all
-from runrate.operators.skew import lookup
+from runrate.operators.joins import lookup
 from runrate.sources import landed_files
 from runrate.sources.inputs import BILLING_COLUMNS
 from runrate.sources.literals import literal_frame

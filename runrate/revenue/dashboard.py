@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from runrate.functions.money import TOTAL, divide_to_cents, or_zero, ratio, total
 from runrate.functions.periods import month_number
 from runrate.operators.counted import all_copies_of
-from runrate.operators.skew import lookup
+from runrate.operators.joins import lookup
+from runrate.operators.sizes import measured
 from runrate.sources.scratch import materialize
 from runrate.star.marts import start_events
 
@@ -57,7 +58,7 @@ def cube(events: DataFrame) -> DataFrame:
     in_several_cells = placed.groupBy("subscription_id").count().where(F.col("count") > 1)
     scattered = in_several_cells.select("subscription_id", F.col("subscription_id").alias("scattered_id"))
     cells = (
-        lookup(placed, scattered, ["subscription_id"])
+        lookup(placed, measured(scattered), ["subscription_id"])
         .groupBy("scattered_id", *CUBE_AXES)
         .agg(
             F.count("subscription_id").alias("ids"),

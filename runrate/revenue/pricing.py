@@ -8,8 +8,8 @@ from runrate.functions.money import or_zero, total
 from runrate.model import BILLING_CYCLES
 from runrate.operators.counted import COPIES, count_by
 from runrate.operators.frames import with_values
+from runrate.operators.joins import lookup
 from runrate.operators.ranking import distribution, quantile
-from runrate.operators.skew import lookup
 
 # A band of this many dollars holds at most 100,000 different prices.
 PRICE_BAND_USD = 1000

@@ -1,5 +1,7 @@
 """Small metadata operations on a folder, through the file system connectors that Spark itself uses."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,12 +16,15 @@ class Folder:
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def holds(self, name: str) -> bool:
+        """Whether there is a file or subfolder of that name."""
+        return self._fs.exists(self._at(name))
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        target = self._at(subfolder)
-        if not self._fs.exists(target):
+        if not self.holds(subfolder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(target))
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
 
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
@@ -41,12 +46,25 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(unfinished, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def temporary_subfolder(self) -> str:
+    def subfolder_until_exit(self) -> str:
         """Make a subfolder under a new random name. It is removed when the application ends."""
-        name = f"runrate-{uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
+        name = self._new_subfolder()
         self._fs.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def subfolder_for_block(self) -> Iterator[str]:
+        """Make a subfolder under a new random name. It is removed when the ``with`` block ends."""
+        name = self._new_subfolder()
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._at(name), True)
+
+    def _new_subfolder(self) -> str:
+        name = f"runrate-{uuid4().hex}"
+        self._fs.mkdirs(self._at(name))
+        return name
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -21,7 +21,8 @@ def split_files(files: DataFrame) -> DataFrame:
     """Add ``lines``, the first of which is the header, and ``header``: its names, null if badly quoted."""
     lines = F.split(F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""), r"\r?\n")
     first_line = F.col("lines")[0]
-    return files.withColumn("lines", lines).withColumn("header", F.when(_is_well_formed(first_line), _cells(first_line)))
+    header = F.when(_is_well_formed(first_line), _cells(first_line))
+    return files.withColumn("lines", lines).withColumn("header", header)
 
 
 def read_lines(files: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Shared scratch space for intermediate results, which must outlive any one executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,25 +12,36 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new empty folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+    """A new empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return _scratch_root(spark).subfolder_until_exit()
 
-    Only a session that runs on one machine may leave the setting unset.
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into scratch space and read them from there.
+
+    This cuts the lineage in a way that survives the loss of executors. Unlike an RDD checkpoint,
+    it also lets later steps prune columns and tells the optimizer the true size.
     """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, so that a stream does not fill the scratch space."""
+    with _scratch_root(rows.sparkSession).subfolder_for_block() as folder:
+        yield _write_and_read(rows, folder)
+
+
+def _scratch_root(spark: SparkSession) -> Folder:
+    """Only a session that runs on one machine may leave the setting unset."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = f"file://{tempfile.gettempdir()}"
-    return Folder(spark, root).temporary_subfolder()
+    return Folder(spark, root)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into scratch space and read them from there.
-
-    This cuts the lineage in a way that survives the loss of executors. Unlike an RDD checkpoint,
-    it also lets later steps prune columns and tells the optimizer the true size.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

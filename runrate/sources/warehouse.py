@@ -5,8 +5,8 @@ are computed from the old. So Spark writes every change to a new folder, and a s
 then names the folders that make up the table::
 
     <warehouse>/<layer>/<table>/_versions/00000002.json
-    <warehouse>/<layer>/<table>/v00000001-3fa85f64/part=2024-01/*.parquet
-    <warehouse>/<layer>/<table>/v00000002-9c1d07be/part=2024-02/*.parquet
+    <warehouse>/<layer>/<table>/v00000001-3fa85f64/event_date_month=2024-01/*.parquet
+    <warehouse>/<layer>/<table>/v00000002-9c1d07be/event_date_month=2024-02/*.parquet
 
 Nothing is deleted here; ``Table.unused_folders`` lists what a retention job may remove. A table
 has one writer at a time.
@@ -16,13 +16,15 @@ from __future__ import annotations
 
 import dataclasses
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,26 +32,16 @@ from runrate.model import TableModel
 from runrate.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from runrate.sources.folders import Folder
 from runrate.sources.literals import empty_frame
+from runrate.sources.partitioning import Partitioning, by_hash, by_month, year_of
 from runrate.sources.scratch import scratch_folder
 
-UNDATED = "undated"
-
 _VERSIONS = "_versions"
-_PARTITION = "part"
+# The one partition of a table that is not partitioned.
+_WHOLE = ""
 
 Partitions = Collection[str] | None
 
 
-def by_month(column: str) -> str:
-    """Partitioning by the month of a date or time, for tables that are loaded and read by period."""
-    return f"coalesce(date_format(to_date({column}), 'yyyy-MM'), '{UNDATED}')"
-
-
-def by_hash(column: str, buckets: int) -> str:
-    """Partitioning by key, so that a small change rewrites only the buckets of its keys."""
-    return f"string(pmod(xxhash64({column}), {buckets}))"
-
-
 class Load(NamedTuple):
     """One delivery or micro-batch. A table remembers the last load of each source, to apply it only once."""
 
@@ -64,7 +56,7 @@ class Snapshot:
     table: Table
     version: int = 0
     columns: Mapping[str, str] = field(default_factory=dict)
-    partitioning: str | None = None
+    partitioning: Partitioning | None = None
     folders: list[str] = field(default_factory=list)
     loads: Mapping[str, str] = field(default_factory=dict)
     is_csv: bool = False
@@ -73,6 +65,10 @@ class Snapshot:
         """The partitions that hold rows."""
         return {_partition_of(name) for name in self.folders}
 
+    def partition_value(self) -> Column:
+        """The partition in which a row belongs."""
+        return self.partitioning.value() if self.partitioning else F.lit(_WHOLE)
+
     def paths(self, partitions: Partitions = None) -> list[str]:
         """The folders that hold the files, which any Parquet or CSV reader can open."""
         chosen = (name for name in self.folders if partitions is None or _partition_of(name) in partitions)
@@ -89,23 +85,47 @@ class Snapshot:
         reader = self.table.spark.read.schema(schema)
         return reader.options(**CSV_READ_OPTIONS).csv(paths) if self.is_csv else reader.parquet(*paths)
 
+    def read_years(self, years: Collection[str]) -> DataFrame:
+        """The rows of whole years, from a table stored by month."""
+        return self.read({month for month in self.partitions() if year_of(month) in years})
+
+    def read_period(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The rows dated from ``first`` through ``last``. Only the folders of those months are opened."""
+        if self.version > 0 and (self.partitioning is None or self.partitioning.buckets):
+            raise ValueError(f"{self.table.path} is not stored by month")
+        earliest, latest = (f"{day.year:04d}-{day.month:02d}" for day in (first, last))
+        rows = self.read({month for month in self.partitions() if earliest <= month <= latest})
+        return rows.where(F.to_date(self.partitioning.column).between(first, last))
+
 
 class Table:
     """One stored table. Readers see a change completely or not at all."""
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: str | None = None, *, is_csv: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partitioning: Partitioning | None = None,
+        *,
+        is_csv: bool = False,
+        rows_per_file: int | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
+        self.partitioning = partitioning
         self._is_csv = is_csv
-        self._partitioning = partitioning
+        self._rows_per_file = rows_per_file
+        self._last_seen = Snapshot(self, partitioning=partitioning)
 
     def current(self) -> Snapshot:
-        """The last published contents."""
-        records = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-        if not records:
-            return Snapshot(self, partitioning=self._partitioning)
-        return Snapshot(self, **json.loads(self._folder.read_text(f"{_VERSIONS}/{records[-1]}")))
+        """The last published contents. The records are listed only when someone else has added one."""
+        if self._folder.holds(_record_name(self._last_seen.version + 1)):
+            latest = max(name for name in self._folder.names(_VERSIONS) if name.endswith(".json"))
+            record = json.loads(self._folder.read_text(f"{_VERSIONS}/{latest}"))
+            record["partitioning"] = record["partitioning"] and Partitioning(*record["partitioning"])
+            self._last_seen = Snapshot(self, **record)
+        return self._last_seen
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows of all or some partitions."""
@@ -125,15 +145,16 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong: one name per month or bucket, however many rows."""
-        partitioning = self.current().partitioning
-        if partitioning is None:
-            return {""}
-        return {row[0] for row in rows.selectExpr(partitioning).distinct().collect()}
+        return set(self.count_per_partition(rows)) if self.current().partitioning else {_WHOLE}
+
+    def count_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        """How many of these rows belong in each partition."""
+        return dict(rows.groupBy(self.current().partition_value()).count().collect())
 
     def create(self, schema: StructType | str) -> Table:
         """Publish an empty table, unless there is one."""
         if not self.exists():
-            self.publish(Snapshot(self, 1, _column_types(schema), self._partitioning))
+            self.publish(Snapshot(self, 1, _column_types(schema), self.partitioning))
         return self
 
     def add_columns(self, schema: StructType | str) -> None:
@@ -147,29 +168,43 @@ class Table:
         """Put the rows in place of the whole table, or in place of the named partitions."""
         return self.current() if self.has_applied(load) else self.publish(self.draft(rows, partitions, load))
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> Snapshot:
-        """Add the rows."""
-        return self.replace(rows, partitions=(), load=load)
+    def append(self, rows: DataFrame, load: Load | None = None, *, arranged: bool = False) -> Snapshot:
+        """Add the rows. Those that have been ``arranged`` by the table's partitioning are not shuffled again."""
+        return self.current() if self.has_applied(load) else self.publish(self.draft(rows, (), load, arranged=arranged))
 
-    def draft(self, rows: DataFrame, partitions: Partitions = None, load: Load | None = None) -> Snapshot:
+    def draft(
+        self, rows: DataFrame, partitions: Partitions = None, load: Load | None = None, *, arranged: bool = False
+    ) -> Snapshot:
         """Write what ``replace`` would, but leave it to the caller to ``publish`` the result."""
         current = self.current()
-        columns, partitioning, kept = _column_types(rows.schema), self._partitioning, []
-        if partitions is not None and current.version > 0:
-            if columns != current.columns:
-                raise ValueError(f"{self.path} has the columns {current.columns}, but the rows have {columns}")
-            columns, partitioning = current.columns, current.partitioning
+        if partitions is None or current.version == 0:
+            base = Snapshot(self, 0, _column_types(rows.schema), self.partitioning, is_csv=self._is_csv)
+        elif _column_types(rows.schema) == current.columns:
             kept = [name for name in current.folders if _partition_of(name) not in partitions]
-        written = self._write(rows.select(*columns), f"v{current.version + 1:08d}-{uuid4().hex[:8]}", partitioning)
+            base = dataclasses.replace(current, folders=kept)
+        else:
+            raise ValueError(f"{self.path} has the columns {current.columns}, but the rows have {dict(rows.dtypes)}")
+        if base.partitioning and not arranged:
+            rows = base.partitioning.arrange(rows)
+        written = self._write(rows.select(*base.columns), f"v{current.version + 1:08d}-{uuid4().hex[:8]}", base)
         loads = {**current.loads, load.source: load.id} if load else current.loads
-        return Snapshot(self, current.version + 1, columns, partitioning, kept + written, loads, self._is_csv)
+        return dataclasses.replace(base, version=current.version + 1, folders=base.folders + written, loads=loads)
 
     def publish(self, snapshot: Snapshot) -> Snapshot:
         """Make a draft current. Raises ``FileExistsError`` if the table has changed since it was drafted."""
         record = {name: value for name, value in vars(snapshot).items() if name != "table"}
-        self._folder.create_text(f"{_VERSIONS}/{snapshot.version:08d}.json", json.dumps(record))
+        self._folder.create_text(_record_name(snapshot.version), json.dumps(record))
+        self._last_seen = snapshot
         return snapshot
 
+    def compact(self, most_folders: int = 1) -> set[str]:
+        """Rewrite the partitions that appends have spread over more than ``most_folders``, and return them."""
+        spread = Counter(_partition_of(name) for name in self.current().folders)
+        scattered = {partition for partition, folders in spread.items() if folders > most_folders}
+        if scattered:
+            self.replace(self.read(scattered), scattered)
+        return scattered
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of writes that were never published."""
         used = set(self.current().folders)
@@ -183,20 +218,20 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _write(self, rows: DataFrame, name: str, partitioning: str | None) -> list[str]:
-        writer = rows.write
+    def _write(self, rows: DataFrame, name: str, layout: Snapshot) -> list[str]:
+        writer, partitioning = rows.write, layout.partitioning
         if partitioning:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            placed = rows.withColumn(_PARTITION, F.expr(partitioning)).hint("rebalance", _PARTITION)
-            writer = placed.write.partitionBy(_PARTITION)
-        if self._is_csv:
+            writer = rows.withColumn(partitioning.name, partitioning.value()).write.partitionBy(partitioning.name)
+        if self._rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self._rows_per_file)
+        if layout.is_csv:
             writer.options(**CSV_WRITE_OPTIONS).csv(f"{self.path}/{name}")
         else:
             writer.parquet(f"{self.path}/{name}")
         return self._partition_folders(name) if partitioning else [name]
 
     def _partition_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith(f"{_PARTITION}=")]
+        return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
 
 class Release:
@@ -227,9 +262,11 @@ class Warehouse:
         self.spark = spark
         self.location = str(location).rstrip("/") if location else scratch_folder(spark)
 
-    def table(self, layer: str, name: str, partitioning: str | None = None) -> Table:
+    def table(
+        self, layer: str, name: str, partitioning: Partitioning | None = None, *, rows_per_file: int | None = None
+    ) -> Table:
         """A Parquet table."""
-        return Table(self.spark, f"{self.location}/{layer}/{name}", partitioning)
+        return Table(self.spark, f"{self.location}/{layer}/{name}", partitioning, rows_per_file=rows_per_file)
 
     def keyed_table(self, layer: str, name: str, key: str) -> Table:
         """A table that is updated by key. It gets one bucket per core of the cluster that first writes it."""
@@ -237,15 +274,19 @@ class Warehouse:
 
     def declared(self, model: TableModel) -> Table:
         """A table of the star schema, placed and partitioned as its model says."""
-        return self.table(model.layer, model.name, model.partition_key and by_month(model.partition_key))
+        return self.table(model.layer, model.name, by_month(model.partition_key) if model.partition_key else None)
 
     def csv(self, layer: str, name: str) -> Table:
         """A table kept as one folder of CSV files with headers."""
         return Table(self.spark, f"{self.location}/{layer}/{name}", is_csv=True)
 
 
+def _record_name(version: int) -> str:
+    return f"{_VERSIONS}/{version:08d}.json"
+
+
 def _partition_of(folder: str) -> str:
-    return folder.partition(f"/{_PARTITION}=")[2]
+    return folder.partition("=")[2]
 
 
 def _column_types(schema: StructType | str) -> dict[str, str]:

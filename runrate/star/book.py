@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runrate.functions.parsing import is_filled, parse_time
+from runrate.functions.parsing import is_filled, parse_text, parse_time
 from runrate.model import DIM_SUBSCRIPTIONS
 from runrate.operators.frames import greatest_per_key
-from runrate.operators.skew import lookup
+from runrate.operators.joins import lookup
 from runrate.sources.inputs import read_input
 from runrate.star.dimensions import CUSTOMER_ATTRIBUTES, PLAN_ATTRIBUTES, with_amounts
 from runrate.star.staging import stage_billing, stage_customers, stage_plans
@@ -19,10 +19,11 @@ def subscription_book(
 ) -> DataFrame:
     """The latest state of each subscription, with the attributes of those raw masters that are given."""
     book = latest_states(billing).drop("updated_at")
+    keys = billing.select(*(parse_text(name).alias(name) for name in ("customer_id", "plan_id")))
     if customers is not None:
-        book = with_customer_attributes(book, customer_master(customers), probe=billing)
+        book = with_customer_attributes(book, customer_master(customers), probe=keys)
     if plans is not None:
-        book = with_plan_attributes(book, plan_master(plans), probe=billing)
+        book = with_plan_attributes(book, plan_master(plans), probe=keys)
     return book
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from runrate.model import FCT_EVENTS
 from runrate.operators.counted import COPIES, counted_left_join, expand_copies
+from runrate.operators.frames import with_values
+from runrate.operators.joins import lookup
+from runrate.operators.sizes import measured
 from runrate.star.dimensions import CUSTOMER_ATTRIBUTES, PLAN_ATTRIBUTES, with_amounts
 
 
@@ -32,8 +35,7 @@ def event_fact(staged: DataFrame, subscriptions: DataFrame, customers: DataFrame
 
 def counted_events(staged: DataFrame, subscriptions: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
     """The fact as a counted frame. An id staged n times has n² starts in the fact, but only n rows here."""
-    own_countries = subscriptions.select("subscription_id", F.col("country_code").alias("own_country"))
-    rows = counted_left_join(with_amounts(staged), own_countries, ["subscription_id"], probe=staged)
+    rows = _with_own_dimension(with_amounts(staged), subscriptions)
     rows = _with_dimensions(rows, customers, plans, probe=staged)
     return lifecycle_events(rows.withColumn("country_code", F.coalesce("country_code", "own_country")))
 
@@ -69,6 +71,19 @@ def lifecycle_events(priced: DataFrame) -> DataFrame:
     return events.select(*(name for name in (*FCT_EVENTS.columns, COPIES) if name in present))
 
 
+def _with_own_dimension(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Add the ``copies`` that the subscription dimension makes of each row, and its greatest country for the id.
+
+    A single row without a country changes nothing, so only the other ids take part in the join.
+    """
+    ids = subscriptions.groupBy("subscription_id").agg(F.count("*").alias(COPIES))
+    repeated = ids.where(F.col(COPIES) > 1)
+    located = with_values(subscriptions, "country_code").groupBy("subscription_id")
+    countries = located.agg(F.max("country_code").alias("own_country"))
+    joined = lookup(rows, measured(repeated), ["subscription_id"])
+    return lookup(joined, measured(countries), ["subscription_id"], probe=rows).fillna({COPIES: 1})
+
+
 def _with_dimensions(rows: DataFrame, customers: DataFrame, plans: DataFrame, probe: DataFrame) -> DataFrame:
     rows = counted_left_join(rows, customers.select("customer_id", *CUSTOMER_ATTRIBUTES), ["customer_id"], probe=probe)
     return counted_left_join(rows, plans.select("plan_id", *PLAN_ATTRIBUTES), ["plan_id"], probe=probe)

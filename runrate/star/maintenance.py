@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from runrate.model import DIM_CUSTOMERS, FCT_EVENTS
 from runrate.operators.counted import COPIES, count_by
 from runrate.operators.frames import with_values
+from runrate.operators.joins import lookup
 from runrate.operators.merge import upsert
-from runrate.operators.skew import lookup
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Table, Warehouse
 from runrate.star.book import latest_states

@@ -8,6 +8,7 @@ from runrate.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from runrate.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
+_LANDED_FILES_PER_BATCH = 4
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -25,8 +26,9 @@ def replay(warehouse: Warehouse, data_dir: str, name: str, batches: int = REPLAY
     spark = warehouse.spark
     rows, folder = read_input(spark, data_dir, name), input_path(data_dir, name)
     if len(rows.inputFiles()) < batches:
-        landing = warehouse.table("landing", f"{name}_parts")
+        rows_per_file = math.ceil(rows.count() / (batches * _LANDED_FILES_PER_BATCH))
+        landing = warehouse.table("landing", f"{name}_parts", rows_per_file=rows_per_file)
         if not landing.exists():
-            landing.replace(rows.repartition(batches * spark.sparkContext.defaultParallelism))
+            landing.replace(rows)
         rows, (folder,) = landing.read(), landing.current().paths()
     return read_stream(spark, folder, INPUT_SCHEMAS[name], math.ceil(len(rows.inputFiles()) / batches))

@@ -7,7 +7,7 @@ from runrate.concurrency import side_by_side
 from runrate.operators import merge
 from runrate.operators.frames import with_values
 from runrate.sources import landed_files
-from runrate.sources.scratch import materialize
+from runrate.sources.scratch import materialized
 from runrate.sources.warehouse import Load, Warehouse
 from runrate.star.book import latest_records, priced_states
 from runrate.streaming.job import StreamingJob
@@ -83,15 +83,15 @@ class CsvToDimension(StreamingJob):
         return landed_files.read_lines(stream)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        lines = materialize(batch)
-        latest = latest_records(landed_files.accepted_records(lines), *self._ORIGIN)
-        states = priced_states(latest, *self._ORIGIN).drop("had_trial")
         newest_last = ["updated_at", *self._ORIGIN]
-        side_by_side(
-            self.spark,
-            lambda: merge.keep_greatest(self.dimension, states, ["subscription_id"], newest_last, load),
-            lambda: self.quarantine.append(landed_files.rejected_lines(lines), load),
-        )
+        with materialized(batch) as lines:
+            latest = latest_records(landed_files.accepted_records(lines), *self._ORIGIN)
+            states = priced_states(latest, *self._ORIGIN).drop("had_trial")
+            side_by_side(
+                self.spark,
+                lambda: merge.keep_greatest(self.dimension, states, ["subscription_id"], newest_last, load),
+                lambda: self.quarantine.append(landed_files.rejected_lines(lines), load),
+            )
 
     def result(self) -> DataFrame:
         return self.dimension.read()

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from runrate.functions.billing import contracted_arr, is_annual
 from runrate.functions.money import total
 from runrate.functions.periods import month_key
-from runrate.history.versions import current_versions
+from runrate.history.versions import stamped_states
 from runrate.model import BILLING_CYCLES
 from runrate.operators import merge
-from runrate.operators.frames import greatest_per_key
+from runrate.operators.joins import with_keys_of
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Load, Warehouse
 from runrate.star import book
@@ -76,16 +76,21 @@ class FeedQuality(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        # The state store moves on only when the batch is read, even if the table has it already.
-        updated = materialize(batch)
-        merge.keep_greatest(self.counts, updated, ["load_date", "record_source"], ["row_count"], load)
+        if self.counts.has_applied(load):
+            # The state store moves on only when the batch is read, even if the table has it already.
+            batch.write.format("noop").mode("append").save()
+        merge.keep_greatest(self.counts, batch, ["load_date", "record_source"], ["row_count"], load)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
 class LiveMrr(StreamingJob):
-    """Keeps the MRR and ARR of active subscriptions by plan and country; a newer state withdraws the older."""
+    """Keeps the MRR and ARR of active subscriptions by plan and country; a newer state withdraws the older.
+
+    Each change is appended to a log with the state it replaces, and the totals move by the
+    difference. So a batch writes only as much as it brought, however many subscriptions there are.
+    """
 
     name = "live_mrr"
     source = "billing_feed"
@@ -94,17 +99,19 @@ class LiveMrr(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.states = warehouse.keyed_table("vault", "current_versions", "subscription_id")
+        self.log = warehouse.table("vault", "state_change_log")
         self.totals = warehouse.table("mart", "live_mrr")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        states = stamped_states(stream)
+        newest_greatest = F.struct("load_dts", *states.drop("subscription_id", "load_dts").columns)
+        return states.select("subscription_id", newest_greatest.alias("state"))
+
     def apply(self, batch: DataFrame, load: Load) -> None:
-        """The totals go first, because their change is worked out from the states before this batch."""
-        key, newest_last = ["subscription_id"], ["load_dts"]
-        arrived = materialize(current_versions(batch))
-        before = merge.with_keys_of(self.states.create(arrived.schema).read(self.states.partitions_of(arrived)), arrived, key)
-        after = greatest_per_key(before.unionByName(arrived), key, newest_last)
-        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-        changes = (
+        log = self.log.append(self._changes(batch).withColumn("load_id", F.lit(load.id)), load)
+        entries = F.explode(F.create_map(F.lit(1), "state", F.lit(-1), "replaces")).alias("sign", "entry")
+        signed = log.read().where(F.col("load_id") == load.id).select(entries).select("sign", "entry.*")
+        movements = (
             signed.where(F.col("status") == "active")
             .groupBy(*self._CELL)
             .agg(
@@ -113,8 +120,18 @@ class LiveMrr(StreamingJob):
                 total(contracted_arr() * F.col("sign")).alias("arr_usd"),
             )
         )
-        merge.add_to_totals(self.totals, changes, self._CELL, load, keep=F.col("active_subscriptions") > 0)
-        merge.keep_greatest(self.states, arrived, key, newest_last, load)
+        merge.add_to_totals(self.totals, movements, self._CELL, load, keep=F.col("active_subscriptions") > 0)
 
     def result(self) -> DataFrame:
         return self.totals.read()
+
+    def _changes(self, arrived: DataFrame) -> DataFrame:
+        """The subscriptions for which a newer ``state`` has arrived, with the logged one it ``replaces``, if any."""
+        contenders = arrived.withColumn("is_logged", F.lit(False))
+        if self.log.has_files():
+            logged = with_keys_of(self.log.read().select(*arrived.columns), arrived, ["subscription_id"])
+            contenders = contenders.unionByName(logged.withColumn("is_logged", F.lit(True)))
+        latest = contenders.groupBy("subscription_id").agg(
+            F.max("state").alias("state"), F.max(F.when(F.col("is_logged"), F.col("state"))).alias("replaces")
+        )
+        return latest.where(~F.col("state").eqNullSafe(F.col("replaces")))

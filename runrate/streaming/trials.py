@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from runrate.concurrency import side_by_side
 from runrate.operators import merge
 from runrate.operators.frames import with_values
-from runrate.operators.skew import lookup
-from runrate.sources.scratch import materialize
+from runrate.operators.joins import lookup, with_keys_of, without_keys_of
+from runrate.sources.scratch import materialized
 from runrate.sources.warehouse import Load, Warehouse
 from runrate.streaming.job import StreamingJob
 
 ACTIVATION_WINDOW = timedelta(days=45)
 
 _KEY = ["subscription_id"]
+_OUTCOME_SCHEMA = "subscription_id string, trial_at timestamp_ntz, activated_at timestamp_ntz, outcome string"
 
 
 class TrialActivations(StreamingJob):
@@ -31,36 +32,36 @@ class TrialActivations(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.sightings = warehouse.keyed_table("vault", "trial_sightings", "subscription_id")
+        self.sightings = warehouse.table("vault", "trial_sightings")
         self.clock = warehouse.table("vault", "trial_clock")
-        self.outcomes = warehouse.keyed_table("mart", "trial_outcomes", "subscription_id")
-        self.outcomes.create("subscription_id string, trial_at timestamp_ntz, activated_at timestamp_ntz, outcome string")
+        self.outcomes = warehouse.keyed_table("mart", "trial_outcomes", "subscription_id").create(_OUTCOME_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_values(stream, "subscription_id", "load_dts").select("subscription_id", "status", "load_dts")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         seen = batch.where(F.col("status").isin("trialing", "active"))
-        buckets, *_ = side_by_side(
+        side_by_side(
             self.spark,
-            lambda: self.sightings.partitions_of(seen),
             lambda: self.sightings.append(seen, load),
             lambda: merge.keep_greatest(self.clock, batch.select("load_dts"), [], ["load_dts"], load),
         )
         outcome = _outcome(now=self.clock.read().scalar())
-        matched = match_trials(merge.with_keys_of(self.sightings.read(buckets), seen, _KEY))
+        matched = match_trials(self.sightings.read(), only=seen)
         lapsing = self.outcomes.read().where((F.col("outcome") == "pending") & (outcome == "expired"))
-        changed = matched.unionByName(merge.without_keys_of(lapsing.drop("outcome"), seen, _KEY))
-        merge.upsert(self.outcomes, materialize(changed.withColumn("outcome", outcome)), _KEY, load)
+        changed = matched.unionByName(without_keys_of(lapsing.drop("outcome"), seen, _KEY))
+        with materialized(changed.withColumn("outcome", outcome)) as outcomes:
+            merge.upsert(self.outcomes, outcomes, _KEY, load)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
 
 
-def match_trials(sightings: DataFrame) -> DataFrame:
-    """Each subscription's first trial time, and its first active time within the window after that."""
+def match_trials(sightings: DataFrame, only: DataFrame) -> DataFrame:
+    """For the subscriptions in ``only``: the first trial time, and the first active time in the window after it."""
     seen_at, trial_at = F.col("load_dts"), F.col("trial_at")
-    trials = sightings.where(F.col("status") == "trialing").groupBy(*_KEY).agg(F.min(seen_at).alias("trial_at"))
+    trialing = with_keys_of(sightings.where(F.col("status") == "trialing"), only, _KEY)
+    trials = trialing.groupBy(*_KEY).agg(F.min(seen_at).alias("trial_at"))
     activates = (F.col("status") == "active") & (seen_at > trial_at) & (seen_at - trial_at <= ACTIVATION_WINDOW)
     with_trial = lookup(sightings, trials, _KEY, "inner")
     return with_trial.groupBy(*_KEY, trial_at).agg(F.min(F.when(activates, seen_at)).alias("activated_at"))

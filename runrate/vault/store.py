@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from runrate.functions.periods import month_key
 from runrate.operators import merge
 from runrate.operators.frames import with_values
+from runrate.operators.joins import with_keys_of
 from runrate.sources.inputs import FEED_SCHEMA
 from runrate.sources.literals import empty_frame
+from runrate.sources.partitioning import by_month, year_of
 from runrate.sources.scratch import materialize
-from runrate.sources.warehouse import Load, Warehouse, by_month
+from runrate.sources.warehouse import Load, Warehouse
 from runrate.vault import records
 
 
@@ -62,7 +64,12 @@ class Vault:
         """
         rows = records.satellite_rows(staged)
         self.satellite.create(rows.schema).add_columns(rows.schema)
-        merge.insert_new_keys(self.satellite, rows, records.SATELLITE_KEY, load)
+        if self.satellite.has_files():
+            merge.insert_new_keys(self.satellite, rows, records.SATELLITE_KEY, load)
+        else:
+            # The two hashes outweigh the rest of a row, so the first and largest load adds them after its shuffle.
+            in_months = self.satellite.partitioning.arrange(staged)
+            self.satellite.append(records.satellite_rows(in_months), load, arranged=True)
 
     def load_changes(self, staged: DataFrame, load: Load | None = None) -> None:
         """Bring the compact satellite up to date, after ``load_satellite`` has taken the same delivery.
@@ -75,7 +82,7 @@ class Vault:
             self.changes.replace(records.state_changes(history), load=load)
             return
         delivered = with_values(records.satellite_rows(staged), "load_dts")
-        affected = materialize(merge.with_keys_of(history, delivered, ["subscription_hk"]))
+        affected = materialize(with_keys_of(history, delivered, ["subscription_hk"]))
         merge.upsert(self.changes, materialize(records.state_changes(affected)), ["subscription_hk"], load)
 
     def load_fact(self, staged: DataFrame, load: Load | None = None, *, strict: bool = False) -> None:
@@ -104,10 +111,9 @@ class Vault:
         if changed_months is None:
             cells = records.annual_revenue(self.fact.read())
         else:
-            years, fact = {_year_of(month) for month in changed_months}, self.fact.current()
-            restated = fact.read([month for month in fact.partitions() if _year_of(month) in years])
-            unchanged = self.mart.read().where(~F.col("year_key").isin(years))
-            cells = unchanged.unionByName(records.annual_revenue(restated))
+            years = set(map(year_of, changed_months))
+            unchanged = self.mart.read().where(~F.col("year_key").isin([int(year) for year in years]))
+            cells = unchanged.unionByName(records.annual_revenue(self.fact.current().read_years(years)))
         self.mart.replace(cells.orderBy(*records.MART_CELL), load=load)
 
     def events(self) -> DataFrame:
@@ -126,7 +132,3 @@ class Vault:
                 F.max("load_dts").alias("last_load_dts"),
             )
         )
-
-
-def _year_of(month: str) -> int:
-    return int(month.rpartition("-")[0])

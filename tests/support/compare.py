@@ -22,7 +22,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """The rows sorted with nulls first. Floating-point values, whose last digits may vary, do not count."""
-    return sorted(rows, key=lambda row: [() if value is None or isinstance(value, float) else (value,) for value in row])
+    return sorted(rows, key=lambda row: [() if isinstance(value, float | None) else (value,) for value in row])
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
