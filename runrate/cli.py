@@ -7,14 +7,15 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.catalog import all_queries
-from runrate.operators.merge import RepeatedKeyError
-from runrate.plans import full_refresh, vault_load
+from runrate.errors import RefusedError
+from runrate.plans import full_refresh, gated_publish, incremental_refresh, vault_load
 from runrate.session import build_session
-from runrate.sources.csv_files import UnusableExtractError
+from runrate.sources.csv_files import read_csv_extracts
 from runrate.sources.ingest import ingest_files, read_landed_folder
 from runrate.sources.inputs import FEED_SCHEMA, INPUT_SCHEMAS, read_input
 from runrate.sources.warehouse import Warehouse
@@ -33,7 +34,7 @@ STREAMING_JOBS = {
 }
 
 
-class UsageError(ValueError):
+class UsageError(RefusedError):
     """The arguments do not fit together."""
 
 
@@ -46,7 +47,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return _list_queries()
     try:
         return options.run(spark or build_session(), options)
-    except (UsageError, UnusableExtractError, RepeatedKeyError, vault_load.StepOrderError, FileNotFoundError) as error:
+    except (RefusedError, FileNotFoundError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
 
@@ -55,15 +56,25 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--warehouse", help=f"where tables are stored; default: the Spark setting {WAREHOUSE_SETTING}")
     common.add_argument("--rows", type=int, default=20, help="how many rows to print; stored results are always whole")
+    extracts = argparse.ArgumentParser(add_help=False, parents=[common])
+    for extract in ("billing", "customers", "plans"):
+        extracts.add_argument(f"--{extract}", required=True, help=f"CSV file or folder of the {extract} extract")
+    stored = argparse.ArgumentParser(add_help=False, parents=[common])
+    stored.add_argument("layer")
+    stored.add_argument("table")
     parser = argparse.ArgumentParser(prog="runrate", description="Subscription revenue analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    star = commands.add_parser("star", parents=[common], help="rebuild, export and check the star from CSV extracts")
-    for extract in ("billing", "customers", "plans"):
-        star.add_argument(f"--{extract}", required=True, help=f"CSV file or folder of the {extract} extract")
+    star = commands.add_parser("star", parents=[extracts], help="rebuild, export and check the star from CSV extracts")
     star.add_argument("--keep-blanks", action="store_true", help="count an empty date cell as a date")
     star.set_defaults(run=_star)
 
+    publish = commands.add_parser("publish", parents=[extracts], help="publish a star from the sound billing rows only")
+    publish.set_defaults(run=_publish)
+
+    update = commands.add_parser("update", parents=[extracts], help="apply a billing extract to an incremental star")
+    update.set_defaults(run=_update)
+
     files = commands.add_parser("files", parents=[common], help="build the ARR mart from landed billing files alone")
     files.add_argument("folder", help="folder of CSV files, whose headers may differ")
     files.set_defaults(run=_files)
@@ -90,12 +101,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")
     query.set_defaults(run=_query)
 
-    show = commands.add_parser("show", parents=[common], help="print a stored table")
-    show.add_argument("layer")
-    show.add_argument("table")
+    show = commands.add_parser("show", parents=[stored], help="print a stored table")
+    show.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="only these days")
     show.add_argument("--folders", choices=("current", "unused"), help="print these folders instead of rows")
     show.set_defaults(run=_show)
 
+    compact = commands.add_parser("compact", parents=[stored], help="merge the small files that many loads have left")
+    compact.add_argument("--most-folders", type=int, default=8, help="leave partitions with at most so many folders")
+    compact.set_defaults(run=_compact)
+
     commands.add_parser("list", help="list the named jobs")
     return parser
 
@@ -107,6 +121,20 @@ def _star(spark: SparkSession, options: argparse.Namespace) -> int:
     return _report(warehouse, refresh, options.rows)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, options)
+    extracts = read_csv_extracts(spark, options.billing, options.customers, options.plans)
+    _print(gated_publish.publish_screened(warehouse, *extracts).orderBy("outcome", "start_year"), options.rows)
+    return 0
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, options)
+    extracts = read_csv_extracts(spark, options.billing, options.customers, options.plans)
+    _print(incremental_refresh.update_star(warehouse, *extracts), options.rows)
+    return 0
+
+
 def _files(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, options)
     records, _ = ingest_files(warehouse, read_landed_folder(spark, options.folder))
@@ -164,11 +192,19 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> int:
     table = _warehouse(spark, options).table(options.layer, options.table)
     if options.folders:
         print(*(table.unused_folders() if options.folders == "unused" else table.current().paths()), sep="\n")
+    elif options.period:
+        _print(table.current().read_period(*options.period), options.rows)
     else:
         _print(table.read(), options.rows)
     return 0
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    rewritten = _warehouse(spark, options).table(options.layer, options.table).compact(options.most_folders)
+    print(f"partitions rewritten: {len(rewritten)}")
+    return 0
+
+
 def _list_queries() -> int:
     for name, query in all_queries().items():
         print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")

@@ -34,7 +34,10 @@ def assign_clusters(customers: DataFrame, clusters: int = 5, seed: int = 7) -> D
     if customers.isEmpty():
         return customers.withColumn("cluster_no", F.lit(0))
     points = customers.withColumn("point", array_to_vector(_standardised(customers)))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, featuresCol="point", predictionCol="cluster_no")
+    # The default block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(
+        k=clusters, seed=seed, maxIter=50, tol=1e-2, solver="row", featuresCol="point", predictionCol="cluster_no"
+    )
     return k_means.fit(points).transform(points).drop("point")
 
 

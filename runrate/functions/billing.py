@@ -33,3 +33,14 @@ def is_live(day: date) -> Column:
     """Whether the subscription has started and is not yet cancelled on that day, whatever its status."""
     cancelled = F.col("cancelled_date")
     return (F.col("start_date") <= day) & (cancelled.isNull() | (cancelled > day))
+
+
+def anniversary(years: Column) -> Column:
+    """The day that many years after the start. 29 February falls on 28 February in other years."""
+    return F.add_months("start_date", years * 12)
+
+
+def full_years(day: Column) -> Column:
+    """How many anniversaries of the start have come by that day, the day included."""
+    years = F.year(day) - F.year("start_date")
+    return F.when(anniversary(years) <= day, years).otherwise(years - 1)

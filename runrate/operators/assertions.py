@@ -27,10 +27,14 @@ class RowRule:
 
 @dataclass(frozen=True)
 class Unique:
-    """No combination of the columns may occur twice, null being one value. Each that does offends once."""
+    """No combination of the columns may occur twice, null being one value. Each that does offends once.
+
+    Only the rows that satisfy the SQL condition ``among`` are compared.
+    """
 
     table: str
     columns: tuple[str, ...]
+    among: str = "true"
 
     @property
     def name(self) -> str:
@@ -39,12 +43,13 @@ class Unique:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """Each row's ``column`` must occur in the same column of ``parent``; a null never does."""
+    """Each row's ``column`` must occur in ``parent``, by default under the same name; a null never does."""
 
     table: str
     column: str
     parent: str
     row_key: str
+    parent_column: str | None = None
 
     @property
     def name(self) -> str:
@@ -121,14 +126,16 @@ def _rule_breakers(rules: Mapping[int, RowRule], rows: DataFrame) -> DataFrame:
 
 
 def _repeated(number: int, check: Unique, rows: DataFrame) -> DataFrame:
-    repeated = count_by(rows, *check.columns).where(F.col(COPIES) > 1).withColumnRenamed(COPIES, "occurrences")
+    counted = count_by(rows.where(check.among), *check.columns)
+    repeated = counted.where(F.col(COPIES) > 1).withColumnRenamed(COPIES, "occurrences")
     key = check.columns[0] if len(check.columns) == 1 else F.to_json(F.struct(*check.columns))
     return repeated.select(F.lit(number).alias("check_no"), _row_key(key), *_evidence(repeated))
 
 
 def _orphans(number: int, check: ForeignKey, rows: DataFrame, parent: DataFrame) -> DataFrame:
     named = rows.select(*dict.fromkeys([check.row_key, check.column]), copies(rows).alias(COPIES))
-    orphans = without_keys_of(named, parent, [check.column])
+    known = parent.select(F.col(check.parent_column or check.column).alias(check.column))
+    orphans = without_keys_of(named, known, [check.column])
     return orphans.select(F.lit(number).alias("check_no"), _row_key(check.row_key), *_evidence(orphans))
 
 

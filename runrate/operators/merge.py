@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runrate.errors import RefusedError
 from runrate.operators.frames import greatest_per_key, with_values
 from runrate.operators.joins import narrow_to_keys, without_keys_of
 from runrate.sources.warehouse import Load, Table
 
 
-class RepeatedKeyError(ValueError):
+class RepeatedKeyError(RefusedError):
     """A delivery holds a merge key more than once."""
 
 

@@ -13,8 +13,8 @@ from runrate.functions.money import TOTAL
 from runrate.operators.assertions import Check, violations
 from runrate.operators.frames import union_all
 from runrate.quality.suite import BILLING_CHECKS, STAR_CHECKS, Verdict, record_verdict
-from runrate.sources.csv_files import read_extract
-from runrate.sources.inputs import BILLING_COLUMNS, CUSTOMER_COLUMNS, PLAN_COLUMNS, text_schema
+from runrate.sources.csv_files import read_csv_extracts
+from runrate.sources.inputs import CUSTOMER_COLUMNS, PLAN_COLUMNS, text_schema
 from runrate.sources.literals import empty_frame
 from runrate.sources.warehouse import Warehouse
 from runrate.star import dimensions, marts, staging
@@ -62,13 +62,7 @@ def refresh_from_csv(
     An extract without data rows stops the run before anything is written. A failed check does not:
     it shows in the verdict. ``keep_blanks`` counts an empty date cell as a date, as older exports did.
     """
-    read = partial(read_extract, warehouse.spark, keep_blanks=keep_blanks)
-    extracts = side_by_side(
-        warehouse.spark,
-        lambda: read(billing_csv, BILLING_COLUMNS),
-        lambda: read(customers_csv, CUSTOMER_COLUMNS),
-        lambda: read(plans_csv, PLAN_COLUMNS),
-    )
+    extracts = read_csv_extracts(warehouse.spark, billing_csv, customers_csv, plans_csv, keep_blanks=keep_blanks)
     return _export_and_check(warehouse, store_star(warehouse, *extracts, keep_blanks=keep_blanks), STAR_CHECKS)
 
 

@@ -5,29 +5,53 @@ from pyspark.sql import functions as F
 
 from runrate import model
 from runrate.concurrency import side_by_side
+from runrate.errors import RefusedError
 from runrate.operators.frames import pair_up
 from runrate.operators.joins import without_keys_of
 from runrate.operators.merge import upsert
+from runrate.sources.literals import empty_frame
 from runrate.sources.partitioning import UNDATED, year_of
 from runrate.sources.scratch import materialize
-from runrate.sources.warehouse import Release, Snapshot, Warehouse
+from runrate.sources.warehouse import Load, Release, Snapshot, Warehouse
 from runrate.star import marts
 from runrate.star.book import latest_states
 from runrate.star.fact import events_of_distinct, lifecycle_events
 from runrate.star.maintenance import current_subscriptions, newer_states
+from runrate.star.tables import Star
+
+# Marks a fact that was built from the stored type 1 dimension. Any other job that rebuilds the fact clears it.
+_BUILT_HERE = Load("incremental_star", "built")
+
+
+def update_star(warehouse: Warehouse, billing: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
+    """Apply a raw billing extract to the stored star, or build the star from it if it is the first.
+
+    The raw masters supply the attributes of the events that are written. Returns the ``restated_cells``.
+    """
+    star, summary = Star(billing, customers, plans), warehouse.declared(model.MART_REVENUE)
+    if not current_subscriptions(warehouse).exists():
+        build_star(warehouse, billing, star.dim_customers, star.dim_plans)
+        return restated_cells(empty_frame(warehouse.spark, summary.read().schema), summary.read())
+    if not warehouse.declared(model.FCT_EVENTS).has_applied(_BUILT_HERE):
+        raise RefusedError(f"another job has rebuilt {model.FCT_EVENTS.name}, so it no longer matches the dimension")
+    before = summary.read()
+    apply_extract(warehouse, billing, star.dim_customers, star.dim_plans)
+    return restated_cells(before, summary.read())
 
 
 def build_star(warehouse: Warehouse, billing: DataFrame, customers: DataFrame, plans: DataFrame) -> None:
     """Store a star with one row per subscription, from a raw extract and the two other dimensions."""
+    dimension = current_subscriptions(warehouse)
+    states = dimension.draft(latest_states(billing))
     with Release() as release:
-        states = release.replace(current_subscriptions(warehouse), latest_states(billing)).read()
-        events = events_of_distinct(states, customers, plans)
-        events = release.replace(warehouse.declared(model.FCT_EVENTS), events).read()
+        events = events_of_distinct(states.read(), customers, plans)
+        events = release.replace(warehouse.declared(model.FCT_EVENTS), events, load=_BUILT_HERE).read()
         side_by_side(
             warehouse.spark,
             lambda: release.replace(warehouse.declared(model.MART_ARR), marts.arr_mart(events)),
             lambda: release.replace(warehouse.declared(model.MART_REVENUE), marts.revenue_summary(events)),
         )
+    dimension.publish(states)
 
 
 def apply_extract(warehouse: Warehouse, billing: DataFrame, customers: DataFrame, plans: DataFrame) -> None:

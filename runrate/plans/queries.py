@@ -8,12 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.concurrency import side_by_side
-from runrate.model import MART_ARR, MART_REVENUE
+from runrate.model import MART_ARR
 from runrate.plans import full_refresh, gated_publish, incremental_refresh, vault_load
 from runrate.sources.ingest import ingest_files
 from runrate.sources.inputs import EXTRACTS, read_deliveries, read_extracts, read_input
 from runrate.sources.warehouse import Warehouse
-from runrate.star.tables import Star
 from runrate.vault.store import Vault
 
 
@@ -46,12 +45,8 @@ def star_incremental_refresh(spark: SparkSession, data_dir: str, warehouse: str
     """Store the star, apply the next billing extract to it, and list the summary cells that were restated."""
     store = Warehouse(spark, warehouse)
     billing, customers, plans = read_extracts(spark, data_dir)
-    star = Star(billing, customers, plans)
-    incremental_refresh.build_star(store, billing, star.dim_customers, star.dim_plans)
-    before = store.declared(MART_REVENUE).read()
-    updates = read_input(spark, data_dir, "raw_billing_updates")
-    incremental_refresh.apply_extract(store, updates, star.dim_customers, star.dim_plans)
-    return incremental_refresh.restated_cells(before, store.declared(MART_REVENUE).read())
+    incremental_refresh.update_star(store, billing, customers, plans)
+    return incremental_refresh.update_star(store, read_input(spark, data_dir, "raw_billing_updates"), customers, plans)
 
 
 def vault_full_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

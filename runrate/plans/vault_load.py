@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.concurrency import side_by_side
+from runrate.errors import RefusedError
 from runrate.functions.money import TOTAL, or_zero
 from runrate.operators.frames import pair_up, union_all
 from runrate.operators.merge import refuse_repeated_keys
@@ -32,7 +33,7 @@ STEPS = tuple(step for phase in PHASES for step in phase)
 _SOURCE = "delivery"
 
 
-class StepOrderError(RuntimeError):
+class StepOrderError(RefusedError):
     """A step was started before those it depends on had finished."""
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate import model
+from runrate.concurrency import side_by_side
 from runrate.history.versions import current_versions, timeline
 from runrate.operators.assertions import violations
 from runrate.operators.frames import union_all
 from runrate.plans.full_refresh import store_star
-from runrate.quality import feed_audits, model_audits, reconciliation, source_audits, suite
+from runrate.quality import feed_audits, model_audits, reconciliation, source_audits, suite, vault_checks
 from runrate.sources.inputs import EXTRACTS, read_deliveries, read_extracts, read_input
 from runrate.sources.warehouse import Warehouse
 from runrate.star import book, marts
@@ -18,7 +19,8 @@ from runrate.star.dimensions import with_amounts
 from runrate.star.fact import lifecycle_events
 from runrate.star.staging import stage_billing
 from runrate.star.tables import Star
-from runrate.vault.records import stage_feed, status_events
+from runrate.vault.records import annual_revenue, latest_events, stage_feed, status_events
+from runrate.vault.store import Vault
 
 
 def quality_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -123,6 +125,23 @@ def reconcile_extract_with_feed(spark: SparkSession, data_dir: str) -> DataFrame
     return reconciliation.extract_against_feed(extract, current_versions(read_input(spark, data_dir, "billing_feed")))
 
 
+def reconcile_star_with_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by year and plan how far the ARR of the star and the ARR of the vault lie apart."""
+    vault_events = latest_events(status_events(stage_feed(read_input(spark, data_dir, "billing_feed"))))
+    star = Star(*read_extracts(spark, data_dir))
+    return reconciliation.star_against_vault(star.mart_arr, annual_revenue(vault_events))
+
+
+def check_vault_integrity(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Check the keys and references of the stored vault; load both deliveries first if it has no hub."""
+    vault = Vault(Warehouse(spark, warehouse))
+    if not vault.hub.exists():
+        loads = (vault.load_hub, vault.load_link, vault.load_satellite, vault.load_fact)
+        for feed in read_deliveries(spark, data_dir):
+            side_by_side(spark, *(partial(load, stage_feed(feed)) for load in loads))
+    return vault_checks.integrity_report(vault)
+
+
 def merge_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the merge keys that the second delivery repeats, for which a strict load would refuse it."""
     first, second = (status_events(stage_feed(feed)) for feed in read_deliveries(spark, data_dir))

@@ -30,6 +30,36 @@ def arr_against_prices(mart: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def star_against_vault(star_mart: DataFrame, vault_mart: DataFrame) -> DataFrame:
+    """The two ARR marts side by side, by year and plan.
+
+    They differ by design: the vault adds a price once per status event, and the star once per fact row.
+    """
+    star = star_mart.select(
+        F.col("year_key").cast("int"),
+        "plan_id",
+        F.col("total_arr_usd").alias("star_arr"),
+        F.col("active_subscription_count").alias("star_count"),
+    )
+    vault = vault_mart.select(
+        "year_key",
+        F.col("plan_key").alias("plan_id"),
+        F.col("arr").alias("vault_arr"),
+        F.col("active_annual_subscriptions").alias("vault_count"),
+    )
+    return (
+        star.unionByName(vault, allowMissingColumns=True)
+        .groupBy("year_key", "plan_id")
+        .agg(
+            or_zero(F.sum("star_count")).alias("star_subscriptions"),
+            or_zero(F.sum("vault_count")).alias("vault_subscriptions"),
+            total("star_arr").alias("star_arr_usd"),
+            total("vault_arr").alias("vault_arr_usd"),
+            (total("vault_arr") - total("star_arr")).cast(TOTAL).alias("difference_usd"),
+        )
+    )
+
+
 def mispriced_events(events: DataFrame, current: DataFrame) -> DataFrame:
     """The distinct annual events whose ARR is not the annual price that their subscription has now."""
     annual = with_values(events, "subscription_id").where(is_annual())

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.functions.periods import REPORT_DATE
-from runrate.revenue import customers, dashboard, pricing, retention, standing
+from runrate.revenue import customers, dashboard, pricing, recognition, retention, standing
 from runrate.sources.inputs import read_extracts, read_input
 from runrate.star.book import plan_master, read_book
 from runrate.star.tables import Star
@@ -31,6 +31,11 @@ def renewal_calendar(spark: SparkSession, data_dir: str, report_date: date = REP
     return standing.renewals(read_book(spark, data_dir, customers=True), report_date)
 
 
+def deferred_revenue_schedule(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """What annual subscriptions were billed and have earned in each month, and what is still deferred."""
+    return recognition.deferred_revenue(read_book(spark, data_dir), report_date)
+
+
 def mrr_movements(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each month's change in MRR, split into new, returning, growing, shrinking and lost customers."""
     return retention.movements(read_book(spark, data_dir), report_date)

@@ -5,10 +5,10 @@ A subscription is live from its start date up to but excluding its cancellation
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.billing import is_annual, is_live, twelve_months_of
+from runrate.functions.billing import anniversary, full_years, is_annual, is_live, twelve_months_of
 from runrate.functions.money import as_totals, divide_to_cents, total
 from runrate.functions.periods import day_number, last_closed_year, month_key, year_end
 from runrate.operators import balances
@@ -72,12 +72,7 @@ def run_rate(book: DataFrame, report_date: date) -> DataFrame:
 
 def renewals(book: DataFrame, report_date: date) -> DataFrame:
     """Live annual subscriptions by the month of their next anniversary, with their ARR and its unearned part."""
-
-    def anniversary(years: Column) -> Column:
-        return F.add_months("start_date", years * 12)
-
-    years = report_date.year - F.year("start_date")
-    full_terms = F.when(anniversary(years) <= report_date, years).otherwise(years - 1)
+    full_terms = full_years(F.lit(report_date))
     terms = (
         with_values(book, "annual_price_usd")
         .where(is_live(report_date))

@@ -1,9 +1,14 @@
 """CSV as RFC 4180 describes it: a header, commas, and quotes doubled inside quoted cells."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runrate.concurrency import side_by_side
+from runrate.errors import RefusedError
+from runrate.sources.inputs import BILLING_COLUMNS, CUSTOMER_COLUMNS, PLAN_COLUMNS
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -18,7 +23,7 @@ CSV_WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
 CSV_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
 
 
-class UnusableExtractError(ValueError):
+class UnusableExtractError(RefusedError):
     """An extract has no data rows, or lacks a column."""
 
 
@@ -36,3 +41,16 @@ def read_extract(spark: SparkSession, path: str, columns: Sequence[str], *, keep
         raise UnusableExtractError(f"{path} lacks the columns {', '.join(missing)}")
     extract = extract.select(*columns)
     return extract.fillna("") if keep_blanks else extract
+
+
+def read_csv_extracts(
+    spark: SparkSession, billing: str, customers: str, plans: str, *, keep_blanks: bool = False
+) -> list[DataFrame]:
+    """The billing, customer and plan extracts at these paths, in that order."""
+    read = partial(read_extract, spark, keep_blanks=keep_blanks)
+    return side_by_side(
+        spark,
+        lambda: read(billing, BILLING_COLUMNS),
+        lambda: read(customers, CUSTOMER_COLUMNS),
+        lambda: read(plans, PLAN_COLUMNS),
+    )

@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from runrate.concurrency import side_by_side
 from runrate.sources import landed_files
+from runrate.sources.literals import literal_frame
 from runrate.sources.warehouse import Warehouse
 
 
 def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files in and below a folder, one row each. ``file_id`` is a hash of the file's path."""
+    name = F.input_file_name().alias("file_name")
     texts = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
-    name = F.col("_metadata.file_path")
-    return texts.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("csv_text"))
+    # Spark lists files of zero bytes but gives them no row. Finding them opens no file.
+    with_bytes = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True).select(name)
+    listed = literal_frame(spark, zip(texts.inputFiles()), "file_name string")
+    empty = listed.join(with_bytes, "file_name", "left_anti").withColumn("csv_text", F.lit(""))
+    files = texts.select(name, F.col("value").alias("csv_text")).unionByName(empty)
+    return files.select(F.xxhash64("file_name").alias("file_id"), "file_name", "csv_text")
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from runrate.errors import RefusedError
 from runrate.model import TableModel
 from runrate.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from runrate.sources.folders import Folder
@@ -43,7 +44,10 @@ Partitions = Collection[str] | None
 
 
 class Load(NamedTuple):
-    """One delivery or micro-batch. A table remembers the last load of each source, to apply it only once."""
+    """One delivery or micro-batch. A table remembers the last load of each source, to apply it only once.
+
+    It forgets them all when its whole contents are replaced without a load.
+    """
 
     source: str
     id: str
@@ -92,10 +96,10 @@ class Snapshot:
     def read_period(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows dated from ``first`` through ``last``. Only the folders of those months are opened."""
         if self.version > 0 and (self.partitioning is None or self.partitioning.buckets):
-            raise ValueError(f"{self.table.path} is not stored by month")
-        earliest, latest = (f"{day.year:04d}-{day.month:02d}" for day in (first, last))
-        rows = self.read({month for month in self.partitions() if earliest <= month <= latest})
-        return rows.where(F.to_date(self.partitioning.column).between(first, last))
+            raise RefusedError(f"{self.table.path} is not stored by month")
+        since, through = first.isoformat(), last.isoformat()
+        rows = self.read({month for month in self.partitions() if since[:7] <= month <= through[:7]})
+        return rows.where(F.to_date(self.partitioning.column).between(since, through))
 
 
 class Table:
@@ -183,11 +187,11 @@ class Table:
             kept = [name for name in current.folders if _partition_of(name) not in partitions]
             base = dataclasses.replace(current, folders=kept)
         else:
-            raise ValueError(f"{self.path} has the columns {current.columns}, but the rows have {dict(rows.dtypes)}")
+            raise RefusedError(f"{self.path} has the columns {current.columns}, but the rows have {dict(rows.dtypes)}")
         if base.partitioning and not arranged:
             rows = base.partitioning.arrange(rows)
         written = self._write(rows.select(*base.columns), f"v{current.version + 1:08d}-{uuid4().hex[:8]}", base)
-        loads = {**current.loads, load.source: load.id} if load else current.loads
+        loads = {**current.loads, load.source: load.id} if load else base.loads
         return dataclasses.replace(base, version=current.version + 1, folders=base.folders + written, loads=loads)
 
     def publish(self, snapshot: Snapshot) -> Snapshot:
@@ -248,9 +252,11 @@ class Release:
             for draft in self._drafts:
                 draft.table.publish(draft)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> Snapshot:
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Partitions = None, load: Load | None = None
+    ) -> Snapshot:
         """Write new contents for a table. Until the release ends, only the returned snapshot shows them."""
-        draft = table.draft(rows, partitions)
+        draft = table.draft(rows, partitions, load)
         self._drafts.append(draft)
         return draft
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.billing import contracted_arr, monthly_revenue
 from runrate.model import DIM_CUSTOMERS, DIM_PLANS, DIM_SUBSCRIPTIONS
+from runrate.operators.joins import lookup
 
 CUSTOMER_ATTRIBUTES = ("country_code", "customer_segment")
 PLAN_ATTRIBUTES = ("plan_tier", "plan_category")
@@ -21,6 +22,13 @@ def subscription_dimension(staged: DataFrame) -> DataFrame:
     return with_amounts(staged).withColumn("country_code", unknown_country).select(*DIM_SUBSCRIPTIONS.columns)
 
 
+def with_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:
+    """Fill each missing ``country_code`` from ``countries``, which has one row per ``customer_id``."""
+    known = countries.select("customer_id", F.col("country_code").alias("_known_country"))
+    joined = lookup(rows, known, ["customer_id"])
+    return joined.withColumn("country_code", F.coalesce("country_code", "_known_country")).drop("_known_country")
+
+
 def customer_dimension(staged: DataFrame) -> DataFrame:
     """Customers with their country, segment and industry."""
     return staged.select(*DIM_CUSTOMERS.columns)

@@ -13,6 +13,7 @@ from runrate.operators.merge import upsert
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Table, Warehouse
 from runrate.star.book import latest_states
+from runrate.star.dimensions import with_countries
 from runrate.star.staging import stage_customers
 
 log = logging.getLogger(__name__)
@@ -83,19 +84,15 @@ def backfill_countries(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     """
     fact = warehouse.declared(FCT_EVENTS)
     delivered = with_values(stage_customers(delivery), "customer_id", "country_code")
-    countries = delivered.groupBy("customer_id").agg(F.max("country_code").alias("late_country"))
-
-    def filled(events: DataFrame) -> DataFrame:
-        joined = lookup(events, countries, ["customer_id"])
-        return joined.withColumn("country_code", F.coalesce("country_code", "late_country")).drop("late_country")
-
-    outcomes = filled(fact.read().where(F.col("country_code").isNull())).select(
+    countries = delivered.groupBy("customer_id").agg(F.max("country_code").alias("country_code"))
+    lacking = fact.read().where(F.col("country_code").isNull())
+    outcomes = with_countries(lacking, countries).select(
         "event_id", "customer_id", "event_date", "mrr_delta", "country_code"
     )
     outcomes = outcomes.withColumn("resolved", F.col("country_code").isNotNull())
     report = warehouse.table("quality", "country_backfill").replace(outcomes).read()
     months = fact.partitions_of(report.where("resolved"))
     if months:
-        fact.replace(filled(fact.read(months)), months)
+        fact.replace(with_countries(fact.read(months), countries), months)
     log.info("filled in countries in %d months of %s", len(months), FCT_EVENTS.name)
     return report

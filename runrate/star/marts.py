@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runrate.errors import RefusedError
 from runrate.functions.billing import is_annual
 from runrate.functions.money import TOTAL, divide_to_cents, total
 from runrate.functions.periods import month_key, year_end, year_key
@@ -15,7 +16,7 @@ from runrate.star.fact import arr_delta, is_start
 SUMMARY_CELL = ("year_key", "month_key", "plan_tier", "plan_category", "country_code", "customer_segment")
 
 
-class NonAdditiveMeasureError(ValueError):
+class NonAdditiveMeasureError(RefusedError):
     """A sum was asked of a measure that the model does not declare additive."""
 
 

@@ -42,6 +42,14 @@ def dim_subscriptions(spark: SparkSession, data_dir: str, warehouse: str | None
     return table.replace(dimensions.subscription_dimension(staged)).read()
 
 
+def dim_subscriptions_country(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the subscription dimension with each row's country taken from the customer master."""
+    staged = staging.stage_billing(read_input(spark, data_dir, "raw_billing_subscriptions"))
+    master = book.customer_master(read_input(spark, data_dir, "raw_customers"))
+    located = dimensions.with_countries(dimensions.subscription_dimension(staged), master)
+    return Warehouse(spark, warehouse).declared(model.DIM_SUBSCRIPTIONS).replace(located).read()
+
+
 def fct_subscription_events(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish the start and cancellation events with their amounts and attributes, stored by month."""
     events = expand_copies(Star(*read_extracts(spark, data_dir)).fct_subscription_events)

@@ -3,9 +3,14 @@
 ``warehouse`` is where tables are stored. Without it, a job starts from an empty scratch warehouse.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runrate.concurrency import side_by_side
+from runrate.functions.periods import REPORT_DATE
 from runrate.operators.frames import union_all
 from runrate.sources.inputs import read_deliveries, read_input
 from runrate.sources.warehouse import Warehouse
@@ -70,3 +75,13 @@ def vault_fct_events(spark: SparkSession, data_dir: str, warehouse: str | None =
     for feed in read_deliveries(spark, data_dir):
         vault.load_fact(stage_feed(feed))
     return vault.events()
+
+
+def vault_state_as_of(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Load hub and satellite, and read each subscription's state at the report date, late rows included."""
+    vault = Vault(Warehouse(spark, warehouse))
+    for feed in read_deliveries(spark, data_dir):
+        side_by_side(spark, *(partial(load, stage_feed(feed)) for load in (vault.load_hub, vault.load_satellite)))
+    return vault.states_as_of(report_date)

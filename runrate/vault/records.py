@@ -15,6 +15,8 @@ SATELLITE_KEY = ("subscription_hk", "load_dts")
 SATELLITE_PAYLOAD = ("status", "start_date", "cancelled_date", "mrr_amount", "billing_cycle", "annual_price_usd")
 # The attributes that the change hash covers, in the order they are hashed.
 HASHED_ATTRIBUTES = ("status", "mrr_amount", "billing_cycle", "annual_price_usd")
+# Of satellite rows with the same key, the greatest by these counts where only one can.
+SATELLITE_TIE_ORDER = ("hash_diff", "start_date", "cancelled_date")
 
 LINK_KEYS = {"subscription_hk": "subscription_id", "customer_hk": "user_id", "plan_hk": "plan_code"}
 
@@ -61,7 +63,7 @@ def satellite_rows(staged: DataFrame) -> DataFrame:
 
 def state_changes(satellite: DataFrame) -> DataFrame:
     """Each subscription's first satellite row, and those whose hash differs from the row just before."""
-    history = Timeline.of(satellite, *SATELLITE_KEY, order=["hash_diff", "start_date", "cancelled_date"])
+    history = Timeline.of(satellite, *SATELLITE_KEY, order=SATELLITE_TIE_ORDER)
     compared = history.with_earlier("earlier_hash", F.col("hash_diff")).frame()
     return compared.where(~F.col("hash_diff").eqNullSafe(F.col("earlier_hash"))).drop("earlier_hash")
 

@@ -1,11 +1,13 @@
 """The stored tables of the vault, and how each takes in a delivery."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.periods import month_key
 from runrate.operators import merge
-from runrate.operators.frames import with_values
+from runrate.operators.frames import greatest_per_key, with_values
 from runrate.operators.joins import with_keys_of
 from runrate.sources.inputs import FEED_SCHEMA
 from runrate.sources.literals import empty_frame
@@ -14,6 +16,11 @@ from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Load, Warehouse
 from runrate.vault import records
 
+HUB = "hub_subscription"
+LINK = "link_subscription_user_plan"
+SATELLITE = "sat_subscription_status"
+FACT = "vault_fct_events"
+
 
 class Vault:
     """The raw, vault and mart layers in a warehouse. A method given a ``load`` applies it at most once."""
@@ -22,11 +29,11 @@ class Vault:
         self.spark = warehouse.spark
         self.raw = warehouse.table("raw", "billing_feed", by_month("load_dts"))
         self.stage = warehouse.table("vault", "vault_stage")
-        self.hub = warehouse.table("vault", "hub_subscription")
-        self.link = warehouse.table("vault", "link_subscription_user_plan")
-        self.satellite = warehouse.table("vault", "sat_subscription_status", by_month("load_dts"))
+        self.hub = warehouse.table("vault", HUB)
+        self.link = warehouse.table("vault", LINK)
+        self.satellite = warehouse.table("vault", SATELLITE, by_month("load_dts"))
         self.changes = warehouse.keyed_table("vault", "sat_status_changes", "subscription_hk")
-        self.fact = warehouse.table("vault", "vault_fct_events", by_month("event_date"))
+        self.fact = warehouse.table("vault", FACT, by_month("event_date"))
         self.mart = warehouse.table("mart", "vault_mart_arr")
 
     def create_tables(self) -> None:
@@ -120,6 +127,16 @@ class Vault:
         """The published columns of the fact."""
         return self.fact.read().drop(*records.EVENT_PROVENANCE)
 
+    def states_as_of(self, day: date) -> DataFrame:
+        """Each subscription's last satellite row stamped by the end of a day, under its business key.
+
+        Later months are not read. Of rows with the same stamp, the one that ``state_changes`` would keep counts.
+        """
+        history = self.satellite.current().read_period(last=day)
+        latest = greatest_per_key(history, ["subscription_hk"], ["load_dts", *records.SATELLITE_TIE_ORDER])
+        keys = self.hub.read().select("subscription_hk", F.col("subscription_bk").alias("subscription_id"))
+        return keys.join(latest, "subscription_hk").drop("subscription_hk", "hash_diff")
+
     def raw_months(self) -> DataFrame:
         """What the raw table holds for each load month."""
         return (

@@ -1,5 +1,6 @@
 """Made-up input records. A test names only the cells that matter to it; the others are sound."""
 
+import csv
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -83,24 +84,24 @@ def state(subscription_id: str | None = "s1", at: str | None = "2024-01-15", **v
 
 
 def billing(spark: SparkSession, *records: dict) -> DataFrame:
-    return spark.createDataFrame(_table("raw_billing_subscriptions", records))
+    return _frame(spark, "raw_billing_subscriptions", records)
 
 
 def customers(spark: SparkSession, *records: dict) -> DataFrame:
-    return spark.createDataFrame(_table("raw_customers", records))
+    return _frame(spark, "raw_customers", records)
 
 
 def plans(spark: SparkSession, *records: dict) -> DataFrame:
-    return spark.createDataFrame(_table("raw_plans", records))
+    return _frame(spark, "raw_plans", records)
 
 
 def feed(spark: SparkSession, *records: dict) -> DataFrame:
-    return spark.createDataFrame(_table("billing_feed", records))
+    return _frame(spark, "billing_feed", records)
 
 
 def landed(spark: SparkSession, *texts: str) -> DataFrame:
     """Landed CSV files with these contents, numbered from 1."""
-    return spark.createDataFrame(_table("billing_export_files", file_records(texts)))
+    return _frame(spark, "billing_export_files", file_records(texts))
 
 
 def file_records(texts: Sequence[str], first_id: int = 1) -> list[dict]:
@@ -108,6 +109,15 @@ def file_records(texts: Sequence[str], first_id: int = 1) -> list[dict]:
     return [{"file_id": number, "file_name": f"{number}.csv", "csv_text": text} for number, text in numbered]
 
 
+def write_csv(path: Path, records: Sequence[dict]) -> str:
+    """Write records as one CSV file with a header."""
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, list(records[0]))
+        writer.writeheader()
+        writer.writerows(records)
+    return str(path)
+
+
 def write_file(folder: Path, name: str, records: Sequence[dict]) -> None:
     """Add a Parquet file with the schema of an input table to a folder."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -122,6 +132,10 @@ def write_inputs(folder: Path, tables: Mapping[str, Sequence[dict]], files: int
     return str(folder)
 
 
+def _frame(spark: SparkSession, name: str, records: Sequence[dict]) -> DataFrame:
+    return spark.createDataFrame(_table(name, records), INPUT_SCHEMAS[name])
+
+
 def _table(name: str, records: Sequence[dict]) -> pa.Table:
     columns = (column.split() for column in INPUT_SCHEMAS[name].split(","))
     return pa.Table.from_pylist(list(records), pa.schema((column, _ARROW_TYPES[kind]) for column, kind in columns))
