@@ -5,27 +5,26 @@ from pyspark.sql import functions as F
 
 from runrate.operators.components import connected_components
 from runrate.operators.joins import lookup
+from runrate.operators.sizes import measured
 from runrate.sources.scratch import materialize
 
 
 def related_accounts(feed: DataFrame) -> DataFrame:
     """Each account with its group, named after the group's smallest id, and the group's size.
 
-    Every owner of a subscription is linked to its smallest owner only, never to each other owner,
-    and the subscription is counted there.
+    A subscription is counted at its smallest owner. Any other owner is linked to that one only,
+    never to each other owner, and the many subscriptions that never moved take part in no join.
     """
-    named = feed.where((F.col("subscription_id") != "") & (F.col("user_id") != ""))
-    owners = named.select("subscription_id", "user_id").distinct()
-    anchors = owners.groupBy("subscription_id").agg(F.min("user_id").alias("anchor"))
-    anchored = lookup(owners, anchors, ["subscription_id"], "inner", probe=named)
-    links = materialize(anchored.groupBy("user_id", "anchor").count())
+    named = feed.where((F.col("subscription_id") != "") & (F.col("user_id") != "")).select("subscription_id", "user_id")
+    smallest, has_moved = F.min("user_id").alias("anchor"), (F.min("user_id") != F.max("user_id")).alias("has_moved")
+    subscriptions = materialize(named.groupBy("subscription_id").agg(smallest, has_moved))
+    transfers = lookup(named, measured(subscriptions.where("has_moved")), ["subscription_id"], "inner")
+    labels = connected_components(transfers.select(F.col("user_id").alias("a"), F.col("anchor").alias("b")))
 
-    labels = connected_components(links.select(F.col("user_id").alias("a"), F.col("anchor").alias("b")))
-    own_subscriptions = F.when(F.col("user_id") == F.col("anchor"), F.col("count")).otherwise(0)
     accounts = materialize(
-        links.groupBy("user_id")
-        .agg(F.sum(own_subscriptions).alias("subscriptions"))
-        .join(labels.withColumnRenamed("node", "user_id"), "user_id", "left")
+        subscriptions.groupBy(F.col("anchor").alias("user_id"))
+        .agg(F.count("*").alias("subscriptions"))
+        .join(labels.withColumnRenamed("node", "user_id"), "user_id", "full")
         .withColumn("component", F.coalesce("component", "user_id"))
     )
     groups = accounts.groupBy("component").agg(

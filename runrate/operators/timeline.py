@@ -26,12 +26,13 @@ _MOST_SLICES = 4096
 
 @dataclass(frozen=True)
 class Timeline:
-    """One row per key and time: ``whole`` has the ordinary keys and ``sliced`` the hot ones, if any."""
+    """One row per key and time: ``whole`` has the ordinary keys and ``sliced`` the hot ones, in ``slices``."""
 
     key: str
     time: str
     whole: DataFrame
     sliced: DataFrame | None = None
+    slices: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, time: str, order: Sequence[str] = ()) -> Timeline:
@@ -43,7 +44,8 @@ class Timeline:
         if hot is None:
             return cls(key, time, whole)
         long_histories = materialize(greatest_per_key(rows.where(hot.matches), [key, time], order))
-        return cls(key, time, whole, _cut_into_slices(long_histories, time, min(hot.pieces, _MOST_SLICES)))
+        slices = min(hot.pieces, _MOST_SLICES)
+        return cls(key, time, whole, _cut_into_slices(long_histories, time, slices), slices)
 
     def frame(self) -> DataFrame:
         """All rows."""
@@ -95,7 +97,8 @@ class Timeline:
 
     def _with_slice_summary(self, sliced: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         summary = sliced.groupBy(self.key, _SLICE).agg(*(value.alias(name) for name, value in columns.items()))
-        return sliced.join(summary, [self.key, _SLICE])
+        # One key's rows compress so well that adaptive execution would put the slices together again.
+        return sliced.repartition(self.slices, self.key, _SLICE).join(summary, [self.key, _SLICE])
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -1,5 +1,7 @@
 """Publish only what would pass the checks: screen billing rows first, and quarantine the rest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,29 +15,32 @@ from runrate.operators.sizes import measured
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Release, Warehouse
 from runrate.star import marts
-from runrate.star.dimensions import subscription_dimension, with_amounts
-from runrate.star.fact import events_of_distinct, is_start
+from runrate.star.dimensions import CUSTOMER_ATTRIBUTES, PLAN_ATTRIBUTES, subscription_dimension, with_amounts
+from runrate.star.fact import is_start, lifecycle_events
 from runrate.star.tables import Star
 
 PUBLISHED = "published"
 
 
 def screen_billing(staged: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
-    """Add each staged row's ``outcome``: the first reason to refuse it, or ``published``."""
+    """Add each staged row's ``outcome``: the first reason to refuse it, or ``published``.
+
+    A sound customer or plan has only one row, so the same joins bring the attributes for the fact.
+    """
     repeated = count_by(staged, "subscription_id").where(F.col(COPIES) > 1)
     rows = lookup(staged, measured(repeated), ["subscription_id"])
-    rows = lookup(rows, _sound_keys(customers, "customer_id", "country_code"), ["customer_id"], probe=staged)
-    rows = lookup(rows, _sound_keys(plans, "plan_id", "plan_tier"), ["plan_id"], probe=staged)
+    rows = lookup(rows, _unrepeated(customers, "customer_id", CUSTOMER_ATTRIBUTES), ["customer_id"], probe=staged)
+    rows = lookup(rows, _unrepeated(plans, "plan_id", PLAN_ATTRIBUTES), ["plan_id"], probe=staged)
     outcome = (
         F.when(F.col("subscription_id").isNull(), "missing_id")
         .when(F.col(COPIES).isNotNull(), "repeated_id")
         .when(~F.col("billing_cycle").isin(*model.BILLING_CYCLES), "bad_cycle")
         .when(is_annual() & F.col("annual_price_usd").isNull(), "missing_price")
-        .when(F.col("sound_customer_id").isNull(), "bad_customer")
-        .when(F.col("sound_plan_id").isNull(), "bad_plan")
+        .when(F.col("country_code").isNull(), "bad_customer")
+        .when(F.col("plan_tier").isNull(), "bad_plan")
         .otherwise(PUBLISHED)
     )
-    return rows.select(*staged.columns, outcome.alias("outcome"))
+    return rows.withColumn("outcome", outcome).drop(COPIES)
 
 
 def publish_screened(warehouse: Warehouse, billing: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def publish_screened(warehouse: Warehouse, billing: DataFrame, customers: DataFr
     screened = materialize(screen_billing(star.stg_billing_subscriptions, star.dim_customers, star.dim_plans))
     passed = screened.where(F.col("outcome") == PUBLISHED)
     refused = screened.where(F.col("outcome") != PUBLISHED).withColumnRenamed("outcome", "reason")
-    events = events_of_distinct(with_amounts(passed), star.dim_customers, star.dim_plans)
+    events = lifecycle_events(with_amounts(passed))
 
     with Release() as release:
         events, *_ = side_by_side(
@@ -67,10 +72,10 @@ def publish_screened(warehouse: Warehouse, billing: DataFrame, customers: DataFr
     return _tally(screened, events)
 
 
-def _sound_keys(dimension: DataFrame, key: str, attribute: str) -> DataFrame:
-    """The keys that have exactly one row, with a value in ``attribute``."""
-    is_sound = (F.count("*") == 1) & (F.count(attribute) == 1)
-    return dimension.groupBy(key).agg(is_sound.alias(f"sound_{key}")).where(f"sound_{key}")
+def _unrepeated(dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """The keys that have exactly one row, with its attributes."""
+    counted = dimension.groupBy(key).agg(F.count("*").alias("_rows"), *(F.max(name).alias(name) for name in attributes))
+    return counted.where(F.col("_rows") == 1).drop("_rows")
 
 
 def _tally(screened: DataFrame, events: DataFrame) -> DataFrame:

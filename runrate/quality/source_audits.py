@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.money import or_zero
@@ -38,6 +38,7 @@ TYPED_COLUMNS = {
 }
 
 _COLUMN = ["table_name", "column_name"]
+_MERGE_LANES = 1024
 
 
 def unreadable_cells(extracts: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,20 +71,20 @@ def unreadable_cells(extracts: Mapping[str, DataFrame]) -> DataFrame:
 def profile(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, blanks, stray spaces, the longest cell and an estimate of the distinct values of each text column.
 
-    One scan per table; each task sends one small sketch per column.
+    One scan per table. The tasks' sketches are merged in lanes first, so that no task receives them all.
     """
-    cells = union_all(
-        rows.unpivot(F.lit(table).alias("table_name"), rows.columns, "column_name", "cell")
-        for table, rows in extracts.items()
-    )
-    filled = parse_text("cell")
-    counts = cells.groupBy(*_COLUMN).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("cell").isNull()).alias("null_cells"),
-        F.count_if(~is_filled("cell")).alias("blank_cells"),
-        F.count_if(filled != F.trim("cell")).alias("padded_cells"),
-        F.max(F.length(filled)).alias("max_length"),
-        F.hll_sketch_estimate(distinct_sketch(filled)).alias("distinct_values"),
+
+    def partial_profiles(table: str) -> DataFrame:
+        rows = extracts[table]
+        lanes = rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy("_lane")
+        summaries = lanes.agg(F.array(*map(_column_summary, rows.columns)).alias("columns"))
+        return summaries.select(F.lit(table).alias("table_name"), F.inline("columns"))
+
+    per_column = union_all(map(partial_profiles, extracts)).groupBy(*_COLUMN)
+    counts = per_column.agg(
+        *(F.sum(name).alias(name) for name in ("row_count", "null_cells", "blank_cells", "padded_cells")),
+        F.max("max_length").alias("max_length"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
     )
     return _for_every_column(counts, {table: rows.columns for table, rows in extracts.items()})
 
@@ -139,6 +140,19 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _column_summary(name: str) -> Column:
+    filled = parse_text(name)
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(name)).alias("null_cells"),
+        F.count_if(~is_filled(name)).alias("blank_cells"),
+        F.count_if(filled != F.trim(name)).alias("padded_cells"),
+        F.max(F.length(filled)).alias("max_length"),
+        distinct_sketch(filled).alias("sketch"),
+    )
+
+
 def _for_every_column(counts: DataFrame, columns: Mapping[str, Iterable[str]]) -> DataFrame:
     """Give the columns of empty tables a row too, with counts of 0."""
     listed = [(table, name) for table, names in columns.items() for name in names]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from runrate.functions.periods import month_key
 from runrate.operators import merge
-from runrate.operators.frames import greatest_per_key, with_values
-from runrate.operators.joins import with_keys_of
+from runrate.operators.frames import greatest_per_key
+from runrate.operators.joins import lookup
 from runrate.sources.inputs import FEED_SCHEMA
 from runrate.sources.literals import empty_frame
 from runrate.sources.partitioning import by_month, year_of
@@ -32,7 +32,7 @@ class Vault:
         self.hub = warehouse.table("vault", HUB)
         self.link = warehouse.table("vault", LINK)
         self.satellite = warehouse.table("vault", SATELLITE, by_month("load_dts"))
-        self.changes = warehouse.keyed_table("vault", "sat_status_changes", "subscription_hk")
+        self.changes = warehouse.table("vault", "sat_status_changes")
         self.fact = warehouse.table("vault", FACT, by_month("event_date"))
         self.mart = warehouse.table("mart", "vault_mart_arr")
 
@@ -81,16 +81,16 @@ class Vault:
     def load_changes(self, staged: DataFrame, load: Load | None = None) -> None:
         """Bring the compact satellite up to date, after ``load_satellite`` has taken the same delivery.
 
-        A late row can make a kept row redundant or a skipped one matter, so the subscriptions in the
-        delivery are compacted again from their full history. The others are left as they are.
+        A late row can make a kept row redundant or a skipped one matter, but only among the rows after
+        it. So the kept rows are compared again with each subscription's full history from its
+        earliest delivered time on, which for most is the delivery alone.
         """
-        history = self.satellite.read()
-        if not self.changes.exists():
-            self.changes.replace(records.state_changes(history), load=load)
-            return
-        delivered = with_values(records.satellite_rows(staged), "load_dts")
-        affected = materialize(with_keys_of(history, delivered, ["subscription_hk"]))
-        merge.upsert(self.changes, materialize(records.state_changes(affected)), ["subscription_hk"], load)
+        candidates = self.satellite.read()
+        if self.changes.exists():
+            delivered = records.satellite_rows(staged).groupBy("subscription_hk").agg(F.min("load_dts").alias("since"))
+            recent = lookup(candidates, delivered, ["subscription_hk"], "inner").where("load_dts >= since")
+            candidates = self.changes.read().unionByName(materialize(recent.drop("since")), allowMissingColumns=True)
+        self.changes.replace(records.state_changes(candidates), load=load)
 
     def load_fact(self, staged: DataFrame, load: Load | None = None, *, strict: bool = False) -> None:
         """Upsert a delivery's latest event per key; it replaces the stored one, even a newer one.
