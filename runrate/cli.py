@@ -44,7 +44,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("runrate").setLevel(logging.INFO)
     if options.command == "list":
-        return _list_queries()
+        print(_describe_queries(options.name))
+        return 0
     try:
         return options.run(spark or build_session(), options)
     except (RefusedError, FileNotFoundError, AnalysisException) as error:
@@ -59,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     extracts = argparse.ArgumentParser(add_help=False, parents=[common])
     for extract in ("billing", "customers", "plans"):
         extracts.add_argument(f"--{extract}", required=True, help=f"CSV file or folder of the {extract} extract")
+    extracts.add_argument("--splittable", action="store_true", help="no cell has a line break, so files may be split")
     stored = argparse.ArgumentParser(add_help=False, parents=[common])
     stored.add_argument("layer")
     stored.add_argument("table")
@@ -110,28 +112,31 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--most-folders", type=int, default=8, help="leave partitions with at most so many folders")
     compact.set_defaults(run=_compact)
 
-    commands.add_parser("list", help="list the named jobs")
+    sql = commands.add_parser("sql", parents=[common], help="run a Spark SQL query on stored tables")
+    sql.add_argument("statement")
+    sql.add_argument("--layers", nargs="+", default=["mart"], help="the layers whose tables it uses; default: mart")
+    sql.set_defaults(run=_sql)
+
+    listing = commands.add_parser("list", help="list the named jobs, or describe one")
+    listing.add_argument("name", nargs="?", choices=all_queries(), metavar="name")
     return parser
 
 
 def _star(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, options)
-    extracts = (options.billing, options.customers, options.plans)
-    refresh = full_refresh.refresh_from_csv(warehouse, *extracts, keep_blanks=options.keep_blanks)
+    extracts = _extracts(spark, options, keep_blanks=options.keep_blanks)
+    refresh = full_refresh.refresh_star(warehouse, *extracts, keep_blanks=options.keep_blanks)
     return _report(warehouse, refresh, options.rows)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
-    warehouse = _warehouse(spark, options)
-    extracts = read_csv_extracts(spark, options.billing, options.customers, options.plans)
-    _print(gated_publish.publish_screened(warehouse, *extracts).orderBy("outcome", "start_year"), options.rows)
+    outcomes = gated_publish.publish_screened(_warehouse(spark, options), *_extracts(spark, options))
+    _print(outcomes.orderBy("outcome", "start_year"), options.rows)
     return 0
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> int:
-    warehouse = _warehouse(spark, options)
-    extracts = read_csv_extracts(spark, options.billing, options.customers, options.plans)
-    _print(incremental_refresh.update_star(warehouse, *extracts), options.rows)
+    _print(incremental_refresh.update_star(_warehouse(spark, options), *_extracts(spark, options)), options.rows)
     return 0
 
 
@@ -205,12 +210,24 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _list_queries() -> int:
-    for name, query in all_queries().items():
-        print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    _warehouse(spark, options).create_views(*options.layers)
+    _print(spark.sql(options.statement), options.rows)
     return 0
 
 
+def _describe_queries(name: str | None) -> str:
+    documents = {name: inspect.getdoc(query) for name, query in all_queries().items()}
+    if name:
+        return documents[name]
+    return "\n".join(f"{name:30} {text.splitlines()[0]}" for name, text in documents.items())
+
+
+def _extracts(spark: SparkSession, options: argparse.Namespace, *, keep_blanks: bool = False) -> list[DataFrame]:
+    paths = (options.billing, options.customers, options.plans)
+    return read_csv_extracts(spark, *paths, keep_blanks=keep_blanks, splittable=options.splittable)
+
+
 def _report(warehouse: Warehouse, refresh: full_refresh.Refresh, rows: int) -> int:
     _print(refresh.log(), len(refresh.tables))
     offenders = warehouse.table("quality", "offending_rows").read()

@@ -18,37 +18,61 @@ log = logging.getLogger(__name__)
 
 
 def approx_customer_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store a sketch of the paying accounts per month and country, and estimate all levels from those alone."""
+    """Store a sketch of the paying accounts per month and country, and estimate all levels from those alone.
+
+    Distinct counts cannot be added, but sketches can be merged. One row per month and country, per year
+    and country, per year, and one in total; the usual error is below one percent.
+    """
     monthly = sketches.paying_account_sketches(read_input(spark, data_dir, "billing_feed"))
     stored = Warehouse(spark, warehouse).table("mart", "paying_account_sketches").replace(monthly)
     return sketches.account_counts(stored.read())
 
 
 def approx_mrr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of subscription MRR, per start year and billing cycle."""
+    """The median and upper percentiles of subscription MRR, per start year and billing cycle.
+
+    A few large contracts make the mean misleading. One row per year and cycle; each estimate is a real
+    amount within 0.05 percent of the right rank.
+    """
     staged = stage_billing(read_input(spark, data_dir, "raw_billing_subscriptions"))
     return sketches.mrr_quantiles(subscription_dimension(staged))
 
 
 def survival_curve(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """The share of subscriptions that last each number of days, allowing for those still running."""
+    """The share of subscriptions that last each number of days, allowing for those still running.
+
+    This is the Kaplan-Meier estimate. One row per segment, kind of billing and tenure at which a
+    subscription ended.
+    """
     return projections.survival(read_book(spark, data_dir, customers=True), report_date)
 
 
 def mrr_forecast(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """The next twelve month-end MRR values of each tier and country, on the trend of the last two years."""
+    """The next twelve month-end MRR values of each tier and country, on the trend of the last two years.
+
+    A least-squares line, cut off at zero, as a baseline for planning. One row per tier, country and
+    coming month.
+    """
     return projections.linear_forecast(read_book(spark, data_dir, customers=True, plans=True), report_date)
 
 
 def plan_mix_projection(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Where today's subscriptions will be over the next two years if they go on moving as they have."""
+    """Where today's subscriptions will be over the next two years if they go on moving as they have.
+
+    The observed monthly moves are repeated, and nobody new joins. One row per month ahead and plan,
+    with ``cancelled`` as one more state.
+    """
     return plan_mix.project(plan_mix.observed_moves(read_input(spark, data_dir, "billing_feed"), report_date))
 
 
 def churn_risk_model(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, report_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Learn churn on the year before last, score the last year, and record how well that went."""
+    """Learn churn on the year before last, score the last year, and record how well that went.
+
+    For choosing whom to call before they leave. One row per subscription live when the scored year
+    began. The area under the ROC curve goes to ``quality/churn_model_metrics``.
+    """
     store, year = Warehouse(spark, warehouse), last_closed_year(report_date)
     book = materialize(read_book(spark, data_dir, customers=True, plans=True))
     model = churn.fit(churn.examples(book, year - 1))
@@ -59,11 +83,19 @@ def churn_risk_model(
 
 
 def annual_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every annual subscription's price from its plan and monthly price, out of sample."""
+    """Predict every annual subscription's price from its plan and monthly price, out of sample.
+
+    Annual plans are discounted, so the fallback of twelve monthly prices overstates ARR. One row per
+    annual subscription with a positive monthly price.
+    """
     billing = read_input(spark, data_dir, "raw_billing_subscriptions")
     return annual_price.predict(annual_price.annual_subscriptions(billing))
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort customers into five groups by size, spend, taste for annual billing and cancellations."""
+    """Sort customers into five groups by size, spend, taste for annual billing and cancellations.
+
+    A grouping by behaviour to set beside the sales segments. One row per customer, with the four
+    features.
+    """
     return clusters.assign_clusters(clusters.customer_features(read_book(spark, data_dir)))

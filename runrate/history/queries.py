@@ -12,42 +12,73 @@ from runrate.star.book import read_book
 
 
 def subscription_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every state that a subscription has had, numbered, with the range of time in which it held."""
+    """Every state that a subscription has had, numbered, with the range of time in which it held.
+
+    This is the type 2 history behind the other reports on the feed. One row per subscription and load
+    time; ranges neither overlap nor leave gaps.
+    """
     return validity_ranges(timeline(_feed(spark, data_dir)))
 
 
 def month_end_snapshots(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Subscriptions, MRR and ARR as they were known at each month end, by status and billing cycle."""
+    """Subscriptions, MRR and ARR as they were known at each month end, by status and billing cycle.
+
+    A state counts from when it was loaded, and holds through months without news. One row per month
+    end, status and cycle that has subscriptions.
+    """
     return snapshots.month_end_totals(_feed(spark, data_dir), report_date)
 
 
 def events_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plan, status and MRR that a subscription had when it started and when it was cancelled."""
+    """The plan, status and MRR that a subscription had when it started and when it was cancelled.
+
+    The star prices old events at today's amounts; this shows how far off that is. One row per event,
+    with nulls if the feed knew nothing yet.
+    """
     return snapshots.states_at_events(read_book(spark, data_dir), _feed(spark, data_dir))
 
 
 def plan_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upgrades, downgrades and switches between plans, with the MRR each gained or lost."""
+    """Upgrades, downgrades and switches between plans, with the MRR each gained or lost.
+
+    The model declares upgrade events, but only the feed's history can supply them. One row per change
+    of plan; its direction follows the tiers.
+    """
     return changes.plan_changes(timeline(_feed(spark, data_dir)), read_input(spark, data_dir, "raw_plans"))
 
 
 def billing_cycle_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves to annual and back to monthly billing per month, with their effect on MRR and ARR."""
+    """Moves to annual and back to monthly billing per month, with their effect on MRR and ARR.
+
+    It shows the take-up of annual billing among active subscriptions. One row per month and new cycle.
+    """
     return changes.cycle_switches(timeline(_feed(spark, data_dir)))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each status is followed by each other, and after how many days."""
+    """How often each status is followed by each other, and after how many days.
+
+    It shows, for instance, how many overdue subscriptions recover. One row per pair of statuses that
+    occurs.
+    """
     return changes.status_moves(timeline(_feed(spark, data_dir)))
 
 
 def trial_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of trials that became paying subscriptions, by the month and plan of the trial."""
+    """The share of trials that became paying subscriptions, by the month and plan of the trial.
+
+    Only the feed has the trials that lapsed. One row per month and plan, counting each subscription's
+    first trial however late it converts.
+    """
     return changes.trial_outcomes(timeline(_feed(spark, data_dir)))
 
 
 def account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that are connected, over any number of steps, by transferred subscriptions."""
+    """Groups of accounts that are connected, over any number of steps, by transferred subscriptions.
+
+    For reporting revenue per company rather than per billing account. One row per account, with its
+    group's id and size.
+    """
     return accounts.related_accounts(_feed(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""The full refresh of the star: CSV extracts in, tables and their CSV exports out, then the checks."""
+"""The full refresh of the star: raw extracts in, tables and their CSV exports out, then the checks."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -13,7 +13,6 @@ from runrate.functions.money import TOTAL
 from runrate.operators.assertions import Check, violations
 from runrate.operators.frames import union_all
 from runrate.quality.suite import BILLING_CHECKS, STAR_CHECKS, Verdict, record_verdict
-from runrate.sources.csv_files import read_csv_extracts
 from runrate.sources.inputs import CUSTOMER_COLUMNS, PLAN_COLUMNS, text_schema
 from runrate.sources.literals import empty_frame
 from runrate.sources.warehouse import Warehouse
@@ -54,16 +53,16 @@ class Refresh:
         return union_all(lines)
 
 
-def refresh_from_csv(
-    warehouse: Warehouse, billing_csv: str, customers_csv: str, plans_csv: str, *, keep_blanks: bool = False
+def refresh_star(
+    warehouse: Warehouse, billing: DataFrame, customers: DataFrame, plans: DataFrame, *, keep_blanks: bool = False
 ) -> Refresh:
-    """Rebuild, export and check the nine tables.
+    """Rebuild, export and check the nine tables from the three raw extracts.
 
-    An extract without data rows stops the run before anything is written. A failed check does not:
-    it shows in the verdict. ``keep_blanks`` counts an empty date cell as a date, as older exports did.
+    A failed check stops nothing: it shows in the verdict. ``keep_blanks`` counts an empty date cell
+    as a date, as older exports did.
     """
-    extracts = read_csv_extracts(warehouse.spark, billing_csv, customers_csv, plans_csv, keep_blanks=keep_blanks)
-    return _export_and_check(warehouse, store_star(warehouse, *extracts, keep_blanks=keep_blanks), STAR_CHECKS)
+    tables = store_star(warehouse, billing, customers, plans, keep_blanks=keep_blanks)
+    return _export_and_check(warehouse, tables, STAR_CHECKS)
 
 
 def refresh_billing_only(warehouse: Warehouse, billing: DataFrame) -> Refresh:

@@ -3,21 +3,30 @@
 ``warehouse`` is where tables are stored. Without it, a job starts from an empty scratch warehouse.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.concurrency import side_by_side
+from runrate.functions.periods import REPORT_DATE
 from runrate.model import MART_ARR
-from runrate.plans import full_refresh, gated_publish, incremental_refresh, vault_load
+from runrate.plans import full_refresh, gated_publish, incremental_refresh, period_close, vault_load
+from runrate.sources.csv_files import read_csv_extracts
 from runrate.sources.ingest import ingest_files
 from runrate.sources.inputs import EXTRACTS, read_deliveries, read_extracts, read_input
 from runrate.sources.warehouse import Warehouse
+from runrate.star.book import subscription_book
 from runrate.vault.store import Vault
 
 
 def star_full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Land the three extracts as CSV, then build, export and check the nine tables; return the run log."""
+    """Land the three extracts as CSV, then build, export and check the nine tables; return the run log.
+
+    This is the nightly rebuild. One row per stored table, with its size, a control total to compare
+    runs by and its number of failed checks. An extract without rows stops the run; a failed check does
+    not.
+    """
     store = Warehouse(spark, warehouse)
 
     def land(name: str) -> str:
@@ -25,11 +34,15 @@ def star_full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None
         return folder
 
     folders = side_by_side(spark, *(partial(land, name) for name in EXTRACTS))
-    return full_refresh.refresh_from_csv(store, *folders).log()
+    return full_refresh.refresh_star(store, *read_csv_extracts(spark, *folders)).log()
 
 
 def arr_from_csv_files(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Go from landed storefront files to the exported ARR mart, without customer or plan masters."""
+    """Go from landed storefront files to the exported ARR mart, without customer or plan masters.
+
+    For storefronts that send only billing files. Malformed lines are quarantined, and the seven checks
+    that need no master are recorded. One row per start year and plan. A file sent twice counts twice.
+    """
     store = Warehouse(spark, warehouse)
     records, _ = ingest_files(store, read_input(spark, data_dir, "billing_export_files"))
     full_refresh.refresh_billing_only(store, records)
@@ -37,12 +50,20 @@ def arr_from_csv_files(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def star_gated_publish(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Quarantine the billing rows that would fail a check, publish the rest, and count each outcome."""
+    """Quarantine the billing rows that would fail a check, publish the rest, and count each outcome.
+
+    For readers who would rather miss a row than see a wrong total. They keep the earlier tables until
+    the new ones are complete. One row per outcome and start year; every billing row is in exactly one.
+    """
     return gated_publish.publish_screened(Warehouse(spark, warehouse), *read_extracts(spark, data_dir))
 
 
 def star_incremental_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store the star, apply the next billing extract to it, and list the summary cells that were restated."""
+    """Store the star, apply the next billing extract to it, and list the summary cells that were restated.
+
+    Only the months that the extract changes are rewritten, yet the result equals a rebuild with one row
+    per subscription. One row per cell that was added, removed or changed, with its old and new values.
+    """
     store = Warehouse(spark, warehouse)
     billing, customers, plans = read_extracts(spark, data_dir)
     incremental_refresh.update_star(store, billing, customers, plans)
@@ -50,17 +71,37 @@ def star_incremental_refresh(spark: SparkSession, data_dir: str, warehouse: str
 
 
 def vault_full_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load the feed through every table of the vault, and return its ARR mart."""
+    """Load the feed through every table of the vault, and return its ARR mart.
+
+    Each step can be retried or resumed without loading a row twice. One row per year, plan and country,
+    over the annual events that are not churn.
+    """
     vault = Vault(Warehouse(spark, warehouse))
     vault_load.load_delivery(vault, read_input(spark, data_dir, "billing_feed"))
     return vault.mart.read()
 
 
 def vault_incremental_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load both deliveries into the vault, and show how the second moved the ARR mart."""
+    """Load both deliveries into the vault, and show how the second moved the ARR mart.
+
+    Late rows can restate any past year, which finance needs to know. One row per year, plan and country
+    in the mart before or after, changed or not.
+    """
     vault = Vault(Warehouse(spark, warehouse))
     marts = []
     for feed in read_deliveries(spark, data_dir):
         vault_load.load_delivery(vault, feed)
         marts.append(vault.mart.read())
     return vault_load.mart_movement(*marts)
+
+
+def revenue_period_close(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Store the subscription book once, and publish eight finance reports from it together.
+
+    The reports then agree with each other, and cost one pass over the raw extracts. They are stored in
+    the ``reports`` layer. One row per published table, with its size.
+    """
+    book = subscription_book(*read_extracts(spark, data_dir))
+    return period_close.close_period(Warehouse(spark, warehouse), book, report_date)

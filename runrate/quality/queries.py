@@ -24,7 +24,11 @@ from runrate.vault.store import Vault
 
 
 def quality_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Run all sixteen checks on the star, record the verdict, and return each check's outcome."""
+    """Run all sixteen checks on the star, record the verdict, and return each check's outcome.
+
+    They cover unique keys, required values, the billing cycle, orphans and the summary's grain. One row
+    per check with its number of offenders; a failure does not stop the others.
+    """
     store = Warehouse(spark, warehouse)
     star = Star(*read_extracts(spark, data_dir), reuse_fact=True)
     suite.record_verdict(store, suite.STAR_CHECKS, violations(suite.STAR_CHECKS, star))
@@ -32,43 +36,70 @@ def quality_report(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the rows behind the checks that a value is present, or absent, where it must be."""
+    """Name the rows behind the checks that a value is present, or absent, where it must be.
+
+    For fixing at the source what ``quality_report`` only counts. One row per check and key of the
+    offending rows.
+    """
     offenders = violations(suite.REQUIRED_VALUE_CHECKS, Star(*read_extracts(spark, data_dir)))
     return offenders.groupBy("check_no", "row_key").agg(F.sum("failed_rows").alias("failed_rows"))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the repeated keys of the dimensions and the fact, and whether their rows agree."""
+    """List the repeated keys of the dimensions and the fact, and whether their rows agree.
+
+    Exact copies can be dropped, but conflicts need a decision. One row per table and repeated key, with
+    its numbers of rows and of different rows.
+    """
     star = Star(*read_extracts(spark, data_dir))
     tables = (model.DIM_SUBSCRIPTIONS, model.DIM_CUSTOMERS, model.DIM_PLANS, model.FCT_EVENTS)
     return union_all(model_audits.repeated_keys(star[table.name], table) for table in tables)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null and repeated primary keys of each of the nine tables."""
+    """Count the null and repeated primary keys of each of the nine tables.
+
+    The sixteen checks leave out several keys that the model declares. One row per table.
+    """
     star = Star(*read_extracts(spark, data_dir), reuse_fact=True)
     return union_all(model_audits.primary_key_faults(star[table.name], table) for table in model.STAR_TABLES)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values of coded columns that the model does not allow."""
+    """List the values of coded columns that the model does not allow.
+
+    A misspelt status or cycle silently falls into the wrong branch of a rule. One row per table, column
+    and bad value, with how often it occurs. Null passes.
+    """
     star = Star(*read_extracts(spark, data_dir))
     coded = [table for table in model.STAR_TABLES if table.domains]
     return union_all(model_audits.values_outside_domains(star[table.name], table) for table in coded)
 
 
 def check_orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customers, plans and subscriptions that events point to but no dimension has."""
+    """List the customers, plans and subscriptions that events point to but no dimension has.
+
+    Their revenue shows in the marts without country or tier. One row per dimension and missing key,
+    with the events, MRR and dates concerned.
+    """
     return model_audits.orphan_events(Star(*read_extracts(spark, data_dir)), model.FCT_EVENTS)
 
 
 def check_mart_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cells that the revenue summary splits because one tier has several plan categories."""
+    """List the cells that the revenue summary splits because one tier has several plan categories.
+
+    A reader who takes the declared key for unique would miss part of such a cell. One row per split
+    cell.
+    """
     return model_audits.grain_breaks(Star(*read_extracts(spark, data_dir)).mart_revenue_summary)
 
 
 def check_model_schema(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Compare the stored star's columns, types and partitioning with the model; build it first if it is missing."""
+    """Compare the stored star's columns, types and partitioning with the model; build it first if it is missing.
+
+    It catches drift before a reader does. One row per declared or stored column, with its
+    ``difference``, if any.
+    """
     store = Warehouse(spark, warehouse)
     if not any(store.declared(table).exists() for table in model.STAR_TABLES):
         store_star(store, *read_extracts(spark, data_dir))
@@ -76,7 +107,11 @@ def check_model_schema(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def check_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test per year that the marts' additive measures sum to what the fact gives directly."""
+    """Test per year that the marts' additive measures sum to what the fact gives directly.
+
+    Dashboards add mart rows up, which overstates a count when one subscription is in several cells. One
+    row per mart, measure and year.
+    """
     star = Star(*read_extracts(spark, data_dir), reuse_fact=True)
     definitions = ((model.MART_ARR, marts.started_arr), (model.MART_REVENUE, marts.revenue_summary))
     return union_all(
@@ -86,33 +121,55 @@ def check_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the prices, dates and times that staging turns into null although the cell is filled."""
+    """Count the prices, dates and times that staging turns into null although the cell is filled.
+
+    Otherwise an unreadable annual price hides behind its fallback. One row per typed raw column, with
+    its commonest unreadable text.
+    """
     return source_audits.unreadable_cells({name: read_input(spark, data_dir, name) for name in EXTRACTS})
 
 
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the three extracts in one scan each, estimating its distinct values."""
+    """Profile every column of the three extracts in one scan each, estimating its distinct values.
+
+    A cheap look at a delivery before it is loaded. One row per column; all other figures are exact.
+    """
     return source_audits.profile({name: read_input(spark, data_dir, name) for name in EXTRACTS})
 
 
 def check_lifecycle_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the subscriptions whose status and dates cannot all be true."""
+    """List the subscriptions whose status and dates cannot all be true.
+
+    A cancelled subscription without a date, for one, stays live in every report. One row per staged row
+    and problem.
+    """
     return source_audits.lifecycle_problems(stage_billing(read_input(spark, data_dir, "raw_billing_subscriptions")))
 
 
 def check_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each landed file a verdict on its header and lines, and find those that were sent twice."""
+    """Give each landed file a verdict on its header and lines, and find those that were sent twice.
+
+    For telling a storefront what to fix. One row per file, with its missing and unknown columns.
+    """
     return source_audits.audit_files(read_input(spark, data_dir, "billing_export_files"))
 
 
 def reconcile_arr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain why the ARR mart is not the sum of the active subscriptions' annual prices."""
+    """Explain why the ARR mart is not the sum of the active subscriptions' annual prices.
+
+    The gap has two parts: subscriptions that are no longer active, and what repeated keys added. One
+    row per year and plan.
+    """
     star = Star(*read_extracts(spark, data_dir))
     return reconciliation.arr_against_prices(star.mart_arr, star.stg_billing_subscriptions)
 
 
 def reconcile_event_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the annual events of the first extract whose price is out of date after the second."""
+    """List the annual events of the first extract whose price is out of date after the second.
+
+    They are what a restatement would change. One row per event and ARR amount that differs from the
+    subscription's current annual price.
+    """
     extracts = [read_input(spark, data_dir, name) for name in ("raw_billing_subscriptions", "raw_billing_updates")]
     both = union_all(rows.withColumn("delivery", F.lit(number)) for number, rows in enumerate(extracts))
     current = book.priced_states(book.latest_records(both, "delivery"))
@@ -120,20 +177,31 @@ def reconcile_event_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_extract_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the subscriptions on which the star's source and the vault's source disagree."""
+    """List the subscriptions on which the star's source and the vault's source disagree.
+
+    One row per subscription that is missing on one side or differs in status, plan, customer or MRR,
+    with the first such finding.
+    """
     extract = book.read_book(spark, data_dir)
     return reconciliation.extract_against_feed(extract, current_versions(read_input(spark, data_dir, "billing_feed")))
 
 
 def reconcile_star_with_vault(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by year and plan how far the ARR of the star and the ARR of the vault lie apart."""
+    """Show by year and plan how far the ARR of the star and the ARR of the vault lie apart.
+
+    For anyone who moves a report from one mart to the other. One row per year and plan in either.
+    """
     vault_events = latest_events(status_events(stage_feed(read_input(spark, data_dir, "billing_feed"))))
     star = Star(*read_extracts(spark, data_dir))
     return reconciliation.star_against_vault(star.mart_arr, annual_revenue(vault_events))
 
 
 def check_vault_integrity(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Check the keys and references of the stored vault; load both deliveries first if it has no hub."""
+    """Check the keys and references of the stored vault; load both deliveries first if it has no hub.
+
+    Parquet enforces no constraints, so they are tested instead. One row per check, with its number of
+    offenders.
+    """
     vault = Vault(Warehouse(spark, warehouse))
     if not vault.hub.exists():
         loads = (vault.load_hub, vault.load_link, vault.load_satellite, vault.load_fact)
@@ -143,16 +211,28 @@ def check_vault_integrity(spark: SparkSession, data_dir: str, warehouse: str | N
 
 
 def merge_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the merge keys that the second delivery repeats, for which a strict load would refuse it."""
+    """List the merge keys that the second delivery repeats, for which a strict load would refuse it.
+
+    It changes no table. One row per repeated key, with how many of its rows differ and whether it is
+    already stored.
+    """
     first, second = (status_events(stage_feed(feed)) for feed in read_deliveries(spark, data_dir))
     return feed_audits.merge_conflicts(second, stored=first)
 
 
 def hash_diff_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the changes of state that leave the satellite's change hash as it was."""
+    """List the changes of state that leave the satellite's change hash as it was.
+
+    The hash omits plan, owner, country and dates, so a satellite of changes loses these. One row per
+    such version, naming the columns that changed.
+    """
     return feed_audits.unnoticed_changes(timeline(read_input(spark, data_dir, "billing_feed")))
 
 
 def cancellation_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each source reports cancellations, and how many come after their month has closed."""
+    """Measure how late each source reports cancellations, and how many come after their month has closed.
+
+    It tells how long a month's churn stays provisional. One row per month of cancellation and source,
+    with exact percentiles of the delay in days.
+    """
     return feed_audits.cancellation_lag(read_input(spark, data_dir, "billing_feed"))

@@ -12,77 +12,134 @@ from runrate.star.tables import Star
 
 
 def arr_at_year_end(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """The ARR of the annual subscriptions still running at each year end, by plan and country."""
+    """The ARR of the annual subscriptions still running at each year end, by plan and country.
+
+    Where ``mart_arr`` counts starts, this counts survivors. One row per 31 December, plan and country.
+    """
     return standing.year_end_arr(read_book(spark, data_dir, customers=True), report_date)
 
 
 def normalized_arr(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Each plan's run-rate ARR over all billing cycles, beside what is contracted annually."""
+    """Each plan's run-rate ARR over all billing cycles, beside what is contracted annually.
+
+    Run-rate ARR is twelve times the live MRR. One row per plan, with the gap that rounding MRR to cents
+    opens between the two.
+    """
     return standing.run_rate(read_book(spark, data_dir), report_date)
 
 
 def daily_mrr_balance(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Live subscriptions, customers, MRR and ARR on every calendar day."""
+    """Live subscriptions, customers, MRR and ARR on every calendar day.
+
+    One row per day from the first start through the report date, without gaps. A customer with several
+    subscriptions counts once.
+    """
     return standing.daily_balance(read_book(spark, data_dir), report_date)
 
 
 def renewal_calendar(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """The ARR that comes up for renewal in each coming month, and how much of it is prepaid but unearned."""
+    """The ARR that comes up for renewal in each coming month, and how much of it is prepaid but unearned.
+
+    For planning renewal work. One row per renewal month and segment, over the live annual
+    subscriptions.
+    """
     return standing.renewals(read_book(spark, data_dir, customers=True), report_date)
 
 
 def deferred_revenue_schedule(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """What annual subscriptions were billed and have earned in each month, and what is still deferred."""
+    """What annual subscriptions were billed and have earned in each month, and what is still deferred.
+
+    A prepayment is a liability until it is earned. One row per closed month. Every term is priced at
+    the subscription's current annual price, as the extract has no other.
+    """
     return recognition.deferred_revenue(read_book(spark, data_dir), report_date)
 
 
 def mrr_movements(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Each month's change in MRR, split into new, returning, growing, shrinking and lost customers."""
+    """Each month's change in MRR, split into new, returning, growing, shrinking and lost customers.
+
+    It is worked out per customer, so swapping one subscription for another is no churn. One row per
+    month; the five movements lead from its opening to its closing MRR.
+    """
     return retention.movements(read_book(spark, data_dir), report_date)
 
 
 def net_revenue_retention(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Net and gross retention of the MRR of twelve months before, by month and segment."""
+    """Net and gross retention of the MRR of twelve months before, by month and segment.
+
+    Net retention lets growing customers offset shrinking ones, and gross retention does not. One row
+    per month and segment that had paying customers a year earlier.
+    """
     return retention.revenue_retention(read_book(spark, data_dir, customers=True), report_date)
 
 
 def monthly_churn_rate(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """The share of subscriptions and of MRR lost in each month, by tier and billing cycle."""
+    """The share of subscriptions and of MRR lost in each month, by tier and billing cycle.
+
+    The base is what was live when the month began. One row per month, tier and cycle that has a base.
+    """
     return retention.churn_rates(read_book(spark, data_dir, plans=True), report_date)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """The retention triangle: what remains of each start month's subscriptions as they age."""
+    """The retention triangle: what remains of each start month's subscriptions as they age.
+
+    It shows whether annual billing keeps customers longer. One row per start month, kind of billing and
+    age in months.
+    """
     return retention.cohorts(read_book(spark, data_dir), report_date)
 
 
 def top_customers_by_arr(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, places: int = 10
 ) -> DataFrame:
-    """The largest customers by contracted ARR in each country and segment."""
+    """The largest customers by contracted ARR in each country and segment.
+
+    One row per customer in the first ``places``, with their share of the group's ARR. Ties go to the
+    smaller id.
+    """
     return customers.top_by_arr(read_book(spark, data_dir, customers=True), report_date, places)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """All customers ranked by MRR with cumulative shares, to show how much rests on a few."""
+    """All customers ranked by MRR with cumulative shares, to show how much rests on a few.
+
+    One row per paying customer. Band A makes up the first 80 percent of MRR, B the next 15 and C the
+    rest.
+    """
     return customers.concentration(read_book(spark, data_dir), report_date)
 
 
 def customer_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's unbroken periods as a subscriber, which show real losses and win-backs."""
+    """Each customer's unbroken periods as a subscriber, which show real losses and win-backs.
+
+    Overlapping and adjoining subscriptions merge. One row per customer and spell, with the gap before
+    it.
+    """
     return customers.spells(read_book(spark, data_dir))
 
 
 def discount_against_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far agreed prices lie from list prices, by plan and billing cycle."""
+    """How far agreed prices lie from list prices, by plan and billing cycle.
+
+    One row per plan and cycle with a positive list price: how many pay less or more, the total discount
+    and the exact median price.
+    """
     return pricing.discounts(read_book(spark, data_dir), plan_master(read_input(spark, data_dir, "raw_plans")))
 
 
 def arr_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Started MRR and ARR per month and tier, with year-to-date totals and year-on-year growth."""
+    """Started MRR and ARR per month and tier, with year-to-date totals and year-on-year growth.
+
+    The time series of the revenue dashboard. One row per month and tier of the revenue summary.
+    """
     return dashboard.trend(Star(*read_extracts(spark, data_dir)).mart_revenue_summary)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Started MRR and ARR for every combination of year, tier, category, country and segment."""
+    """Started MRR and ARR for every combination of year, tier, category, country and segment.
+
+    Counts and averages cannot be added up, so every subtotal is computed here. One row per cell;
+    ``total_mask`` tells an axis that is summed over from a real null.
+    """
     return dashboard.cube(Star(*read_extracts(spark, data_dir)).fct_subscription_events)

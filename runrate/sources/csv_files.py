@@ -27,13 +27,16 @@ class UnusableExtractError(RefusedError):
     """An extract has no data rows, or lacks a column."""
 
 
-def read_extract(spark: SparkSession, path: str, columns: Sequence[str], *, keep_blanks: bool = False) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, columns: Sequence[str], *, keep_blanks: bool = False, splittable: bool = False
+) -> DataFrame:
     """Read a CSV file, or a folder of files with one common header, with every column as text.
 
     Columns are found by name, and others are ignored. An empty cell is null, or the empty string
-    with ``keep_blanks``.
+    with ``keep_blanks``. ``splittable`` promises that no cell holds a line break, which lets many
+    tasks share one large file.
     """
-    extract = spark.read.options(**CSV_READ_OPTIONS).csv(str(path))
+    extract = spark.read.options(**CSV_READ_OPTIONS).csv(str(path), multiLine=not splittable)
     if extract.isEmpty():
         raise UnusableExtractError(f"{path} has no data rows")
     missing = [name for name in columns if name not in extract.columns]
@@ -43,11 +46,9 @@ def read_extract(spark: SparkSession, path: str, columns: Sequence[str], *, keep
     return extract.fillna("") if keep_blanks else extract
 
 
-def read_csv_extracts(
-    spark: SparkSession, billing: str, customers: str, plans: str, *, keep_blanks: bool = False
-) -> list[DataFrame]:
-    """The billing, customer and plan extracts at these paths, in that order."""
-    read = partial(read_extract, spark, keep_blanks=keep_blanks)
+def read_csv_extracts(spark: SparkSession, billing: str, customers: str, plans: str, **modes: bool) -> list[DataFrame]:
+    """The billing, customer and plan extracts at these paths, read with the ``modes`` of ``read_extract``."""
+    read = partial(read_extract, spark, **modes)
     return side_by_side(
         spark,
         lambda: read(billing, BILLING_COLUMNS),

@@ -8,7 +8,12 @@ from runrate.sources.warehouse import Warehouse
 
 
 def ingest_billing_csv(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Read landed billing files by their own headers, and return every line as accepted or rejected."""
+    """Read landed billing files by their own headers, and return every line as accepted or rejected.
+
+    Storefronts order and omit columns as they please, and one bad line must not hold up the rest.
+    Records go to the raw layer; bad lines and empty files go to the quarantine. One row per file and
+    line.
+    """
     files = read_input(spark, data_dir, "billing_export_files")
     records, rejects = ingest_files(Warehouse(spark, warehouse), files)
     lines = records.unionByName(rejects, allowMissingColumns=True)
@@ -16,6 +21,10 @@ def ingest_billing_csv(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def export_customers_csv(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Export the customer master as CSV and read it back; only empty strings change, to null."""
+    """Export the customer master as CSV and read it back; only empty strings change, to null.
+
+    The round trip shows that commas, quotes, line breaks and outer spaces in names reach downstream
+    users intact. One row per customer record, all text.
+    """
     export = Warehouse(spark, warehouse).csv("export", "customers")
     return export.replace(read_input(spark, data_dir, "raw_customers")).read()

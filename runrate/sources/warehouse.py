@@ -286,6 +286,13 @@ class Warehouse:
         """A table kept as one folder of CSV files with headers."""
         return Table(self.spark, f"{self.location}/{layer}/{name}", is_csv=True)
 
+    def create_views(self, *layers: str) -> None:
+        """Make the tables of these layers, as they stand, temporary views for ``spark.sql``."""
+        for layer in layers:
+            tables = [self.table(layer, name) for name in Folder(self.spark, self.location).names(layer)]
+            for table in filter(Table.exists, tables):
+                table.read().createOrReplaceTempView(table.name)
+
 
 def _record_name(version: int) -> str:
     return f"{_VERSIONS}/{version:08d}.json"

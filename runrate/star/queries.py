@@ -14,13 +14,21 @@ from runrate.star.tables import Star
 
 
 def stg_billing_subscriptions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Type the billing extract, and estimate missing annual prices as twelve monthly ones."""
+    """Type the billing extract, and estimate missing annual prices as twelve monthly ones.
+
+    Every later table starts from here. One row per raw row, repeats included; a blank or unreadable
+    cell becomes null. The stored table also has the time of the run.
+    """
     staged = staging.stage_billing(read_input(spark, data_dir, "raw_billing_subscriptions"))
     return _store_staged(Warehouse(spark, warehouse), model.STG_BILLING, staged)
 
 
 def dim_customers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stage the customer master and publish the customer dimension."""
+    """Stage the customer master and publish the customer dimension.
+
+    It gives events their country and segment. One row per raw row: repeated ids are left for the checks
+    to find.
+    """
     store = Warehouse(spark, warehouse)
     staged = staging.stage_customers(read_input(spark, data_dir, "raw_customers"))
     staged = _store_staged(store, model.STG_CUSTOMERS, staged)
@@ -28,7 +36,11 @@ def dim_customers(spark: SparkSession, data_dir: str, warehouse: str | None = No
 
 
 def dim_plans(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stage the plan master and publish the plan dimension; return the plans with all their typed columns."""
+    """Stage the plan master and publish the plan dimension; return the plans with all their typed columns.
+
+    It gives events their tier and category. One row per raw row; the stored dimension omits seats and
+    times.
+    """
     store = Warehouse(spark, warehouse)
     staged = _store_staged(store, model.STG_PLANS, staging.stage_plans(read_input(spark, data_dir, "raw_plans")))
     store.declared(model.DIM_PLANS).replace(dimensions.plan_dimension(staged))
@@ -36,14 +48,22 @@ def dim_plans(spark: SparkSession, data_dir: str, warehouse: str | None = None)
 
 
 def dim_subscriptions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish the subscription dimension, in which monthly and annual prices are comparable as MRR."""
+    """Publish the subscription dimension, in which monthly and annual prices are comparable as MRR.
+
+    One row per staged row. Only annual subscriptions keep an annual price. The country is null, since
+    the billing extract has none; see ``dim_subscriptions_country``.
+    """
     staged = staging.stage_billing(read_input(spark, data_dir, "raw_billing_subscriptions"))
     table = Warehouse(spark, warehouse).declared(model.DIM_SUBSCRIPTIONS)
     return table.replace(dimensions.subscription_dimension(staged)).read()
 
 
 def dim_subscriptions_country(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish the subscription dimension with each row's country taken from the customer master."""
+    """Publish the subscription dimension with each row's country taken from the customer master.
+
+    For readers who slice subscriptions by country without a join. One row per staged row: of a
+    customer's repeated records only the greatest counts, so none is multiplied.
+    """
     staged = staging.stage_billing(read_input(spark, data_dir, "raw_billing_subscriptions"))
     master = book.customer_master(read_input(spark, data_dir, "raw_customers"))
     located = dimensions.with_countries(dimensions.subscription_dimension(staged), master)
@@ -51,13 +71,21 @@ def dim_subscriptions_country(spark: SparkSession, data_dir: str, warehouse: str
 
 
 def fct_subscription_events(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish the start and cancellation events with their amounts and attributes, stored by month."""
+    """Publish the start and cancellation events with their amounts and attributes, stored by month.
+
+    The marts are sums over this table. One row per event and combination of its matching dimension
+    rows, so a repeated key multiplies it; an event without a match stays, with null attributes.
+    """
     events = expand_copies(Star(*read_extracts(spark, data_dir)).fct_subscription_events)
     return Warehouse(spark, warehouse).declared(model.FCT_EVENTS).replace(events).read()
 
 
 def fct_events_keep_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events as older exports had them, when an empty date cell counted as a date."""
+    """The events as older exports had them, when an empty date cell counted as a date.
+
+    For comparing with those exports row by row. Nearly every subscription gets a trial conversion and
+    an undated cancellation, but both marts come out the same as from the normal fact.
+    """
     billing, customers, plans = read_extracts(spark, data_dir)
     star = Star(billing, customers, plans)
     staged = staging.stage_billing_keeping_blanks(billing)
@@ -65,30 +93,50 @@ def fct_events_keep_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_arr(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish the ARR of annual subscriptions by start year, plan and country."""
+    """Publish the ARR of annual subscriptions by start year, plan and country.
+
+    It shows how much annual business each year won. One row per year, plan and country. It counts
+    starts, so later cancellations do not lower it.
+    """
     star = Star(*read_extracts(spark, data_dir))
     return Warehouse(spark, warehouse).declared(model.MART_ARR).replace(star.mart_arr).read()
 
 
 def mart_revenue_summary(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish started MRR and ARR by month, tier, category, country and segment."""
+    """Publish started MRR and ARR by month, tier, category, country and segment.
+
+    It feeds the revenue dashboard and covers every billing cycle. One row per combination that has
+    starts.
+    """
     star = Star(*read_extracts(spark, data_dir))
     return Warehouse(spark, warehouse).declared(model.MART_REVENUE).replace(star.mart_revenue_summary).read()
 
 
 def mart_mrr(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish each month's MRR movement and closing balance by plan and country, with ARR beside it."""
+    """Publish each month's MRR movement and closing balance by plan and country, with ARR beside it.
+
+    Unlike the other two marts, it nets cancellations against starts. One row per month, plan and
+    country with events; undated events have a row of their own and enter no balance.
+    """
     events = Star(*read_extracts(spark, data_dir)).fct_subscription_events
     return Warehouse(spark, warehouse).table("mart", "mart_mrr").replace(marts.mrr_mart(events)).read()
 
 
 def subscription_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per subscription, in its latest state, with its customer's and plan's attributes."""
+    """One row per subscription, in its latest state, with its customer's and plan's attributes.
+
+    The revenue reports start from here, because it counts nothing twice: the record with the latest
+    ``updated_at`` wins, and each master has one row per id.
+    """
     return book.subscription_book(*read_extracts(spark, data_dir))
 
 
 def dim_subscriptions_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Merge two billing extracts into the type 1 dimension, and show what the second did to each row."""
+    """Merge two billing extracts into the type 1 dimension, and show what the second did to each row.
+
+    A newer state overwrites an older one, and a stale record never does. One row per subscription,
+    marked as inserted, updated or kept.
+    """
     store = Warehouse(spark, warehouse)
     maintenance.merge_subscriptions(store, read_input(spark, data_dir, "raw_billing_subscriptions"))
     changes = maintenance.merge_subscriptions(store, read_input(spark, data_dir, "raw_billing_updates"))
@@ -97,7 +145,11 @@ def dim_subscriptions_upsert(spark: SparkSession, data_dir: str, warehouse: str
 
 
 def dim_customers_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish the customer dimension, merge the next delivery, and show what it did to each row."""
+    """Publish the customer dimension, merge the next delivery, and show what it did to each row.
+
+    Updates whose id is missing or repeated are quarantined, since nothing says which is right. One row
+    per stored row, marked as inserted, updated or kept.
+    """
     store = Warehouse(spark, warehouse)
     staged = staging.stage_customers(read_input(spark, data_dir, "raw_customers"))
     table = store.declared(model.DIM_CUSTOMERS)
@@ -107,7 +159,11 @@ def dim_customers_upsert(spark: SparkSession, data_dir: str, warehouse: str | No
 
 
 def fct_country_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish the fact, fill its missing countries from late customer records, and list the events concerned."""
+    """Publish the fact, fill its missing countries from late customer records, and list the events concerned.
+
+    Customers often reach the master after their first bill. Only months in which a country is filled in
+    are rewritten. One row per event that lacked one, saying whether it is now resolved.
+    """
     store = Warehouse(spark, warehouse)
     events = expand_copies(Star(*read_extracts(spark, data_dir)).fct_subscription_events)
     store.declared(model.FCT_EVENTS).replace(events)

@@ -15,38 +15,63 @@ from runrate.streaming.trials import TrialActivations
 
 
 def stream_vault_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stream the feed into hub, satellite, fact and mart, and return the fact."""
+    """Stream the feed into hub, satellite, fact and mart, and return the fact.
+
+    A late row never overwrites a newer event. One row per subscription, date and type, plus each event
+    without a status.
+    """
     return _replay_through(VaultLoad(Warehouse(spark, warehouse)), data_dir)
 
 
 def stream_satellite_append(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stream the feed into the status satellite, dropping copies however late they come."""
+    """Stream the feed into the status satellite, dropping copies however late they come.
+
+    Rows without id or load time are quarantined. One row per distinct satellite row.
+    """
     return _replay_through(SatelliteAppend(Warehouse(spark, warehouse)), data_dir)
 
 
 def stream_csv_to_dimension(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stream landed CSV files into a dimension with the latest state of each subscription."""
+    """Stream landed CSV files into a dimension with the latest state of each subscription.
+
+    Bad lines are quarantined, and a stale or resent file changes no state. One row per subscription,
+    with the file and line it came from.
+    """
     return _replay_through(CsvToDimension(Warehouse(spark, warehouse)), data_dir)
 
 
 def stream_revenue_summary(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stream billing rows into monthly totals of started and cancelled revenue."""
+    """Stream billing rows into monthly totals of started and cancelled revenue.
+
+    Each row counts once, and late ones update old months. One row per month, tier, country and segment.
+    """
     masters = (read_input(spark, data_dir, name) for name in ("raw_customers", "raw_plans"))
     return _replay_through(RevenueSummary(Warehouse(spark, warehouse), *masters), data_dir)
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stream the feed into daily counts of rows and faults per source."""
+    """Stream the feed into daily counts of rows and faults per source.
+
+    It shows when a source falls silent or starts to send bad rows. One row per load day and source.
+    """
     return _replay_through(FeedQuality(Warehouse(spark, warehouse)), data_dir)
 
 
 def stream_live_mrr(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stream the feed into the current MRR and ARR of active subscriptions, by plan and country."""
+    """Stream the feed into the current MRR and ARR of active subscriptions, by plan and country.
+
+    A newer state withdraws the subscription's earlier amounts. One row per plan and country that still
+    has active subscriptions.
+    """
     return _replay_through(LiveMrr(Warehouse(spark, warehouse)), data_dir)
 
 
 def stream_trial_activations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stream the feed into the outcome of each trial: converted within 45 days, expired or pending."""
+    """Stream the feed into the outcome of each trial: converted within 45 days, expired or pending.
+
+    An activation may arrive before its trial, and a late row may change an outcome. One row per
+    subscription that has had a trial.
+    """
     return _replay_through(TrialActivations(Warehouse(spark, warehouse)), data_dir)
 
 

@@ -19,7 +19,11 @@ from runrate.vault.store import Vault
 
 
 def raw_feed_reload(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Replace the raw table with each delivery in turn, and list what its months hold after each load."""
+    """Replace the raw table with each delivery in turn, and list what its months hold after each load.
+
+    The raw table always holds exactly one delivery, unchanged, so that a load can be repeated from it.
+    One row per load and month of ``load_dts``.
+    """
     vault = Vault(Warehouse(spark, warehouse))
     listings = []
     for load_no, feed in enumerate(read_deliveries(spark, data_dir), start=1):
@@ -29,14 +33,21 @@ def raw_feed_reload(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 
 def vault_stage(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stage the feed: drop rows without a subscription id and make the amounts exact."""
+    """Stage the feed: drop rows without a subscription id and make the amounts exact.
+
+    Hub, satellite and fact all load from here. One row per feed row with an id, repeats included.
+    """
     vault = Vault(Warehouse(spark, warehouse))
     vault.load_stage(read_input(spark, data_dir, "billing_feed"))
     return vault.stage.read()
 
 
 def hub_subscription(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Register every subscription of both deliveries once, under its hash key."""
+    """Register every subscription of both deliveries once, under its hash key.
+
+    The hub is the vault's list of business keys and only ever grows. One row per subscription, with
+    when and from where it was first seen.
+    """
     vault = Vault(Warehouse(spark, warehouse))
     for feed in read_deliveries(spark, data_dir):
         vault.load_hub(stage_feed(feed))
@@ -44,7 +55,11 @@ def hub_subscription(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 
 def link_subscription_user_plan(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Record every customer and plan that a subscription has had in either delivery."""
+    """Record every customer and plan that a subscription has had in either delivery.
+
+    Owners and plans change, and the link forgets none of them. One row per combination of the three
+    hash keys, with when it was first seen.
+    """
     vault = Vault(Warehouse(spark, warehouse))
     for feed in read_deliveries(spark, data_dir):
         vault.load_link(stage_feed(feed))
@@ -52,7 +67,11 @@ def link_subscription_user_plan(spark: SparkSession, data_dir: str, warehouse: s
 
 
 def sat_subscription_status(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Append both deliveries to the status history, skipping load times that are already stored."""
+    """Append both deliveries to the status history, skipping load times that are already stored.
+
+    The satellite is the audit trail, so it keeps unchanged states too and is never updated. One row per
+    accepted feed row, with a hash of its state.
+    """
     vault = Vault(Warehouse(spark, warehouse))
     for feed in read_deliveries(spark, data_dir):
         vault.load_satellite(stage_feed(feed))
@@ -60,7 +79,11 @@ def sat_subscription_status(spark: SparkSession, data_dir: str, warehouse: str |
 
 
 def sat_status_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep a satellite of real changes only, putting the second delivery's late rows in their place."""
+    """Keep a satellite of real changes only, putting the second delivery's late rows in their place.
+
+    It is much shorter than the full satellite where states are sent again and again. One row per
+    subscription and load time at which the state hash changed.
+    """
     vault = Vault(Warehouse(spark, warehouse))
     for feed in read_deliveries(spark, data_dir):
         staged = stage_feed(feed)
@@ -70,7 +93,11 @@ def sat_status_changes(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def vault_fct_events(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Upsert the status events of both deliveries by subscription, date and type."""
+    """Upsert the status events of both deliveries by subscription, date and type.
+
+    The vault's mart is built on this table. One row per key, from the last delivery that has it. Events
+    without a status have no key, so each of them is added.
+    """
     vault = Vault(Warehouse(spark, warehouse))
     for feed in read_deliveries(spark, data_dir):
         vault.load_fact(stage_feed(feed))
@@ -80,7 +107,11 @@ def vault_fct_events(spark: SparkSession, data_dir: str, warehouse: str | None =
 def vault_state_as_of(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, report_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Load hub and satellite, and read each subscription's state at the report date, late rows included."""
+    """Load hub and satellite, and read each subscription's state at the report date, late rows included.
+
+    This answers what held on a past day, which the star has overwritten. One row per subscription that
+    had been stamped by then.
+    """
     vault = Vault(Warehouse(spark, warehouse))
     for feed in read_deliveries(spark, data_dir):
         side_by_side(spark, *(partial(load, stage_feed(feed)) for load in (vault.load_hub, vault.load_satellite)))

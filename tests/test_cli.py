@@ -40,11 +40,12 @@ def test_sound_landed_files_exit_with_0(run, tmp_path):
 
 
 @pytest.mark.parametrize("command", ["publish", "update"])
-def test_a_stored_fact_can_be_shown_by_period(run, tmp_path, command):
+def test_a_stored_star_can_be_shown_by_period_and_queried_in_sql(run, tmp_path, command):
     assert run(command, *extract_options(tmp_path))[0] == 0
     _, output = run("show", "core", "fct_subscription_events", "--period", "2023-01-01", "2023-12-31")
     assert "sub_007_new" in output
     assert "sub_001_new" not in output
+    assert "5548.00" in run("sql", "SELECT sum(total_arr_usd) FROM mart_arr")[1]
 
 
 def test_a_vault_load_can_be_driven_step_by_step(run, tmp_path):
@@ -89,3 +90,4 @@ def test_every_job_is_listed_with_its_purpose(run):
     lines = run("list")[1].splitlines()
     assert [line.split()[0] for line in lines] == list(all_queries())
     assert all(line.endswith(".") for line in lines)
+    assert "One row per" in run("list", "mart_arr")[1]

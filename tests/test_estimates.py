@@ -12,35 +12,6 @@ from runrate.star.book import subscription_book
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.records import billing, customer, customers, plan, plans, subscription
 
-EXACT_ACCOUNTS = """
-WITH paying AS (
-    SELECT strftime(load_dts, '%Y') AS y, strftime(load_dts, '%Y-%m') AS m, country_code, user_id
-    FROM billing_feed
-    WHERE status = 'active' AND user_id IS NOT NULL AND load_dts IS NOT NULL
-),
-placed(level, period, country, account) AS (
-    SELECT 'month_country', m, country_code, user_id FROM paying
-    UNION ALL SELECT 'year_country', y, country_code, user_id FROM paying
-    UNION ALL SELECT 'year', y, NULL, user_id FROM paying
-    UNION ALL SELECT 'total', NULL, NULL, user_id FROM paying
-)
-SELECT level, period, country, count(*), count(DISTINCT account) FROM placed GROUP BY ALL
-"""
-
-CUSTOMER_FEATURES = f"""
-SELECT customer_id, ln(count(*)), ln(1 + coalesce(sum(mrr_amount) FILTER (mrr_amount > 0), 0)::DOUBLE),
-       count(*) FILTER (billing_cycle = 'annual') / count(*), count(cancelled_date) / count(*)
-FROM ({definition("subscription_book")})
-WHERE customer_id IS NOT NULL
-GROUP BY ALL
-"""
-
-CHURN_IN_2024 = f"""
-SELECT subscription_id, coalesce(year(cancelled_date) = 2024, false)
-FROM ({definition("subscription_book")})
-WHERE start_date <= DATE '2023-12-31' AND coalesce(cancelled_date > DATE '2023-12-31', true)
-"""
-
 
 @pytest.fixture(params=["medium_data", "awkward_data"])
 def data(request):
@@ -48,15 +19,14 @@ def data(request):
 
 
 def test_account_counts_are_close_at_every_level(spark, data):
-    estimated, exact = rows_of(queries.approx_customer_counts(spark, data)), rows_of(run_sql(EXACT_ACCOUNTS, data))
+    estimated = rows_of(queries.approx_customer_counts(spark, data))
+    exact = rows_of(run_sql(definition("exact_customer_counts"), data))
     assert [row[:-1] for row in estimated] == [row[:-1] for row in exact]
     assert [row[-1] for row in estimated] == pytest.approx([row[-1] for row in exact], rel=0.05, abs=2)
 
 
 def test_each_quantile_is_an_amount_at_about_the_right_place(spark, data):
-    amounts = f"""
-        SELECT year(start_date), billing_cycle, list(mrr_amount ORDER BY mrr_amount)
-        FROM ({definition("dim_subscriptions")}) WHERE mrr_amount IS NOT NULL GROUP BY ALL"""
+    amounts = definition("sorted_mrr_amounts")
     groups = {(year, cycle): ordered for year, cycle, ordered in rows_of(run_sql(amounts, data))}
     estimates = queries.approx_mrr_quantiles(spark, data).collect()
     assert len(estimates) == len(groups)
@@ -70,7 +40,7 @@ def test_each_quantile_is_an_amount_at_about_the_right_place(spark, data):
 
 def test_the_churn_model_ranks_a_later_year_and_reports_how_well(spark, warehouse, medium_data):
     scored = queries.churn_risk_model(spark, medium_data, warehouse.location)
-    assert_same_rows(scored.drop("churn_probability"), run_sql(CHURN_IN_2024, medium_data))
+    assert_same_rows(scored.drop("churn_probability"), run_sql(definition("churn_outcomes"), medium_data))
 
     rows = scored.toPandas()
     scores = rows.churn_probability.to_numpy()
@@ -126,7 +96,7 @@ def test_no_price_influences_its_own_prediction(spark):
 
 def test_five_clusters_explain_most_of_how_customers_differ(spark, medium_data):
     result = queries.customer_clusters(spark, medium_data)
-    assert_same_rows(result.drop("cluster_no"), run_sql(CUSTOMER_FEATURES, medium_data))
+    assert_same_rows(result.drop("cluster_no"), run_sql(definition("customer_features"), medium_data))
 
     rows = result.toPandas()
     features, labels = rows[list(clusters.FEATURES)].to_numpy(), rows.cluster_no.to_numpy()

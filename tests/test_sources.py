@@ -10,6 +10,7 @@ from runrate.sources import landed_files
 from runrate.sources.csv_files import UnusableExtractError, read_extract
 from runrate.sources.ingest import ingest_files, read_landed_folder
 from tests.support.compare import lines_of, rows_of
+from tests.support.plans import largest_task_share
 from tests.support.records import customer, customers, landed
 
 DIFFICULT_CELLS = (
@@ -55,6 +56,15 @@ def test_an_extract_is_read_by_column_name_as_text(spark, tmp_path, line_end):
     assert rows_of(read_extract(spark, path, ["id", "price"], keep_blanks=True)) == [("a", "007.50"), ("b", "")]
 
 
+def test_a_splittable_extract_is_shared_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    (tmp_path / "extract.csv").write_text("id\n" + "a\n" * 200)
+    extract = read_extract(session, tmp_path / "extract.csv", ["id"], splittable=True)
+    assert extract.count() == 200
+    assert largest_task_share(extract) < 0.3
+
+
 @pytest.mark.parametrize(("text", "complaint"), [("", "no data"), ("id,price\n", "no data"), ("id\na\n", "price")])
 def test_an_unusable_extract_is_refused(spark, tmp_path, text, complaint):
     (tmp_path / "extract.csv").write_text(text)

@@ -4,13 +4,13 @@ import pytest
 
 from runrate import model
 from runrate.errors import RefusedError
-from runrate.plans import full_refresh, gated_publish, incremental_refresh
-from runrate.sources.csv_files import UnusableExtractError
+from runrate.plans import full_refresh, gated_publish, incremental_refresh, queries
+from runrate.sources.csv_files import UnusableExtractError, read_csv_extracts
 from runrate.sources.warehouse import Warehouse
 from tests.support import example
 from tests.support.compare import assert_same_rows, lines_of
 from tests.support.faults import failing_publish
-from tests.support.records import billing, customer, customers, plan, plans, subscription
+from tests.support.records import billing, customer, customers, plan, plans, subscription, write_inputs
 
 REVENUE_TABLES = (model.FCT_EVENTS, model.MART_ARR, model.MART_REVENUE)
 
@@ -20,14 +20,15 @@ def masters(spark):
     return customers(spark, customer()), plans(spark, plan())
 
 
-def test_a_full_refresh_gives_the_marts_of_the_worked_example_in_both_modes(warehouse, tmp_path):
+def test_a_full_refresh_gives_the_marts_of_the_worked_example_in_both_modes(spark, warehouse, tmp_path):
     paths = example.write_extracts(tmp_path).values()
     event_types = {
         False: ["new_subscription | 8", "trial_conversion | 2"],
         True: ["cancellation | 10", "trial_conversion | 10"],
     }
     for keep_blanks, expected in event_types.items():
-        refresh = full_refresh.refresh_from_csv(warehouse, *paths, keep_blanks=keep_blanks)
+        extracts = read_csv_extracts(spark, *paths, keep_blanks=keep_blanks)
+        refresh = full_refresh.refresh_star(warehouse, *extracts, keep_blanks=keep_blanks)
         assert lines_of(refresh.tables[model.FCT_EVENTS.name].groupBy("event_type").count()) == expected
         assert lines_of(warehouse.csv("export", "mart_arr").read()) == example.MART_ARR
         assert lines_of(warehouse.csv("export", "mart_revenue_summary").read()) == example.MART_REVENUE_SUMMARY
@@ -36,11 +37,10 @@ def test_a_full_refresh_gives_the_marts_of_the_worked_example_in_both_modes(ware
     assert lines_of(verdicts, "passed_checks", "failed_checks", "passed") == ["16 | 0 | True"] * 2
 
 
-def test_an_empty_extract_stops_the_refresh_before_anything_is_written(warehouse, tmp_path):
-    paths = example.write_extracts(tmp_path).values()
-    (tmp_path / "plans.csv").write_text(",".join(plan()))
+def test_an_empty_extract_stops_the_refresh_before_anything_is_written(spark, warehouse, tmp_path):
+    no_plans = write_inputs(tmp_path, {"raw_billing_subscriptions": [subscription()], "raw_customers": [customer()]})
     with pytest.raises(UnusableExtractError):
-        full_refresh.refresh_from_csv(warehouse, *paths)
+        queries.star_full_refresh(spark, no_plans, warehouse.location)
     assert not any(warehouse.declared(table).exists() for table in model.STAR_TABLES)
 
 
