@@ -34,13 +34,13 @@ def states_at_events(book: DataFrame, feed: DataFrame) -> DataFrame:
     events = book.select(
         "subscription_id", F.explode(kinds).alias("event_kind", "event_date"), F.col("mrr_amount").alias("current_mrr")
     )
-    then = F.struct(
-        F.col("load_dts").alias("version_from"),
-        F.col("status").alias("status_then"),
-        F.col("plan_code").alias("plan_then"),
-        F.col("mrr_amount").alias("mrr_then"),
-    )
     day = F.date_sub("event_date", F.when(F.col("event_kind") == "start", 0).otherwise(1))
     dated, history = with_values(events, "event_date"), stamped_states(feed)
-    joined = join_as_of(dated, history, "subscription_id", "load_dts", day=day, state=then, name="then")
-    return joined.select(*events.columns, "then.*")
+    joined = join_as_of(dated, history, "subscription_id", "load_dts", day=day, name="then")
+    return joined.select(
+        *events.columns,
+        F.col("then.load_dts").alias("version_from"),
+        F.col("then.status").alias("status_then"),
+        F.col("then.plan_code").alias("plan_then"),
+        F.col("then.mrr_amount").alias("mrr_then"),
+    )

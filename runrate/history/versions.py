@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.periods import month_number
 from runrate.operators.frames import greatest_per_key, with_values
+from runrate.operators.skew import thin_hot_keys
 from runrate.operators.timeline import Timeline
 from runrate.vault.records import stage_feed
 
@@ -31,7 +32,8 @@ def current_versions(feed: DataFrame) -> DataFrame:
 def month_end_versions(feed: DataFrame, last_month: int) -> DataFrame:
     """The last version of each subscription in each ``month`` through ``last_month`` that has one."""
     dated = stamped_states(feed).withColumn("month", month_number("load_dts")).where(F.col("month") <= last_month)
-    return greatest_per_key(dated, ["subscription_id", "month"], ["load_dts"])
+    histories = thin_hot_keys(dated, "subscription_id", "month", ["load_dts"]).repartition("subscription_id")
+    return greatest_per_key(histories, ["subscription_id", "month"], ["load_dts"])
 
 
 def following(column: str) -> Column:

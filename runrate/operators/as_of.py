@@ -3,26 +3,24 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.operators.frames import greatest_per_key, with_values
+from runrate.operators.frames import with_values
+from runrate.operators.skew import thin_hot_keys
 
 
-def join_as_of(
-    rows: DataFrame, history: DataFrame, key: str, time: str, *, day: Column, state: Column, name: str
-) -> DataFrame:
-    """Add to each row, as ``name``, the ``state`` of its key's latest history row on or before ``day``.
+def join_as_of(rows: DataFrame, history: DataFrame, key: str, time: str, *, day: Column, name: str) -> DataFrame:
+    """Add to each row, as the struct ``name``, its key's latest history row on or before ``day``.
 
     Of history rows that share a time, the greatest counts. ``rows`` should have few rows per key.
-    The history is first reduced to one row per key and day, so the calendar bounds what a hot key
-    brings to the window, and no row is ever paired with all of its earlier states.
+    Both sides are sorted into one sequence per key, so no row is paired with all of its earlier states.
     """
-    dated = with_values(history, key, time).withColumn("_day", F.to_date(time))
-    day_ends = greatest_per_key(dated, [key, "_day"], [time])
-    answers = day_ends.select(key, "_day", F.lit(False).alias("_asks"), state.alias(name))
+    dated = thin_hot_keys(with_values(history, key, time).withColumn("_day", F.to_date(time)), key, "_day", [time])
+    latest_greatest = F.struct(time, *history.drop(key, time).columns)
+    answers = dated.select(key, "_day", F.lit(False).alias("_asks"), latest_greatest.alias(name))
     questions = rows.withColumns({"_day": day, "_asks": F.lit(True)})
     so_far = Window.partitionBy(key).orderBy("_day", "_asks").rowsBetween(Window.unboundedPreceding, 0)
     return (
         questions.unionByName(answers, allowMissingColumns=True)
-        .withColumn(name, F.last(name, ignorenulls=True).over(so_far))
+        .withColumn(name, F.max(name).over(so_far))
         .where("_asks")
         .drop("_day", "_asks")
     )

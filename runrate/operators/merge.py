@@ -51,11 +51,9 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], load: Load | None
     """Put the rows in place of all stored rows with the same key, and add the rest."""
     if table.has_applied(load):
         return
-    if not table.has_files():
-        table.append(rows, load)
-        return
-    touched = table.partitions_of(rows)
-    table.replace(without_keys_of(table.read(touched), rows, keys).unionByName(rows), touched, load)
+    touched = table.partitions_of(rows) if table.has_files() else set()
+    merged = without_keys_of(table.read(touched), rows, keys).unionByName(rows) if touched else rows
+    table.replace(merged, touched, load)
 
 
 def keep_greatest(

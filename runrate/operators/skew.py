@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runrate.operators.frames import greatest_per_key
 from runrate.operators.sizes import is_small
 
 # A key is hot if it has more rows than this setting and more than one part in MAX_HOT_KEYS of all rows.
@@ -46,3 +47,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not hot_rows:
         return None
     return HotKeys(fingerprint.isin(list(hot_rows)), math.ceil(2 * sum(hot_rows.values()) / limit))
+
+
+def thin_hot_keys(rows: DataFrame, key: str, period: str, order: Sequence[str]) -> DataFrame:
+    """Prepare for a shuffle by key after which only the greatest row of each key and period matters.
+
+    Hot keys are reduced to those rows now, so that the calendar bounds what any key brings to its
+    task. The other keys have few rows to lose and are spared the extra shuffle.
+    """
+    hot = find_hot_keys(rows, [key])
+    if hot is None:
+        return rows
+    return rows.where(~hot.matches).unionByName(greatest_per_key(rows.where(hot.matches), [key, period], order))

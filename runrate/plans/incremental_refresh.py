@@ -11,7 +11,7 @@ from runrate.operators.joins import without_keys_of
 from runrate.operators.merge import upsert
 from runrate.sources.literals import empty_frame
 from runrate.sources.partitioning import UNDATED, year_of
-from runrate.sources.scratch import materialize
+from runrate.sources.scratch import materialized
 from runrate.sources.warehouse import Load, Release, Snapshot, Warehouse
 from runrate.star import marts
 from runrate.star.book import latest_states
@@ -63,19 +63,19 @@ def apply_extract(warehouse: Warehouse, billing: DataFrame, customers: DataFrame
     dimension, fact = current_subscriptions(warehouse), warehouse.declared(model.FCT_EVENTS)
     delivered = latest_states(billing)
     differs = ~F.col("replaces").eqNullSafe(F.struct(*delivered.columns))
-    changes = materialize(newer_states(dimension.read(), delivered).where(differs))
-    new_states = changes.drop("replaces")
-    old_states = changes.where(F.col("replaces").isNotNull()).select("replaces.*")
-    months = fact.partitions_of(lifecycle_events(new_states.unionByName(old_states)))
-    if not months:
-        return
-
-    other_events = without_keys_of(fact.read(months), changes, ["subscription_id"])
-    new_events = events_of_distinct(new_states, customers, plans)
-    with Release() as release:
-        events = release.replace(fact, other_events.unionByName(new_events), months)
-        _restate_marts(release, warehouse, events, months)
-    upsert(dimension, new_states, ["subscription_id"])
+    with materialized(newer_states(dimension.read(), delivered).where(differs)) as changes:
+        new_states = changes.drop("replaces")
+        old_states = changes.where(F.col("replaces").isNotNull()).select("replaces.*")
+        months = fact.partitions_of(lifecycle_events(new_states.unionByName(old_states)))
+        if not months:
+            return
+
+        other_events = without_keys_of(fact.read(months), changes, ["subscription_id"])
+        new_events = events_of_distinct(new_states, customers, plans)
+        with Release() as release:
+            events = release.replace(fact, other_events.unionByName(new_events), months)
+            _restate_marts(release, warehouse, events, months)
+        upsert(dimension, new_states, ["subscription_id"])
 
 
 def restated_cells(before: DataFrame, after: DataFrame) -> DataFrame:

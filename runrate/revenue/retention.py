@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from runrate.functions.billing import is_annual
 from runrate.functions.money import as_totals, ratio
 from runrate.functions.periods import last_closed_month, month_key, month_number, month_start
-from runrate.operators.balances import PERIOD, Span, balances, net_changes, over_time, running_totals
+from runrate.operators.balances import PERIOD, Span, balances, net_changes, over_time, running_totals, sum_per_period
 from runrate.operators.frames import with_values
 
 
@@ -33,13 +33,14 @@ def movements(book: DataFrame, report_date: date) -> DataFrame:
         "contraction_usd": F.when((change < 0) & (after > 0), -change),
         "churn_usd": F.when(after == 0, -change),
     }
+    months = sum_per_period(steps.select(PERIOD, change, *(flow.alias(name) for name, flow in flows.items())), [])
     month = F.col(PERIOD)
     spans = (
         Span.from_then_on(month + 1, {"opening_usd": change}),
-        Span(month, month + 1, flows),
+        Span(month, month + 1, {name: F.col(name) for name in flows}),
         Span.from_then_on(month, {"closing_usd": change}),
     )
-    bridge = balances(steps, [], *spans, last=last)
+    bridge = balances(months, [], *spans, last=last)
     return bridge.select(_month_key(PERIOD), *as_totals("opening_usd", *flows, "closing_usd"))
 
 

@@ -16,6 +16,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# Spark's defaults suit an object store. A local disk lists folders and opens files much faster.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -25,4 +30,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     file system connectors find them in the environment.
     """
     builder = SparkSession.builder.appName("runrate").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        for name, value in LOCAL_SETTINGS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")

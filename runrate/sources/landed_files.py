@@ -14,12 +14,15 @@ from runrate.sources.inputs import BILLING_COLUMNS
 # matching linear in time and constant in stack depth, however long a cell is.
 _CELL = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WELL_FORMED_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_QUOTED_RUN = r'"[^"]*+"'
+_START_OF_A_RECORD = r"\n(?!\r?\n|\z)"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def split_files(files: DataFrame) -> DataFrame:
     """Add ``lines``, the first of which is the header, and ``header``: its names, null if badly quoted."""
-    lines = F.split(F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""), r"\r?\n")
+    text = F.col("csv_text")
+    lines = F.split(F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text), r"\r?\n")
     first_line = F.col("lines")[0]
     header = F.when(_is_well_formed(first_line), _cells(first_line))
     return files.withColumn("lines", lines).withColumn("header", header)
@@ -34,12 +37,12 @@ def read_lines(files: DataFrame) -> DataFrame:
     from_end = F.transform(F.lit(list(BILLING_COLUMNS)), lambda name: F.array_position(F.reverse("header"), name))
     places = F.transform(from_end, lambda place: F.when(place > 0, F.array_size("header") - place).cast("int"))
     headed = split_files(files).withColumns({"places": places, "width": F.array_size("header")})
+    # Ahead of a plain explode, Spark would split every file again just to see that it has lines.
     lines = (
-        headed.select("file_id", "file_name", "places", "width", F.posexplode("lines").alias("index", "line"))
+        headed.select("file_id", "file_name", "places", "width", F.posexplode_outer("lines").alias("index", "line"))
         .where((F.col("index") > 0) & (F.col("line") != ""))
-        .withColumn("cells", F.when(_is_well_formed(F.col("line")), _cells(F.col("line"))))
-        .withColumn("reject_reason", _reject_reason(F.array_size("cells"), F.col("width")))
-        .withColumn("cells", F.when(F.col("reject_reason").isNull(), F.col("cells")))
+        .withColumn("reject_reason", _reject_reason(F.col("line"), F.col("width")))
+        .withColumn("cells", F.when(F.col("reject_reason").isNull(), _cells(F.col("line"))))
     )
     cells = [F.get("cells", F.col("places")[index]).alias(name) for index, name in enumerate(BILLING_COLUMNS)]
     return lines.select("file_id", "file_name", (F.col("index") + 1).alias("line_no"), "line", "reject_reason", *cells)
@@ -57,11 +60,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def files_without_records(files: DataFrame) -> DataFrame:
     """The files in which nothing follows the header."""
-    return (
-        split_files(files)
-        .where(F.array_size(record_lines()) == 0)
-        .select("file_id", "file_name", F.lit("the file has no records").alias("error"))
-    )
+    empty = files.where(~F.col("csv_text").rlike(_START_OF_A_RECORD))
+    return empty.select("file_id", "file_name", F.lit("the file has no records").alias("error"))
 
 
 def record_lines() -> Column:
@@ -71,13 +71,14 @@ def record_lines() -> Column:
 
 def is_accepted(line: Column) -> Column:
     """Whether ``read_lines`` accepts this line of a row of ``split_files``."""
-    cell_count = F.when(_is_well_formed(line), F.array_size(_cells(line)))
-    return _reject_reason(cell_count, F.array_size("header")).isNull()
+    return _reject_reason(line, F.array_size("header")).isNull()
 
 
-def _reject_reason(cell_count: Column, header_width: Column) -> Column:
-    badly_quoted = cell_count.isNull() | header_width.isNull()
-    return F.when(badly_quoted, "bad_quote").when(cell_count > header_width, "too_many_cells")
+def _reject_reason(line: Column, header_width: Column) -> Column:
+    """Counting the commas outside quotes is much cheaper than cutting the line into cells."""
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_RUN, "")).otherwise(line)
+    is_too_long = F.call_function("substring_index", unquoted, F.lit(","), header_width) != unquoted
+    return F.when(header_width.isNull() | ~_is_well_formed(line), "bad_quote").when(is_too_long, "too_many_cells")
 
 
 def _is_well_formed(line: Column) -> Column:

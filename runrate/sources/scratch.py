@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.errors import RefusedError
+from runrate.session import is_local
 from runrate.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -37,7 +38,7 @@ def _scratch_root(spark: SparkSession) -> Folder:
     """Only a session that runs on one machine may leave the setting unset."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RefusedError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = f"file://{tempfile.gettempdir()}"
     return Folder(spark, root)

@@ -12,7 +12,7 @@ from runrate.operators.joins import lookup
 from runrate.sources.inputs import FEED_SCHEMA
 from runrate.sources.literals import empty_frame
 from runrate.sources.partitioning import by_month, year_of
-from runrate.sources.scratch import materialize
+from runrate.sources.scratch import materialized
 from runrate.sources.warehouse import Load, Warehouse
 from runrate.vault import records
 
@@ -38,6 +38,8 @@ class Vault:
 
     def create_tables(self) -> None:
         """Create the typed tables of a complete load, where they are missing."""
+        if all(table.exists() for table in (self.raw, self.stage, self.hub, self.satellite, self.fact, self.mart)):
+            return
         staged = records.stage_feed(empty_frame(self.spark, FEED_SCHEMA))
         events = records.status_events(staged)
         self.raw.create(FEED_SCHEMA)
@@ -85,12 +87,15 @@ class Vault:
         it. So the kept rows are compared again with each subscription's full history from its
         earliest delivered time on, which for most is the delivery alone.
         """
-        candidates = self.satellite.read()
-        if self.changes.exists():
-            delivered = records.satellite_rows(staged).groupBy("subscription_hk").agg(F.min("load_dts").alias("since"))
-            recent = lookup(candidates, delivered, ["subscription_hk"], "inner").where("load_dts >= since")
-            candidates = self.changes.read().unionByName(materialize(recent.drop("since")), allowMissingColumns=True)
-        self.changes.replace(records.state_changes(candidates), load=load)
+        history = self.satellite.read()
+        if not self.changes.exists():
+            self.changes.replace(records.state_changes(history), load=load)
+            return
+        delivered = records.satellite_rows(staged).groupBy("subscription_hk").agg(F.min("load_dts").alias("since"))
+        of_delivered = lookup(history, delivered, ["subscription_hk"], "inner")
+        with materialized(of_delivered.where("load_dts >= since").drop("since")) as recent:
+            candidates = self.changes.read().unionByName(recent, allowMissingColumns=True)
+            self.changes.replace(records.state_changes(candidates), load=load)
 
     def load_fact(self, staged: DataFrame, load: Load | None = None, *, strict: bool = False) -> None:
         """Upsert a delivery's latest event per key; it replaces the stored one, even a newer one.
@@ -101,7 +106,11 @@ class Vault:
         if strict:
             merge.refuse_repeated_keys(events, records.EVENT_KEY)
         latest = records.latest_events(events)
-        merge.upsert(self.fact, materialize(latest) if self.fact.has_files() else latest, records.EVENT_KEY, load)
+        if not self.fact.has_files():
+            self.fact.append(latest, load)
+            return
+        with materialized(latest) as delivery:
+            merge.upsert(self.fact, delivery, records.EVENT_KEY, load)
 
     def load_fact_part(self, staged: DataFrame, load: Load) -> set[str]:
         """Upsert part of a delivery, so that the latest event per key wins whichever part brought it.

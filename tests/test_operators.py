@@ -109,8 +109,8 @@ def test_an_as_of_join_never_looks_ahead(spark):
     history = literal_frame(spark, zip("aaa", stamps, (1, 2, 3), strict=True), "key string, at timestamp_ntz, n int")
     asked = [("a", date(2024, 1, day)) for day in (1, 2, 4, 5)] + [("b", date(2024, 1, 5))]
     rows = literal_frame(spark, asked, "key string, day date")
-    joined = join_as_of(rows, history, "key", "at", day=F.col("day"), state=F.col("n"), name="then")
-    assert [then for *_, then in rows_of(joined)] == [None, 2, 2, 3, None]
+    joined = join_as_of(rows, history, "key", "at", day=F.col("day"), name="then")
+    assert [then and then["n"] for *_, then in rows_of(joined)] == [None, 2, 2, 3, None]
 
 
 def test_balances_equal_a_sum_for_every_period(spark):
