@@ -15,9 +15,9 @@ from runrate.catalog import all_queries
 from runrate.errors import RefusedError
 from runrate.plans import full_refresh, gated_publish, incremental_refresh, vault_load
 from runrate.session import build_session
-from runrate.sources.csv_files import read_csv_extracts
+from runrate.sources.csv_files import read_csv_extracts, read_extract
 from runrate.sources.ingest import ingest_files, read_landed_folder
-from runrate.sources.inputs import FEED_SCHEMA, INPUT_SCHEMAS, read_input
+from runrate.sources.inputs import BILLING_COLUMNS, CUSTOMER_COLUMNS, FEED_SCHEMA, INPUT_SCHEMAS, read_input
 from runrate.sources.warehouse import Warehouse
 from runrate.streaming.arrivals import read_stream
 from runrate.streaming.loads import CsvToDimension, SatelliteAppend, VaultLoad
@@ -28,6 +28,10 @@ from runrate.vault.store import Vault
 
 WAREHOUSE_SETTING = "spark.runrate.warehouse"
 
+UPDATES = {
+    "billing": (BILLING_COLUMNS, incremental_refresh.apply_billing),
+    "customers": (CUSTOMER_COLUMNS, incremental_refresh.apply_customers),
+}
 STREAMING_JOBS = {
     job.name: job
     for job in (VaultLoad, SatelliteAppend, CsvToDimension, RevenueSummary, FeedQuality, LiveMrr, TrialActivations)
@@ -57,10 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--warehouse", help=f"where tables are stored; default: the Spark setting {WAREHOUSE_SETTING}")
     common.add_argument("--rows", type=int, default=20, help="how many rows to print; stored results are always whole")
-    extracts = argparse.ArgumentParser(add_help=False, parents=[common])
+    csv = argparse.ArgumentParser(add_help=False, parents=[common])
+    csv.add_argument("--splittable", action="store_true", help="no cell has a line break, so files may be split")
+    extracts = argparse.ArgumentParser(add_help=False, parents=[csv])
     for extract in ("billing", "customers", "plans"):
         extracts.add_argument(f"--{extract}", required=True, help=f"CSV file or folder of the {extract} extract")
-    extracts.add_argument("--splittable", action="store_true", help="no cell has a line break, so files may be split")
     stored = argparse.ArgumentParser(add_help=False, parents=[common])
     stored.add_argument("layer")
     stored.add_argument("table")
@@ -74,7 +79,12 @@ def _parser() -> argparse.ArgumentParser:
     publish = commands.add_parser("publish", parents=[extracts], help="publish a star from the sound billing rows only")
     publish.set_defaults(run=_publish)
 
-    update = commands.add_parser("update", parents=[extracts], help="apply a billing extract to an incremental star")
+    seed = commands.add_parser("seed", parents=[extracts], help="build a star that later deliveries can update")
+    seed.set_defaults(run=_seed)
+
+    update = commands.add_parser("update", parents=[csv], help="apply a later delivery to a seeded star")
+    update.add_argument("kind", choices=UPDATES)
+    update.add_argument("path", help="CSV file or folder")
     update.set_defaults(run=_update)
 
     files = commands.add_parser("files", parents=[common], help="build the ARR mart from landed billing files alone")
@@ -135,8 +145,15 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _seed(spark: SparkSession, options: argparse.Namespace) -> int:
+    incremental_refresh.build_star(_warehouse(spark, options), *_extracts(spark, options))
+    return 0
+
+
 def _update(spark: SparkSession, options: argparse.Namespace) -> int:
-    _print(incremental_refresh.update_star(_warehouse(spark, options), *_extracts(spark, options)), options.rows)
+    columns, apply = UPDATES[options.kind]
+    delivery = read_extract(spark, options.path, columns, splittable=options.splittable)
+    _print(apply(_warehouse(spark, options), delivery), options.rows)
     return 0
 
 

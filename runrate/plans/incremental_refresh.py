@@ -1,4 +1,7 @@
-"""Apply a later billing extract to a stored star, touching only the months that it changes."""
+"""A star with one row per subscription that takes in later deliveries, touching only the months they change.
+
+After each delivery the stored tables equal a rebuild. A run that stops is completed by running it again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,75 +10,64 @@ from runrate import model
 from runrate.concurrency import side_by_side
 from runrate.errors import RefusedError
 from runrate.operators.frames import pair_up
-from runrate.operators.joins import without_keys_of
+from runrate.operators.joins import with_keys_of, without_keys_of
 from runrate.operators.merge import upsert
-from runrate.sources.literals import empty_frame
 from runrate.sources.partitioning import UNDATED, year_of
 from runrate.sources.scratch import materialized
 from runrate.sources.warehouse import Load, Release, Snapshot, Warehouse
 from runrate.star import marts
 from runrate.star.book import latest_states
 from runrate.star.fact import events_of_distinct, lifecycle_events
-from runrate.star.maintenance import current_subscriptions, newer_states
+from runrate.star.maintenance import current_subscriptions, merge_customers, newer_states
 from runrate.star.tables import Star
 
 # Marks a fact that was built from the stored type 1 dimension. Any other job that rebuilds the fact clears it.
 _BUILT_HERE = Load("incremental_star", "built")
 
 
-def update_star(warehouse: Warehouse, billing: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
-    """Apply a raw billing extract to the stored star, or build the star from it if it is the first.
-
-    The raw masters supply the attributes of the events that are written. Returns the ``restated_cells``.
-    """
-    star, summary = Star(billing, customers, plans), warehouse.declared(model.MART_REVENUE)
-    if not current_subscriptions(warehouse).exists():
-        build_star(warehouse, billing, star.dim_customers, star.dim_plans)
-        return restated_cells(empty_frame(warehouse.spark, summary.read().schema), summary.read())
-    if not warehouse.declared(model.FCT_EVENTS).has_applied(_BUILT_HERE):
-        raise RefusedError(f"another job has rebuilt {model.FCT_EVENTS.name}, so it no longer matches the dimension")
-    before = summary.read()
-    apply_extract(warehouse, billing, star.dim_customers, star.dim_plans)
-    return restated_cells(before, summary.read())
-
-
 def build_star(warehouse: Warehouse, billing: DataFrame, customers: DataFrame, plans: DataFrame) -> None:
-    """Store a star with one row per subscription, from a raw extract and the two other dimensions."""
-    dimension = current_subscriptions(warehouse)
-    states = dimension.draft(latest_states(billing))
+    """Store the three dimensions, the fact and both marts from the first raw extracts."""
+    star = Star(billing, customers, plans)
     with Release() as release:
-        events = events_of_distinct(states.read(), customers, plans)
-        events = release.replace(warehouse.declared(model.FCT_EVENTS), events, load=_BUILT_HERE).read()
+        dimensions = side_by_side(
+            warehouse.spark,
+            lambda: release.replace(current_subscriptions(warehouse), latest_states(billing)).read(),
+            lambda: release.replace(warehouse.declared(model.DIM_CUSTOMERS), star.dim_customers).read(),
+            lambda: release.replace(warehouse.declared(model.DIM_PLANS), star.dim_plans).read(),
+        )
+        fact = warehouse.declared(model.FCT_EVENTS)
+        events = release.replace(fact, events_of_distinct(*dimensions), load=_BUILT_HERE).read()
         side_by_side(
             warehouse.spark,
             lambda: release.replace(warehouse.declared(model.MART_ARR), marts.arr_mart(events)),
             lambda: release.replace(warehouse.declared(model.MART_REVENUE), marts.revenue_summary(events)),
         )
-    dimension.publish(states)
 
 
-def apply_extract(warehouse: Warehouse, billing: DataFrame, customers: DataFrame, plans: DataFrame) -> None:
-    """Bring a star made by ``build_star`` to where a rebuild with the later raw extract would put it.
+def apply_billing(warehouse: Warehouse, billing: DataFrame) -> DataFrame:
+    """Take in a later raw billing extract, and return the ``restated_cells``.
 
-    The dimension, which decides what counts as changed, is written last. A run that stops before
-    that is completed by running it again; after that, running it again writes nothing.
+    The subscription dimension, which decides what counts as changed, is written last. Once it is,
+    applying the extract again writes nothing.
     """
-    dimension, fact = current_subscriptions(warehouse), warehouse.declared(model.FCT_EVENTS)
-    delivered = latest_states(billing)
+    before = _summary_of_own_star(warehouse)
+    dimension, delivered = current_subscriptions(warehouse), latest_states(billing)
     differs = ~F.col("replaces").eqNullSafe(F.struct(*delivered.columns))
     with materialized(newer_states(dimension.read(), delivered).where(differs)) as changes:
         new_states = changes.drop("replaces")
         old_states = changes.where(F.col("replaces").isNotNull()).select("replaces.*")
-        months = fact.partitions_of(lifecycle_events(new_states.unionByName(old_states)))
-        if not months:
-            return
+        if _replace_events(warehouse, new_states, old_states):
+            upsert(dimension, new_states, ["subscription_id"])
+    return restated_cells(before, _summary_of_own_star(warehouse))
 
-        other_events = without_keys_of(fact.read(months), changes, ["subscription_id"])
-        new_events = events_of_distinct(new_states, customers, plans)
-        with Release() as release:
-            events = release.replace(fact, other_events.unionByName(new_events), months)
-            _restate_marts(release, warehouse, events, months)
-        upsert(dimension, new_states, ["subscription_id"])
+
+def apply_customers(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
+    """Merge a later raw customer delivery, give those customers' events the new attributes, and return the cells."""
+    before = _summary_of_own_star(warehouse)
+    changed = merge_customers(warehouse, delivery)
+    with materialized(with_keys_of(current_subscriptions(warehouse).read(), changed, ["customer_id"])) as states:
+        _replace_events(warehouse, states, states)
+    return restated_cells(before, _summary_of_own_star(warehouse))
 
 
 def restated_cells(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -89,6 +81,25 @@ def restated_cells(before: DataFrame, after: DataFrame) -> DataFrame:
     return cells.select(*marts.SUMMARY_CELL, change_type.alias("change_type"), *shown)
 
 
+def _summary_of_own_star(warehouse: Warehouse) -> DataFrame:
+    if not warehouse.declared(model.FCT_EVENTS).has_applied(_BUILT_HERE):
+        raise RefusedError(f"{warehouse.location} has no incremental star, or another job has rebuilt its fact")
+    return warehouse.declared(model.MART_REVENUE).read()
+
+
+def _replace_events(warehouse: Warehouse, new_states: DataFrame, old_states: DataFrame) -> set[str]:
+    """Put the events of the new states in place of their subscriptions' stored ones. Returns the months rewritten."""
+    fact = warehouse.declared(model.FCT_EVENTS)
+    months = fact.partitions_of(lifecycle_events(new_states.unionByName(old_states)))
+    if months:
+        masters = [warehouse.declared(table).read() for table in (model.DIM_CUSTOMERS, model.DIM_PLANS)]
+        other_events = without_keys_of(fact.read(months), new_states, ["subscription_id"])
+        with Release() as release:
+            events = release.replace(fact, other_events.unionByName(events_of_distinct(new_states, *masters)), months)
+            _restate_marts(release, warehouse, events, months)
+    return months
+
+
 def _restate_marts(release: Release, warehouse: Warehouse, events: Snapshot, months: set[str]) -> None:
     """Recompute the summary for the changed months and the ARR mart for their years; keep all other cells."""
     years = set(map(year_of, months))

@@ -65,9 +65,19 @@ def star_incremental_refresh(spark: SparkSession, data_dir: str, warehouse: str
     per subscription. One row per cell that was added, removed or changed, with its old and new values.
     """
     store = Warehouse(spark, warehouse)
-    billing, customers, plans = read_extracts(spark, data_dir)
-    incremental_refresh.update_star(store, billing, customers, plans)
-    return incremental_refresh.update_star(store, read_input(spark, data_dir, "raw_billing_updates"), customers, plans)
+    incremental_refresh.build_star(store, *read_extracts(spark, data_dir))
+    return incremental_refresh.apply_billing(store, read_input(spark, data_dir, "raw_billing_updates"))
+
+
+def star_customer_restatement(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the star, apply the next customer delivery to it, and list the summary cells that were restated.
+
+    A customer's new country or segment moves all their past revenue, so the marts must follow the
+    dimension. One row per cell that was added, removed or changed; the totals over all cells stay.
+    """
+    store = Warehouse(spark, warehouse)
+    incremental_refresh.build_star(store, *read_extracts(spark, data_dir))
+    return incremental_refresh.apply_customers(store, read_input(spark, data_dir, "raw_customer_updates"))
 
 
 def vault_full_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

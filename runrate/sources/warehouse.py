@@ -123,13 +123,16 @@ class Table:
         self._last_seen = Snapshot(self, partitioning=partitioning)
 
     def current(self) -> Snapshot:
-        """The last published contents. The records are listed only when someone else has added one."""
-        if self._folder.holds(_record_name(self._last_seen.version + 1)):
-            latest = max(name for name in self._folder.names(_VERSIONS) if name.endswith(".json"))
-            record = json.loads(self._folder.read_text(f"{_VERSIONS}/{latest}"))
+        """The last published contents. The records are listed again only when someone else has added one."""
+        seen = self._last_seen
+        if seen.version > 0 and not self._folder.holds(_record_name(seen.version + 1)):
+            return seen
+        records = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
+        if records:
+            record = json.loads(self._folder.read_text(f"{_VERSIONS}/{records[-1]}"))
             record["partitioning"] = record["partitioning"] and Partitioning(*record["partitioning"])
-            self._last_seen = Snapshot(self, **record)
-        return self._last_seen
+            self._last_seen = seen = Snapshot(self, **record)
+        return seen
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows of all or some partitions."""

@@ -6,7 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from runrate.sources.warehouse import Load, Warehouse
+from runrate.sources.warehouse import Load, Table, Warehouse
 
 
 class StreamingJob(ABC):
@@ -15,10 +15,13 @@ class StreamingJob(ABC):
     name: ClassVar[str]
     source: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    # A partition is rewritten once more than this many batches have each added a folder to it.
+    most_folders: ClassVar[int] = 100
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.appended_tables: list[Table] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the streaming plan itself."""
@@ -38,7 +41,7 @@ class StreamingJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.location}/checkpoints/{self.name}")
-            .foreachBatch(lambda batch, number: self.apply(batch, Load(self.name, str(number))))
+            .foreachBatch(self._take_batch)
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -46,3 +49,8 @@ class StreamingJob(ABC):
         """Work off all rows that have arrived, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _take_batch(self, batch: DataFrame, number: int) -> None:
+        self.apply(batch, Load(self.name, str(number)))
+        for table in self.appended_tables:
+            table.compact(self.most_folders)

@@ -25,6 +25,7 @@ class VaultLoad(StreamingJob):
         super().__init__(warehouse)
         self.vault = Vault(warehouse)
         self.vault.create_tables()
+        self.appended_tables = [self.vault.hub, self.vault.satellite]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stage_feed(stream)
@@ -52,6 +53,7 @@ class SatelliteAppend(StreamingJob):
         super().__init__(warehouse)
         self.satellite = Vault(warehouse).satellite
         self.quarantine = warehouse.table("quarantine", "feed_rows")
+        self.appended_tables = [self.satellite, self.quarantine]
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         usable = satellite_rows(with_values(stage_feed(batch), "load_dts"))
@@ -78,6 +80,7 @@ class CsvToDimension(StreamingJob):
         super().__init__(warehouse)
         self.dimension = warehouse.keyed_table("dimensions", "dim_storefront_subscriptions", "subscription_id")
         self.quarantine = warehouse.table("quarantine", "streamed_billing_lines")
+        self.appended_tables = [self.quarantine]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return landed_files.read_lines(stream)

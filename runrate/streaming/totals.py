@@ -101,6 +101,7 @@ class LiveMrr(StreamingJob):
         super().__init__(warehouse)
         self.log = warehouse.table("vault", "state_change_log")
         self.totals = warehouse.table("mart", "live_mrr")
+        self.appended_tables = [self.log]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         states = stamped_states(stream)

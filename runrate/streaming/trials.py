@@ -35,6 +35,7 @@ class TrialActivations(StreamingJob):
         self.sightings = warehouse.table("vault", "trial_sightings")
         self.clock = warehouse.table("vault", "trial_clock")
         self.outcomes = warehouse.keyed_table("mart", "trial_outcomes", "subscription_id").create(_OUTCOME_SCHEMA)
+        self.appended_tables = [self.sightings]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_values(stream, "subscription_id", "load_dts").select("subscription_id", "status", "load_dts")

@@ -5,7 +5,7 @@ import pytest
 from runrate.catalog import all_queries
 from runrate.cli import WAREHOUSE_SETTING, main
 from tests.support import example
-from tests.support.records import state, write_csv, write_file
+from tests.support.records import customer, state, subscription, write_csv, write_file
 
 
 @pytest.fixture
@@ -39,15 +39,24 @@ def test_sound_landed_files_exit_with_0(run, tmp_path):
     assert "7 checks passed, 0 failed" in output
 
 
-@pytest.mark.parametrize("command", ["publish", "update"])
-def test_a_stored_star_can_be_shown_by_period_and_queried_in_sql(run, tmp_path, command):
-    assert run(command, *extract_options(tmp_path))[0] == 0
+def test_a_stored_star_can_be_shown_by_period_and_queried_in_sql(run, tmp_path):
+    assert run("publish", *extract_options(tmp_path))[0] == 0
     _, output = run("show", "core", "fct_subscription_events", "--period", "2023-01-01", "2023-12-31")
     assert "sub_007_new" in output
     assert "sub_001_new" not in output
     assert "5548.00" in run("sql", "SELECT sum(total_arr_usd) FROM mart_arr")[1]
 
 
+def test_a_seeded_star_follows_later_customer_and_billing_deliveries(run, tmp_path):
+    moved = write_csv(tmp_path / "moved.csv", [customer("cus_A7", country_code="FR")])
+    added = write_csv(tmp_path / "added.csv", [subscription(customer_id="cus_A7", billing_cycle="annual")])
+    assert run("update", "customers", moved)[0] == 2
+    assert run("seed", *extract_options(tmp_path))[0] == 0
+    assert "removed" in run("update", "customers", moved)[1]
+    assert "added" in run("update", "billing", added, "--splittable")[1]
+    assert "2508.00" in run("sql", "SELECT sum(total_arr_usd) FROM mart_arr WHERE country_code = 'FR'")[1]
+
+
 def test_a_vault_load_can_be_driven_step_by_step(run, tmp_path):
     write_file(tmp_path / "feed", "billing_feed", [state(billing_cycle="annual", annual_price_usd=1188.0)])
     assert run("vault", "--step", "raw", "--delivery", tmp_path / "feed")[0] == 0

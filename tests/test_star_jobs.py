@@ -88,13 +88,13 @@ class TestIncrementalRefresh:
     @classmethod
     def rebuilt(cls, spark, masters):
         warehouse = Warehouse(spark)
-        incremental_refresh.update_star(warehouse, billing(spark, cls.UNTOUCHED, *cls.UPDATES), *masters)
+        incremental_refresh.build_star(warehouse, billing(spark, cls.UNTOUCHED, *cls.UPDATES), *masters)
         return warehouse
 
     @pytest.fixture
     def update(self, spark, warehouse, masters):
-        incremental_refresh.update_star(warehouse, billing(spark, *self.FIRST), *masters)
-        return lambda: incremental_refresh.update_star(warehouse, billing(spark, *self.UPDATES), *masters)
+        incremental_refresh.build_star(warehouse, billing(spark, *self.FIRST), *masters)
+        return lambda: incremental_refresh.apply_billing(warehouse, billing(spark, *self.UPDATES))
 
     def test_it_equals_a_rebuild_and_touches_only_changed_months(self, warehouse, update, rebuilt):
         fact = warehouse.declared(model.FCT_EVENTS)

@@ -61,6 +61,14 @@ def test_live_totals_withdraw_earlier_amounts_and_ignore_late_older_rows(deliver
     assert lines_of(deliver(LiveMrr, state(at="2024-04-01", status="cancelled"))) == []
 
 
+def test_a_stream_compacts_what_it_appends_to(deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(LiveMrr, "most_folders", 1)
+    for month in (1, 2, 3):
+        totals = deliver(LiveMrr, state(at=f"2024-0{month}-01", mrr_amount=float(month)))
+    assert lines_of(totals, "active_subscriptions", "mrr_usd") == ["1 | 3.00"]
+    assert len(LiveMrr(warehouse).log.current().folders) == 1
+
+
 def test_a_trials_outcome_follows_the_feeds_clock_and_late_rows(deliver):
     arrivals = [
         (state(at="2024-03-01", status="trialing"), "pending"),
