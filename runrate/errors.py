@@ -2,4 +2,4 @@
 
 
 class RefusedError(ValueError):
-    """The input or the stored state does not allow the job. No published table has changed."""
+    """The input or the stored state does not allow the job. Running it again unchanged will not help."""

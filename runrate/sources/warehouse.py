@@ -278,7 +278,7 @@ class Warehouse:
         return Table(self.spark, f"{self.location}/{layer}/{name}", partitioning, rows_per_file=rows_per_file)
 
     def keyed_table(self, layer: str, name: str, key: str) -> Table:
-        """A table that is updated by key. It gets one bucket per core of the cluster that first writes it."""
+        """A table that small batches update by key, with one bucket per core of the cluster that first writes it."""
         return self.table(layer, name, by_hash(key, self.spark.sparkContext.defaultParallelism))
 
     def declared(self, model: TableModel) -> Table:

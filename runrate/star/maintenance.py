@@ -2,14 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.model import DIM_CUSTOMERS, FCT_EVENTS
 from runrate.operators.counted import COPIES, count_by
 from runrate.operators.frames import with_values
 from runrate.operators.joins import lookup
-from runrate.operators.merge import upsert
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Table, Warehouse
 from runrate.star.book import latest_states
@@ -20,32 +19,33 @@ log = logging.getLogger(__name__)
 
 
 def current_subscriptions(warehouse: Warehouse) -> Table:
-    """The type 1 subscription dimension: one row per id, overwritten by each newer state."""
-    return warehouse.keyed_table("dimensions", "dim_subscriptions_current", "subscription_id")
+    """The type 1 subscription dimension: one row per id, overwritten by each newer state.
 
+    It has no partitions, because the ids of one extract would touch them all.
+    """
+    return warehouse.table("dimensions", "dim_subscriptions_current")
 
-def newer_states(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The delivered states that are not older than the stored ones, with the row each ``replaces``, if any.
 
-    Both sides have one row per subscription. A missing ``updated_at`` is oldest, and a tie goes to
-    the delivery.
-    """
-    held = stored.select("subscription_id", F.struct(*delivered.columns).alias("replaces"))
-    held_since = F.col("replaces.updated_at")
-    is_newer = held_since.isNull() | (F.col("updated_at") >= held_since)
-    return delivered.join(held, "subscription_id", "left").where(is_newer)
+def newer_states(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered states that win against the stored ones, with the row each ``replaces``, if any."""
+    winners = _beside_stored(delivered, stored, "left").where(_delivered_wins())
+    return winners.select("delivered.*", F.col("stored").alias("replaces"))
 
 
 def merge_subscriptions(warehouse: Warehouse, billing: DataFrame) -> DataFrame:
-    """Merge a raw billing extract into the stored dimension. Returns the ``change_type`` of each id it changed."""
+    """Merge a raw billing extract into the stored dimension, and return its rows with their ``change_type``."""
     table = current_subscriptions(warehouse)
     delivered = latest_states(billing)
     if not table.exists():
-        return table.replace(delivered).read().select("subscription_id", F.lit("inserted").alias("change_type"))
-    changes = materialize(newer_states(table.read(), delivered))
-    upsert(table, changes.drop("replaces"), ["subscription_id"])
-    change_type = F.when(F.col("replaces").isNull(), "inserted").otherwise("updated")
-    return changes.select("subscription_id", change_type.alias("change_type"))
+        return table.replace(delivered).read().withColumn("change_type", F.lit("inserted"))
+    wins, stored = _delivered_wins(), F.col("stored")
+    outcomes = _beside_stored(delivered, table.read(), "full").select(
+        F.when(wins, F.col("delivered")).otherwise(stored).alias("state"),
+        F.when(stored.isNull(), "inserted").when(wins, "updated").otherwise("kept").alias("change_type"),
+    )
+    merged = materialize(outcomes.select("state.*", "change_type"))
+    table.replace(merged.drop("change_type"))
+    return merged
 
 
 def merge_customers(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
@@ -96,3 +96,15 @@ def backfill_countries(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
         fact.replace(with_countries(fact.read(months), countries), months)
     log.info("filled in countries in %d months of %s", len(months), FCT_EVENTS.name)
     return report
+
+
+def _beside_stored(delivered: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """Join two frames with one row per subscription into the structs ``delivered`` and ``stored``."""
+    key, state = "subscription_id", F.struct(*delivered.columns)
+    return delivered.select(key, state.alias("delivered")).join(stored.select(key, state.alias("stored")), key, how)
+
+
+def _delivered_wins() -> Column:
+    """A missing ``updated_at`` is oldest, and a tie goes to the delivery."""
+    held_since = F.col("stored.updated_at")
+    return F.col("delivered").isNotNull() & (held_since.isNull() | (F.col("delivered.updated_at") >= held_since))

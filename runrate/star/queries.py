@@ -139,9 +139,7 @@ def dim_subscriptions_upsert(spark: SparkSession, data_dir: str, warehouse: str
     """
     store = Warehouse(spark, warehouse)
     maintenance.merge_subscriptions(store, read_input(spark, data_dir, "raw_billing_subscriptions"))
-    changes = maintenance.merge_subscriptions(store, read_input(spark, data_dir, "raw_billing_updates"))
-    stored = maintenance.current_subscriptions(store).read().drop("had_trial")
-    return maintenance.with_change_types(stored, changes, "subscription_id")
+    return maintenance.merge_subscriptions(store, read_input(spark, data_dir, "raw_billing_updates")).drop("had_trial")
 
 
 def dim_customers_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -97,7 +97,8 @@ def test_a_stale_update_never_overwrites_a_subscription(spark, warehouse):
         subscription("stale", status="cancelled", updated_at="2020-01-01 00:00:00"),
         subscription("tied", status=""),
     )
-    assert lines_of(maintenance.merge_subscriptions(warehouse, updates)) == ["new | inserted", "tied | updated"]
+    merged = maintenance.merge_subscriptions(warehouse, updates)
+    assert lines_of(merged, "subscription_id", "change_type") == ["new | inserted", "stale | kept", "tied | updated"]
     maintenance.merge_subscriptions(warehouse, updates)
     stored = lines_of(maintenance.current_subscriptions(warehouse).read(), "subscription_id", "status")
     assert stored == ["new | active", "stale | active", "tied | null"]
