@@ -20,6 +20,10 @@ from runrate.llm.frames import share_library, table_maker
 from runrate.llm.texts import chunks
 from runrate.llm.tokenizing import encoder_for
 
+# The tokenizer file and the end id that the corpus jobs use.
+TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
 _SEQUENCES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, batch_id long"
 _CHUNK_BYTES = 4 << 20
 # A sequence id is made of the input partition, the bucket and the sequence's place in that bucket.

@@ -3,15 +3,33 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runrate.llm.inputs import read_corpus
+from runrate.llm.inputs import in_fold, read_corpus
+from runrate.llm.jaccard_join import similarity_groups
+from runrate.llm.language_id import fit_language_model
 from runrate.llm.mixing import mix_sources
 from runrate.llm.neighbours import build_index
-from runrate.llm.packing import pack_documents, tokenizer_file
+from runrate.llm.packing import END_OF_DOCUMENT, TOKENIZER, pack_documents, tokenizer_file
+from runrate.llm.pitman_yor import fit_pitman_yor
+from runrate.llm.quality import ASPECTS, assess_quality
 from runrate.llm.sharding import assign_shards
 from runrate.llm.suffix_dedup import remove_repeated_passages
+from runrate.llm.toxicity import fit_toxicity_model, toxic_share
 
-TOKENIZER = "word_bpe_49k.json"
-END_OF_DOCUMENT = 2
+
+def pitman_yor_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn a language model from six sevenths of the documents, and give all their probability and perplexity."""
+    docs, held_out = read_corpus(spark, sf_dir), in_fold(2, 7)
+    model = fit_pitman_yor(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
 
 
 def power_of_two_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,6 +47,14 @@ def power_of_two_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def isolation_forest_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count what the quality rules look at in every document, and say whether it is kept."""
+    assessed = assess_quality(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    scores = [F.col("anomaly")[aspect].alias(f"{aspect}_anomaly") for aspect in ASPECTS]
+    return assessed.select("doc_id", *counts, "base_failed", "kept", *scores)
+
+
 def suffix_merge_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove the passages of 50 bytes or more that an earlier document has, and report what each document lost."""
     cut = remove_repeated_passages(read_corpus(spark, sf_dir).select("doc_id", "text"), min_bytes=50)
@@ -41,6 +67,13 @@ def suffix_merge_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict that of every document."""
+    docs, held_out = read_corpus(spark, sf_dir), in_fold(1, 3)
+    predicted = fit_language_model(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def hilbert_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put the documents into 40 shards of equally many rows, clustered by source, language and length."""
     sharded = assign_shards(read_corpus(spark, sf_dir), ["source", "lang", "n_chars"], shards=40)
@@ -56,11 +89,24 @@ def hilbert_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def prefix_tree_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
+    return similarity_groups(read_corpus(spark, sf_dir), shingle_words=3, threshold=0.9).drop("text_hash")
+
+
 def poisson_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(read_corpus(spark, sf_dir), temperature=2.0)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn toxicity from the confirmed cases in four fifths of the documents, and score every document."""
+    docs, held_out = read_corpus(spark, sf_dir), in_fold(0, 5)
+    labels = read_corpus(spark, sf_dir, "labels").where(~held_out)
+    model = fit_toxicity_model(docs.where(~held_out), labels.where(F.col("toxic") == 1), toxic_share(labels))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def one_bit_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors by inner product, for every vector whose id is divisible by 20."""
     vectors = read_corpus(spark, sf_dir, "embeddings")
