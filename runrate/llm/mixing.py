@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.llm.frames import columns_except, uniform
-from runrate.operators.counted import COPIES
 from runrate.operators.joins import lookup
 from runrate.sources.scratch import materialize
 
-_COPIES_PER_RUN = 1024
-
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:
     """The least count at which the Poisson distribution function reaches the probability.
@@ -82,16 +79,12 @@ def mix_sources(
     """
     rates = repetition_rates(docs, weights, temperature=temperature, epochs=epochs)
     source = F.struct("source").alias("source")
-    draws = docs.select(
-        source,
-        uniform(seed, "doc_id", "source", "text").alias("draw"),
-        F.struct(*columns_except(docs, "copy", "shuffle_key")).alias("row"),
-    )
-    counted = lookup(draws, rates.select(source, "rate"), ["source"], "inner").withColumn(
-        COPIES, poisson_quantile(F.col("draw"), F.col("rate"))
-    )
-    last = F.col(COPIES) - 1
-    run_starts = F.when(last >= 0, F.sequence(F.lit(0).cast("long"), last, F.lit(_COPIES_PER_RUN).cast("long")))
-    run = F.sequence("first", F.least(F.col("first") + (_COPIES_PER_RUN - 1), last))
-    copies = counted.withColumn("first", F.explode(run_starts)).withColumn("copy", F.explode(run))
-    return copies.select("row.*", "copy", F.xxhash64("draw", "copy").alias("shuffle_key")).orderBy("shuffle_key")
+    carried = columns_except(docs, "copy", "shuffle_key")
+    names = [*docs.select(*carried).columns, "copy", "shuffle_key"]
+    stand_ins = [column.alias(f"_{place}") for place, column in enumerate(carried)]
+    draws = docs.select(*stand_ins, source, uniform(seed, "doc_id", "source", "text").alias("draw"))
+    rated = lookup(draws, rates.select(source, "rate"), ["source"], "inner")
+    counted = rated.withColumn("copies", poisson_quantile(F.col("draw"), F.col("rate")))
+    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))
+    copies = counted.withColumn("copy", F.explode(numbers)).withColumn("shuffle_key", F.xxhash64("draw", "copy"))
+    return copies.drop("source", "draw", "rate", "copies").toDF(*names).orderBy("shuffle_key")

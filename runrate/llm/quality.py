@@ -55,8 +55,9 @@ def fit_quality_model(
 
     Every tree takes ``points_per_tree`` rows, drawn by hash from the whole corpus. They are few, because junk
     comes in families whose members would shield each other. ``labels`` has ``doc_id`` and ``quality``, 1 for
-    good and 0 for bad. A threshold lies in the middle of those that contradict the fewest labels. Null labels
-    and ids are ignored, and of an id's several labels the worst counts. If no label is bad, nothing is anomalous.
+    good and 0 for bad. Each threshold lies in the middle of those that contradict the fewest labels among the
+    documents that the aspects before it keep. Null labels and ids are ignored, and of an id's several labels
+    the worst counts. If no label is bad, nothing is anomalous.
     """
     share_library(statistics.sparkSession)
     passing = statistics.where(~F.col("base_failed"))
@@ -69,12 +70,14 @@ def fit_quality_model(
     verdicts = with_values(labels, "doc_id", "quality").groupBy("doc_id").agg((F.min("quality") == 0).alias("is_bad"))
     counts = {name for ratios in ASPECTS.values() for ratio in ratios for name in ratio}
     labelled = lookup(passing.select("doc_id", *sorted(counts)), verdicts, ["doc_id"], "inner")
-    scores = labelled.select("is_bad", F.inline(F.array(_anomalies(forests)))).unpivot("is_bad", None, "aspect", "score")
-    histograms = {aspect: np.zeros((2, _THRESHOLD_STEPS + 1), np.int64) for aspect in ASPECTS}
-    steps = scores.groupBy("aspect", "is_bad", F.ceil(F.col("score") * _THRESHOLD_STEPS)).count()
-    for aspect, is_bad, step, count in steps.collect():
-        histograms[aspect][int(is_bad), step] = count
-    return QualityModel(forests, {aspect: best_threshold(*histograms[aspect]) / _THRESHOLD_STEPS for aspect in ASPECTS})
+    scores, thresholds = materialize(labelled.select("is_bad", F.inline(F.array(_anomalies(forests))))), {}
+    for aspect in ASPECTS:
+        histogram = np.zeros((2, _THRESHOLD_STEPS + 1), np.int64)
+        for is_bad, step, count in scores.groupBy("is_bad", F.ceil(F.col(aspect) * _THRESHOLD_STEPS)).count().collect():
+            histogram[int(is_bad), step] = count
+        thresholds[aspect] = best_threshold(*histogram) / _THRESHOLD_STEPS
+        scores = scores.where(F.col(aspect) <= thresholds[aspect])
+    return QualityModel(forests, thresholds)
 
 
 def best_threshold(good: np.ndarray, bad: np.ndarray) -> int:
