@@ -6,9 +6,9 @@ tables. All but the last return the columns that they were given.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from runrate.llm.frames import columns_except
-from runrate.llm.inputs import read_corpus
+from runrate.llm.inputs import CORPUS_SCHEMAS, read_corpus
 from runrate.llm.jaccard_join import drop_near_duplicates
 from runrate.llm.mixing import mix_sources
 from runrate.llm.packing import END_OF_DOCUMENT, TOKENIZER, pack_documents, tokenizer_file
@@ -32,11 +32,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is counted again for the texts that were cut. All other rows, null texts too, stay as they are.
     """
-    cut = remove_repeated_passages(_wrapped(docs, "doc_id", "text"), min_bytes=50)
+    plain = _with_plain_names(docs)
     was_cut = F.size("removed_spans") > 0
-    n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("others.n_chars"))
-    left = cut.where(~was_cut | F.col("text").rlike(r"\S"))
-    return _unwrapped(left.withColumn("others", F.col("others").withField("n_chars", n_chars)), docs, "doc_id", "text")
+    left = remove_repeated_passages(plain, min_bytes=50).where(~was_cut | F.col("text").rlike(r"\S"))
+    recounted = left.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
+    return recounted.select(*plain.columns).toDF(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Copies keep their ``doc_id``. Null is a source of its own.
     """
-    used = "doc_id", "text", "source"
-    return _unwrapped(mix_sources(_wrapped(docs, *used), temperature=2.0), docs, *used)
+    plain = _with_plain_names(docs)
+    return mix_sources(plain, temperature=2.0).select(*plain.columns).toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame, *used: str) -> DataFrame:
-    """Hide the columns that an operator does not use in one struct, where its own new columns cannot replace them."""
-    return docs.select(*used, F.struct("*").dropFields(*used).alias("others"))
-
-
-def _unwrapped(rows: DataFrame, like: DataFrame, *used: str) -> DataFrame:
-    return rows.select(*used, "others.*").select(*columns_except(like))
+def _with_plain_names(docs: DataFrame) -> DataFrame:
+    """Number any extra columns, so that none is replaced by a column that an operator adds."""
+    usual = StructType.fromDDL(CORPUS_SCHEMAS["documents"]).names
+    return docs.toDF(*(name if name.lower() in usual else f"extra_{place}" for place, name in enumerate(docs.columns)))
