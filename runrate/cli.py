@@ -13,15 +13,29 @@ from pyspark.sql import functions as F
 
 from runrate.catalog import all_queries
 from runrate.errors import RefusedError
+from runrate.model import STAR_TABLES
 from runrate.plans import full_refresh, gated_publish, incremental_refresh, vault_load
+from runrate.plans.stored_checks import check_star
+from runrate.quality.model_audits import schema_findings
+from runrate.quality.suite import Verdict
 from runrate.session import build_session
 from runrate.sources.csv_files import read_csv_extracts, read_extract
+from runrate.sources.exports import EXPORT_ROOT_SETTING, exports_of
 from runrate.sources.ingest import ingest_files, read_landed_folder
-from runrate.sources.inputs import BILLING_COLUMNS, CUSTOMER_COLUMNS, FEED_SCHEMA, INPUT_SCHEMAS, read_input
+from runrate.sources.inputs import (
+    BILLING_COLUMNS,
+    CUSTOMER_COLUMNS,
+    FEED_SCHEMA,
+    INPUT_SCHEMAS,
+    PLAN_COLUMNS,
+    read_input,
+)
+from runrate.sources.views import attach_layers
 from runrate.sources.warehouse import Warehouse
-from runrate.streaming.arrivals import read_stream
+from runrate.streaming.arrivals import FILES_PER_BATCH, read_stream, stream_landed_files
+from runrate.streaming.live_mrr import LiveMrr
 from runrate.streaming.loads import CsvToDimension, SatelliteAppend, VaultLoad
-from runrate.streaming.totals import FeedQuality, LiveMrr, RevenueSummary
+from runrate.streaming.totals import FeedQuality, RevenueSummary
 from runrate.streaming.trials import TrialActivations
 from runrate.vault.records import MART_CELL
 from runrate.vault.store import Vault
@@ -31,6 +45,7 @@ WAREHOUSE_SETTING = "spark.runrate.warehouse"
 UPDATES = {
     "billing": (BILLING_COLUMNS, incremental_refresh.apply_billing),
     "customers": (CUSTOMER_COLUMNS, incremental_refresh.apply_customers),
+    "plans": (PLAN_COLUMNS, incremental_refresh.apply_plans),
 }
 STREAMING_JOBS = {
     job.name: job
@@ -66,13 +81,15 @@ def _parser() -> argparse.ArgumentParser:
     extracts = argparse.ArgumentParser(add_help=False, parents=[csv])
     for extract in ("billing", "customers", "plans"):
         extracts.add_argument(f"--{extract}", required=True, help=f"CSV file or folder of the {extract} extract")
+    exporting = argparse.ArgumentParser(add_help=False)
+    exporting.add_argument("--export-root", help=f"where CSV exports go; default: the Spark setting {EXPORT_ROOT_SETTING}")
     stored = argparse.ArgumentParser(add_help=False, parents=[common])
     stored.add_argument("layer")
     stored.add_argument("table")
     parser = argparse.ArgumentParser(prog="runrate", description="Subscription revenue analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    star = commands.add_parser("star", parents=[extracts], help="rebuild, export and check the star from CSV extracts")
+    star = commands.add_parser("star", parents=[extracts, exporting], help="rebuild, export and check the star")
     star.add_argument("--keep-blanks", action="store_true", help="count an empty date cell as a date")
     star.set_defaults(run=_star)
 
@@ -87,7 +104,11 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("path", help="CSV file or folder")
     update.set_defaults(run=_update)
 
-    files = commands.add_parser("files", parents=[common], help="build the ARR mart from landed billing files alone")
+    check = commands.add_parser("check", parents=[common], help="run the sixteen checks on the stored star")
+    check.add_argument("--schema", action="store_true", help="compare the stored files with the model instead")
+    check.set_defaults(run=_check)
+
+    files = commands.add_parser("files", parents=[common, exporting], help="build the ARR mart from landed files alone")
     files.add_argument("folder", help="folder of CSV files, whose headers may differ")
     files.set_defaults(run=_files)
 
@@ -98,15 +119,15 @@ def _parser() -> argparse.ArgumentParser:
     vault.add_argument("--strict", action="store_true", help="refuse a delivery that repeats a merge key")
     vault.set_defaults(run=_vault)
 
-    stream = commands.add_parser("stream", parents=[common], help="run a streaming job on arriving Parquet files")
+    stream = commands.add_parser("stream", parents=[common], help="run a streaming job on arriving files")
     stream.add_argument("job", choices=STREAMING_JOBS)
-    stream.add_argument("folder", help="where the files arrive")
+    stream.add_argument("folder", help="where the files arrive: CSV for csv_to_dimension, else Parquet")
     stream.add_argument("--every", help="polling interval, such as '1 minute'; default: catch up and stop")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--data-dir", help="folder with the customer and plan masters, for revenue_summary")
     stream.set_defaults(run=_stream)
 
-    query = commands.add_parser("query", parents=[common], help="run a named job on a folder of input tables")
+    query = commands.add_parser("query", parents=[common, exporting], help="run a named job on a folder of inputs")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir")
     query.add_argument("--report-date", type=date.fromisoformat)
@@ -135,32 +156,45 @@ def _parser() -> argparse.ArgumentParser:
 def _star(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, options)
     extracts = _extracts(spark, options, keep_blanks=options.keep_blanks)
-    refresh = full_refresh.refresh_star(warehouse, *extracts, keep_blanks=options.keep_blanks)
-    return _report(warehouse, refresh, options.rows)
+    modes = {"keep_blanks": options.keep_blanks, "export_root": options.export_root}
+    return _report(warehouse, full_refresh.refresh_star(warehouse, *extracts, **modes), options)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     outcomes = gated_publish.publish_screened(_warehouse(spark, options), *_extracts(spark, options))
     _print(outcomes.orderBy("outcome", "start_year"), options.rows)
-    return 0
+    return _check_rows(spark, options)
 
 
 def _seed(spark: SparkSession, options: argparse.Namespace) -> int:
     incremental_refresh.build_star(_warehouse(spark, options), *_extracts(spark, options))
-    return 0
+    return _check_rows(spark, options)
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> int:
     columns, apply = UPDATES[options.kind]
     delivery = read_extract(spark, options.path, columns, splittable=options.splittable)
     _print(apply(_warehouse(spark, options), delivery), options.rows)
-    return 0
+    return _check_rows(spark, options)
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> int:
+    if not options.schema:
+        return _check_rows(spark, options)
+    differences = schema_findings(_warehouse(spark, options), STAR_TABLES).where(~F.col("passed"))
+    _print(differences, options.rows)
+    return 0 if differences.isEmpty() else 1
+
+
+def _check_rows(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, options)
+    return _print_verdict(warehouse, check_star(warehouse), options.rows)
 
 
 def _files(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, options)
     records, _ = ingest_files(warehouse, read_landed_folder(spark, options.folder))
-    return _report(warehouse, full_refresh.refresh_billing_only(warehouse, records), options.rows)
+    return _report(warehouse, full_refresh.refresh_billing_only(warehouse, records, options.export_root), options)
 
 
 def _vault(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -190,7 +224,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
             raise UsageError(f"{options.job} needs --data-dir")
         masters = [read_input(spark, options.data_dir, name) for name in ("raw_customers", "raw_plans")]
     job = job_type(_warehouse(spark, options), *masters)
-    arriving = read_stream(spark, options.folder, INPUT_SCHEMAS[job.source], options.files_per_batch)
+    if job_type is CsvToDimension:
+        arriving = stream_landed_files(spark, options.folder, options.files_per_batch)
+    else:
+        arriving = read_stream(spark, options.folder, INPUT_SCHEMAS[job.source], options.files_per_batch)
     job.start(arriving, options.every).awaitTermination()
     _print(job.result(), options.rows)
     return 0
@@ -201,8 +238,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     accepted = inspect.signature(query).parameters
     if options.report_date and "report_date" not in accepted:
         raise UsageError(f"{options.name} has no report date")
-    given = {"warehouse": _location(spark, options), "report_date": options.report_date}
-    result = query(spark, options.data_dir, **{name: given[name] for name in accepted if given.get(name)})
+    given = vars(options) | {"warehouse": _location(spark, options)}
+    result = query(spark, **{name: given[name] for name in accepted if given.get(name)})
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -228,7 +265,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    _warehouse(spark, options).create_views(*options.layers)
+    warehouse = _warehouse(spark, options)
+    vault = Vault(warehouse)
+    if vault.mart.exists():
+        vault.attach()
+    attach_layers(warehouse, *options.layers)
     _print(spark.sql(options.statement), options.rows)
     return 0
 
@@ -245,18 +286,22 @@ def _extracts(spark: SparkSession, options: argparse.Namespace, *, keep_blanks:
     return read_csv_extracts(spark, *paths, keep_blanks=keep_blanks, splittable=options.splittable)
 
 
-def _report(warehouse: Warehouse, refresh: full_refresh.Refresh, rows: int) -> int:
+def _report(warehouse: Warehouse, refresh: full_refresh.Refresh, options: argparse.Namespace) -> int:
     _print(refresh.log(), len(refresh.tables))
+    print(f"exported to {exports_of(warehouse, options.export_root).path('<table>')}")
+    return _print_verdict(warehouse, refresh.verdict, options.rows)
+
+
+def _print_verdict(warehouse: Warehouse, verdict: Verdict, rows: int) -> int:
     offenders = warehouse.table("quality", "offending_rows").read()
-    for check in refresh.verdict.checks:
+    for check in verdict.checks:
         outcome = "passed" if check.passed else f"FAILED on {check.failed_rows}"
         print(f"check {check.check_no:2} {outcome}: {check.table_name}: {check.check_name}")
         if not check.passed:
             for offender in offenders.where(F.col("check_no") == check.check_no).take(rows):
                 print(f"    {offender.offending_row}")
-    failures = len(refresh.verdict.failed)
-    print(f"{len(refresh.verdict.checks) - failures} checks passed, {failures} failed")
-    return 1 if failures else 0
+    print(f"{len(verdict.checks) - len(verdict.failed)} checks passed, {len(verdict.failed)} failed")
+    return 0 if verdict.passed else 1
 
 
 def _location(spark: SparkSession, options: argparse.Namespace) -> str | None:

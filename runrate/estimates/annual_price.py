@@ -13,8 +13,8 @@ from runrate.star.book import latest_records
 from runrate.star.staging import stage_billing
 
 FOLDS = 10
-# A plan with fewer known prices than this gets the multiple of all plans.
-MIN_PLAN_PRICES = 5
+# In a plan's multiple, the median of all plans weighs as much as this many of the plan's own prices.
+PRIOR_PRICES = 0.5
 # Logarithms of multiples are rounded to this many decimals, which bounds the values a median must hold.
 LOG_DECIMALS = 3
 
@@ -32,7 +32,7 @@ def annual_subscriptions(billing: DataFrame) -> DataFrame:
 
 
 def predict(subscriptions: DataFrame) -> DataFrame:
-    """Add ``predicted_annual_usd``: the monthly price times the plan's median multiple.
+    """Add ``predicted_annual_usd``: the monthly price times the plan's median multiple, drawn toward that of all.
 
     The medians are cross-fitted: ids are hashed into folds, and each fold is predicted from the
     others only. So every prediction is out of sample and can be compared with the known price.
@@ -42,11 +42,13 @@ def predict(subscriptions: DataFrame) -> DataFrame:
     known = count_by(rows.where(F.col("known_annual_usd") > 0), "plan_id", "fold", log_multiple.alias("log_multiple"))
     evidence = known.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold"))))
 
-    median = F.exp(F.percentile("log_multiple", 0.5, F.col(COPIES)))
-    of_plan = evidence.groupBy("plan_id", "fold").agg(F.when(F.sum(COPIES) >= MIN_PLAN_PRICES, median).alias("of_plan"))
+    median = F.percentile("log_multiple", 0.5, F.col(COPIES))
+    of_plan = evidence.groupBy("plan_id", "fold").agg(median.alias("of_plan"), F.sum(COPIES).alias("prices"))
     of_all = evidence.groupBy("fold").agg(median.alias("of_all"))
     of_plan, of_all = side_by_side(rows.sparkSession, lambda: materialize(of_plan), lambda: materialize(of_all))
 
     priced = lookup(lookup(rows, of_plan, ["plan_id", "fold"]), of_all, ["fold"], probe=rows)
-    prediction = F.col("monthly_price_usd") * F.coalesce("of_plan", "of_all", F.lit(12.0))
+    overall = F.coalesce("of_all", F.log(F.lit(12.0)))
+    own_part = (F.col("of_plan") - overall) * F.col("prices") / (F.col("prices") + PRIOR_PRICES)
+    prediction = F.col("monthly_price_usd") * F.exp(overall + F.coalesce(own_part, F.lit(0.0)))
     return priced.select(*subscriptions.columns, prediction.alias("predicted_annual_usd"))

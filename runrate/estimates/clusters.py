@@ -1,5 +1,7 @@
 """Groups of customers who behave alike, by k-means on how much they buy and how they pay and leave."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,8 @@ from runrate.functions.money import ratio, total
 from runrate.operators.frames import with_values
 from runrate.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("log_subscriptions", "log_mrr", "annual_share", "cancelled_share")
 
 
@@ -28,17 +32,21 @@ def customer_features(book: DataFrame) -> DataFrame:
     )
 
 
-def assign_clusters(customers: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
-    """Add ``cluster_no``. Features are standardised first, so that each weighs the same."""
+def assign_clusters(customers: DataFrame, clusters: int = 5, seed: int = 7, most_rounds: int = 100) -> DataFrame:
+    """Add ``cluster_no``. Features are standardised first, so that each weighs the same.
+
+    A warning is logged if the centres are still moving after ``most_rounds``.
+    """
     customers = materialize(customers)
     if customers.isEmpty():
         return customers.withColumn("cluster_no", F.lit(0))
     points = customers.withColumn("point", array_to_vector(_standardised(customers)))
     # The default block solver fails when there are fewer distinct points than clusters.
-    k_means = KMeans(
-        k=clusters, seed=seed, maxIter=50, tol=1e-2, solver="row", featuresCol="point", predictionCol="cluster_no"
-    )
-    return k_means.fit(points).transform(points).drop("point")
+    k_means = KMeans(k=clusters, seed=seed, tol=1e-2, solver="row", featuresCol="point", predictionCol="cluster_no")
+    model = k_means.setMaxIter(most_rounds).fit(points)
+    if model.summary.numIter >= most_rounds:
+        log.warning("the customer clusters may not have settled in %d rounds", most_rounds)
+    return model.transform(points).drop("point")
 
 
 def _standardised(customers: DataFrame) -> Column:

@@ -2,22 +2,16 @@
 
 from datetime import date
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.money import ratio
 from runrate.functions.periods import last_closed_month
 from runrate.history.versions import following, month_end_versions
-from runrate.operators.frames import union_all
-from runrate.operators.joins import lookup
-from runrate.sources.literals import literal_frame
 from runrate.sources.scratch import materialize
 
-# A chain with at most this many kinds of move is stepped with NumPy; a larger one with joins.
-LOCAL_MOVE_LIMIT = 50_000
-
-_PROJECTION = "months_ahead int, state string, expected_subscriptions double"
+# The lineage is cut after so many joins, which keeps planning quick.
+_MONTHS_PER_PLAN = 4
 
 
 def observed_moves(feed: DataFrame, report_date: date) -> DataFrame:
@@ -39,39 +33,20 @@ def observed_moves(feed: DataFrame, report_date: date) -> DataFrame:
     return moves.groupBy("state", "next_state").agg(*(F.sum(name).alias(name) for name in ("moves", "subscriptions")))
 
 
-def project(moves: DataFrame, horizon: int = 24, local_limit: int = LOCAL_MOVE_LIMIT) -> DataFrame:
+def project(moves: DataFrame, horizon: int = 24) -> DataFrame:
     """The expected subscriptions per state after 0 to ``horizon`` months. A state never seen to move stays.
 
-    The chain has one row per pair of plans, however many subscriptions there are.
+    The chain has one row per pair of plans, however many subscriptions there are. Each month is one join
+    with it, in which a state's row for staying also carries along the list of its earlier months.
     """
-    moves = materialize(moves)
-    if moves.count() <= local_limit:
-        return _project_locally(moves.sparkSession, sorted(moves.collect()), horizon)
-    return _project_with_joins(moves, horizon)
-
-
-def _project_locally(spark: SparkSession, moves: list[Row], horizon: int) -> DataFrame:
-    number = {state: index for index, state in enumerate(sorted({move.state for move in moves}))}
-    source = np.array([number[move.state] for move in moves], dtype=int)
-    target = np.array([number[move.next_state] for move in moves], dtype=int)
-    counts = np.array([move.moves for move in moves], dtype=float)
-    exits = np.bincount(source, counts)[source]
-    probability = np.divide(counts, exits, out=np.ones_like(counts), where=exits > 0)
-    expected = np.bincount(source, [move.subscriptions for move in moves])
-    rows = []
-    for month in range(horizon + 1):
-        rows += [(month, state, float(expected[index])) for state, index in number.items()]
-        expected = np.bincount(target, expected[source] * probability)
-    return literal_frame(spark, rows, _PROJECTION)
-
-
-def _project_with_joins(moves: DataFrame, horizon: int) -> DataFrame:
-    exits = moves.groupBy("state").agg(F.sum("moves").alias("exits"))
-    probability = F.coalesce(ratio("moves", "exits"), F.lit(1.0))
-    chain = materialize(lookup(moves, exits, ["state"]).withColumn("probability", probability))
-    months = [moves.groupBy("state").agg(F.sum("subscriptions").cast("double").alias("expected_subscriptions"))]
-    arriving = F.sum(F.col("expected_subscriptions") * F.col("probability")).alias("expected_subscriptions")
-    for _ in range(horizon):
-        flows = lookup(chain, months[-1], ["state"])
-        months.append(materialize(flows.groupBy(F.col("next_state").alias("state")).agg(arriving)))
-    return union_all(rows.select(F.lit(ahead).alias("months_ahead"), "*") for ahead, rows in enumerate(months))
+    probability = F.coalesce(ratio("moves", F.sum("moves").over(Window.partitionBy("state"))), F.lit(1.0))
+    chain = materialize(moves.withColumn("probability", probability))
+    states = chain.groupBy("state").agg(F.array(F.sum("subscriptions").cast("double")).alias("months"))
+    so_far = F.max(F.when(F.col("state") == F.col("next_state"), F.col("months")))
+    extended = F.array_append(so_far, F.sum(F.element_at("months", -1) * F.col("probability")))
+    for month in range(1, horizon + 1):
+        states = chain.join(states, "state").groupBy("next_state").agg(extended).toDF("state", "months")
+        if month % _MONTHS_PER_PLAN == 0:
+            states = materialize(states)
+    months = states.select("state", F.posexplode("months").alias("months_ahead", "expected_subscriptions"))
+    return months.select("months_ahead", "state", "expected_subscriptions")

@@ -9,6 +9,7 @@ saves the many nearly empty passes at the end.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.operators.joins import lookup
-from runrate.sources.scratch import materialize
+from runrate.sources.scratch import materialize, materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,11 +28,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the component's nodes. Passes go on until no edge is left.
     """
     moves: list[DataFrame] = []
-    edges = materialize(_without_loops_or_repeats(edges))
-    while not moves or not edges.isEmpty():
-        moves.append(materialize(_choose_moves(edges, seed=len(moves))))
-        moved = _follow(_follow(edges, "a", moves[-1], probe=edges), "b", moves[-1], probe=edges)
-        edges = materialize(_without_loops_or_repeats(moved))
+    with ExitStack() as scratch:
+        edges = scratch.enter_context(materialized(_without_loops_or_repeats(edges)))
+        while not moves or not edges.isEmpty():
+            moves.append(materialize(_choose_moves(edges, seed=len(moves))))
+            moved = _follow(_follow(edges, "a", moves[-1], probe=edges), "b", moves[-1], probe=edges)
+            edges = scratch.enter_context(materialized(_without_loops_or_repeats(moved)))
     labels = moves.pop()
     for earlier in reversed(moves):
         labels = _follow(earlier, "component", labels, probe=earlier)

@@ -13,6 +13,7 @@ from runrate.operators.joins import lookup
 
 COPIES = "copies"
 
+_FEW_COPIES = 16
 _LONGEST_RUN = 10_000
 
 
@@ -41,8 +42,19 @@ def counted_left_join(
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
-    """Write out every copy as a row of its own. Two nested runs keep the arrays short for any count."""
-    run_starts = F.sequence(F.lit(1).cast("bigint"), F.col(COPIES), F.lit(_LONGEST_RUN).cast("bigint"))
-    run = F.sequence("_start", F.least(F.col("_start") + (_LONGEST_RUN - 1), F.col(COPIES)))
-    expanded = rows.withColumn("_start", F.explode(run_starts)).withColumn("_copy", F.explode(run))
-    return expanded.drop(COPIES, "_start", "_copy")
+    """Write out every copy as a row of its own.
+
+    A few copies are made where the row is. Many are cut into runs, and the runs are dealt out evenly
+    first, since the rows of one repeated key tend to lie in one task and each stands for many.
+    """
+
+    def numbers(first: Column, last: Column, step: int = 1) -> Column:
+        return F.explode(F.sequence(first.cast("bigint"), last, F.lit(step).cast("bigint")))
+
+    spark, count = rows.sparkSession, F.col(COPIES)
+    # A stated number of tasks, because adaptive execution would judge the runs by their bytes and join them again.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    few = rows.where(count <= _FEW_COPIES).withColumn("_copy", numbers(F.lit(1), count))
+    runs = rows.where(count > _FEW_COPIES).withColumn("_start", numbers(F.lit(1), count, _LONGEST_RUN))
+    run = numbers(F.col("_start"), F.least(F.col("_start") + (_LONGEST_RUN - 1), count))
+    return few.unionByName(runs.repartition(tasks).withColumn("_copy", run).drop("_start")).drop(COPIES, "_copy")

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.operators.sizes import broadcast_limit, is_small
 from runrate.operators.skew import find_hot_keys
 
 _SALT = "_salt"
-_FINGERPRINT_BYTES = 8
+_BYTES_PER_WORD = 16
 
 
 def lookup(
@@ -44,14 +44,24 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def narrow_to_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], other_count: int) -> DataFrame:
-    """Thin out a large frame ahead of an exact join: every row whose key occurs in ``other`` stays.
+def split_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, split a large frame into the rows whose key may occur in ``other`` and those whose key does not.
 
-    If the hashes of the ``other_count`` keys fit the broadcast limit, nearly all other rows are
-    dropped as they are read. If they do not, none is.
+    The keys set bits in a Bloom filter, which is a table of 64-bit words no larger than the broadcast
+    limit. The more keys there are, the more other rows land on the first side; no match lands on the second.
     """
-    if other_count * _FINGERPRINT_BYTES > broadcast_limit(rows.sparkSession):
-        return rows
+    words = broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
+    if words < 1:
+        return rows, rows.limit(0)
     fingerprint = F.xxhash64(*keys)
-    wanted = F.broadcast(other.select(fingerprint.alias("_wanted")))
-    return rows.join(wanted, fingerprint == F.col("_wanted"), "left_semi")
+    word = F.pmod(fingerprint, F.lit(words))
+    bits = _one_bit(fingerprint, 46).bitwiseOR(_one_bit(fingerprint, 52)).bitwiseOR(_one_bit(fingerprint, 58))
+    bloom = F.broadcast(other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
+
+
+def _one_bit(fingerprint: Column, lowest: int) -> Column:
+    """A word with the one bit set that six bits of the fingerprint name."""
+    place = F.shiftrightunsigned(fingerprint, lowest).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -5,15 +5,15 @@ touches are read or rewritten. Given a ``load``, a merge is applied at most once
 scanned more than once, so one that is costly to compute should be materialized first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.errors import RefusedError
 from runrate.operators.frames import greatest_per_key, with_values
-from runrate.operators.joins import narrow_to_keys, without_keys_of
-from runrate.sources.warehouse import Load, Table
+from runrate.operators.joins import split_by_keys, without_keys_of
+from runrate.sources.warehouse import Load, Partitions, Table
 
 
 class RepeatedKeyError(RefusedError):
@@ -51,9 +51,27 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], load: Load | None
     """Put the rows in place of all stored rows with the same key, and add the rest."""
     if table.has_applied(load):
         return
-    touched = table.partitions_of(rows) if table.has_files() else set()
-    merged = without_keys_of(table.read(touched), rows, keys).unionByName(rows) if touched else rows
-    table.replace(merged, touched, load)
+    if not table.has_files():
+        table.append(rows, load)
+        return
+
+    def replace_matches(stored: DataFrame) -> DataFrame:
+        return without_keys_of(stored, rows, keys).unionByName(rows)
+
+    revise_keys(table, table.partitions_of(rows), rows.select(*keys), replace_matches, load)
+
+
+def revise_keys(
+    table: Table, partitions: Partitions, keys: DataFrame, revise: Callable[[DataFrame], DataFrame], load: Load | None
+) -> None:
+    """Rewrite some partitions, passing only the rows that may have one of the ``keys`` through ``revise``.
+
+    The other rows are copied without a shuffle. ``revise`` must return any of them that it is given.
+    """
+    affected, others = split_by_keys(table.read(partitions), keys, keys.columns)
+    revised, partitioning = revise(affected), table.current().partitioning
+    arranged = partitioning.arrange(revised) if partitioning else revised
+    table.replace(others.unionByName(arranged), partitions, load, arranged=True)
 
 
 def keep_greatest(
@@ -82,10 +100,9 @@ def add_to_totals(
 def _possible_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that may share a key with the delivery.
 
-    Most of a delivery is for new months and can match nothing. While its other rows are few, the
-    years of history that they reach into are scanned but not shuffled.
+    Most of a delivery is for new months and can match nothing. The years of history that its other
+    rows reach into are scanned but not shuffled.
     """
-    stored, delivered = table.current(), table.count_per_partition(rows)
-    shared = stored.partitions() & delivered.keys()
-    overlapping = rows.where(stored.partition_value().isin(shared))
-    return narrow_to_keys(stored.read(shared), overlapping, keys, sum(delivered[partition] for partition in shared))
+    stored = table.current()
+    shared = stored.partitions() & table.partitions_of(rows)
+    return split_by_keys(stored.read(shared), rows.where(stored.partition_value().isin(shared)), keys)[0]

@@ -1,5 +1,6 @@
 """The full refresh of the star: raw extracts in, tables and their CSV exports out, then the checks."""
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from runrate import model
 from runrate.concurrency import side_by_side
 from runrate.functions.money import TOTAL
-from runrate.operators.assertions import Check, violations
+from runrate.operators.assertions import Check
 from runrate.operators.frames import union_all
-from runrate.quality.suite import BILLING_CHECKS, STAR_CHECKS, Verdict, record_verdict
+from runrate.quality.suite import BILLING_CHECKS, STAR_CHECKS, Verdict, run_checks
+from runrate.sources.exports import Exports, exports_of
 from runrate.sources.inputs import CUSTOMER_COLUMNS, PLAN_COLUMNS, text_schema
 from runrate.sources.literals import empty_frame
 from runrate.sources.warehouse import Warehouse
@@ -38,42 +40,63 @@ class Refresh:
 
     def log(self) -> DataFrame:
         """One row per stored table with its size, its control total and its number of failed checks."""
-        lines = []
-        for name, rows in self.tables.items():
-            control_total = F.sum(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
-            failures = sum(check.table_name == name for check in self.verdict.failed)
-            lines.append(
-                rows.agg(
-                    F.lit(name).alias("table_name"),
-                    F.count("*").alias("row_count"),
-                    control_total.cast(TOTAL).alias("control_total"),
-                    F.lit(failures).cast("bigint").alias("failed_checks"),
-                )
-            )
-        return union_all(lines)
+        failures = Counter(check.table_name for check in self.verdict.failed)
+        return union_all(
+            _control_totals(name, rows).withColumn("failed_checks", F.lit(failures[name]).cast("bigint"))
+            for name, rows in self.tables.items()
+        )
 
 
 def refresh_star(
-    warehouse: Warehouse, billing: DataFrame, customers: DataFrame, plans: DataFrame, *, keep_blanks: bool = False
+    warehouse: Warehouse,
+    billing: DataFrame,
+    customers: DataFrame,
+    plans: DataFrame,
+    *,
+    keep_blanks: bool = False,
+    export_root: str | None = None,
 ) -> Refresh:
     """Rebuild, export and check the nine tables from the three raw extracts.
 
     A failed check stops nothing: it shows in the verdict. ``keep_blanks`` counts an empty date cell
     as a date, as older exports did.
     """
+    exports = _free_exports(warehouse, export_root)
     tables = store_star(warehouse, billing, customers, plans, keep_blanks=keep_blanks)
-    return _export_and_check(warehouse, tables, STAR_CHECKS)
+    return _export_and_check(warehouse, exports, tables, STAR_CHECKS)
 
 
-def refresh_billing_only(warehouse: Warehouse, billing: DataFrame) -> Refresh:
+def refresh_billing_only(warehouse: Warehouse, billing: DataFrame, export_root: str | None = None) -> Refresh:
     """Rebuild, export and check the four tables that need no customer or plan master."""
+    exports = _free_exports(warehouse, export_root)
     no_customers = staging.stage_customers(empty_frame(warehouse.spark, text_schema(CUSTOMER_COLUMNS)))
     no_plans = staging.stage_plans(empty_frame(warehouse.spark, text_schema(PLAN_COLUMNS)))
     build = _Build(warehouse)
     staged, subscriptions = build.billing(billing)
     events = build.store(model.FCT_EVENTS, event_fact(staged, subscriptions, no_customers, no_plans))
     build.store(model.MART_ARR, marts.arr_mart(events))
-    return _export_and_check(warehouse, build.tables, BILLING_CHECKS)
+    return _export_and_check(warehouse, exports, build.tables, BILLING_CHECKS)
+
+
+def export_tables(exports: Exports, tables: Mapping[str, DataFrame]) -> None:
+    """Export each table under its name."""
+    side_by_side(exports.spark, *(partial(exports.write, name, rows) for name, rows in tables.items()))
+
+
+def read_export(exports: Exports, table: model.TableModel) -> DataFrame:
+    """The exported records of a table of the star, with the types of its model."""
+    return exports.read(table.name, ", ".join(f"{name} {kind}" for name, kind in table.columns.items()))
+
+
+def export_listing(exports: Exports) -> DataFrame:
+    """What a reader finds under the path of each of the nine tables: the header, the records and their control total."""
+
+    def listing(table: model.TableModel) -> DataFrame:
+        header = F.lit(exports.header(table.name)).alias("header")
+        totals = _control_totals(table.name, read_export(exports, table))
+        return totals.select("table_name", header, "row_count", "control_total")
+
+    return union_all(side_by_side(exports.spark, *(partial(listing, table) for table in model.STAR_TABLES)))
 
 
 def store_star(
@@ -122,11 +145,24 @@ class _Build:
         return self.store(model.DIM_PLANS, dimensions.plan_dimension(staged))
 
 
-def _export_and_check(warehouse: Warehouse, tables: Mapping[str, DataFrame], checks: Mapping[int, Check]) -> Refresh:
-    def check() -> Verdict:
-        offenders = warehouse.table("quality", "offending_rows").replace(violations(checks, tables))
-        return record_verdict(warehouse, checks, offenders.read())
+def _free_exports(warehouse: Warehouse, root: str | None) -> Exports:
+    """Find out before anything is built whether the exports can be written."""
+    exports = exports_of(warehouse, root)
+    exports.require_free(*(table.name for table in model.STAR_TABLES))
+    return exports
+
 
-    exports = [partial(warehouse.csv("export", name).replace, rows) for name, rows in tables.items()]
-    verdict, *_ = side_by_side(warehouse.spark, check, *exports)
+def _export_and_check(
+    warehouse: Warehouse, exports: Exports, tables: Mapping[str, DataFrame], checks: Mapping[int, Check]
+) -> Refresh:
+    verdict, _ = side_by_side(
+        warehouse.spark, lambda: run_checks(warehouse, checks, tables), lambda: export_tables(exports, tables)
+    )
     return Refresh(tables, verdict)
+
+
+def _control_totals(name: str, rows: DataFrame) -> DataFrame:
+    total = F.sum(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
+    return rows.agg(
+        F.lit(name).alias("table_name"), F.count("*").alias("row_count"), total.cast(TOTAL).alias("control_total")
+    )

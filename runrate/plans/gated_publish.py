@@ -44,7 +44,7 @@ def screen_billing(staged: DataFrame, customers: DataFrame, plans: DataFrame) ->
 
 
 def publish_screened(warehouse: Warehouse, billing: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
-    """Publish the dimensions, the fact and both marts from the billing rows that pass the screen.
+    """Publish the billing rows that pass the screen, with the dimensions, the fact and both marts.
 
     Readers keep the earlier tables until all new ones are written. Returns, per outcome and start
     year, the number of billing rows, their MRR and the events written for them.
@@ -55,10 +55,11 @@ def publish_screened(warehouse: Warehouse, billing: DataFrame, customers: DataFr
     refused = screened.where(F.col("outcome") != PUBLISHED).withColumnRenamed("outcome", "reason")
     events = lifecycle_events(with_amounts(passed))
 
-    with Release() as release:
+    with Release(warehouse) as release:
         events, *_ = side_by_side(
             warehouse.spark,
             lambda: release.replace(warehouse.declared(model.FCT_EVENTS), events).read(),
+            lambda: release.replace(warehouse.declared(model.STG_BILLING), passed.select(*model.STG_BILLING.columns)),
             lambda: release.replace(warehouse.declared(model.DIM_SUBSCRIPTIONS), subscription_dimension(passed)),
             lambda: release.replace(warehouse.declared(model.DIM_CUSTOMERS), star.dim_customers),
             lambda: release.replace(warehouse.declared(model.DIM_PLANS), star.dim_plans),

@@ -10,30 +10,33 @@ from runrate import model
 from runrate.concurrency import side_by_side
 from runrate.errors import RefusedError
 from runrate.operators.frames import pair_up
-from runrate.operators.joins import with_keys_of, without_keys_of
+from runrate.operators.joins import split_by_keys, with_keys_of, without_keys_of
 from runrate.operators.merge import upsert
 from runrate.sources.partitioning import UNDATED, year_of
 from runrate.sources.scratch import materialized
 from runrate.sources.warehouse import Load, Release, Snapshot, Warehouse
 from runrate.star import marts
-from runrate.star.book import latest_states
+from runrate.star.book import latest_records, priced_states
 from runrate.star.fact import events_of_distinct, lifecycle_events
-from runrate.star.maintenance import current_subscriptions, merge_customers, newer_states
+from runrate.star.maintenance import current_subscriptions, merge_customers, merge_plans, newer_states
+from runrate.star.staging import current_time, stage_billing, stamp
 from runrate.star.tables import Star
 
 # Marks a fact that was built from the stored type 1 dimension. Any other job that rebuilds the fact clears it.
 _BUILT_HERE = Load("incremental_star", "built")
+_KEY = ["subscription_id"]
 
 
 def build_star(warehouse: Warehouse, billing: DataFrame, customers: DataFrame, plans: DataFrame) -> None:
-    """Store the three dimensions, the fact and both marts from the first raw extracts."""
+    """Store the staged billing rows, the three dimensions, the fact and both marts from the first raw extracts."""
     star = Star(billing, customers, plans)
-    with Release() as release:
-        dimensions = side_by_side(
+    with materialized(latest_records(billing)) as latest, Release(warehouse) as release:
+        *dimensions, _ = side_by_side(
             warehouse.spark,
-            lambda: release.replace(current_subscriptions(warehouse), latest_states(billing)).read(),
+            lambda: release.replace(current_subscriptions(warehouse), priced_states(latest)).read(),
             lambda: release.replace(warehouse.declared(model.DIM_CUSTOMERS), star.dim_customers).read(),
             lambda: release.replace(warehouse.declared(model.DIM_PLANS), star.dim_plans).read(),
+            lambda: release.replace(warehouse.declared(model.STG_BILLING), _staged(latest)),
         )
         fact = warehouse.declared(model.FCT_EVENTS)
         events = release.replace(fact, events_of_distinct(*dimensions), load=_BUILT_HERE).read()
@@ -48,26 +51,41 @@ def apply_billing(warehouse: Warehouse, billing: DataFrame) -> DataFrame:
     """Take in a later raw billing extract, and return the ``restated_cells``.
 
     The subscription dimension, which decides what counts as changed, is written last. Once it is,
-    applying the extract again writes nothing.
+    applying the extract again restates nothing.
     """
-    before = _summary_of_own_star(warehouse)
-    dimension, delivered = current_subscriptions(warehouse), latest_states(billing)
-    differs = ~F.col("replaces").eqNullSafe(F.struct(*delivered.columns))
-    with materialized(newer_states(dimension.read(), delivered).where(differs)) as changes:
+    before, dimension = _summary_of_own_star(warehouse), current_subscriptions(warehouse)
+    with (
+        materialized(latest_records(billing)) as latest,
+        materialized(newer_states(dimension.read(), priced_states(latest))) as winners,
+    ):
+        changes = winners.where(~F.col("replaces").eqNullSafe(F.struct(*winners.drop("replaces").columns)))
         new_states = changes.drop("replaces")
         old_states = changes.where(F.col("replaces").isNotNull()).select("replaces.*")
-        if _replace_events(warehouse, new_states, old_states):
-            upsert(dimension, new_states, ["subscription_id"])
+        months, _ = side_by_side(
+            warehouse.spark,
+            lambda: _replace_events(warehouse, new_states, old_states),
+            lambda: upsert(warehouse.declared(model.STG_BILLING), with_keys_of(_staged(latest), winners, _KEY), _KEY),
+        )
+        if months:
+            upsert(dimension, new_states, _KEY)
     return restated_cells(before, _summary_of_own_star(warehouse))
 
 
 def apply_customers(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     """Merge a later raw customer delivery, give those customers' events the new attributes, and return the cells."""
     before = _summary_of_own_star(warehouse)
-    changed = merge_customers(warehouse, delivery)
-    with materialized(with_keys_of(current_subscriptions(warehouse).read(), changed, ["customer_id"])) as states:
-        _replace_events(warehouse, states, states)
-    return restated_cells(before, _summary_of_own_star(warehouse))
+    return _restate_events_of(warehouse, merge_customers(warehouse, delivery), "customer_id", before)
+
+
+def apply_plans(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
+    """Merge a later raw plan delivery, give those plans' events the new tier and category, and return the cells."""
+    before = _summary_of_own_star(warehouse)
+    return _restate_events_of(warehouse, merge_plans(warehouse, delivery), "plan_id", before)
+
+
+def is_incremental(warehouse: Warehouse) -> bool:
+    """Whether the stored fact is that of a star which takes in later deliveries."""
+    return warehouse.declared(model.FCT_EVENTS).has_applied(_BUILT_HERE)
 
 
 def restated_cells(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -81,8 +99,18 @@ def restated_cells(before: DataFrame, after: DataFrame) -> DataFrame:
     return cells.select(*marts.SUMMARY_CELL, change_type.alias("change_type"), *shown)
 
 
+def _staged(records: DataFrame) -> DataFrame:
+    return stamp(stage_billing(records), current_time())
+
+
+def _restate_events_of(warehouse: Warehouse, changed: DataFrame, key: str, before: DataFrame) -> DataFrame:
+    with materialized(with_keys_of(current_subscriptions(warehouse).read(), changed, [key])) as states:
+        _replace_events(warehouse, states, states)
+    return restated_cells(before, _summary_of_own_star(warehouse))
+
+
 def _summary_of_own_star(warehouse: Warehouse) -> DataFrame:
-    if not warehouse.declared(model.FCT_EVENTS).has_applied(_BUILT_HERE):
+    if not is_incremental(warehouse):
         raise RefusedError(f"{warehouse.location} has no incremental star, or another job has rebuilt its fact")
     return warehouse.declared(model.MART_REVENUE).read()
 
@@ -93,9 +121,11 @@ def _replace_events(warehouse: Warehouse, new_states: DataFrame, old_states: Dat
     months = fact.partitions_of(lifecycle_events(new_states.unionByName(old_states)))
     if months:
         masters = [warehouse.declared(table).read() for table in (model.DIM_CUSTOMERS, model.DIM_PLANS)]
-        other_events = without_keys_of(fact.read(months), new_states, ["subscription_id"])
-        with Release() as release:
-            events = release.replace(fact, other_events.unionByName(events_of_distinct(new_states, *masters)), months)
+        affected, others = split_by_keys(fact.read(months), new_states, _KEY)
+        revised = without_keys_of(affected, new_states, _KEY).unionByName(events_of_distinct(new_states, *masters))
+        rows = others.unionByName(fact.partitioning.arrange(revised))
+        with Release(warehouse) as release:
+            events = release.replace(fact, rows, months, arranged=True)
             _restate_marts(release, warehouse, events, months)
     return months
 

@@ -30,7 +30,7 @@ REPORTS = {
 
 def close_period(warehouse: Warehouse, book: DataFrame, report_date: date) -> DataFrame:
     """Replace the book and the ``REPORTS``, once all are written. Returns the number of rows of each table."""
-    with Release() as release:
+    with Release(warehouse) as release:
         stored_book = release.replace(warehouse.table(LAYER, BOOK), book).read()
 
         def write(name: str) -> None:

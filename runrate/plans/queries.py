@@ -7,14 +7,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runrate.concurrency import side_by_side
 from runrate.functions.periods import REPORT_DATE
 from runrate.model import MART_ARR
+from runrate.operators.frames import union_all
 from runrate.plans import full_refresh, gated_publish, incremental_refresh, period_close, vault_load
 from runrate.sources.csv_files import read_csv_extracts
+from runrate.sources.exports import Exports, exports_of
 from runrate.sources.ingest import ingest_files
 from runrate.sources.inputs import EXTRACTS, read_deliveries, read_extracts, read_input
+from runrate.sources.scratch import materialize, scratch_folder
 from runrate.sources.warehouse import Warehouse
 from runrate.star.book import subscription_book
 from runrate.vault.store import Vault
@@ -28,12 +32,8 @@ def star_full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None
     not.
     """
     store = Warehouse(spark, warehouse)
-
-    def land(name: str) -> str:
-        (folder,) = store.csv("landing", name).replace(read_input(spark, data_dir, name)).paths()
-        return folder
-
-    folders = side_by_side(spark, *(partial(land, name) for name in EXTRACTS))
+    land = Exports(spark, scratch_folder(spark)).write
+    folders = side_by_side(spark, *(partial(land, name, read_input(spark, data_dir, name)) for name in EXTRACTS))
     return full_refresh.refresh_star(store, *read_csv_extracts(spark, *folders)).log()
 
 
@@ -46,7 +46,23 @@ def arr_from_csv_files(spark: SparkSession, data_dir: str, warehouse: str | None
     store = Warehouse(spark, warehouse)
     records, _ = ingest_files(store, read_input(spark, data_dir, "billing_export_files"))
     full_refresh.refresh_billing_only(store, records)
-    return store.csv("export", MART_ARR.name).read()
+    return full_refresh.read_export(exports_of(store), MART_ARR)
+
+
+def star_export_fixed_paths(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, export_root: str | None = None
+) -> DataFrame:
+    """Build and export the star from each billing extract in turn, and list what the same nine paths hold each time.
+
+    Downstream readers know only the paths, so the figures are read back from there. One row per run and
+    table, with the header, the number of records and a control total.
+    """
+    store, listings = Warehouse(spark, warehouse), []
+    exports, (first, *masters) = exports_of(store, export_root), read_extracts(spark, data_dir)
+    for run_no, billing in enumerate([first, read_input(spark, data_dir, "raw_billing_updates")], start=1):
+        full_refresh.export_tables(exports, full_refresh.store_star(store, billing, *masters))
+        listings.append(materialize(full_refresh.export_listing(exports).select(F.lit(run_no).alias("run_no"), "*")))
+    return union_all(listings)
 
 
 def star_gated_publish(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -80,6 +96,17 @@ def star_customer_restatement(spark: SparkSession, data_dir: str, warehouse: str
     return incremental_refresh.apply_customers(store, read_input(spark, data_dir, "raw_customer_updates"))
 
 
+def star_plan_restatement(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the star, apply the next plan delivery to it, and list the summary cells that were restated.
+
+    A plan's new tier or category moves all its past revenue. Rows without an id, or whose id the delivery
+    repeats, are quarantined. One row per cell that was added, removed or changed; each month's totals stay.
+    """
+    store = Warehouse(spark, warehouse)
+    incremental_refresh.build_star(store, *read_extracts(spark, data_dir))
+    return incremental_refresh.apply_plans(store, read_input(spark, data_dir, "raw_plan_updates"))
+
+
 def vault_full_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the feed through every table of the vault, and return its ARR mart.
 
@@ -105,6 +132,20 @@ def vault_incremental_load(spark: SparkSession, data_dir: str, warehouse: str |
     return vault_load.mart_movement(*marts)
 
 
+def vault_catalog_tables(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load both deliveries into a vault that SQL reads as ``layer.name``, and list what those names show each time.
+
+    The names stay in the session's catalog afterwards. One row per load, table and year, with the number
+    of rows, a control total and the table's columns.
+    """
+    vault, listings = Vault(Warehouse(spark, warehouse)), []
+    vault.attach()
+    for load_no, feed in enumerate(read_deliveries(spark, data_dir), start=1):
+        vault_load.load_delivery(vault, feed)
+        listings.append(vault_load.named_table_years(spark).select(F.lit(load_no).alias("load_no"), "*"))
+    return union_all(listings)
+
+
 def revenue_period_close(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, report_date: date = REPORT_DATE
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.concurrency import side_by_side
@@ -19,9 +19,10 @@ from runrate.errors import RefusedError
 from runrate.functions.money import TOTAL, or_zero
 from runrate.operators.frames import pair_up, union_all
 from runrate.operators.merge import refuse_repeated_keys
+from runrate.sources.literals import literal_frame
 from runrate.sources.warehouse import Load
 from runrate.vault import records
-from runrate.vault.store import Vault
+from runrate.vault.store import SQL_NAMES, Vault
 
 log = logging.getLogger(__name__)
 
@@ -47,15 +48,21 @@ def load_delivery(vault: Vault, feed: DataFrame, delivery_id: str | None = None,
 def begin_delivery(vault: Vault, feed: DataFrame, delivery_id: str | None = None, *, strict: bool = False) -> None:
     """Create missing tables and put a delivery into the raw table.
 
-    Giving the id of the previous delivery again changes nothing; without an id, the delivery counts
+    Giving the id of any earlier delivery again changes nothing; without an id, the delivery counts
     as new. With ``strict``, one that repeats a merge key of the fact is refused before any write.
     """
+    previous = _current_load(vault)
+    if previous and delivery_id and (delivery_id == previous.id or _is_past(vault, delivery_id)):
+        log.info("delivery %s is already known and is skipped", delivery_id)
+        return
     waiting = unfinished_steps(vault)
-    if waiting and delivery_id != _current_load(vault).id:
+    if waiting:
         raise StepOrderError(f"the previous delivery still needs the steps {', '.join(waiting)}")
     if strict:
         refuse_repeated_keys(records.status_events(records.stage_feed(feed)), records.EVENT_KEY)
     vault.create_tables()
+    if previous:
+        vault.past_deliveries.append(literal_frame(vault.spark, [(previous.id,)], "delivery_id string"), previous)
     _with_one_retry("raw", partial(vault.load_raw, feed, Load(_SOURCE, delivery_id or uuid4().hex)))
 
 
@@ -91,6 +98,8 @@ def run_step(vault: Vault, step: str) -> None:
     }
     if step in waiting:
         _with_one_retry(step, actions[step])
+        if vault.is_attached and step == STEPS[-1]:
+            vault.attach()
 
 
 def mart_movement(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -126,11 +135,33 @@ def control_totals(vault: Vault) -> DataFrame:
     )
 
 
+def named_table_years(spark: SparkSession) -> DataFrame:
+    """What each of the vault's ``SQL_NAMES`` shows now: its rows and a sum for each year, and its columns."""
+    years = {"fact": F.year("event_date"), "mart": F.col("year_key")}
+    amounts = {"raw": F.lit(None), "hub": F.lit(None), "mart": F.col("arr")}
+    listings = []
+    for part, name in SQL_NAMES.items():
+        rows = spark.table(name)
+        listings.append(
+            rows.groupBy(F.lit(name).alias("table_name"), years.get(part, F.year("load_dts")).alias("year_key")).agg(
+                F.count("*").alias("row_count"),
+                F.sum(amounts.get(part, F.col("mrr_amount"))).cast(TOTAL).alias("control_total"),
+                F.lit(",".join(rows.columns)).alias("column_names"),
+            )
+        )
+    return union_all(listings)
+
+
 def _current_load(vault: Vault) -> Load | None:
     delivery_id = vault.raw.current().loads.get(_SOURCE)
     return Load(_SOURCE, delivery_id) if delivery_id else None
 
 
+def _is_past(vault: Vault, delivery_id: str) -> bool:
+    past = vault.past_deliveries
+    return past.exists() and not past.read().where(F.col("delivery_id") == delivery_id).isEmpty()
+
+
 def _with_one_retry(step: str, action: Callable[[], None]) -> None:
     try:
         action()

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,17 +116,25 @@ def schema_findings(warehouse: Warehouse, models: Iterable[TableModel]) -> DataF
 
 
 def _compare_schema(model: TableModel, stored: Snapshot) -> Iterator[tuple]:
-    for name in {**model.columns, **stored.columns}:
-        declared_type, stored_type = model.columns.get(name), stored.columns.get(name)
-        if stored.version == 0:
-            difference = "missing_table"
+    """Types come from the footers of the files and the partitioning from their folders, if there are any."""
+    fault = None if stored.version else "missing_table"
+    try:
+        columns = stored.columns_in_files() or stored.columns
+    except (PySparkException, Py4JJavaError) as error:
+        columns, fault = {}, "files_disagree" if "CANNOT_MERGE" in str(error) else "unreadable_files"
+    layouts = {folder.partition("/")[2].partition("=")[0] for folder in stored.folders}
+    layouts = layouts or {stored.partitioning and stored.partitioning.name}
+    for name in {**model.columns, **columns}:
+        declared_type, stored_type = model.columns.get(name), columns.get(name)
+        if fault:
+            difference = fault
         elif stored_type is None:
             difference = "missing_column"
         elif declared_type is None:
             difference = "undeclared_column"
         elif stored_type != declared_type:
             difference = "other_type"
-        elif (name == model.partition_key) != (stored.partitioning == by_month(name)):
+        elif (name == model.partition_key) != (layouts == {by_month(name).name}):
             difference = "other_partitioning"
         else:
             difference = None

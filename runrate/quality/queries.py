@@ -10,7 +10,6 @@ from runrate.concurrency import side_by_side
 from runrate.history.versions import current_versions, timeline
 from runrate.operators.assertions import violations
 from runrate.operators.frames import union_all
-from runrate.plans.full_refresh import store_star
 from runrate.quality import feed_audits, model_audits, reconciliation, source_audits, suite, vault_checks
 from runrate.sources.inputs import EXTRACTS, read_deliveries, read_extracts, read_input
 from runrate.sources.warehouse import Warehouse
@@ -19,7 +18,7 @@ from runrate.star.dimensions import with_amounts
 from runrate.star.fact import lifecycle_events
 from runrate.star.staging import stage_billing
 from runrate.star.tables import Star
-from runrate.vault.records import annual_revenue, latest_events, stage_feed, status_events
+from runrate.vault.records import latest_events, stage_feed, status_events
 from runrate.vault.store import Vault
 
 
@@ -94,18 +93,6 @@ def check_mart_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_audits.grain_breaks(Star(*read_extracts(spark, data_dir)).mart_revenue_summary)
 
 
-def check_model_schema(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Compare the stored star's columns, types and partitioning with the model; build it first if it is missing.
-
-    It catches drift before a reader does. One row per declared or stored column, with its
-    ``difference``, if any.
-    """
-    store = Warehouse(spark, warehouse)
-    if not any(store.declared(table).exists() for table in model.STAR_TABLES):
-        store_star(store, *read_extracts(spark, data_dir))
-    return model_audits.schema_findings(store, model.STAR_TABLES)
-
-
 def check_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test per year that the marts' additive measures sum to what the fact gives directly.
 
@@ -193,7 +180,7 @@ def reconcile_star_with_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vault_events = latest_events(status_events(stage_feed(read_input(spark, data_dir, "billing_feed"))))
     star = Star(*read_extracts(spark, data_dir))
-    return reconciliation.star_against_vault(star.mart_arr, annual_revenue(vault_events))
+    return reconciliation.star_against_vault(star.fct_subscription_events, vault_events)
 
 
 def check_vault_integrity(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

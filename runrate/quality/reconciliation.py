@@ -8,6 +8,8 @@ from runrate.functions.money import MONEY, TOTAL, or_zero, total
 from runrate.functions.periods import year_key
 from runrate.operators.frames import with_values
 from runrate.operators.joins import lookup
+from runrate.star.marts import started_arr
+from runrate.vault.records import annual_revenue
 
 
 def arr_against_prices(mart: DataFrame, staged: DataFrame) -> DataFrame:
@@ -30,18 +32,18 @@ def arr_against_prices(mart: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def star_against_vault(star_mart: DataFrame, vault_mart: DataFrame) -> DataFrame:
-    """The two ARR marts side by side, by year and plan.
+def star_against_vault(star_fact: DataFrame, vault_fact: DataFrame) -> DataFrame:
+    """The figures of the two ARR marts side by side, by year and plan. A subscription in two countries counts once.
 
     They differ by design: the vault adds a price once per status event, and the star once per fact row.
     """
-    star = star_mart.select(
+    star = started_arr(star_fact, ["year_key", "plan_id"]).select(
         F.col("year_key").cast("int"),
         "plan_id",
         F.col("total_arr_usd").alias("star_arr"),
         F.col("active_subscription_count").alias("star_count"),
     )
-    vault = vault_mart.select(
+    vault = annual_revenue(vault_fact, ["year_key", "plan_key"]).select(
         "year_key",
         F.col("plan_key").alias("plan_id"),
         F.col("arr").alias("vault_arr"),

@@ -18,7 +18,7 @@ records(table_name, raw, typed) AS (
     SELECT 'raw_plans',
            [record.base_monthly_price_usd, record.base_annual_price_usd, record.max_seats, record.created_at],
            [base_monthly_price_usd::VARCHAR, base_annual_price_usd::VARCHAR, max_seats::VARCHAR, created_at::VARCHAR]
-    FROM ${typed_plans}
+    FROM ${typed_plans(raw_plans)}
 ),
 cells AS (
     SELECT table_name, raw IS NOT NULL AS present, unnest(names) AS column_name, unnest(raw) AS cell, unnest(typed) AS parsed

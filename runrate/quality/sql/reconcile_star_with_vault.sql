@@ -1,12 +1,15 @@
--- The ARR marts of the star and of the vault, by year and plan.
+-- The subscriptions and ARR behind the marts of the star and of the vault, by year and plan.
 WITH star AS (
-    SELECT year_key::INTEGER AS year_key, plan_id, sum(active_subscription_count) AS n, sum(total_arr_usd) AS arr
-    FROM ${mart_arr}
+    SELECT year_key::INTEGER AS year_key, plan_id, count(DISTINCT subscription_id) AS n, sum(arr_amount) AS arr
+    FROM ${start_events}
+    WHERE arr_amount IS NOT NULL
     GROUP BY ALL
 ),
 vault AS (
-    SELECT year_key, plan_key AS plan_id, sum(active_annual_subscriptions) AS n, sum(arr) AS arr
-    FROM ${vault_full_load}
+    SELECT year(event_date)::INTEGER AS year_key, plan_code AS plan_id,
+           count(DISTINCT subscription_id) AS n, sum(arr_amount) AS arr
+    FROM ${first_vault_fact}
+    WHERE arr_amount IS NOT NULL AND NOT is_churn
     GROUP BY ALL
 )
 SELECT coalesce(star.year_key, vault.year_key) AS year_key, coalesce(star.plan_id, vault.plan_id) AS plan_id,

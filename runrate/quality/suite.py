@@ -65,6 +65,12 @@ class Verdict:
         return not self.failed
 
 
+def run_checks(warehouse: Warehouse, checks: Mapping[int, Check], tables: Mapping[str, DataFrame]) -> Verdict:
+    """Run every check, store the rows that fail in ``quality/offending_rows``, and record the verdict."""
+    offenders = warehouse.table("quality", "offending_rows").replace(assertions.violations(checks, tables))
+    return record_verdict(warehouse, checks, offenders.read())
+
+
 def record_verdict(warehouse: Warehouse, checks: Mapping[int, Check], offenders: DataFrame) -> Verdict:
     """Replace ``quality/report`` with the outcome of each check, and add the run to ``quality/verdicts``."""
     spark = warehouse.spark

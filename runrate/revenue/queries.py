@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.functions.periods import REPORT_DATE
-from runrate.revenue import customers, dashboard, pricing, recognition, retention, standing
+from runrate.revenue import coverage, customers, dashboard, pricing, recognition, retention, standing
 from runrate.sources.inputs import read_extracts, read_input
 from runrate.star.book import plan_master, read_book
 from runrate.star.tables import Star
@@ -55,6 +55,16 @@ def deferred_revenue_schedule(spark: SparkSession, data_dir: str, report_date: d
     return recognition.deferred_revenue(read_book(spark, data_dir), report_date)
 
 
+def billing_gaps_and_overlaps(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """The periods in which an annual subscription ran without an invoice or under several, and what they are worth.
+
+    The first are revenue not collected, the second are owed back. One row per subscription and run of
+    days with the same finding.
+    """
+    terms = coverage.paid_terms(*(read_input(spark, data_dir, name) for name in ("billing_invoices", "billing_refunds")))
+    return coverage.gaps_and_overlaps(read_book(spark, data_dir), terms, report_date)
+
+
 def mrr_movements(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each month's change in MRR, split into new, returning, growing, shrinking and lost customers.
 

@@ -3,7 +3,11 @@
 from collections.abc import Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from runrate.concurrency import side_by_side
 from runrate.errors import RefusedError
@@ -22,9 +26,12 @@ CSV_WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
 # Cells may hold line breaks, so each file is read by one task. A header that disagrees with the schema is an error.
 CSV_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
 
+_RAW_RECORD = "_raw_record"
+_CELL = r'(?:(?:"[^"]*+")++|[^",]*+)'
+
 
 class UnusableExtractError(RefusedError):
-    """An extract has no data rows, or lacks a column."""
+    """An extract has no data rows, lacks a column, or has a record that cannot be read without losing data."""
 
 
 def read_extract(
@@ -32,17 +39,24 @@ def read_extract(
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one common header, with every column as text.
 
-    Columns are found by name, and others are ignored. An empty cell is null, or the empty string
-    with ``keep_blanks``. ``splittable`` promises that no cell holds a line break, which lets many
-    tasks share one large file.
+    Columns are found by name, and others are ignored. An empty or missing cell is null, or the empty
+    string with ``keep_blanks``. A record with too many cells or an unpaired quote makes the extract
+    unusable. ``splittable`` promises that no cell holds a line break, which lets many tasks share one large file.
     """
-    extract = spark.read.options(**CSV_READ_OPTIONS).csv(str(path), multiLine=not splittable)
-    if extract.isEmpty():
-        raise UnusableExtractError(f"{path} has no data rows")
-    missing = [name for name in columns if name not in extract.columns]
-    if missing:
-        raise UnusableExtractError(f"{path} lacks the columns {', '.join(missing)}")
-    extract = extract.select(*columns)
+    options = CSV_READ_OPTIONS | {"multiLine": not splittable, "unescapedQuoteHandling": "RAISE_ERROR"}
+    try:
+        header = spark.read.options(**options).csv(str(path)).schema
+        checked = spark.read.options(**options, columnNameOfCorruptRecord=_RAW_RECORD, columnPruning=False)
+        records = checked.csv(str(path), StructType([*header, StructField(_RAW_RECORD, StringType())]))
+        complaint = _complaint(records, spark.read.text(str(path)), splittable) if header else "has no data rows"
+    except (PySparkException, Py4JJavaError) as error:
+        if "Unescaped quote" not in str(error):
+            raise
+        raise UnusableExtractError(f"{path} has a quoted cell that does not end at a comma or line end") from error
+    missing = [name for name in columns if name not in header.names]
+    if complaint or missing:
+        raise UnusableExtractError(f"{path} {complaint or 'lacks the columns ' + ', '.join(missing)}")
+    extract = spark.read.options(**options).csv(str(path), header).select(*columns)
     return extract.fillna("") if keep_blanks else extract
 
 
@@ -55,3 +69,21 @@ def read_csv_extracts(spark: SparkSession, billing: str, customers: str, plans:
         lambda: read(customers, CUSTOMER_COLUMNS),
         lambda: read(plans, PLAN_COLUMNS),
     )
+
+
+def _complaint(records: DataFrame, lines: DataFrame, splittable: bool) -> str | None:
+    """What is wrong with an extract, if anything.
+
+    Spark keeps the text of each record whose number of cells is not the header's, and only short ones are
+    sound. A quote left open in the last cell shows in no count of cells, but in that of the quotes.
+    """
+    raw, first_cell = F.col(_RAW_RECORD), records[0]
+    is_short = raw.rlike(rf"\A{_CELL}(?:,{_CELL}){{0,{len(records.columns) - 2}}}+[\r\n]*\z")
+    malformed = F.min(F.when(~is_short, F.struct(F.left(raw, F.lit(200)).alias("text"), first_cell)))["text"]
+    of_records = records.agg(
+        F.when(F.count("*") == 0, "has no data rows").otherwise(F.concat(F.lit("has the malformed record "), malformed))
+    )
+    odd_lines = lines.where(F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1))
+    files = odd_lines.groupBy("_metadata.file_path").count().where(F.lit(splittable) | (F.col("count") % 2 == 1))
+    of_quotes = files.agg(F.concat(F.lit("has an unpaired quote in "), F.min("file_path")))
+    return next((complaint for (complaint,) in of_records.union(of_quotes).collect() if complaint), None)

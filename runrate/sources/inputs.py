@@ -39,6 +39,13 @@ FEED_SCHEMA = (
     "country_code string, record_source string, load_dts timestamp_ntz"
 )
 
+# Invoices for prepaid terms, and repayments on them. A term ends before ``term_end`` or ``unused_from``.
+INVOICE_SCHEMA = (
+    "invoice_id bigint, subscription_id string, customer_id string, plan_id string, "
+    "issued_date date, term_start date, term_end date, amount_cents bigint"
+)
+REFUND_SCHEMA = "refund_id bigint, invoice_id bigint, refund_date date, unused_from date, amount_cents bigint"
+
 LANDED_FILES_SCHEMA = "file_id bigint, file_name string, csv_text string"
 
 
@@ -53,9 +60,12 @@ INPUT_SCHEMAS = {
     "raw_customers": text_schema(CUSTOMER_COLUMNS),
     "raw_customer_updates": text_schema(CUSTOMER_COLUMNS),
     "raw_plans": text_schema(PLAN_COLUMNS),
+    "raw_plan_updates": text_schema(PLAN_COLUMNS),
     "billing_export_files": LANDED_FILES_SCHEMA,
     "billing_feed": FEED_SCHEMA,
     "billing_feed_delta": FEED_SCHEMA,
+    "billing_invoices": INVOICE_SCHEMA,
+    "billing_refunds": REFUND_SCHEMA,
 }
 
 # The inputs of the star schema: billing, customers, plans.

@@ -11,20 +11,17 @@ UNDATED = "undated"
 
 
 class Partitioning(NamedTuple):
-    """One folder per month of a date or time ``column`` or, given ``buckets``, per hash bucket of a key."""
+    """One folder per month of a date or time ``column``."""
 
     column: str
-    buckets: int | None = None
 
     @property
     def name(self) -> str:
         """What the folders are called, as in ``event_date_month=2024-01``."""
-        return f"{self.column}_{'bucket' if self.buckets else 'month'}"
+        return f"{self.column}_month"
 
     def value(self) -> Column:
         """The partition of a row, as text."""
-        if self.buckets:
-            return F.pmod(F.xxhash64(self.column), F.lit(self.buckets)).cast("string")
         return F.coalesce(month_key(self.column), F.lit(UNDATED))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
@@ -37,11 +34,6 @@ def by_month(column: str) -> Partitioning:
     return Partitioning(column)
 
 
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """For tables that are updated by key, so that a small change rewrites only the buckets of its keys."""
-    return Partitioning(column, buckets)
-
-
 def year_of(month: str) -> str:
     """The year of a month partition; ``undated`` is a year of its own."""
     return month.rpartition("-")[0] or month

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runrate.sources.exports import exports_of
 from runrate.sources.ingest import ingest_files
 from runrate.sources.inputs import BILLING_COLUMNS, read_input
 from runrate.sources.warehouse import Warehouse
@@ -20,11 +21,14 @@ def ingest_billing_csv(spark: SparkSession, data_dir: str, warehouse: str | None
     return lines.select("file_id", "line_no", "reject_reason", *BILLING_COLUMNS)
 
 
-def export_customers_csv(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def export_customers_csv(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, export_root: str | None = None
+) -> DataFrame:
     """Export the customer master as CSV and read it back; only empty strings change, to null.
 
     The round trip shows that commas, quotes, line breaks and outer spaces in names reach downstream
     users intact. One row per customer record, all text.
     """
-    export = Warehouse(spark, warehouse).csv("export", "customers")
-    return export.replace(read_input(spark, data_dir, "raw_customers")).read()
+    exports, customers = exports_of(Warehouse(spark, warehouse), export_root), read_input(spark, data_dir, "raw_customers")
+    exports.write("customers", customers)
+    return exports.read("customers", customers.schema)

@@ -1,4 +1,4 @@
-"""Tables as folders of Parquet or CSV files that can be replaced safely while they are being read.
+"""Tables as folders of Parquet files that can be replaced safely while they are being read.
 
 Overwriting a folder in place loses the table if the job dies, and cannot work when the new rows
 are computed from the old. So Spark writes every change to a new folder, and a small JSON record
@@ -8,6 +8,9 @@ then names the folders that make up the table::
     <warehouse>/<layer>/<table>/v00000001-3fa85f64/event_date_month=2024-01/*.parquet
     <warehouse>/<layer>/<table>/v00000002-9c1d07be/event_date_month=2024-02/*.parquet
 
+Tables that change together each propose their record, and one file in ``<warehouse>/_releases`` then
+makes all the proposals count at once.
+
 Nothing is deleted here; ``Table.unused_folders`` lists what a retention job may remove. A table
 has one writer at a time.
 """
@@ -30,13 +33,13 @@ from pyspark.sql.types import StructType
 
 from runrate.errors import RefusedError
 from runrate.model import TableModel
-from runrate.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from runrate.sources.folders import Folder
 from runrate.sources.literals import empty_frame
-from runrate.sources.partitioning import Partitioning, by_hash, by_month, year_of
+from runrate.sources.partitioning import Partitioning, by_month, year_of
 from runrate.sources.scratch import scratch_folder
 
 _VERSIONS = "_versions"
+_RELEASES = "_releases"
 # The one partition of a table that is not partitioned.
 _WHOLE = ""
 
@@ -63,7 +66,6 @@ class Snapshot:
     partitioning: Partitioning | None = None
     folders: list[str] = field(default_factory=list)
     loads: Mapping[str, str] = field(default_factory=dict)
-    is_csv: bool = False
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -74,7 +76,7 @@ class Snapshot:
         return self.partitioning.value() if self.partitioning else F.lit(_WHOLE)
 
     def paths(self, partitions: Partitions = None) -> list[str]:
-        """The folders that hold the files, which any Parquet or CSV reader can open."""
+        """The folders that hold the files, which any Parquet reader can open."""
         chosen = (name for name in self.folders if partitions is None or _partition_of(name) in partitions)
         return [f"{self.table.path}/{name}" for name in chosen]
 
@@ -86,8 +88,11 @@ class Snapshot:
         paths = self.paths(partitions)
         if not paths:
             return empty_frame(self.table.spark, schema)
-        reader = self.table.spark.read.schema(schema)
-        return reader.options(**CSV_READ_OPTIONS).csv(paths) if self.is_csv else reader.parquet(*paths)
+        return self.table.spark.read.schema(schema).parquet(*paths)
+
+    def columns_in_files(self) -> dict[str, str]:
+        """The columns and types that the files themselves declare. Spark raises an error if they conflict."""
+        return dict(self.table.spark.read.parquet(*self.paths(), mergeSchema=True).dtypes) if self.folders else {}
 
     def read_years(self, years: Collection[str]) -> DataFrame:
         """The rows of whole years, from a table stored by month."""
@@ -95,7 +100,7 @@ class Snapshot:
 
     def read_period(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows dated from ``first`` through ``last``. Only the folders of those months are opened."""
-        if self.version > 0 and (self.partitioning is None or self.partitioning.buckets):
+        if self.version > 0 and self.partitioning is None:
             raise RefusedError(f"{self.table.path} is not stored by month")
         since, through = first.isoformat(), last.isoformat()
         rows = self.read({month for month in self.partitions() if since[:7] <= month <= through[:7]})
@@ -105,33 +110,22 @@ class Snapshot:
 class Table:
     """One stored table. Readers see a change completely or not at all."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partitioning: Partitioning | None = None,
-        *,
-        is_csv: bool = False,
-        rows_per_file: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
         self.partitioning = partitioning
-        self._is_csv = is_csv
-        self._rows_per_file = rows_per_file
         self._last_seen = Snapshot(self, partitioning=partitioning)
 
     def current(self) -> Snapshot:
-        """The last published contents. The records are listed again only when someone else has added one."""
+        """The last published contents. The records are listed only until one has been seen."""
         seen = self._last_seen
-        if seen.version > 0 and not self._folder.holds(_record_name(seen.version + 1)):
-            return seen
-        records = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-        if records:
-            record = json.loads(self._folder.read_text(f"{_VERSIONS}/{records[-1]}"))
-            record["partitioning"] = record["partitioning"] and Partitioning(*record["partitioning"])
-            self._last_seen = seen = Snapshot(self, **record)
+        if seen.version == 0:
+            newest = max((int(name[:8]) for name in self._folder.names(_VERSIONS) if name[:8].isdigit()), default=0)
+            seen = self._published(newest) or self._published(newest - 1) or seen
+        while seen.version > 0 and (following := self._published(seen.version + 1)):
+            seen = following
+        self._last_seen = seen
         return seen
 
     def read(self, partitions: Partitions = None) -> DataFrame:
@@ -151,12 +145,11 @@ class Table:
         return load is not None and self.current().loads.get(load.source) == load.id
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which these rows belong: one name per month or bucket, however many rows."""
-        return set(self.count_per_partition(rows)) if self.current().partitioning else {_WHOLE}
-
-    def count_per_partition(self, rows: DataFrame) -> dict[str, int]:
-        """How many of these rows belong in each partition."""
-        return dict(rows.groupBy(self.current().partition_value()).count().collect())
+        """The partitions in which these rows belong: one name per month, however many rows."""
+        stored = self.current()
+        if not stored.partitioning:
+            return {_WHOLE}
+        return {partition for (partition,) in rows.select(stored.partition_value()).distinct().collect()}
 
     def create(self, schema: StructType | str) -> Table:
         """Publish an empty table, unless there is one."""
@@ -171,13 +164,20 @@ class Table:
         if added:
             self.publish(dataclasses.replace(current, version=current.version + 1, columns=current.columns | added))
 
-    def replace(self, rows: DataFrame, partitions: Partitions = None, load: Load | None = None) -> Snapshot:
-        """Put the rows in place of the whole table, or in place of the named partitions."""
-        return self.current() if self.has_applied(load) else self.publish(self.draft(rows, partitions, load))
+    def replace(
+        self, rows: DataFrame, partitions: Partitions = None, load: Load | None = None, *, arranged: bool = False
+    ) -> Snapshot:
+        """Put the rows in place of the whole table, or in place of the named partitions.
+
+        Rows that have been ``arranged`` by the table's partitioning, or read from it, are not shuffled again.
+        """
+        if self.has_applied(load):
+            return self.current()
+        return self.publish(self.draft(rows, partitions, load, arranged=arranged))
 
     def append(self, rows: DataFrame, load: Load | None = None, *, arranged: bool = False) -> Snapshot:
-        """Add the rows. Those that have been ``arranged`` by the table's partitioning are not shuffled again."""
-        return self.current() if self.has_applied(load) else self.publish(self.draft(rows, (), load, arranged=arranged))
+        """Add the rows."""
+        return self.replace(rows, (), load, arranged=arranged)
 
     def draft(
         self, rows: DataFrame, partitions: Partitions = None, load: Load | None = None, *, arranged: bool = False
@@ -185,7 +185,7 @@ class Table:
         """Write what ``replace`` would, but leave it to the caller to ``publish`` the result."""
         current = self.current()
         if partitions is None or current.version == 0:
-            base = Snapshot(self, 0, _column_types(rows.schema), self.partitioning, is_csv=self._is_csv)
+            base = Snapshot(self, 0, _column_types(rows.schema), self.partitioning)
         elif _column_types(rows.schema) == current.columns:
             kept = [name for name in current.folders if _partition_of(name) not in partitions]
             base = dataclasses.replace(current, folders=kept)
@@ -197,11 +197,16 @@ class Table:
         loads = {**current.loads, load.source: load.id} if load else base.loads
         return dataclasses.replace(base, version=current.version + 1, folders=base.folders + written, loads=loads)
 
-    def publish(self, snapshot: Snapshot) -> Snapshot:
-        """Make a draft current. Raises ``FileExistsError`` if the table has changed since it was drafted."""
-        record = {name: value for name, value in vars(snapshot).items() if name != "table"}
-        self._folder.create_text(_record_name(snapshot.version), json.dumps(record))
-        self._last_seen = snapshot
+    def publish(self, snapshot: Snapshot, release: str | None = None) -> Snapshot:
+        """Make a draft current, now or with a ``release``. Raises ``FileExistsError`` if the table has since changed."""
+        if self.current().version >= snapshot.version:
+            raise FileExistsError(f"{self.path} has changed since version {snapshot.version} was drafted")
+        record = json.dumps({name: value for name, value in vars(snapshot).items() if name != "table"})
+        if release:
+            self._folder.create_text(f"{_proposals_name(snapshot.version)}/{release}", record)
+        else:
+            self._folder.create_text(_record_name(snapshot.version), record)
+            self._last_seen = snapshot
         return snapshot
 
     def compact(self, most_folders: int = 1) -> set[str]:
@@ -225,16 +230,25 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    def _published(self, version: int) -> Snapshot | None:
+        if version < 1:
+            return None
+        name = _record_name(version)
+        if not self._folder.holds(name):
+            proposals = self._folder.names(_proposals_name(version))
+            released = [release for release in proposals if self._folder.holds(f"../../{_RELEASES}/{release}")]
+            if not released:
+                return None
+            name = f"{_proposals_name(version)}/{released[0]}"
+        record = json.loads(self._folder.read_text(name))
+        partitioning = record["partitioning"] and by_month(record["partitioning"][0])
+        return Snapshot(self, version, record["columns"], partitioning, record["folders"], record["loads"])
+
     def _write(self, rows: DataFrame, name: str, layout: Snapshot) -> list[str]:
         writer, partitioning = rows.write, layout.partitioning
         if partitioning:
             writer = rows.withColumn(partitioning.name, partitioning.value()).write.partitionBy(partitioning.name)
-        if self._rows_per_file:
-            writer = writer.option("maxRecordsPerFile", self._rows_per_file)
-        if layout.is_csv:
-            writer.options(**CSV_WRITE_OPTIONS).csv(f"{self.path}/{name}")
-        else:
-            writer.parquet(f"{self.path}/{name}")
+        writer.parquet(f"{self.path}/{name}")
         return self._partition_folders(name) if partitioning else [name]
 
     def _partition_folders(self, write: str) -> list[str]:
@@ -242,9 +256,10 @@ class Table:
 
 
 class Release:
-    """Changes to several tables, published when the ``with`` block has written all of them without error."""
+    """Changes to several tables, all published in one step when the ``with`` block has written them without error."""
 
-    def __init__(self) -> None:
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
         self._drafts: list[Snapshot] = []
 
     def __enter__(self) -> Release:
@@ -252,14 +267,22 @@ class Release:
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
         if error_type is None:
+            release = uuid4().hex
             for draft in self._drafts:
-                draft.table.publish(draft)
+                draft.table.publish(draft, release)
+            Folder(self._warehouse.spark, self._warehouse.location).create_text(f"{_RELEASES}/{release}", "")
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Partitions = None, load: Load | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Partitions = None,
+        load: Load | None = None,
+        *,
+        arranged: bool = False,
     ) -> Snapshot:
         """Write new contents for a table. Until the release ends, only the returned snapshot shows them."""
-        draft = table.draft(rows, partitions, load)
+        draft = table.draft(rows, partitions, load, arranged=arranged)
         self._drafts.append(draft)
         return draft
 
@@ -271,36 +294,28 @@ class Warehouse:
         self.spark = spark
         self.location = str(location).rstrip("/") if location else scratch_folder(spark)
 
-    def table(
-        self, layer: str, name: str, partitioning: Partitioning | None = None, *, rows_per_file: int | None = None
-    ) -> Table:
-        """A Parquet table."""
-        return Table(self.spark, f"{self.location}/{layer}/{name}", partitioning, rows_per_file=rows_per_file)
-
-    def keyed_table(self, layer: str, name: str, key: str) -> Table:
-        """A table that small batches update by key, with one bucket per core of the cluster that first writes it."""
-        return self.table(layer, name, by_hash(key, self.spark.sparkContext.defaultParallelism))
+    def table(self, layer: str, name: str, partitioning: Partitioning | None = None) -> Table:
+        """A table, which need not exist yet."""
+        return Table(self.spark, f"{self.location}/{layer}/{name}", partitioning)
 
     def declared(self, model: TableModel) -> Table:
         """A table of the star schema, placed and partitioned as its model says."""
         return self.table(model.layer, model.name, by_month(model.partition_key) if model.partition_key else None)
 
-    def csv(self, layer: str, name: str) -> Table:
-        """A table kept as one folder of CSV files with headers."""
-        return Table(self.spark, f"{self.location}/{layer}/{name}", is_csv=True)
-
-    def create_views(self, *layers: str) -> None:
-        """Make the tables of these layers, as they stand, temporary views for ``spark.sql``."""
-        for layer in layers:
-            tables = [self.table(layer, name) for name in Folder(self.spark, self.location).names(layer)]
-            for table in filter(Table.exists, tables):
-                table.read().createOrReplaceTempView(table.name)
+    def tables_in(self, layer: str) -> list[Table]:
+        """The published tables of a layer."""
+        tables = [self.table(layer, name) for name in Folder(self.spark, self.location).names(layer)]
+        return [table for table in tables if table.exists()]
 
 
 def _record_name(version: int) -> str:
     return f"{_VERSIONS}/{version:08d}.json"
 
 
+def _proposals_name(version: int) -> str:
+    return f"{_VERSIONS}/{version:08d}.proposed"
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("=")[2]
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.model import DIM_CUSTOMERS, FCT_EVENTS
+from runrate.model import DIM_CUSTOMERS, DIM_PLANS, FCT_EVENTS
 from runrate.operators.counted import COPIES, count_by
 from runrate.operators.frames import with_values
 from runrate.operators.joins import lookup
@@ -13,7 +13,7 @@ from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Table, Warehouse
 from runrate.star.book import latest_states
 from runrate.star.dimensions import with_countries
-from runrate.star.staging import stage_customers
+from runrate.star.staging import stage_customers, stage_plans
 
 log = logging.getLogger(__name__)
 
@@ -49,26 +49,15 @@ def merge_subscriptions(warehouse: Warehouse, billing: DataFrame) -> DataFrame:
 
 
 def merge_customers(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
-    """Merge a raw customer delivery into the stored dimension. Returns the ``change_type`` of each id it changed.
+    """Merge a raw customer delivery into the stored dimension. Returns the ``change_type`` of each id it changed."""
+    quarantine = warehouse.table("quarantine", "customer_updates")
+    return _merge_master(warehouse.declared(DIM_CUSTOMERS), stage_customers(delivery), "customer_id", quarantine)
 
-    Nothing says which of several rows for one id is the newest, so these go to the quarantine, as
-    do rows without an id. An accepted row overwrites every stored row with its id.
-    """
-    table = warehouse.declared(DIM_CUSTOMERS)
-    stored, updates = table.read(), stage_customers(delivery)
-    refusal = F.when(F.col("customer_id").isNull(), "missing_id").when(F.col(COPIES) > 1, "repeated_id")
-    screened = lookup(updates, count_by(updates, "customer_id"), ["customer_id"]).withColumn("reason", refusal)
-    warehouse.table("quarantine", "customer_updates").replace(with_values(screened, "reason").drop(COPIES))
-
-    accepted = screened.where(F.col("reason").isNull()).select("customer_id", F.struct(*stored.columns).alias("new"))
-    known = stored.select("customer_id", F.lit("updated").alias("change_type")).distinct()
-    changes = materialize(accepted.join(known, "customer_id", "left").fillna({"change_type": "inserted"}))
-    overwritten = lookup(stored, changes, ["customer_id"]).select(
-        F.coalesce("new", F.struct(*stored.columns)).alias("new")
-    )
-    added = changes.where(F.col("change_type") == "inserted").select("new")
-    table.replace(overwritten.unionByName(added).select("new.*"))
-    return changes.drop("new")
+
+def merge_plans(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
+    """Merge a raw plan delivery into the stored dimension. Returns the ``change_type`` of each id it changed."""
+    quarantine = warehouse.table("quarantine", "plan_updates")
+    return _merge_master(warehouse.declared(DIM_PLANS), stage_plans(delivery), "plan_id", quarantine)
 
 
 def with_change_types(dimension: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -98,6 +87,26 @@ def backfill_countries(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     return report
 
 
+def _merge_master(table: Table, updates: DataFrame, key: str, quarantine: Table) -> DataFrame:
+    """Let each staged update overwrite every stored row with its key, or add it.
+
+    Nothing says which of several updates for one key is the newest, so these go to the quarantine, as
+    do those without a key.
+    """
+    stored = table.read()
+    refusal = F.when(F.col(key).isNull(), "missing_id").when(F.col(COPIES) > 1, "repeated_id")
+    screened = lookup(updates, count_by(updates, key), [key]).withColumn("reason", refusal)
+    quarantine.replace(with_values(screened, "reason").drop(COPIES))
+
+    accepted = screened.where(F.col("reason").isNull()).select(key, F.struct(*stored.columns).alias("new"))
+    known = stored.select(key, F.lit("updated").alias("change_type")).distinct()
+    changes = materialize(accepted.join(known, key, "left").fillna({"change_type": "inserted"}))
+    overwritten = lookup(stored, changes, [key]).select(F.coalesce("new", F.struct(*stored.columns)).alias("new"))
+    added = changes.where(F.col("change_type") == "inserted").select("new")
+    table.replace(overwritten.unionByName(added).select("new.*"))
+    return changes.drop("new")
+
+
 def _beside_stored(delivered: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     """Join two frames with one row per subscription into the structs ``delivered`` and ``stored``."""
     key, state = "subscription_id", F.struct(*delivered.columns)

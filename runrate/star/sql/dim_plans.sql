@@ -1,2 +1,2 @@
 -- The plans with all their typed columns.
-SELECT * EXCLUDE record FROM ${typed_plans}
+SELECT * EXCLUDE record FROM ${typed_plans(raw_plans)}

@@ -1,6 +1,6 @@
 -- One row per plan id: the greatest raw record.
 SELECT *
-FROM ${typed_plans}
+FROM ${typed_plans(raw_plans)}
 QUALIFY row_number() OVER (
     PARTITION BY plan_id
     ORDER BY record.plan_name DESC, record.plan_tier DESC, record.plan_category DESC,

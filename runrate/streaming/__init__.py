@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Billing rows can be years late and must still count, so no job sets a watermark. State per
-subscription lives in warehouse tables rather than in executor memory, and every table notes the
-last micro-batch it took in, which makes a restart apply each row exactly once.
+subscription has a fixed size and lives in Spark's state store. Every table notes the last
+micro-batch it took in, which makes a restart apply each row exactly once.
 """

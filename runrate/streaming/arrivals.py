@@ -1,34 +1,27 @@
-"""Streams of rows from files as they land."""
-
-import math
+"""Streams of rows from files as they land. A batch has a fixed number of files, however many are waiting."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runrate.sources.inputs import INPUT_SCHEMAS, input_path, read_input
-from runrate.sources.warehouse import Warehouse
+from runrate.sources.inputs import INPUT_SCHEMAS, input_path
 
-REPLAY_BATCHES = 3
-_LANDED_FILES_PER_BATCH = 4
+FILES_PER_BATCH = 256
 
 
-def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
-
-
-def replay(warehouse: Warehouse, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A whole input table as a stream of several batches, to fill a streaming job's tables from history.
-
-    A table of enough files is streamed where it lies. One of fewer is first landed in the
-    warehouse as more files, once, so that a restarted job finds the files it has already seen.
-    """
-    spark = warehouse.spark
-    rows, folder = read_input(spark, data_dir, name), input_path(data_dir, name)
-    if len(rows.inputFiles()) < batches:
-        rows_per_file = math.ceil(rows.count() / (batches * _LANDED_FILES_PER_BATCH))
-        landing = warehouse.table("landing", f"{name}_parts", rows_per_file=rows_per_file)
-        if not landing.exists():
-            landing.replace(rows)
-        rows, (folder,) = landing.read(), landing.current().paths()
-    return read_stream(spark, folder, INPUT_SCHEMAS[name], math.ceil(len(rows.inputFiles()) / batches))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """An input table where it lies, as a stream of the files that it has and of those that it gains."""
+    # Spark streams a single file only through a pattern. This one matches just the table, file or folder.
+    return read_stream(spark, input_path(data_dir, f"{{{name}}}"), INPUT_SCHEMAS[name], files_per_batch)
+
+
+def stream_landed_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The CSV files that land in and below a folder, one row each. ``file_id`` is a hash of the file's path."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    name = F.col("_metadata.file_path")
+    texts = reader.text(str(folder), wholetext=True, recursiveFileLookup=True)
+    return texts.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("csv_text"))

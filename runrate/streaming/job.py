@@ -6,6 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from runrate.errors import RefusedError
 from runrate.sources.warehouse import Load, Table, Warehouse
 
 
@@ -50,6 +51,13 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def claim(self, table: Table) -> Table:
+        """Refuse a table that has been filled by any other job, whose rules for repeated rows may differ."""
+        stored = table.current()
+        if stored.loads.keys() - {self.name} or (stored.folders and not stored.loads):
+            raise RefusedError(f"{table.path} is kept by another job; give {self.name} a warehouse of its own")
+        return table
+
     def _take_batch(self, batch: DataFrame, number: int) -> None:
         self.apply(batch, Load(self.name, str(number)))
         for table in self.appended_tables:

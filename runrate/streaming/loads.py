@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from runrate.concurrency import side_by_side
 from runrate.operators import merge
-from runrate.operators.frames import with_values
+from runrate.operators.frames import greatest_per_key, with_values
 from runrate.sources import landed_files
+from runrate.sources.partitioning import by_month
 from runrate.sources.scratch import materialized
 from runrate.sources.warehouse import Load, Warehouse
 from runrate.star.book import latest_records, priced_states
@@ -16,7 +17,10 @@ from runrate.vault.store import Vault
 
 
 class VaultLoad(StreamingJob):
-    """Keeps hub, satellite, fact and mart current. The stream counts as one delivery: the latest event wins."""
+    """Keeps hub, satellite, fact and mart current.
+
+    The stream counts as one delivery: the satellite keeps every row, and in the fact the latest event wins.
+    """
 
     name = "vault_load"
     source = "billing_feed"
@@ -24,8 +28,8 @@ class VaultLoad(StreamingJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.vault = Vault(warehouse)
+        self.appended_tables = [self.vault.hub, self.claim(self.vault.satellite)]
         self.vault.create_tables()
-        self.appended_tables = [self.vault.hub, self.vault.satellite]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stage_feed(stream)
@@ -34,8 +38,8 @@ class VaultLoad(StreamingJob):
         vault = self.vault
         side_by_side(
             self.spark,
-            lambda: vault.load_mart(load, changed_months=vault.load_fact_part(batch, load)),
-            lambda: vault.load_satellite(batch, load),
+            lambda: vault.load_events_part(batch, load),
+            lambda: vault.satellite.append(satellite_rows(batch), load),
             lambda: vault.load_hub(batch, load),
         )
 
@@ -51,7 +55,7 @@ class SatelliteAppend(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.satellite = Vault(warehouse).satellite
+        self.satellite = self.claim(Vault(warehouse).satellite)
         self.quarantine = warehouse.table("quarantine", "feed_rows")
         self.appended_tables = [self.satellite, self.quarantine]
 
@@ -69,32 +73,41 @@ class SatelliteAppend(StreamingJob):
 
 
 class CsvToDimension(StreamingJob):
-    """Keeps the latest record of each subscription from landed CSV files; ties go to the later file and line."""
+    """Keeps the latest record of each subscription from landed CSV files; ties go to the later file and line.
+
+    Spark's state store holds that record. A batch appends only the records that have become the latest,
+    so the dimension is stored as its changes, and the last change of each id is its row.
+    """
 
     name = "csv_to_dimension"
     source = "billing_export_files"
+    output_mode = "update"
 
     _ORIGIN = ("file_id", "line_no")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.dimension = warehouse.keyed_table("dimensions", "dim_storefront_subscriptions", "subscription_id")
+        self.changes = warehouse.table("dimensions", "storefront_subscription_changes", by_month("updated_at"))
         self.quarantine = warehouse.table("quarantine", "streamed_billing_lines")
-        self.appended_tables = [self.quarantine]
+        self.appended_tables = [self.changes, self.quarantine]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return landed_files.read_lines(stream)
+        lines = landed_files.read_lines(stream)
+        # In a stream this is the time of the batch, and the same again when the batch is repeated.
+        batch_time = F.current_timestamp()
+        records = landed_files.accepted_records(lines).withColumn("arrived_at", batch_time)
+        new_winners = latest_records(records, *self._ORIGIN).where(F.col("arrived_at") == batch_time)
+        states = priced_states(new_winners, *self._ORIGIN).drop("had_trial").select(F.struct("*").alias("state"))
+        rejects = landed_files.rejected_lines(lines).select(F.struct("*").alias("reject"))
+        return states.unionByName(rejects, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        newest_last = ["updated_at", *self._ORIGIN]
-        with materialized(batch) as lines:
-            latest = latest_records(landed_files.accepted_records(lines), *self._ORIGIN)
-            states = priced_states(latest, *self._ORIGIN).drop("had_trial")
+        with materialized(batch) as rows:
             side_by_side(
                 self.spark,
-                lambda: merge.keep_greatest(self.dimension, states, ["subscription_id"], newest_last, load),
-                lambda: self.quarantine.append(landed_files.rejected_lines(lines), load),
+                lambda: self.changes.append(with_values(rows, "state").select("state.*"), load),
+                lambda: self.quarantine.append(with_values(rows, "reject").select("reject.*"), load),
             )
 
     def result(self) -> DataFrame:
-        return self.dimension.read()
+        return greatest_per_key(self.changes.read(), ["subscription_id"], ["updated_at", *self._ORIGIN])

@@ -1,79 +1,95 @@
-"""Replay an input table in ``data_dir`` through a streaming job, and return the table that the job keeps.
+"""Stream the files of an input table in ``data_dir`` through a job, and return the table that the job keeps.
 
-``warehouse`` holds the job's tables and checkpoint. Without it, a job starts from an empty scratch warehouse.
+``warehouse`` holds the job's tables and checkpoint, so that a later run takes in only the new files.
+Without it, a job starts from an empty scratch warehouse.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.sources.inputs import read_input
 from runrate.sources.warehouse import Warehouse
-from runrate.streaming.arrivals import replay
+from runrate.streaming.arrivals import FILES_PER_BATCH, stream_input
 from runrate.streaming.job import StreamingJob
+from runrate.streaming.live_mrr import LiveMrr
 from runrate.streaming.loads import CsvToDimension, SatelliteAppend, VaultLoad
-from runrate.streaming.totals import FeedQuality, LiveMrr, RevenueSummary
+from runrate.streaming.totals import FeedQuality, RevenueSummary
 from runrate.streaming.trials import TrialActivations
 
 
-def stream_vault_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_vault_load(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the feed into hub, satellite, fact and mart, and return the fact.
 
     A late row never overwrites a newer event. One row per subscription, date and type, plus each event
     without a status.
     """
-    return _replay_through(VaultLoad(Warehouse(spark, warehouse)), data_dir)
+    return _catch_up(VaultLoad(Warehouse(spark, warehouse)), data_dir, files_per_batch)
 
 
-def stream_satellite_append(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_satellite_append(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the feed into the status satellite, dropping copies however late they come.
 
     Rows without id or load time are quarantined. One row per distinct satellite row.
     """
-    return _replay_through(SatelliteAppend(Warehouse(spark, warehouse)), data_dir)
+    return _catch_up(SatelliteAppend(Warehouse(spark, warehouse)), data_dir, files_per_batch)
 
 
-def stream_csv_to_dimension(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_csv_to_dimension(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream landed CSV files into a dimension with the latest state of each subscription.
 
     Bad lines are quarantined, and a stale or resent file changes no state. One row per subscription,
     with the file and line it came from.
     """
-    return _replay_through(CsvToDimension(Warehouse(spark, warehouse)), data_dir)
+    return _catch_up(CsvToDimension(Warehouse(spark, warehouse)), data_dir, files_per_batch)
 
 
-def stream_revenue_summary(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_revenue_summary(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream billing rows into monthly totals of started and cancelled revenue.
 
     Each row counts once, and late ones update old months. One row per month, tier, country and segment.
     """
     masters = (read_input(spark, data_dir, name) for name in ("raw_customers", "raw_plans"))
-    return _replay_through(RevenueSummary(Warehouse(spark, warehouse), *masters), data_dir)
+    return _catch_up(RevenueSummary(Warehouse(spark, warehouse), *masters), data_dir, files_per_batch)
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the feed into daily counts of rows and faults per source.
 
     It shows when a source falls silent or starts to send bad rows. One row per load day and source.
     """
-    return _replay_through(FeedQuality(Warehouse(spark, warehouse)), data_dir)
+    return _catch_up(FeedQuality(Warehouse(spark, warehouse)), data_dir, files_per_batch)
 
 
-def stream_live_mrr(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_live_mrr(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the feed into the current MRR and ARR of active subscriptions, by plan and country.
 
     A newer state withdraws the subscription's earlier amounts. One row per plan and country that still
     has active subscriptions.
     """
-    return _replay_through(LiveMrr(Warehouse(spark, warehouse)), data_dir)
+    return _catch_up(LiveMrr(Warehouse(spark, warehouse)), data_dir, files_per_batch)
 
 
-def stream_trial_activations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_trial_activations(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the feed into the outcome of each trial: converted within 45 days, expired or pending.
 
     An activation may arrive before its trial, and a late row may change an outcome. One row per
     subscription that has had a trial.
     """
-    return _replay_through(TrialActivations(Warehouse(spark, warehouse)), data_dir)
+    return _catch_up(TrialActivations(Warehouse(spark, warehouse)), data_dir, files_per_batch)
 
 
-def _replay_through(job: StreamingJob, data_dir: str) -> DataFrame:
-    return job.catch_up(replay(job.warehouse, data_dir, job.source))
+def _catch_up(job: StreamingJob, data_dir: str, files_per_batch: int) -> DataFrame:
+    return job.catch_up(stream_input(job.spark, data_dir, job.source, files_per_batch))

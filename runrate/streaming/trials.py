@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.concurrency import side_by_side
 from runrate.operators import merge
 from runrate.operators.frames import with_values
-from runrate.operators.joins import lookup, with_keys_of, without_keys_of
+from runrate.operators.joins import lookup, split_by_keys
+from runrate.sources.partitioning import by_month
 from runrate.sources.scratch import materialized
 from runrate.sources.warehouse import Load, Warehouse
 from runrate.streaming.job import StreamingJob
@@ -16,58 +17,61 @@ from runrate.streaming.job import StreamingJob
 ACTIVATION_WINDOW = timedelta(days=45)
 
 _KEY = ["subscription_id"]
-_OUTCOME_SCHEMA = "subscription_id string, trial_at timestamp_ntz, activated_at timestamp_ntz, outcome string"
 
 
 class TrialActivations(StreamingJob):
     """Keeps each trial's outcome: converted, expired or pending.
 
-    A late trial row moves the window back, after which another activation may be the first in it.
-    So the times of all trial and active rows are stored, and the subscriptions in a batch are
-    matched again from those. Time is the feed's own: the greatest load time seen so far.
+    Spark's state store holds each subscription's first trial time. A batch appends a finding only for
+    a trial that it begins or moves back, or for which it brings an activation; the earliest finding of
+    a subscription holds. An activation may have come before its trial, so active rows are stored by month,
+    and a new trial looks into the months of its window. Time is the feed's own: the greatest load time so far.
     """
 
     name = "trial_activations"
     source = "billing_feed"
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.sightings = warehouse.table("vault", "trial_sightings")
+        self.sightings = warehouse.table("vault", "active_sightings", by_month("load_dts"))
         self.clock = warehouse.table("vault", "trial_clock")
-        self.outcomes = warehouse.keyed_table("mart", "trial_outcomes", "subscription_id").create(_OUTCOME_SCHEMA)
-        self.appended_tables = [self.sightings]
+        self.findings = warehouse.table("mart", "trial_findings", by_month("trial_at"))
+        self.appended_tables = [self.sightings, self.findings]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_values(stream, "subscription_id", "load_dts").select("subscription_id", "status", "load_dts")
+        rows = with_values(stream, "subscription_id", "load_dts").select("subscription_id", "status", "load_dts")
+        trial_at = F.min(F.when(F.col("status") == "trialing", F.col("load_dts"))).alias("trial_at")
+        trials = rows.where(F.col("status").isin("trialing", "active")).groupBy(*_KEY).agg(trial_at)
+        return rows.unionByName(with_values(trials, "trial_at"), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        seen = batch.where(F.col("status").isin("trialing", "active"))
-        side_by_side(
-            self.spark,
-            lambda: self.sightings.append(seen, load),
-            lambda: merge.keep_greatest(self.clock, batch.select("load_dts"), [], ["load_dts"], load),
-        )
-        outcome = _outcome(now=self.clock.read().scalar())
-        matched = match_trials(self.sightings.read(), only=seen)
-        lapsing = self.outcomes.read().where((F.col("outcome") == "pending") & (outcome == "expired"))
-        changed = matched.unionByName(without_keys_of(lapsing.drop("outcome"), seen, _KEY))
-        with materialized(changed.withColumn("outcome", outcome)) as outcomes:
-            merge.upsert(self.outcomes, outcomes, _KEY, load)
+        with materialized(batch) as both:
+            rows, trials = with_values(both, "load_dts").drop("trial_at"), with_values(both, "trial_at")
+            self.sightings.create(rows.schema)
+            findings = self._findings(rows, trials.select(*_KEY, "trial_at"))
+            side_by_side(
+                self.spark,
+                lambda: self.findings.append(findings, load),
+                lambda: self.sightings.append(rows.where(F.col("status") == "active"), load),
+                lambda: merge.keep_greatest(self.clock, rows.select("load_dts"), [], ["load_dts"], load),
+            )
 
     def result(self) -> DataFrame:
-        return self.outcomes.read()
-
-
-def match_trials(sightings: DataFrame, only: DataFrame) -> DataFrame:
-    """For the subscriptions in ``only``: the first trial time, and the first active time in the window after it."""
-    seen_at, trial_at = F.col("load_dts"), F.col("trial_at")
-    trialing = with_keys_of(sightings.where(F.col("status") == "trialing"), only, _KEY)
-    trials = trialing.groupBy(*_KEY).agg(F.min(seen_at).alias("trial_at"))
-    activates = (F.col("status") == "active") & (seen_at > trial_at) & (seen_at - trial_at <= ACTIVATION_WINDOW)
-    with_trial = lookup(sightings, trials, _KEY, "inner")
-    return with_trial.groupBy(*_KEY, trial_at).agg(F.min(F.when(activates, seen_at)).alias("activated_at"))
-
-
-def _outcome(now: Column) -> Column:
-    window_over = now - F.col("trial_at") > ACTIVATION_WINDOW
-    return F.when(F.col("activated_at").isNotNull(), "converted").when(window_over, "expired").otherwise("pending")
+        finding = F.struct("trial_at", F.col("activated_at").isNull(), "activated_at")
+        earliest = self.findings.read().groupBy(*_KEY).agg(F.min(finding).alias("finding"))
+        window_over = self.clock.read().scalar() - F.col("trial_at") > ACTIVATION_WINDOW
+        outcome = F.when(F.col("activated_at").isNotNull(), "converted").when(window_over, "expired").otherwise("pending")
+        return earliest.select(*_KEY, "finding.trial_at", "finding.activated_at").withColumn("outcome", outcome)
+
+    def _findings(self, rows: DataFrame, trials: DataFrame) -> DataFrame:
+        """What a batch's ``rows`` add, given the first trial time of each of their subscriptions."""
+        seen_at, trial_at = F.col("load_dts"), F.col("trial_at")
+        begins = (F.col("status") == "trialing") & (seen_at == trial_at)
+        activates = (F.col("status") == "active") & (seen_at > trial_at) & (seen_at - trial_at <= ACTIVATION_WINDOW)
+        trialing = rows.where(F.col("status") == "trialing")
+        window = F.array(*(seen_at + ACTIVATION_WINDOW * share for share in (0, 0.5, 1)))
+        months = self.sightings.partitions_of(trialing.select(F.explode(window).alias("load_dts")))
+        earlier, _ = split_by_keys(self.sightings.read(months), trialing, _KEY)
+        telling = lookup(rows.unionByName(earlier), trials, _KEY, "inner").where(begins | activates)
+        return telling.groupBy(*_KEY, trial_at).agg(F.min(F.when(activates, seen_at)).alias("activated_at"))

@@ -26,6 +26,7 @@ EVENT_ORDER = ("load_dts", "mrr_amount", "arr_amount", "plan_code", "country_cod
 EVENT_PROVENANCE = ("load_dts", "status")
 
 MART_CELL = ("year_key", "plan_key", "country_code")
+MART_MEASURES = ("arr", "active_annual_subscriptions")
 
 
 def stage_feed(feed: DataFrame) -> DataFrame:
@@ -93,11 +94,11 @@ def latest_events(events: DataFrame) -> DataFrame:
     return keyed.unionByName(events.where(F.col("event_type").isNull()))
 
 
-def annual_revenue(fact: DataFrame) -> DataFrame:
+def annual_revenue(fact: DataFrame, by: Sequence[str] = MART_CELL) -> DataFrame:
     """The vault's mart: ARR and subscriptions of the annual events known not to be churn."""
     counted = with_values(fact, "arr_amount").where(~F.col("is_churn"))
-    cell = (F.year("event_date").alias("year_key"), F.col("plan_code").alias("plan_key"), "country_code")
-    return counted.groupBy(*cell).agg(
+    keyed = counted.withColumns({"year_key": F.year("event_date"), "plan_key": F.col("plan_code")})
+    return keyed.groupBy(*by).agg(
         total("arr_amount").alias("arr"),
         F.count_distinct("subscription_id").alias("active_annual_subscriptions"),
     )

@@ -1,18 +1,21 @@
 """The stored tables of the vault, and how each takes in a delivery."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runrate.concurrency import side_by_side
 from runrate.functions.periods import month_key
 from runrate.operators import merge
 from runrate.operators.frames import greatest_per_key
-from runrate.operators.joins import lookup
+from runrate.operators.joins import lookup, split_by_keys
 from runrate.sources.inputs import FEED_SCHEMA
 from runrate.sources.literals import empty_frame
 from runrate.sources.partitioning import by_month, year_of
 from runrate.sources.scratch import materialized
+from runrate.sources.views import attach_table
 from runrate.sources.warehouse import Load, Warehouse
 from runrate.vault import records
 
@@ -21,18 +24,30 @@ LINK = "link_subscription_user_plan"
 SATELLITE = "sat_subscription_status"
 FACT = "vault_fct_events"
 
+# The names under which SQL finds the tables of a complete load.
+SQL_NAMES = {
+    "raw": "raw.billing_subscriptions",
+    "stage": "vault.stg_billing__subscriptions",
+    "hub": "vault.hub_subscription",
+    "satellite": "vault.sat_subscription_status",
+    "fact": "vault.fct_subscription_events",
+    "mart": "mart.mart_arr",
+}
+
 
 class Vault:
     """The raw, vault and mart layers in a warehouse. A method given a ``load`` applies it at most once."""
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
+        self.is_attached = False
         self.raw = warehouse.table("raw", "billing_feed", by_month("load_dts"))
+        self.past_deliveries = warehouse.table("raw", "past_deliveries")
         self.stage = warehouse.table("vault", "vault_stage")
         self.hub = warehouse.table("vault", HUB)
         self.link = warehouse.table("vault", LINK)
         self.satellite = warehouse.table("vault", SATELLITE, by_month("load_dts"))
-        self.changes = warehouse.table("vault", "sat_status_changes")
+        self.changes = warehouse.table("vault", "sat_status_changes", by_month("load_dts"))
         self.fact = warehouse.table("vault", FACT, by_month("event_date"))
         self.mart = warehouse.table("mart", "vault_mart_arr")
 
@@ -49,6 +64,17 @@ class Vault:
         self.fact.create(events.schema)
         self.mart.create(records.annual_revenue(events).schema)
 
+    def attach(self) -> None:
+        """Make the stored tables readable under their ``SQL_NAMES``. Later loads through this object keep them current."""
+
+        def attach_one(part: str) -> None:
+            hidden = records.EVENT_PROVENANCE if part == "fact" else ()
+            attach_table(getattr(self, part), *SQL_NAMES[part].split("."), hidden)
+
+        self.create_tables()
+        side_by_side(self.spark, *(partial(attach_one, part) for part in SQL_NAMES))
+        self.is_attached = True
+
     def load_raw(self, feed: DataFrame, load: Load | None = None) -> None:
         """Replace the whole raw table with a delivery."""
         columns = self.raw.create(FEED_SCHEMA).current().columns
@@ -84,18 +110,26 @@ class Vault:
         """Bring the compact satellite up to date, after ``load_satellite`` has taken the same delivery.
 
         A late row can make a kept row redundant or a skipped one matter, but only among the rows after
-        it. So the kept rows are compared again with each subscription's full history from its
-        earliest delivered time on, which for most is the delivery alone.
+        it. So the kept rows of the delivered subscriptions are compared again with their full history from
+        the earliest delivered time on, which for most is the delivery alone. Only those months are rewritten.
         """
-        history = self.satellite.read()
+        if self.changes.has_applied(load):
+            return
         if not self.changes.exists():
-            self.changes.replace(records.state_changes(history), load=load)
+            self.changes.replace(records.state_changes(self.satellite.read()), load=load)
             return
-        delivered = records.satellite_rows(staged).groupBy("subscription_hk").agg(F.min("load_dts").alias("since"))
-        of_delivered = lookup(history, delivered, ["subscription_hk"], "inner")
-        with materialized(of_delivered.where("load_dts >= since").drop("since")) as recent:
-            candidates = self.changes.read().unionByName(recent, allowMissingColumns=True)
-            self.changes.replace(records.state_changes(candidates), load=load)
+        earliest = records.satellite_rows(staged).groupBy("subscription_hk").agg(F.min("load_dts").alias("since"))
+        with materialized(earliest) as delivered:
+            first_day = delivered.agg(F.to_date(F.min("since"))).first()[0] or date.max
+            history, _ = split_by_keys(self.satellite.current().read_period(first_day), delivered, ["subscription_hk"])
+            kept, _ = split_by_keys(self.changes.read(), delivered, ["subscription_hk"])
+            of_delivered = lookup(history, delivered, ["subscription_hk"], "inner")
+            with materialized(of_delivered.where("load_dts >= since").drop("since")) as recent:
+                months = self.changes.partitions_of(recent)
+                changes = records.state_changes(kept.unionByName(recent, allowMissingColumns=True))
+                in_months = changes.where(month_key("load_dts").isin(months))
+                self.changes.add_columns(recent.schema)
+                merge.revise_keys(self.changes, months, delivered.select("subscription_hk"), lambda _: in_months, load)
 
     def load_fact(self, staged: DataFrame, load: Load | None = None, *, strict: bool = False) -> None:
         """Upsert a delivery's latest event per key; it replaces the stored one, even a newer one.
@@ -112,25 +146,29 @@ class Vault:
         with materialized(latest) as delivery:
             merge.upsert(self.fact, delivery, records.EVENT_KEY, load)
 
-    def load_fact_part(self, staged: DataFrame, load: Load) -> set[str]:
-        """Upsert part of a delivery, so that the latest event per key wins whichever part brought it.
+    def load_events_part(self, staged: DataFrame, load: Load) -> None:
+        """Take part of a delivery into fact and mart, so that the latest event per key wins whichever part brought it.
 
-        Returns the months that the part touches.
+        Each subscription adds to the mart's cells by itself, so the mart moves by what the part's subscriptions
+        add now less what they added before. It is written first, while the fact still says what that was.
         """
+        if self.fact.has_applied(load):
+            return
         events = records.status_events(staged)
-        months = self.fact.create(events.schema).partitions_of(events)
-        self.fact.replace(records.latest_events(self.fact.read(months).unionByName(events)), months, load)
-        return months
-
-    def load_mart(self, load: Load | None = None, *, changed_months: set[str] | None = None) -> None:
-        """Rebuild the mart from the whole fact, or only the years that hold the ``changed_months``."""
-        if changed_months is None:
-            cells = records.annual_revenue(self.fact.read())
-        else:
-            years = set(map(year_of, changed_months))
-            unchanged = self.mart.read().where(~F.col("year_key").isin([int(year) for year in years]))
-            cells = unchanged.unionByName(records.annual_revenue(self.fact.current().read_years(years)))
-        self.mart.replace(cells.orderBy(*records.MART_CELL), load=load)
+        months = self.fact.partitions_of(events)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return records.latest_events(stored.unionByName(events))
+
+        before, _ = split_by_keys(self.fact.current().read_years(set(map(year_of, months))), events, ["subscription_id"])
+        withdrawn = records.annual_revenue(before).withColumns({name: -F.col(name) for name in records.MART_MEASURES})
+        changes = records.annual_revenue(merged(before)).unionByName(withdrawn)
+        merge.add_to_totals(self.mart, changes, records.MART_CELL, load, keep=F.col("active_annual_subscriptions") > 0)
+        merge.revise_keys(self.fact, months, events.select("subscription_id"), merged, load)
+
+    def load_mart(self, load: Load | None = None) -> None:
+        """Rebuild the mart from the whole fact."""
+        self.mart.replace(records.annual_revenue(self.fact.read()).orderBy(*records.MART_CELL), load=load)
 
     def events(self) -> DataFrame:
         """The published columns of the fact."""

@@ -50,14 +50,20 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample inputs")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

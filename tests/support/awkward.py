@@ -44,6 +44,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         "billing_export_files": file_records(maker.with_repeats([maker.csv_text() for _ in range(40)]) + ["", "\n"]),
         "billing_feed": first_feed,
         "billing_feed_delta": maker.with_repeats([maker.feed_row() for _ in range(200)]) + first_feed[:30],
+        "raw_plan_updates": [maker.plan_row(key) for key in (*PLANS, PLANS[1])],
+        "billing_invoices": [maker.invoice_row(number) for number in range(600)],
+        "billing_refunds": [maker.refund_row(number) for number in range(200)],
     }
     return write_inputs(folder, tables, files=3)
 
@@ -127,6 +130,18 @@ class _Maker(Random):
             "load_dts": self.cell(stamp, (datetime(2018, 11, 4, 0, 30),), null),
         }
 
+    def invoice_row(self, number: int) -> dict:
+        return {
+            "invoice_id": number,
+            "subscription_id": self.cell(f"s{self.skewed(tuple(range(200)))}"),
+            "term_start": self.cell(self.choice(DAYS[:20]), (date(1970, 1, 1),), (None,)),
+            "term_end": self.cell(self.choice(DAYS), (date(9999, 12, 31),), (None,)),
+        }
+
+    def refund_row(self, number: int) -> dict:
+        refunded = self.choice((None, 7, self.randrange(700), self.randrange(700)))
+        return {"refund_id": number, "invoice_id": refunded, "unused_from": self.choice((None, *DAYS))}
+
     def csv_text(self) -> str:
         names = self.choice((BILLING_COLUMNS, self.sample((*BILLING_COLUMNS, "memo", "status"), k=13)))
         rows = [self.billing_row() | {"memo": self.choice(ODD_TEXTS)} for _ in range(self.randrange(8))]

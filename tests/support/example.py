@@ -43,6 +43,19 @@ PLANS = [
     plan("plan_enterprise", plan_tier="Enterprise", plan_category="Sales-Assisted"),
 ]
 
+# What each subscription's events must carry: customer, plan, cycle, MRR, ARR, country, segment, tier and category.
+EVENT_VALUES = [
+    "sub_001 | cus_A1 | plan_pro | monthly | 49.00 | null | JP | SMB | Pro | Sales-Assisted",
+    "sub_002 | cus_A2 | plan_pro | annual | 40.83 | 490.00 | US | Mid-Market | Pro | Sales-Assisted",
+    "sub_003 | cus_A3 | plan_starter | monthly | 19.00 | null | JP | SMB | Starter | Self-Service",
+    "sub_004 | cus_A4 | plan_pro | monthly | 49.00 | null | US | SMB | Pro | Sales-Assisted",
+    "sub_005 | cus_A5 | plan_enterprise | annual | 165.83 | 1990.00 | US | Enterprise | Enterprise | Sales-Assisted",
+    "sub_006 | cus_A6 | plan_starter | monthly | 19.00 | null | JP | SMB | Starter | Self-Service",
+    "sub_007 | cus_A7 | plan_enterprise | annual | 199.00 | 2388.00 | DE | Enterprise | Enterprise | Sales-Assisted",
+    "sub_008 | cus_A8 | plan_pro | monthly | 49.00 | null | JP | Mid-Market | Pro | Sales-Assisted",
+    "sub_009 | cus_A9 | plan_pro | annual | 40.83 | 490.00 | US | Mid-Market | Pro | Sales-Assisted",
+    "sub_010 | cus_A10 | plan_starter | annual | 15.83 | 190.00 | JP | SMB | Starter | Self-Service",
+]
 # The two marts that the example must give.
 MART_ARR = [
     "2023 | plan_enterprise | DE | 1 | 2388.00 | 2388.00 | 2023-12-31",

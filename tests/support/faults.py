@@ -12,11 +12,11 @@ def failing_publish(table_name: str, times: int = 1000, *, afterwards: bool = Fa
     """Fail when a table's new files are complete: just before they are published, or just ``afterwards``."""
     publish, failures = Table.publish, iter(range(times))
 
-    def unreliable(table: Table, snapshot: Snapshot) -> Snapshot:
+    def unreliable(table: Table, snapshot: Snapshot, *release: str) -> Snapshot:
         if table.name != table_name or not snapshot.folders or next(failures, None) is None:
-            return publish(table, snapshot)
+            return publish(table, snapshot, *release)
         if afterwards:
-            publish(table, snapshot)
+            publish(table, snapshot, *release)
         raise OSError(f"made-up failure at {table_name}")
 
     with patch.object(Table, "publish", unreliable):

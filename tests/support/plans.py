@@ -3,7 +3,7 @@
 import io
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,9 @@ def largest_task_share(rows: DataFrame) -> float:
     """The share of all rows that the busiest task of the last stage puts out."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def shuffled_rows(spark: SparkSession) -> int:
+    """How many rows the application has written to shuffles so far."""
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("shuffleRecordsWritten").getCount()

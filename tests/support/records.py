@@ -83,6 +83,12 @@ def state(subscription_id: str | None = "s1", at: str | None = "2024-01-15", **v
     } | values
 
 
+def invoice(invoice_id: int, term_start: str, term_end: str, subscription_id: str = "s1") -> dict:
+    """An invoice for the days from ``term_start`` up to ``term_end``."""
+    term = {"term_start": date.fromisoformat(term_start), "term_end": date.fromisoformat(term_end)}
+    return {"invoice_id": invoice_id, "subscription_id": subscription_id, "amount_cents": 10_000} | term
+
+
 def billing(spark: SparkSession, *records: dict) -> DataFrame:
     return _frame(spark, "raw_billing_subscriptions", records)
 

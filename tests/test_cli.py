@@ -2,10 +2,11 @@
 
 import pytest
 
+from runrate import model
 from runrate.catalog import all_queries
 from runrate.cli import WAREHOUSE_SETTING, main
 from tests.support import example
-from tests.support.records import customer, state, subscription, write_csv, write_file
+from tests.support.records import customer, plan, state, subscription, write_csv, write_file
 
 
 @pytest.fixture
@@ -45,6 +46,7 @@ def test_a_stored_star_can_be_shown_by_period_and_queried_in_sql(run, tmp_path):
     assert "sub_007_new" in output
     assert "sub_001_new" not in output
     assert "5548.00" in run("sql", "SELECT sum(total_arr_usd) FROM mart_arr")[1]
+    assert "2388.00" in run("sql", "SELECT * FROM mart.mart_arr")[1]
 
 
 def test_a_seeded_star_follows_later_customer_and_billing_deliveries(run, tmp_path):
@@ -57,6 +59,28 @@ def test_a_seeded_star_follows_later_customer_and_billing_deliveries(run, tmp_pa
     assert "2508.00" in run("sql", "SELECT sum(total_arr_usd) FROM mart_arr WHERE country_code = 'FR'")[1]
 
 
+def test_the_stored_star_is_checked_after_an_update_and_on_demand(run, warehouse, tmp_path):
+    assert run("check")[0] == 2
+    assert run("seed", *extract_options(tmp_path))[0] == 0
+    fact = warehouse.declared(model.FCT_EVENTS)
+    # The stored fact is corrupted on purpose.
+    fact.replace(fact.read().replace("cus_A7", "nobody"), fact.current().partitions())
+    code, output = run("check")
+    assert code == 1
+    assert "check 13 FAILED on 1" in output
+    code, output = run("update", "plans", write_csv(tmp_path / "bare.csv", [plan("plan_pro", plan_tier="")]))
+    assert code == 1
+    assert "14 checks passed, 2 failed" in output
+
+
+def test_csv_files_are_streamed_into_the_dimension_as_they_land(run, tmp_path):
+    (tmp_path / "landed").mkdir()
+    for day, price in (("02", "41.00"), ("01", "42.00"), ("03", "43.00")):
+        record = subscription(monthly_price_usd=price, updated_at=f"2024-02-{day} 00:00:00")
+        write_csv(tmp_path / "landed" / f"{day}.csv", [record])
+        assert (price in run("stream", "csv_to_dimension", tmp_path / "landed")[1]) == (day != "01")
+
+
 def test_a_vault_load_can_be_driven_step_by_step(run, tmp_path):
     write_file(tmp_path / "feed", "billing_feed", [state(billing_cycle="annual", annual_price_usd=1188.0)])
     assert run("vault", "--step", "raw", "--delivery", tmp_path / "feed")[0] == 0

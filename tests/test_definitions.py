@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pyarrow as pa
 import pytest
@@ -14,13 +16,12 @@ from tests.support.records import write_inputs
 
 QUERIES = all_queries()
 SETTINGS = ("sample", "awkward", "empty")
-# These are estimated, or read table metadata. Their own tests are in test_estimates and test_quality.
+# These are estimated. Their own tests are in test_estimates and test_quality.
 WITHOUT_DEFINITION = {
     "annual_price_model",
     "approx_customer_counts",
     "approx_mrr_quantiles",
     "approx_source_profile",
-    "check_model_schema",
     "churn_risk_model",
     "customer_clusters",
 }
@@ -37,9 +38,13 @@ def results(request, settings) -> Iterator[dict[tuple[str, str], Future]]:
     """The jobs of the selected tests, started ahead and side by side, since each alone leaves most cores idle."""
 
     def run(name: str, setting: str) -> pa.Table:
-        return QUERIES[name](*settings[setting]).toArrow()
+        file_by_file = {"files_per_batch": 1} if name.startswith("stream_") else {}
+        with one_catalog if name == "vault_catalog_tables" else nullcontext():
+            return QUERIES[name](*settings[setting], **file_by_file).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    one_catalog = Lock()
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params for item in own_tests if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["name"], case["setting"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from runrate.definitions import definition
 from runrate.estimates import annual_price, churn, clusters, plan_mix, queries, sketches
-from runrate.functions.periods import REPORT_DATE
 from runrate.sources.inputs import read_input
+from runrate.sources.literals import literal_frame
 from runrate.star.book import subscription_book
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.records import billing, customer, customers, plan, plans, subscription
@@ -113,9 +113,15 @@ def test_customers_who_are_all_alike_share_one_cluster(spark):
     assert rows_of(assigned.groupBy("cluster_no").count()) == [(0, 3)]
 
 
-def test_a_large_chain_is_projected_like_a_small_one_and_loses_no_subscription(spark, awkward_data):
-    moves = plan_mix.observed_moves(read_input(spark, awkward_data, "billing_feed"), REPORT_DATE)
-    with_joins = plan_mix.project(moves, horizon=3, local_limit=0)
-    assert_same_rows(with_joins, plan_mix.project(moves, horizon=3))
-    totals = [total for _, total in rows_of(with_joins.groupBy("months_ahead").agg(F.sum("expected_subscriptions")))]
-    assert totals == pytest.approx([totals[0]] * 4)
+def test_clusters_that_have_not_settled_are_reported(spark, small_data, caplog):
+    book = subscription_book(read_input(spark, small_data, "raw_billing_subscriptions"))
+    clusters.assign_clusters(clusters.customer_features(book), most_rounds=1)
+    assert "may not have settled" in caplog.text
+
+
+def test_a_plan_that_loses_a_tenth_each_month_is_projected_to_month_24(spark):
+    moves = [("pro", "pro", 9, 100), ("pro", "cancelled", 1, 0), ("cancelled", "cancelled", 0, 5)]
+    projected = plan_mix.project(literal_frame(spark, moves, "state string, next_state string, moves long, subscriptions long"))
+    expected = {(month, "pro"): 100 * 0.9**month for month in range(25)}
+    expected |= {(month, "cancelled"): 105 - 100 * 0.9**month for month in range(25)}
+    assert {(month, state): count for month, state, count in rows_of(projected)} == pytest.approx(expected)

@@ -15,7 +15,7 @@ from runrate.operators.balances import Span, balances
 from runrate.operators.components import connected_components
 from runrate.operators.counted import count_by, counted_left_join, expand_copies
 from runrate.operators.frames import greatest_per_key, pair_up
-from runrate.operators.joins import lookup, narrow_to_keys
+from runrate.operators.joins import lookup, split_by_keys
 from runrate.operators.ranking import distribution, quantile, rank_all
 from runrate.operators.skew import HOT_KEY_SETTING, find_hot_keys
 from runrate.operators.timeline import Timeline
@@ -77,10 +77,20 @@ def test_a_lookup_spreads_a_hot_key_over_many_tasks(wide, hot_key):
     assert largest_task_share(lookup(rows, other, ["key"])) < 0.2
 
 
-def test_narrowing_broadcasts_only_within_the_limit(spark):
-    rows, wanted = spark.range(1000), spark.range(3)
-    assert rows_of(narrow_to_keys(rows, wanted, ["id"], other_count=3)) == [(0,), (1,), (2,)]
-    assert "Broadcast" not in plan_of(narrow_to_keys(rows, wanted, ["id"], other_count=10**9))
+@pytest.mark.parametrize(("limit", "most_affected"), [("10m", 200), ("1k", 400), ("-1", 5000)])
+def test_a_split_by_keys_loses_no_match_however_little_may_be_broadcast(spark, limit, most_affected):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    affected, others = split_by_keys(session.range(5000), session.range(200), ["id"])
+    assert_same_rows(affected.union(others), session.range(5000))
+    assert affected.where("id < 200").count() == 200
+    assert affected.count() <= most_affected
+    assert ("Broadcast" in plan_of(affected)) == (limit != "-1")
+
+
+def test_the_copies_of_one_repeated_id_are_made_by_many_tasks(wide):
+    one_task = wide.range(0, 400, numPartitions=1).select(F.lit("same").alias("id"), F.lit(400).cast("bigint").alias("copies"))
+    assert largest_task_share(expand_copies(one_task)) < 0.2
 
 
 def test_a_counted_join_expands_to_the_plain_join(spark):

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from runrate import model
 from runrate.operators import assertions
+from runrate.plans.full_refresh import store_star
 from runrate.quality import model_audits, queries
-from runrate.sources.inputs import EXTRACTS, input_path
+from runrate.quality.suite import STAR_CHECKS
+from runrate.sources.inputs import EXTRACTS, input_path, read_extracts
 from runrate.sources.literals import literal_frame
+from runrate.star.staging import stage_customers
 from runrate.star.tables import Star
 from tests.support.compare import lines_of, rows_of
 from tests.support.records import billing, customer, customers, plan, plans, subscription
@@ -37,8 +40,39 @@ def test_each_kind_of_check_names_its_offenders(spark):
     assert dict(rows_of(report)) == {1: 2, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2, 7: 0}
 
 
-def test_a_freshly_built_star_is_as_the_model_declares(spark, small_data):
-    findings = queries.check_model_schema(spark, small_data).collect()
+def test_each_of_the_sixteen_checks_can_fail(spark):
+    star = Star(
+        billing(
+            spark,
+            *[subscription("twice")] * 2,
+            subscription("", billing_cycle="weekly"),
+            subscription("free", billing_cycle="annual", monthly_price_usd=""),
+            subscription("orphan", customer_id="nobody", plan_id="nothing"),
+        ),
+        customers(spark, customer(), customer("c2"), customer("c2"), customer("", country_code="")),
+        plans(spark, plan(), plan(plan_category="Self-Service"), plan("bare", plan_tier="")),
+    )
+    # No extract gives a monthly event an ARR, so one is corrupted on purpose.
+    fact = star.fct_subscription_events.withColumn("arr_amount", F.when(F.col("subscription_id") == "orphan", 1))
+    offenders = assertions.violations(STAR_CHECKS, {**star, model.FCT_EVENTS.name: fact})
+    assert dict(rows_of(assertions.report(STAR_CHECKS, offenders).select("check_no", "failed_rows"))) == dict.fromkeys(range(1, 17), 1)
+
+
+def test_drift_in_the_files_is_seen_although_the_tables_record_is_unchanged(spark, warehouse):
+    def differences():
+        findings = model_audits.schema_findings(warehouse, [model.DIM_CUSTOMERS])
+        return lines_of(findings.where("NOT passed AND column_name IN ('industry', 'memo')"), "column_name", "difference")
+
+    (folder,) = warehouse.declared(model.DIM_CUSTOMERS).replace(stage_customers(customers(spark, customer()))).paths()
+    spark.sql("SELECT 'x' AS memo").write.mode("append").parquet(folder)
+    assert differences() == ["memo | undeclared_column"]
+    spark.sql("SELECT 7 AS industry").write.mode("append").parquet(folder)
+    assert differences() == ["industry | files_disagree"]
+
+
+def test_a_freshly_built_star_is_as_the_model_declares(spark, warehouse, small_data):
+    store_star(warehouse, *read_extracts(spark, small_data))
+    findings = model_audits.schema_findings(warehouse, model.STAR_TABLES).collect()
     assert len(findings) == sum(len(table.columns) for table in model.STAR_TABLES)
     assert all(finding.passed for finding in findings)
 

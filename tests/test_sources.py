@@ -6,12 +6,15 @@ from pathlib import Path
 
 import pytest
 
+from runrate.errors import RefusedError
 from runrate.sources import landed_files
 from runrate.sources.csv_files import UnusableExtractError, read_extract
+from runrate.sources.exports import Exports, exports_of
 from runrate.sources.ingest import ingest_files, read_landed_folder
+from runrate.sources.queries import export_customers_csv
 from tests.support.compare import lines_of, rows_of
 from tests.support.plans import largest_task_share
-from tests.support.records import customer, customers, landed
+from tests.support.records import customer, customers, landed, write_inputs
 
 DIFFICULT_CELLS = (
     *("a,b", '"', '""', 'say "hi"', '"quoted"', "back\\slash", '\\"', "\\N", "NA", "NULL", "#hash"),
@@ -26,12 +29,17 @@ def difficult_customers(spark):
 
 
 def test_an_export_reads_back_unchanged(warehouse, difficult_customers):
-    export = warehouse.csv("export", "customers").replace(difficult_customers)
-    assert rows_of(export.read()) == rows_of(difficult_customers)
+    exports_of(warehouse).write("customers", difficult_customers)
+    assert rows_of(exports_of(warehouse).read("customers", difficult_customers.schema)) == rows_of(difficult_customers)
+
+
+def test_an_export_is_a_usable_extract(spark, warehouse, difficult_customers):
+    folder = exports_of(warehouse).write("customers", difficult_customers)
+    assert rows_of(read_extract(spark, folder, difficult_customers.columns)) == rows_of(difficult_customers)
 
 
 def test_a_standard_reader_accepts_an_export(warehouse, difficult_customers):
-    (folder,) = warehouse.csv("export", "customers").replace(difficult_customers).paths()
+    folder = exports_of(warehouse).write("customers", difficult_customers)
     csv.field_size_limit(10**6)
     records = Counter()
     for path in Path(folder).glob("*.csv"):
@@ -42,10 +50,39 @@ def test_a_standard_reader_accepts_an_export(warehouse, difficult_customers):
     assert records == Counter(rows_of(difficult_customers))
 
 
-def test_exporting_again_replaces_the_export(spark, warehouse):
-    for name in ("First", "Second"):
-        warehouse.csv("export", "customers").replace(customers(spark, customer(customer_name=name, industry="")))
-    assert lines_of(warehouse.csv("export", "customers").read(), "customer_name", "industry") == ["Second | null"]
+def test_exporting_again_leaves_only_the_new_rows_at_the_same_path(spark, tmp_path):
+    for name, count in (("First", 3), ("Second", 1)):
+        inputs = write_inputs(tmp_path / name, {"raw_customers": [customer(customer_name=name, industry="")] * count}, count)
+        exported = export_customers_csv(spark, inputs, export_root=str(tmp_path / "out"))
+    files = (path.read_text().splitlines() for path in (tmp_path / "out" / "customers").rglob("*.csv"))
+    assert [record["customer_name"] for lines in files for record in csv.DictReader(lines)] == ["Second"]
+    assert lines_of(exported, "customer_name", "industry") == ["Second | null"]
+
+
+def test_an_export_leaves_a_folder_from_elsewhere_alone(spark, tmp_path):
+    (tmp_path / "customers").mkdir()
+    (tmp_path / "customers" / "notes.txt").write_text("keep me")
+    with pytest.raises(RefusedError, match="earlier exports"):
+        Exports(spark, str(tmp_path)).write("customers", customers(spark, customer()))
+    assert (tmp_path / "customers" / "notes.txt").read_text() == "keep me"
+
+
+@pytest.mark.parametrize("splittable", [False, True])
+@pytest.mark.parametrize(
+    "records",
+    ["a,Acme, Inc,US\nb,B,DE", "a,A,US,", 'a,"Acme,US\nb,B,DE', 'a,A,"US\nb,B,DE', 'a,"Acme,US\nb,"B,DE'],
+)
+def test_a_record_that_would_lose_or_shift_cells_is_refused(spark, tmp_path, records, splittable):
+    (tmp_path / "extract.csv").write_text(f"id,name,country\nfirst,F,FR\n{records}\n")
+    with pytest.raises(UnusableExtractError, match="malformed|quote"):
+        read_extract(spark, tmp_path / "extract.csv", ["id", "country"], splittable=splittable)
+
+
+def test_short_records_and_quoted_line_breaks_load(spark, tmp_path):
+    long_name = "line\n" * 500_000
+    (tmp_path / "extract.csv").write_text(f'id,name,country\na,"x\n""y"", z",US\n\nb\nc,"{long_name}"\nd,D')
+    expected = [("a", 'x\n"y", z', "US"), ("b", None, None), ("c", long_name, None), ("d", "D", None)]
+    assert rows_of(read_extract(spark, tmp_path / "extract.csv", ["id", "name", "country"])) == expected
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

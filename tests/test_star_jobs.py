@@ -4,15 +4,33 @@ import pytest
 
 from runrate import model
 from runrate.errors import RefusedError
-from runrate.plans import full_refresh, gated_publish, incremental_refresh, queries
+from runrate.functions.periods import REPORT_DATE
+from runrate.plans import full_refresh, gated_publish, incremental_refresh, period_close, queries
 from runrate.sources.csv_files import UnusableExtractError, read_csv_extracts
+from runrate.sources.exports import exports_of
 from runrate.sources.warehouse import Warehouse
+from runrate.star.book import subscription_book
 from tests.support import example
 from tests.support.compare import assert_same_rows, lines_of
 from tests.support.faults import failing_publish
 from tests.support.records import billing, customer, customers, plan, plans, subscription, write_inputs
 
 REVENUE_TABLES = (model.FCT_EVENTS, model.MART_ARR, model.MART_REVENUE)
+EVENT_COLUMNS = (
+    *("event_id", "event_type", "event_date", "mrr_delta", "subscription_id", "customer_id", "plan_id"),
+    *("billing_cycle", "mrr_amount", "arr_amount", "country_code", "customer_segment", "plan_tier", "plan_category"),
+)
+
+
+def expected_events(keep_blanks: bool) -> list[str]:
+    """With blanks kept, every subscription of the example has had a trial and an undated cancellation."""
+    events = []
+    for record, values in zip(example.BILLING, example.EVENT_VALUES, strict=True):
+        mrr = values.split(" | ")[4]
+        start = "trial_conversion" if keep_blanks or record["trial_end_date"] else "new_subscription"
+        events += [f"{record['id']}_cancel | cancellation | null | -{mrr} | {values}"] * keep_blanks
+        events.append(f"{record['id']}_new | {start} | {record['start_date']} | {mrr} | {values}")
+    return events
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +39,7 @@ def masters(spark):
 
 
 def test_a_full_refresh_gives_the_marts_of_the_worked_example_in_both_modes(spark, warehouse, tmp_path):
-    paths = example.write_extracts(tmp_path).values()
+    paths, exports = example.write_extracts(tmp_path).values(), exports_of(warehouse)
     event_types = {
         False: ["new_subscription | 8", "trial_conversion | 2"],
         True: ["cancellation | 10", "trial_conversion | 10"],
@@ -30,9 +48,10 @@ def test_a_full_refresh_gives_the_marts_of_the_worked_example_in_both_modes(spar
         extracts = read_csv_extracts(spark, *paths, keep_blanks=keep_blanks)
         refresh = full_refresh.refresh_star(warehouse, *extracts, keep_blanks=keep_blanks)
         assert lines_of(refresh.tables[model.FCT_EVENTS.name].groupBy("event_type").count()) == expected
-        assert lines_of(warehouse.csv("export", "mart_arr").read()) == example.MART_ARR
-        assert lines_of(warehouse.csv("export", "mart_revenue_summary").read()) == example.MART_REVENUE_SUMMARY
-    assert all(warehouse.csv("export", table.name).exists() for table in model.STAR_TABLES)
+        assert lines_of(refresh.tables[model.FCT_EVENTS.name], *EVENT_COLUMNS) == expected_events(keep_blanks)
+        assert lines_of(full_refresh.read_export(exports, model.MART_ARR)) == example.MART_ARR
+        assert lines_of(full_refresh.read_export(exports, model.MART_REVENUE)) == example.MART_REVENUE_SUMMARY
+    assert all(exports.header(table.name) == ",".join(table.columns) for table in model.STAR_TABLES)
     verdicts = warehouse.table("quality", "verdicts").read()
     assert lines_of(verdicts, "passed_checks", "failed_checks", "passed") == ["16 | 0 | True"] * 2
 
@@ -79,6 +98,23 @@ def test_a_gated_run_that_fails_late_leaves_the_published_star(spark, warehouse,
     assert lines_of(warehouse.declared(model.FCT_EVENTS).read(), "event_id") == ["old_new"]
 
 
+def test_a_close_that_stops_while_publishing_leaves_all_the_old_amounts(spark, warehouse, masters):
+    def close(price):
+        book = subscription_book(billing(spark, subscription(monthly_price_usd=price)), *masters)
+        period_close.close_period(warehouse, book, REPORT_DATE)
+
+    def amounts():
+        shown = {period_close.BOOK: "mrr_amount", "normalized_arr": "normalized_arr_usd"}
+        return [lines_of(warehouse.table(period_close.LAYER, name).read(), column) for name, column in shown.items()]
+
+    close("10")
+    with failing_publish("normalized_arr"), pytest.raises(OSError, match="made-up"):
+        close("20")
+    assert amounts() == [["10.00"], ["120.00"]]
+    close("30")
+    assert amounts() == [["30.00"], ["360.00"]]
+
+
 class TestIncrementalRefresh:
     UNTOUCHED = subscription("untouched", billing_cycle="annual", start_date="2024-05-01")
     FIRST = (UNTOUCHED, subscription("moved", billing_cycle="annual", start_date="2023-02-01"))

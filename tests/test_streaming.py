@@ -1,17 +1,21 @@
 """Streaming jobs give the batch result whatever the order of arrival, and wherever they are stopped."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from runrate.definitions import definition
-from runrate.sources.inputs import FEED_SCHEMA
+from runrate.errors import RefusedError
+from runrate.sources.inputs import FEED_SCHEMA, input_path, read_input
 from runrate.streaming import queries
-from runrate.streaming.arrivals import read_stream, replay
-from runrate.streaming.loads import SatelliteAppend
-from runrate.streaming.totals import FeedQuality, LiveMrr
+from runrate.streaming.arrivals import read_stream
+from runrate.streaming.live_mrr import LiveMrr
+from runrate.streaming.loads import SatelliteAppend, VaultLoad
 from runrate.streaming.trials import TrialActivations
+from runrate.vault.records import satellite_rows, stage_feed
 from runrate.vault.store import Vault
-from tests.support.compare import assert_matches_sql, lines_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, lines_of
 from tests.support.faults import failing_publish
 from tests.support.records import state, write_file
 
@@ -31,26 +35,38 @@ def deliver(spark, warehouse, tmp_path):
     ("job", "last_table_written"),
     [
         (queries.stream_vault_load, "vault_fct_events"),
+        (queries.stream_vault_load, "vault_mart_arr"),
         (queries.stream_satellite_append, "sat_subscription_status"),
-        (queries.stream_csv_to_dimension, "dim_storefront_subscriptions"),
+        (queries.stream_csv_to_dimension, "storefront_subscription_changes"),
         (queries.stream_revenue_summary, "live_revenue_summary"),
         (queries.stream_feed_quality, "feed_counts"),
-        (queries.stream_live_mrr, "state_change_log"),
-        (queries.stream_trial_activations, "trial_sightings"),
+        (queries.stream_live_mrr, "live_mrr"),
+        (queries.stream_trial_activations, "active_sightings"),
     ],
 )
 def test_a_batch_that_is_delivered_again_counts_once(spark, warehouse, awkward_data, job, last_table_written):
     with failing_publish(last_table_written, afterwards=True), pytest.raises(StreamingQueryException, match="made-up"):
-        job(spark, awkward_data, warehouse.location)
-    assert_matches_sql(job(spark, awkward_data, warehouse.location).toArrow(), definition(job.__name__), awkward_data)
+        job(spark, awkward_data, warehouse.location, files_per_batch=1)
+    resumed = job(spark, awkward_data, warehouse.location, files_per_batch=2)
+    assert_matches_sql(resumed.toArrow(), definition(job.__name__), awkward_data)
     if job is queries.stream_vault_load:
-        assert_matches_sql(Vault(warehouse).mart.read().toArrow(), definition("vault_full_load"), awkward_data)
+        vault, staged = Vault(warehouse), stage_feed(read_input(spark, awkward_data, "billing_feed"))
+        assert_matches_sql(vault.mart.read().toArrow(), definition("vault_full_load"), awkward_data)
+        assert_same_rows(vault.satellite.read(), satellite_rows(staged))
+
+
+def test_an_input_that_grows_from_one_file_to_four_counts_every_row_once(spark, warehouse, tmp_path):
+    for files in range(1, 5):
+        write_file(Path(input_path(tmp_path, "billing_feed")), "billing_feed", [state(), state()])
+        assert lines_of(queries.stream_feed_quality(spark, tmp_path, warehouse.location), "row_count") == [str(2 * files)]
 
 
-def test_a_table_of_one_file_is_replayed_in_several_batches(warehouse, small_data):
-    running = FeedQuality(warehouse).start(replay(warehouse, small_data, "billing_feed"))
-    running.awaitTermination()
-    assert sum(progress.numInputRows > 0 for progress in running.recentProgress) == 3
+def test_the_streamed_satellite_keeps_two_states_with_one_key_from_different_batches(deliver, warehouse):
+    deliver(VaultLoad, state())
+    deliver(VaultLoad, state(status="cancelled"), state())
+    assert lines_of(Vault(warehouse).satellite.read(), "status") == ["active", "active", "cancelled"]
+    with pytest.raises(RefusedError, match="another job"):
+        SatelliteAppend(warehouse)
 
 
 def test_live_totals_withdraw_earlier_amounts_and_ignore_late_older_rows(deliver):
@@ -62,11 +78,11 @@ def test_live_totals_withdraw_earlier_amounts_and_ignore_late_older_rows(deliver
 
 
 def test_a_stream_compacts_what_it_appends_to(deliver, warehouse, monkeypatch):
-    monkeypatch.setattr(LiveMrr, "most_folders", 1)
-    for month in (1, 2, 3):
-        totals = deliver(LiveMrr, state(at=f"2024-0{month}-01", mrr_amount=float(month)))
-    assert lines_of(totals, "active_subscriptions", "mrr_usd") == ["1 | 3.00"]
-    assert len(LiveMrr(warehouse).log.current().folders) == 1
+    monkeypatch.setattr(SatelliteAppend, "most_folders", 1)
+    for day in (1, 2, 3):
+        satellite = deliver(SatelliteAppend, state(at=f"2024-01-0{day}", mrr_amount=float(day)))
+    assert lines_of(satellite, "mrr_amount") == ["1.00", "2.00", "3.00"]
+    assert len(Vault(warehouse).satellite.current().folders) == 1
 
 
 def test_a_trials_outcome_follows_the_feeds_clock_and_late_rows(deliver):

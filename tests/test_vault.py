@@ -120,6 +120,22 @@ def test_the_mart_counts_annual_events_known_not_to_be_churn(spark, vault):
         assert vault.events().count() == 5
 
 
+def test_an_old_delivery_that_comes_again_is_skipped(spark, vault):
+    deliveries = {"A": feed(spark, annual("a"), state(status=None)), "B": feed(spark, annual("a", annual_price_usd=200.0))}
+    for name in "ABA":
+        vault_load.load_delivery(vault, deliveries[name], name)
+    assert lines_of(vault.mart.read(), "arr") == ["200.00"]
+    assert vault.events().count() == 2
+
+
+def test_a_new_session_attaches_a_loaded_vault_under_its_names(spark, warehouse, vault):
+    vault_load.load_delivery(vault, feed(spark, annual("a")))
+    session = spark.newSession()
+    Vault(Warehouse(session, warehouse.location)).attach()
+    assert lines_of(session.sql("SELECT * FROM mart.mart_arr")) == ["2024 | pro | US | 1188.00 | 1"]
+    assert session.table("vault.fct_subscription_events").columns == vault.events().columns
+
+
 def test_a_strict_load_refuses_repeated_keys_before_writing(spark, vault):
     with pytest.raises(RepeatedKeyError):
         vault_load.load_delivery(vault, feed(spark, state(), state()), strict=True)

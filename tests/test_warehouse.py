@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from runrate.errors import RefusedError
 from runrate.sources.literals import literal_frame
-from runrate.sources.partitioning import by_hash, by_month
+from runrate.sources.partitioning import by_month
 from runrate.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_folder
+from runrate.sources.views import attach_layers
 from runrate.sources.warehouse import Load, Release
 from tests.support.compare import lines_of
+from tests.support.faults import failing_publish
 
 
 def days(spark, *texts):
@@ -88,11 +90,6 @@ def test_the_slower_of_two_writers_is_turned_away(spark, warehouse, table):
     assert lines_of(table.read()) == ["2024-02-02"]
 
 
-def test_later_writers_keep_the_stored_number_of_buckets(spark, warehouse):
-    warehouse.table("core", "ids", by_hash("id", 2)).append(spark.range(50))
-    assert warehouse.table("core", "ids", by_hash("id", 7)).append(spark.range(50)).partitions() == {"0", "1"}
-
-
 def test_rows_with_other_columns_are_refused_until_those_are_added(spark, table):
     table.append(days(spark, "2024-01-01"))
     wider = days(spark, "2024-01-02").withColumn("note", F.lit("new"))
@@ -115,13 +112,41 @@ def test_compaction_keeps_the_rows_and_the_memory_of_loads(spark, table):
     assert table.compact() == set()
 
 
-def test_a_release_that_fails_publishes_nothing(spark, table):
-    with pytest.raises(OSError, match="made-up"), Release() as release:
+def test_a_release_that_fails_publishes_nothing(spark, warehouse, table):
+    with pytest.raises(OSError, match="made-up"), Release(warehouse) as release:
         assert release.replace(table, days(spark, "2024-01-01")).read().count() == 1
         raise OSError("made-up failure")
     assert not table.exists()
 
 
+def test_a_first_release_that_stops_between_two_tables_publishes_neither(spark, warehouse, table):
+    def release_both(day):
+        with Release(warehouse) as release:
+            release.replace(table, days(spark, day))
+            release.replace(other, days(spark, day))
+
+    other = warehouse.table("core", "other")
+    with failing_publish("other"), pytest.raises(OSError, match="made-up"):
+        release_both("2024-01-01")
+    assert warehouse.tables_in("core") == []
+    release_both("2024-02-02")
+    assert lines_of(table.read()) == lines_of(warehouse.table("core", "other").read()) == ["2024-02-02"]
+
+
+def test_sql_sees_only_the_current_rows_and_columns_that_were_added_later(spark, warehouse, table):
+    def shown():
+        attach_layers(warehouse, "core")
+        return lines_of(spark.newSession().sql("SELECT * FROM core.days"))
+
+    table.create("day date")
+    assert shown() == []
+    table.replace(days(spark, "2024-01-01", "2024-02-01"))
+    table.add_columns("note string")
+    assert shown() == ["2024-01-01 | null", "2024-02-01 | null"]
+    table.replace(days(spark, "2024-02-02").withColumn("note", F.lit("new")), {"2024-02"})
+    assert shown() == ["2024-01-01 | null", "2024-02-02 | new"]
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, tmp_path):
     session = spark.newSession()
     with patch.object(session.conf, "get", {CHECKPOINT_SETTING: str(tmp_path)}.get):
