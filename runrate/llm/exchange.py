@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runrate.llm.arrays import begins_run, distinct, offsets_of, values_at
-from runrate.llm.frames import parts_for, share_library, text_bytes
+from runrate.llm.frames import parts_for, text_bytes
+from runrate.llm.workers import release_memory, share_library
 
 # A task needs about fifty times a block's text in memory. Larger blocks make fewer and fuller packets.
 BLOCK_BYTES = 4 << 20
@@ -83,7 +84,7 @@ def receive(packets: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]
 
 def per_receiver(rows: DataFrame, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Call a function with each receiver's number and rows."""
-    return rows.groupBy("receiver").applyInArrow(lambda key, table: function(key[0].as_py(), table), schema)
+    return rows.groupBy("receiver").applyInArrow(lambda key, table: _call(function, key, table), schema)
 
 
 def per_receiver_with(
@@ -94,7 +95,13 @@ def per_receiver_with(
 ) -> DataFrame:
     """Call a function with each receiver's number, its own rows and the packets sent to it."""
     paired = rows.groupBy("receiver").cogroup(packets.groupBy("receiver"))
-    return paired.applyInArrow(lambda key, own, sent: function(key[0].as_py(), own, sent), schema)
+    return paired.applyInArrow(lambda key, own, sent: _call(function, key, own, sent), schema)
+
+
+def _call(function: Callable[..., pa.Table], key: tuple[pa.Scalar], *tables: pa.Table) -> pa.Table:
+    result = function(key[0].as_py(), *tables)
+    release_memory()
+    return result
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,8 @@
 """DataFrame helpers that the corpus operators share."""
 
 import math
-import os
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,19 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from runrate.session import is_local
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let the Python workers of a session on one machine import this library. A cluster gets it by ``--py-files``."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if is_local(spark) and root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def table_maker(schema: StructType | str) -> Callable[[Mapping[str, object]], pa.Table]:
     """A function with which a task turns named arrays into an Arrow table of a Spark schema."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
@@ -37,6 +25,14 @@ def columns_except(rows: DataFrame, *names: str) -> list[Column]:
     return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name.lower() not in unwanted]
 
 
+def with_fields(rows: DataFrame, struct: Column, schema: str) -> DataFrame:
+    """Add the fields of a costly struct as columns, in place of any of the same names.
+
+    A generator keeps later filters from being pushed below it, where they would compute the struct again.
+    """
+    return rows.select(*columns_except(rows, *StructType.fromDDL(schema).names), F.inline(F.array(struct)))
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts, with an allowance for each row so that empty texts count too."""
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_POINTS_AT_A_TIME = 256
+
 
 def expected_path_length(points: int) -> float:
     """The mean number of random splits that isolate one of so many points."""
@@ -44,12 +46,16 @@ class IsolationForest:
         """From 0 for a usual point to 1 for an outlier. A forest of fewer than two points gives 0.5 throughout."""
         if not self.usual_length:
             return np.full(len(points), 0.5)
+        portions = np.array_split(points, 1 + len(points) // _POINTS_AT_A_TIME)
+        return np.exp2(-np.concatenate([self._mean_path_length(portion) for portion in portions]) / self.usual_length)
+
+    def _mean_path_length(self, points: np.ndarray) -> np.ndarray:
         trees, nodes_per_tree = self.cut.shape
         roots, nodes = nodes_per_tree * np.arange(trees), np.ones((len(points), trees), np.int64)
         for _ in range(self.height):
             values = np.take_along_axis(points, self.feature.take(roots + nodes), axis=1)
             nodes = 2 * nodes + (values > self.cut.take(roots + nodes))
-        return np.exp2(-self.path_length.take(roots + nodes).mean(axis=1) / self.usual_length)
+        return self.path_length.take(roots + nodes).mean(axis=1)
 
     def _split(self, tree: int, node: int, depth: int, points: np.ndarray, rng: np.random.Generator) -> None:
         varying = np.flatnonzero((points != points[:1]).any(axis=0))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from runrate.llm.arrays import flatten, offsets_of
 from runrate.llm.features import SparseRows
-from runrate.llm.frames import lowest, share_library, uniform
+from runrate.llm.frames import lowest, uniform
 from runrate.llm.texts import chunks, with_text_measures
+from runrate.llm.workers import share_library
 from runrate.operators.frames import with_values
 from runrate.operators.joins import lookup
 from runrate.sources.scratch import materialize

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.llm.arrays import binary_column, flatten
-from runrate.llm.frames import parts_for, share_library, table_maker
+from runrate.llm.frames import parts_for, table_maker
+from runrate.llm.workers import share_library
 from runrate.sources.scratch import materialize
 
 _CODES = "code binary, scale double, error double"

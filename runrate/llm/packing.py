@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.llm.arrays import binary_column, offsets_of, owners_of
-from runrate.llm.frames import share_library, table_maker
+from runrate.llm.frames import table_maker
 from runrate.llm.texts import chunks
 from runrate.llm.tokenizing import encoder_for
+from runrate.llm.workers import release_memory, share_library
 
 # The tokenizer file and the end id that the corpus jobs use.
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 _SEQUENCES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, batch_id long"
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 # A sequence id is made of the input partition, the bucket and the sequence's place in that bucket.
 _BUCKET_BITS, _PLACE_BITS = 5, 33
 
@@ -83,6 +84,7 @@ def pack_documents(
                 "batch_id": sequence_ids - places % (batch_tokens // lengths),
             }
             yield from as_table(sequences).to_batches()
+            release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text").mapInArrow(pack_partition, _SEQUENCES)
 

@@ -37,10 +37,11 @@ from runrate.llm.exchange import (
     send,
     unpack,
 )
-from runrate.llm.frames import parts_for, releasing_shuffles, share_library, table_maker, text_bytes
+from runrate.llm.frames import parts_for, releasing_shuffles, table_maker, text_bytes
 from runrate.llm.language_model import ENTRY, PitmanYorModel, Tokens, pair_hashes, pair_keys, word_keys
 from runrate.llm.seating import draw_openness, draw_tables
 from runrate.llm.texts import chunks
+from runrate.llm.workers import share_library
 from runrate.operators.frames import union_all
 from runrate.sources.scratch import materialize, materialized
 

@@ -2,19 +2,22 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.llm.arrays import flatten
-from runrate.llm.frames import columns_except, lowest, share_library
+from runrate.llm.frames import lowest, table_maker, with_fields
 from runrate.llm.isolation_forest import IsolationForest
-from runrate.llm.rule_statistics import rule_statistics
+from runrate.llm.rule_statistics import COUNTS, COUNTS_SCHEMA, count_texts, fails_fixed_rules, rule_statistics
+from runrate.llm.texts import with_text_measures
+from runrate.llm.workers import share_library
 from runrate.operators.frames import with_values
 from runrate.operators.joins import lookup
-from runrate.sources.scratch import materialize
+from runrate.sources.scratch import materialize, materialized
 
 # Each aspect has its own forest and threshold, since the labels may forgive in one what they condemn in
 # the other. A forest sees each count as a share of another, so that a document is not unusual for being long.
@@ -28,8 +31,8 @@ ASPECTS = {
     "repetition": (("n_dup_lines", "n_lines"), ("n_repeat_words", "n_words")),
 }
 
+_ANOMALIES = ", ".join(f"{aspect}_anomaly double" for aspect in ASPECTS)
 _THRESHOLD_STEPS = 1000
-_ROWS_AT_A_TIME = 256
 
 
 @dataclass(frozen=True)
@@ -40,12 +43,32 @@ class QualityModel:
     thresholds: Mapping[str, float]
 
     def judge(self, statistics: DataFrame) -> DataFrame:
-        """Add to ``rule_statistics`` the ``anomaly`` scores, and ``kept``: not anomalous and failing no fixed rule."""
-        # A generator keeps a filter on the verdict from scoring the rows a second time.
-        anomaly = F.explode(F.array(_anomalies(self.forests))).alias("anomaly")
-        usual = [F.col("anomaly")[aspect] <= threshold for aspect, threshold in self.thresholds.items()]
-        scored = statistics.select(*columns_except(statistics, "anomaly"), anomaly)
-        return scored.withColumn("kept", F.least(~F.col("base_failed"), *usual))
+        """Add to ``rule_statistics`` each aspect's anomaly score, and ``kept``: not anomalous and failing no fixed rule."""
+        as_table = table_maker(_ANOMALIES)
+
+        @F.arrow_udf(_ANOMALIES)
+        def anomalies(counts: pa.Array) -> pa.Array:
+            scores = self._anomalies({name: counts.field(name).to_numpy() for name in COUNTS})
+            return as_table(scores).to_struct_array().combine_chunks()
+
+        return with_fields(statistics, anomalies(F.struct(*COUNTS)), _ANOMALIES).withColumn("kept", self._is_kept())
+
+    def keep(self, docs: DataFrame) -> DataFrame:
+        """The documents that ``judge`` would keep, with all their columns, in one pass over the texts."""
+
+        def measure(texts: pa.Array) -> dict[str, np.ndarray]:
+            counts = count_texts(texts)
+            return counts | self._anomalies(counts)
+
+        rows = docs.select("text", F.struct("*").alias("row"))
+        return with_text_measures(rows, measure, f"{COUNTS_SCHEMA}, {_ANOMALIES}").where(self._is_kept()).select("row.*")
+
+    def _anomalies(self, counts: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+        return {f"{aspect}_anomaly": forest.score(_ratios(counts, aspect)) for aspect, forest in self.forests.items()}
+
+    def _is_kept(self) -> Column:
+        usual = (F.col(f"{aspect}_anomaly") <= threshold for aspect, threshold in self.thresholds.items())
+        return reduce(and_, usual, ~fails_fixed_rules())
 
 
 def fit_quality_model(
@@ -60,23 +83,19 @@ def fit_quality_model(
     the worst counts. If no label is bad, nothing is anomalous.
     """
     share_library(statistics.sparkSession)
-    passing = statistics.where(~F.col("base_failed"))
-    points = passing.select("doc_id", *(_ratios(aspect).alias(aspect) for aspect in ASPECTS))
-    drawn = lowest(points, F.xxhash64(F.lit(seed), "*"), trees * points_per_tree).toArrow().sort_by("priority")
-    forests = {
-        aspect: IsolationForest.grow(flatten(drawn[aspect])[0].reshape(-1, len(ratios)), trees, points_per_tree, seed)
-        for aspect, ratios in ASPECTS.items()
-    }
+    passing = statistics.where(~fails_fixed_rules()).select("doc_id", *COUNTS)
+    drawn = lowest(passing, F.xxhash64(F.lit(seed), "*"), trees * points_per_tree).toArrow().sort_by("priority")
+    counts = {name: drawn[name].to_numpy() for name in COUNTS}
+    forests = {aspect: IsolationForest.grow(_ratios(counts, aspect), trees, points_per_tree, seed) for aspect in ASPECTS}
     verdicts = with_values(labels, "doc_id", "quality").groupBy("doc_id").agg((F.min("quality") == 0).alias("is_bad"))
-    counts = {name for ratios in ASPECTS.values() for ratio in ratios for name in ratio}
-    labelled = lookup(passing.select("doc_id", *sorted(counts)), verdicts, ["doc_id"], "inner")
-    scores, thresholds = materialize(labelled.select("is_bad", F.inline(F.array(_anomalies(forests))))), {}
-    for aspect in ASPECTS:
-        histogram = np.zeros((2, _THRESHOLD_STEPS + 1), np.int64)
-        for is_bad, step, count in scores.groupBy("is_bad", F.ceil(F.col(aspect) * _THRESHOLD_STEPS)).count().collect():
-            histogram[int(is_bad), step] = count
-        thresholds[aspect] = best_threshold(*histogram) / _THRESHOLD_STEPS
-        scores = scores.where(F.col(aspect) <= thresholds[aspect])
+    thresholds = {}
+    with materialized(QualityModel(forests, {}).judge(lookup(passing, verdicts, ["doc_id"], "inner"))) as labelled:
+        for aspect in ASPECTS:
+            score, histogram = F.col(f"{aspect}_anomaly"), np.zeros((2, _THRESHOLD_STEPS + 1), np.int64)
+            for is_bad, step, count in labelled.groupBy("is_bad", F.ceil(score * _THRESHOLD_STEPS)).count().collect():
+                histogram[int(is_bad), step] = count
+            thresholds[aspect] = best_threshold(*histogram) / _THRESHOLD_STEPS
+            labelled = labelled.where(score <= thresholds[aspect])
     return QualityModel(forests, thresholds)
 
 
@@ -90,7 +109,7 @@ def best_threshold(good: np.ndarray, bad: np.ndarray) -> int:
 
 
 def assess_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per document with its id, its ``rule_statistics``, its ``anomaly`` scores and whether it is ``kept``.
+    """One row per document with its id, its ``rule_statistics``, its anomaly scores and whether it is ``kept``.
 
     Null and empty texts fail the rule on length. Texts of any length count whole. Repeated rows and
     null ids are judged like any other, other columns are ignored, and no rows give no rows.
@@ -101,26 +120,12 @@ def assess_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns. Texts are read twice and never shuffled."""
-    model = fit_quality_model(_stored_statistics(docs), labels)
-    return model.judge(rule_statistics(docs.select("text", F.struct("*").alias("row")))).where("kept").select("row.*")
+    return fit_quality_model(_stored_statistics(docs), labels).keep(docs)
 
 
 def _stored_statistics(docs: DataFrame) -> DataFrame:
     return materialize(rule_statistics(docs.select("doc_id", "text")).drop("text"))
 
 
-def _ratios(aspect: str) -> Column:
-    return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in ASPECTS[aspect]))
-
-
-def _anomalies(forests: Mapping[str, IsolationForest]) -> Column:
-    def anomaly(aspect: str, forest: IsolationForest) -> Column:
-        @F.arrow_udf("double")
-        def score(ratios: pa.Array) -> pa.Array:
-            points = ratios.flatten().to_numpy().reshape(len(ratios), -1)
-            portions = np.array_split(points, 1 + len(points) // _ROWS_AT_A_TIME)
-            return pa.array(np.concatenate([forest.score(portion) for portion in portions]))
-
-        return score(_ratios(aspect)).alias(aspect)
-
-    return F.struct(*(anomaly(aspect, forest) for aspect, forest in forests.items()))
+def _ratios(counts: Mapping[str, np.ndarray], aspect: str) -> np.ndarray:
+    return np.column_stack([counts[part] / np.maximum(counts[whole], 1) for part, whole in ASPECTS[aspect]])

@@ -51,8 +51,7 @@ def isolation_forest_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count what the quality rules look at in every document, and say whether it is kept."""
     assessed = assess_quality(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    scores = [F.col("anomaly")[aspect].alias(f"{aspect}_anomaly") for aspect in ASPECTS]
-    return assessed.select("doc_id", *counts, "base_failed", "kept", *scores)
+    return assessed.select("doc_id", *counts, "base_failed", "kept", *(f"{aspect}_anomaly" for aspect in ASPECTS))
 
 
 def suffix_merge_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

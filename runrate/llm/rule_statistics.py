@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.llm.arrays import GOLDEN, distinct, owners_of, ranges
@@ -13,13 +13,11 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-_COUNTS = (
-    "n_words long, word_chars long, n_symbols long, n_symbol_words long, "
-    "n_lines long, n_dup_lines long, n_repeat_words long"
-)
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_symbol_words", "n_lines", "n_dup_lines", "n_repeat_words")
+COUNTS_SCHEMA = ", ".join(f"{name} long" for name in COUNTS)
 
 
-def rule_statistics(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT) -> DataFrame:
+def rule_statistics(docs: DataFrame) -> DataFrame:
     """Add counts of each ``text``, and whether it fails the two fixed rules on length and repetition.
 
     - ``n_words``: runs of characters between ASCII white space; ``word_chars``: their code points.
@@ -31,12 +29,17 @@ def rule_statistics(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_perc
     All counts of a null or empty text are 0. Every row is counted by itself. The new columns replace
     any of the same names, and the others pass through.
     """
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = (words < min_words) | (100 * repeated > max_repeat_percent * words)
-    return with_text_measures(docs, _count, _COUNTS).withColumn("base_failed", failed)
+    return with_text_measures(docs, count_texts, COUNTS_SCHEMA).withColumn("base_failed", fails_fixed_rules())
 
 
-def _count(column: pa.Array) -> dict[str, np.ndarray]:
+def fails_fixed_rules() -> Column:
+    """From the counts: fewer than ``MIN_WORDS`` words, or more than ``MAX_REPEAT_PERCENT`` of them repeated."""
+    words = F.col("n_words")
+    return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+
+
+def count_texts(column: pa.Array) -> dict[str, np.ndarray]:
+    """The ``COUNTS`` of a column of texts."""
     texts = Texts(column)
     in_word = texts.in_word()
     words, symbols = texts.runs(in_word), np.flatnonzero(texts.among(SYMBOLS))

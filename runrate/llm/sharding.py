@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from runrate.concurrency import side_by_side
 from runrate.llm.arrays import offsets_of
-from runrate.llm.frames import columns_except, share_library
+from runrate.llm.frames import columns_except
+from runrate.llm.workers import share_library
 from runrate.operators.ranking import rank_all
 
 _KEY_BITS = 63

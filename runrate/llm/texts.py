@@ -8,10 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from runrate.llm.arrays import GOLDEN, begins_run, offsets_of, ranges, scramble
-from runrate.llm.frames import columns_except, share_library, table_maker
+from runrate.llm.frames import table_maker, with_fields
+from runrate.llm.workers import release_memory, share_library
 
 _CHUNK_BYTES = 1 << 18
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -102,12 +102,12 @@ def chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[slice]:
 def with_text_measures(docs: DataFrame, measure: Callable[[pa.Array], Mapping[str, object]], schema: str) -> DataFrame:
     """Add the columns that ``measure`` computes from a column of texts. They replace columns of the same names."""
     share_library(docs.sparkSession)
-    struct, as_table = StructType.fromDDL(schema), table_maker(schema)
+    as_table = table_maker(schema)
 
-    @F.arrow_udf(struct)
+    @F.arrow_udf(schema)
     def measured(texts: pa.Array) -> pa.Array:
         parts = [as_table(measure(texts[chunk])) for chunk in chunks(texts)]
+        release_memory()
         return pa.concat_tables(parts).to_struct_array().combine_chunks()
 
-    # A generator keeps later filters from being pushed below it, where they would run the function again.
-    return docs.select(*columns_except(docs, *struct.names), F.inline(F.array(measured("text"))))
+    return with_fields(docs, measured("text"), schema)

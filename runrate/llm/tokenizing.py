@@ -26,6 +26,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered_words = remembered_words
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._by_word = np.array_equal(self._ask([_PROBE])[0], self._ask(_PROBE.split())[0])
         self._forget()
 
@@ -45,7 +46,7 @@ class Encoder:
         entries[entries == 0] = self._learn(hashes[new], [texts.raw[a:b].decode(errors="replace") for a, b in spans])
         starts = self._ends[entries - 1]
         counts = (self._ends[entries] - starts)[ranks]
-        return self._ids[ranges(starts[ranks], counts)], np.diff(offsets_of(counts)[words.offsets])
+        return self._ids[ranges(starts[ranks], counts)].astype("<u4"), np.diff(offsets_of(counts)[words.offsets])
 
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = []
@@ -61,13 +62,13 @@ class Encoder:
         places = np.searchsorted(self._hashes, sorted_hashes)
         self._hashes = np.insert(self._hashes, places, sorted_hashes)
         self._entries = np.insert(self._entries, places, entries)
-        self._ends = np.concatenate([self._ends, len(self._ids) + np.cumsum(counts)])
-        self._ids = np.concatenate([self._ids, ids])
+        self._ends = np.concatenate([self._ends, len(self._ids) + np.cumsum(counts)], dtype=np.int32)
+        self._ids = np.concatenate([self._ids, ids], dtype=self._ids.dtype)
         return entries
 
     def _forget(self) -> None:
         self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        self._ends, self._ids = np.zeros(1, np.int64), np.zeros(0, "<u4")
+        self._ends, self._ids = np.zeros(1, np.int32), np.zeros(0, self._id_type)
 
 
 @lru_cache(maxsize=1)
