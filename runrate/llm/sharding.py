@@ -19,6 +19,7 @@ from runrate.llm.workers import share_library
 from runrate.operators.ranking import rank_all
 
 _KEY_BITS = 63
+_RANGES_PER_TASK = 4
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -103,7 +104,9 @@ def _cell(rows: DataFrame, dimension: str, bits: int) -> Column:
 
 def _with_place(rows: DataFrame) -> tuple[DataFrame, int]:
     """Number the rows from 0 by ``order`` inside ranges of it, whose sizes supply the offsets. Also count them."""
-    ranges = rows.select("order").repartitionByRange("order").groupBy(F.spark_partition_id().alias("range"))
+    # A stated number of ranges, because adaptive execution would size them by the narrow keys, not the whole rows.
+    count = _RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.select("order").repartitionByRange(count, "order").groupBy(F.spark_partition_id().alias("range"))
     sizes = sorted(ranges.agg(F.min("order"), F.count("*")).drop("range").collect())
     firsts, before = np.array([first for first, _ in sizes], np.int64), offsets_of([size for _, size in sizes])
 
