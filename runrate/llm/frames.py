@@ -61,7 +61,7 @@ def lowest(rows: DataFrame, priority: Column, limit: int) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as it ends, not at some later garbage collection."""
+    """Have Spark free the shuffle files of each action in the block as it ends, not at a later clean-up."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -77,7 +77,8 @@ def similarity_groups(
         first_ids = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
         per_set = lookup(linked, first_ids, ["component"], "inner").select("set_id", "component_id", "n_links")
         members = profiles.drop("tokens", "prefix")
-        alone = members.where(F.col("set_id").isNull()).withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
+        unlinked = {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
+        alone = members.where(F.col("set_id").isNull()).withColumns(unlinked)
         together = lookup(with_values(members, "set_id"), per_set, ["set_id"], "inner")
         return materialize(together.unionByName(alone).drop("set_id"))
 
@@ -188,5 +189,5 @@ def _join(rows: pa.Table, leader: int, stored_part: int, probing_part: int, thre
             joined = np.zeros(len(rows), bool)
             joined[roots[partners]] = True
             roots[joined[roots]] = roots[row]
-    linked = np.flatnonzero(n_links)
-    return {"set_id": rows["set_id"].take(linked), "root": rows["set_id"].take(roots[linked]), "n_links": n_links[linked]}
+    linked, set_ids = np.flatnonzero(n_links), rows["set_id"]
+    return {"set_id": set_ids.take(linked), "root": set_ids.take(roots[linked]), "n_links": n_links[linked]}

@@ -100,7 +100,7 @@ class PitmanYorModel:
         copies = max(blocks.count // shards, 1)
 
         def wanted_by(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """The distinct keys in the order in which they are sent, and the place there of each token's word and pair."""
+            """The distinct keys in the order of sending, and the place there of each token's word and pair."""
             words, pairs = word_keys(tokens.words), pair_keys(tokens.contexts, tokens.words, train_tokens)
             (word_examples, word_ranks), (pair_examples, pair_ranks) = distinct(words), distinct(pairs)
             keys = np.concatenate([words[word_examples], pairs[pair_examples]])
@@ -138,8 +138,8 @@ class PitmanYorModel:
                 }
             )
 
-        first_copy = F.col("receiver") * copies
-        copied = self.entries.select(F.explode(F.sequence(first_copy, first_copy + copies - 1)).alias("receiver"), "packet")
+        receivers = F.sequence(F.col("receiver") * copies, (F.col("receiver") + 1) * copies - 1)
+        copied = self.entries.select(F.explode(receivers).alias("receiver"), "packet")
         answers = per_receiver_with(copied, per_receiver(blocks.rows, ask, PACKETS), answer, PACKETS)
         scores = per_receiver_with(blocks.rows, answers, score_block, _SCORES)
         return scores.withColumn("perplexity", F.exp(-math.log(10) * F.col("score") / F.col("n_tokens")))

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 _EXHAUSTED = -1
 
 
-def merge_runs(shared: Sequence[int], tails: Sequence[bytes], run_offsets: Sequence[int]) -> tuple[list[int], list[int]]:
+def merge_runs(
+    shared: Sequence[int], tails: Sequence[bytes], run_offsets: Sequence[int]
+) -> tuple[list[int], list[int]]:
     """The numbers of all strings in sorted order, and how many bytes each shares with the one before it.
 
     String ``i`` is the first ``shared[i]`` bytes of its predecessor in its run, followed by ``tails[i]``.

@@ -93,7 +93,8 @@ class BitIndex:
             found = [as_table({"query_id": [], "vec_id": [], "score": []})]
             if len(indexed):
                 block = _IndexBlock(indexed, quantizer)
-                found += [as_table(block.nearest(asked[at : at + step], k, confidence)) for at in range(0, len(asked), step)]
+                for first in range(0, len(asked), step):
+                    found.append(as_table(block.nearest(asked[first : first + step], k, confidence)))
             return pa.concat_tables(found)
 
         matches = (

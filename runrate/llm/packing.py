@@ -86,7 +86,8 @@ def pack_documents(
             yield from as_table(sequences).to_batches()
             release_memory()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text").mapInArrow(pack_partition, _SEQUENCES)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
+    return texts.mapInArrow(pack_partition, _SEQUENCES)
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:

@@ -122,7 +122,8 @@ def fit_pitman_yor(
             per_receiver_with(repeated, draws, partial(sampler.repeated_entries, tokens, parents, kept), PACKETS),
             per_receiver_with(words, seatings, partial(sampler.word_entries, parents, unknown), PACKETS),
         ]
-        return PitmanYorModel(materialize(union_all(entries)), parts, tokens, vocabulary_size, unknown, discount, strength)
+        stored_entries = materialize(union_all(entries))
+    return PitmanYorModel(stored_entries, parts, tokens, vocabulary_size, unknown, discount, strength)
 
 
 def _totals(rows: DataFrame, *columns: str) -> list:
@@ -197,25 +198,27 @@ class _Sampler:
         own_tables, customers = (
             words[name] + np.bincount(places, reported[name], len(words)) for name in ("own_tables", "serving_tables")
         )
-        rng, same_in_all_shards = np.random.default_rng([self._seed, sweep, 1, shard]), [self._seed, sweep, 2]
-        openness = draw_openness(parent.tables, self._discount, self._strength, np.random.default_rng(same_in_all_shards))
+        rng = np.random.default_rng([self._seed, sweep, 1, shard])
+        same_in_all_shards = np.random.default_rng([self._seed, sweep, 2])
+        openness = draw_openness(parent.tables, self._discount, self._strength, same_in_all_shards)
         tables = draw_tables(customers, openness / (vocabulary_size + 1), self._discount, rng)
         # Gamma draws over their sum are a Dirichlet draw. What goes to new tables is spread evenly, at its mean.
         weights = rng.standard_gamma(customers - self._discount * tables)
         weights += (self._strength + self._discount * parent.tables) / (vocabulary_size + 1)
-        draws = records_of(_DRAW, openness=draw_openness(own_tables, self._discount, self._strength, rng), weight=weights)
-        replies = send(draws.take(places), cells, shard)
+        own_openness = draw_openness(own_tables, self._discount, self._strength, rng)
+        replies = send(records_of(_DRAW, openness=own_openness, weight=weights).take(places), cells, shard).to_pylist()
         sample = records_of(_SAMPLE, own_tables=own_tables, serving_tables=customers, parent_tables=tables)
         # On a grid of binary fractions the weights add up exactly, in whatever order the shards finish.
         weight = math.ceil(weights.sum() * 64) / 64
         totals = {"customers": [int(customers.sum())], "tables": [int(tables.sum())], "weight": [weight]}
-        return self._sweep_row({"receiver": [shard], "replies": [replies.to_pylist()], "sample": pack([sample]), **totals})
+        return self._sweep_row({"receiver": [shard], "replies": [replies], "sample": pack([sample]), **totals})
 
     def lone_entries(self, tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The model's entries for the pairs seen once."""
         for row in _single_rows(batches):
             dishes, _ = unpack(row["lone"], _DISH)
-            yield from self._entries(key=pair_keys(dishes["key"], dishes["word"], tokens), count=1, tables=1).to_batches()
+            keys = pair_keys(dishes["key"], dishes["word"], tokens)
+            yield from self._entries(key=keys, count=1, tables=1).to_batches()
 
     def repeated_entries(
         self, tokens: int, parents: Sequence[_Parent], kept: range, cell: int, own: pa.Table, draws: pa.Table
@@ -226,7 +229,9 @@ class _Sampler:
         keys = pair_keys(dishes["key"], dishes["word"], tokens)
         return self._entries(key=keys, count=dishes["count"], tables=np.mean(seatings, axis=0))
 
-    def word_entries(self, parents: Sequence[_Parent], unknown: float, _: int, own: pa.Table, kept: pa.Table) -> pa.Table:
+    def word_entries(
+        self, parents: Sequence[_Parent], unknown: float, _: int, own: pa.Table, kept: pa.Table
+    ) -> pa.Table:
         """The entries for words."""
         words, _ = unpack(own["words"], _TALLY)
         kept = kept.sort_by("sweep")

@@ -26,7 +26,8 @@ class Membership:
         examples, ranks = distinct(tokens)
         self._tokens = np.append(tokens[examples], np.iinfo(np.int64).max)
         self._bits = np.zeros((len(self._tokens), (len(sets) + 7) // 8), np.uint8)
-        np.add.at(self._bits.ravel(), ranks * self._bits.shape[1] + (owners >> 3), (128 >> (owners & 7)).astype(np.uint8))
+        byte, bit = np.divmod(owners, 8)
+        np.add.at(self._bits.ravel(), ranks * self._bits.shape[1] + byte, (128 >> bit).astype(np.uint8))
         self._entries, self._ends = owners * len(self._tokens) + ranks, offsets_of(self.lengths)[1:]
 
     def overlaps(self, tokens: np.ndarray, sets: np.ndarray) -> np.ndarray:

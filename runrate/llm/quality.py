@@ -43,7 +43,7 @@ class QualityModel:
     thresholds: Mapping[str, float]
 
     def judge(self, statistics: DataFrame) -> DataFrame:
-        """Add to ``rule_statistics`` each aspect's anomaly score, and ``kept``: not anomalous and failing no fixed rule."""
+        """Add to ``rule_statistics`` the anomaly scores, and ``kept``: not anomalous and failing no fixed rule."""
         as_table = table_maker(_ANOMALIES)
 
         @F.arrow_udf(_ANOMALIES)
@@ -61,7 +61,8 @@ class QualityModel:
             return counts | self._anomalies(counts)
 
         rows = docs.select("text", F.struct("*").alias("row"))
-        return with_text_measures(rows, measure, f"{COUNTS_SCHEMA}, {_ANOMALIES}").where(self._is_kept()).select("row.*")
+        measured = with_text_measures(rows, measure, f"{COUNTS_SCHEMA}, {_ANOMALIES}")
+        return measured.where(self._is_kept()).select("row.*")
 
     def _anomalies(self, counts: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
         return {f"{aspect}_anomaly": forest.score(_ratios(counts, aspect)) for aspect, forest in self.forests.items()}
@@ -86,7 +87,7 @@ def fit_quality_model(
     passing = statistics.where(~fails_fixed_rules()).select("doc_id", *COUNTS)
     drawn = lowest(passing, F.xxhash64(F.lit(seed), "*"), trees * points_per_tree).toArrow().sort_by("priority")
     counts = {name: drawn[name].to_numpy() for name in COUNTS}
-    forests = {aspect: IsolationForest.grow(_ratios(counts, aspect), trees, points_per_tree, seed) for aspect in ASPECTS}
+    forests = {name: IsolationForest.grow(_ratios(counts, name), trees, points_per_tree, seed) for name in ASPECTS}
     verdicts = with_values(labels, "doc_id", "quality").groupBy("doc_id").agg((F.min("quality") == 0).alias("is_bad"))
     thresholds = {}
     with materialized(QualityModel(forests, {}).judge(lookup(passing, verdicts, ["doc_id"], "inner"))) as labelled:

@@ -40,7 +40,9 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def assign_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, *, key: str = "doc_id", bits: int = 8) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, dimensions: Sequence[str], shards: int, *, key: str = "doc_id", bits: int = 8
+) -> DataFrame:
     """Add each row's ``curve_index``, its ``shard`` and its ``slot`` there, gapless from 0.
 
     The row counts of the shards are at most one apart. The cuts are found from the ``dimensions`` and

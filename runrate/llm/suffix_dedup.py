@@ -162,12 +162,13 @@ def _covers(suffixes: np.ndarray, common: np.ndarray, lead_ins: np.ndarray, wind
 def _cut(texts: Texts, covered: np.ndarray, is_null: np.ndarray) -> dict[str, object]:
     spans = texts.runs(covered)
     starts = spans.starts - np.repeat(texts.offsets[:-1], spans.counts)
+    removed = pa.StructArray.from_arrays([starts, spans.lengths], ["start", "length"])
     stays = ~covered
     stays[texts.offsets[1:] - 1] = False
     kept = binary_column(texts.data[stays], offsets_of(texts.count(stays)))
     return {
         "n_bytes": texts.lengths,
-        "removed_spans": list_column(pa.StructArray.from_arrays([starts, spans.lengths], ["start", "length"]), spans.offsets),
+        "removed_spans": list_column(removed, spans.offsets),
         "kept_bytes": kept,
         "text": pa.array([text.decode(errors="ignore") for text in kept.to_pylist()], pa.string(), mask=is_null),
     }

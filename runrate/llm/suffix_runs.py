@@ -60,7 +60,8 @@ def find_stretches(texts: Texts, doc_ids: np.ndarray, window: int) -> Stretches:
     real = np.flatnonzero(anchors[edges] >= 0)
     start, anchor = edges[real], anchors[edges[real]].astype(np.int64)
     owners = np.repeat(doc_ids, np.diff(np.searchsorted(start, texts.offsets)))
-    return Stretches(start, anchor, edges[real + 1] - 1 + window, owners, texts.hashes(anchor, np.full(len(real), key_bytes)))
+    keys = texts.hashes(anchor, np.full(len(real), key_bytes))
+    return Stretches(start, anchor, edges[real + 1] - 1 + window, owners, keys)
 
 
 def padded_rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:

@@ -98,7 +98,8 @@ def fit_toxicity_model(
             rows = _restricted(_as_rows(pa.chunked_array([lists])), features)
             return rows.as_lists(rows.features)
 
-        table = sample.select("toxic", "priority", telling("features").alias("features")).orderBy("toxic", "priority").toArrow()
+        table = sample.select("toxic", "priority", telling("features").alias("features")).toArrow()
+    table = table.sort_by([("toxic", "ascending"), ("priority", "ascending")])
     weights, bias = minimise_risk(_as_rows(table["features"]), table["toxic"].to_numpy(), len(features), prior)
     return ToxicityModel(features, weights, bias)
 
@@ -146,7 +147,8 @@ def _telling_features(sample: DataFrame, prior: float) -> np.ndarray:
     if len(sizes) < 2 or prior == 0:
         return np.zeros(0, np.int64)
     counts = {kind: F.count_if(F.col("toxic") == kind) for kind in sizes}
-    in_toxic, in_all, pooled = counts[True] / sizes[True], counts[False] / sizes[False], F.count("*") / sum(sizes.values())
+    in_toxic, in_all = counts[True] / sizes[True], counts[False] / sizes[False]
+    pooled = F.count("*") / sum(sizes.values())
     # The root of the likelihood-ratio statistic, which unlike a z-score is not fooled by one or two texts.
     terms = [F.nvl(counts[kind] * F.log(counts[kind] / sizes[kind] / pooled), F.lit(0.0)) for kind in sizes]
     significance = F.sqrt(2 * F.abs(terms[0] + terms[1]))

@@ -13,7 +13,7 @@ ODD_TEXTS = (None, "", " \t\n", "one", "A b", "nul\0byte nul\0byte", "no break
 # Names that the operators use inside or return, in either case, and one that needs quoting.
 CLASHING_NAMES = (
     *("row", "ROW_2", "others", "receiver", "sender", "packet", "priority", "count", "copies", "copy", "rate", "draw"),
-    *("order", "key", "place", "before", "Shard", "score", "kept", "anomaly", "n_words", "n_bytes", "identity", "a.b`c"),
+    *("order", "key", "place", "before", "Shard", "score", "kept", "n_words", "n_bytes", "identity", "_0", "a.b`c"),
 )
 
 

@@ -39,7 +39,9 @@ def test_a_hopeless_subtree_is_left_after_one_step_on_its_common_prefix():
     assert steps.call_count == 1
 
 
-@pytest.mark.parametrize(("width", "threshold", "tree_tokens"), [(3, "0.9", 400_000), (5, "0.8", 3000), (1, "0.5", 1500)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "tree_tokens"), [(3, "0.9", 400_000), (5, "0.8", 3000), (1, "0.5", 1500)]
+)
 def test_groups_and_link_counts_are_exact_however_gatherings_are_cut(strained, width, threshold, tree_tokens):
     rng = Random(width)
     popular, long_text, chain = prose(rng, 120), prose(rng, 15_000), [prose(rng, 150)]
@@ -54,14 +56,14 @@ def test_groups_and_link_counts_are_exact_however_gatherings_are_cut(strained, w
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
-    texts = [" ".join(f"{kind}{number}" for number in range(size)) for kind, size in zip("aabb", (10, 9, 9, 8), strict=True)]
+    texts = [" ".join(letters) for letters in ("abcdefghij", "abcdefghi", "klmnopqrs", "klmnopqr")]
     assert lines_of(similarity_groups(documents(spark, texts), 1, 0.9), "component_id") == ["0", "0", "2", "3"]
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rng = Random(0)
     text = prose(rng, 200)
-    rows = [(5, text), (3, edited(rng, text, 1)), (None, text), (8, "alone"), (8, "alone"), (1, None), (2, None), (9, "")]
+    rows = [(5, text), (3, edited(rng, text, 1)), (None, text), *[(8, "alone")] * 2, (1, None), (2, None), (9, "")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -34,7 +34,9 @@ def test_the_chain_of_one_restaurant_reaches_the_exact_posterior():
     customers, parent, discount, strength, chains = (5, 3), (0.6, 0.1), 0.7, 1.5, 40_000
     ways = [seating_weights(count, discount) for count in customers]
     exact = {
-        (a, b): math.prod(strength + discount * t for t in range(a + b)) * ways[0][a] * ways[1][b] * parent[0] ** a * parent[1] ** b
+        (a, b): math.prod(strength + discount * opened for opened in range(a + b))
+        * (ways[0][a] * parent[0] ** a)
+        * (ways[1][b] * parent[1] ** b)
         for a, b in product(*ways)
     }
     rng, tables = np.random.default_rng(0), np.tile(customers, (chains, 1))
@@ -92,7 +94,8 @@ def test_odd_rows_are_learned_from_and_scored_whole(spark):
     docs = with_clashing_columns(documents(spark, rows))
     model = fit_pitman_yor(docs, burn_in=1, samples=1)
     scores = model.score(docs).collect()
-    assert Counter((row.doc_id, row.n_tokens) for row in scores) == Counter((i, len(words_of(text)) + 1) for i, text in rows)
+    tokens = Counter((doc_id, len(words_of(text)) + 1) for doc_id, text in rows)
+    assert Counter((row.doc_id, row.n_tokens) for row in scores) == tokens
     assert model.train_tokens == sum(row.n_known for row in scores)
     assert all(-math.inf < row.score < 0 for row in scores)
 

@@ -25,7 +25,8 @@ def test_the_quantile_inverts_the_distribution_for_small_and_large_means(spark):
         return next(k for k, reached in enumerate(accumulate(terms)) if reached >= probability)
 
     cases = [(p, mean) for p in (1e-9, 0.2, 0.5, 0.93, 0.999999) for mean in (0.0, 0.01, 1.0, 7.5, 2000.0)]
-    found = literal_frame(spark, cases, "p double, mean double").select("*", poisson_quantile(F.col("p"), F.col("mean")))
+    quantile = poisson_quantile(F.col("p"), F.col("mean"))
+    found = literal_frame(spark, cases, "p double, mean double").select("*", quantile)
     assert sorted(map(tuple, found.collect())) == [(*case, expected(*case)) for case in cases]
 
 
@@ -33,7 +34,8 @@ def test_rates_by_temperature_and_by_weights(spark):
     docs = documents(spark, [(0, "x" * 90, "en", "a"), (1, "x" * 10, "en", None), (2, None, "en", "empty")])
     by_temperature = {row.source: row.rate for row in repetition_rates(docs).collect()}
     assert by_temperature == pytest.approx({"a": 75 / 90, None: 25 / 10, "empty": 0})
-    by_weights = {row.source: row.rate for row in repetition_rates(docs, {"a": 3, "empty": 1, "gone": 5}, epochs=1.8).collect()}
+    rates = repetition_rates(docs, {"a": 3, "empty": 1, "gone": 5}, epochs=1.8)
+    by_weights = {row.source: row.rate for row in rates.collect()}
     assert by_weights == pytest.approx({"a": 2, None: 0, "empty": 0})
 
 

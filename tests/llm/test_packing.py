@@ -59,7 +59,8 @@ def test_every_id_lies_in_one_sequence_and_batches_are_full(spark):
 
 
 def test_repeated_rows_and_null_ids_are_packed_without_a_shuffle_and_stored_by_length(spark, tmp_path):
-    sequences = pack_documents(documents(spark, [(1, "a b"), (1, "a b"), (None, None)]), tokenizer_file(TOKENIZER), end_id=2)
+    docs = documents(spark, [(1, "a b"), (1, "a b"), (None, None)])
+    sequences = pack_documents(docs, tokenizer_file(TOKENIZER), end_id=2)
     assert lines_of(sequences, "doc_id", "length") == ["null | 1", "1 | 1", "1 | 1", "1 | 2", "1 | 2"]
     assert "Exchange" not in plan_of(sequences)
     write_buckets(sequences, str(tmp_path / "buckets"))

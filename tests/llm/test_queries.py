@@ -62,18 +62,20 @@ def test_the_exact_columns_are_what_their_definition_says(spark, medium_data, jo
 
 def test_the_digests_of_passage_removal(spark, medium_data, tables):
     cut = cut_repeats(list(zip(tables["documents"].doc_id, tables["documents"].text, strict=True)), 50)
-    expected = [(doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for doc_id, size, kept, spans in cut]
+    expected = [(i, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for i, size, kept, spans in cut]
     assert rows_of(queries.suffix_merge_dedup(spark, medium_data)) == in_order(expected)
 
 
 def test_the_checksums_of_packed_pieces(spark, medium_data, tables):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(TOKENIZER)))
-    ids = {row.doc_id: [*tokenizer.encode(row.text, add_special_tokens=False).ids, 2] for row in tables["documents"].itertuples()}
+    texts = tables["documents"].set_index("doc_id").text
+    ids = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for doc_id, text in texts.items()}
     pieces = queries.power_of_two_packing(spark, medium_data).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     assert max(piece.length for piece in pieces) == 4096
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4"))
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4"))
 
 
 def test_the_shards_hold_every_text_once(spark, medium_data, tables):
@@ -117,8 +119,8 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
 def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_it_kept(spark, small_data):
     sample = read_corpus(spark, small_data)
     long_text = sample.orderBy("n_chars").tail(1)[0].text
-    odd_rows = [*((-number, text) for number, text in enumerate(ODD_TEXTS, start=1)), (None, long_text[::-1], None, None)]
-    states = [with_clashing_columns(sample.unionByName(sample.where("doc_id < 9")).unionByName(documents(spark, odd_rows)))]
+    odd_rows = documents(spark, [*enumerate(ODD_TEXTS, start=-99), (None, long_text[::-1], None, None)])
+    states = [with_clashing_columns(sample.unionByName(sample.where("doc_id < 9")).unionByName(odd_rows))]
     for _, stage in corpus_pipeline.STAGES:
         states.append(materialize(stage(spark, states[-1], small_data)))
     assert all(state.dtypes == states[0].dtypes for state in states[:-1])

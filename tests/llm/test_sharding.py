@@ -31,7 +31,9 @@ def test_the_curve_visits_every_cell_once_by_single_steps(dimensions, bits):
 
 def test_a_filter_on_either_dimension_skips_most_shards(strained, tmp_path):
     grid = strained.range(1024).select(
-        F.col("id").alias("doc_id"), F.format_string("s%02d", F.col("id") % 32).alias("x"), F.exp(F.expr("id DIV 32")).alias("y")
+        F.col("id").alias("doc_id"),
+        F.format_string("s%02d", F.col("id") % 32).alias("x"),
+        F.exp(F.expr("id DIV 32")).alias("y"),
     )
     sharded = assign_shards(grid, ["x", "y"], 16)
     assert_balanced_runs_of_the_curve(sharded, 16)

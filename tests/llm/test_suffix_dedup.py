@@ -42,7 +42,7 @@ def test_exactly_the_bytes_of_earlier_windows_are_removed(spark, min_bytes, crow
     rows = list(zip(rng.sample(range(-50, 500), len(texts)), texts, strict=True))
     rows += [rows[-1], (None, passage), (None, passage), (rows[20][0], passage * 2)]
     cut = remove_repeated_passages(documents(spark, rows), min_bytes, crowded_above=crowded_above).collect()
-    found = [(row.doc_id, row.n_bytes, bytes(row.kept_bytes), [tuple(span) for span in row.removed_spans]) for row in cut]
+    found = [(row.doc_id, row.n_bytes, bytes(row.kept_bytes), list(map(tuple, row.removed_spans))) for row in cut]
     assert in_order(found) == in_order(cut_repeats(rows, min_bytes))
 
 

@@ -24,7 +24,8 @@ def texts_of(seed: int, count: int) -> list[str]:
 def model(strained):
     docs = with_clashing_columns(documents(strained, [*texts_of(0, 1000), *ODD_TEXTS, (None, "no id"), (1001, "")]))
     half_of_the_toxic = [(number,) for number in (*range(0, 1000, 10), 0, None, 99_999)]
-    return fit_toxicity_model(docs, literal_frame(strained, half_of_the_toxic, "doc_id long"), prior=0.2, max_unlabelled=800)
+    confirmed = literal_frame(strained, half_of_the_toxic, "doc_id long")
+    return fit_toxicity_model(docs, confirmed, prior=0.2, max_unlabelled=800)
 
 
 def test_new_toxic_texts_are_found_although_no_text_was_labelled_harmless(spark, model):
