@@ -23,7 +23,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 percent of its five-word shingles, and one of repeated rows."""
+    """Keep the first document of each group of near copies, and one of repeated rows. Texts without words stay."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
