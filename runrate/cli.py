@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     for extract in ("billing", "customers", "plans"):
         extracts.add_argument(f"--{extract}", required=True, help=f"CSV file or folder of the {extract} extract")
     exporting = argparse.ArgumentParser(add_help=False)
-    exporting.add_argument("--export-root", help=f"where CSV exports go; default: the Spark setting {EXPORT_ROOT_SETTING}")
+    exporting.add_argument("--export-root", help=f"where exports go; default: the Spark setting {EXPORT_ROOT_SETTING}")
     stored = argparse.ArgumentParser(add_help=False, parents=[common])
     stored.add_argument("layer")
     stored.add_argument("table")

@@ -45,7 +45,7 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
 
 
 def split_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle, split a large frame into the rows whose key may occur in ``other`` and those whose key does not.
+    """Without a shuffle, split a large frame into the rows whose key may occur in ``other`` and the rest.
 
     The keys set bits in a Bloom filter, which is a table of 64-bit words no larger than the broadcast
     limit. The more keys there are, the more other rows land on the first side; no match lands on the second.

@@ -89,7 +89,7 @@ def read_export(exports: Exports, table: model.TableModel) -> DataFrame:
 
 
 def export_listing(exports: Exports) -> DataFrame:
-    """What a reader finds under the path of each of the nine tables: the header, the records and their control total."""
+    """What a reader finds under each of the nine paths: the header, the records and their control total."""
 
     def listing(table: model.TableModel) -> DataFrame:
         header = F.lit(exports.header(table.name)).alias("header")

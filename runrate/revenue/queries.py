@@ -61,8 +61,8 @@ def billing_gaps_and_overlaps(spark: SparkSession, data_dir: str, report_date: d
     The first are revenue not collected, the second are owed back. One row per subscription and run of
     days with the same finding.
     """
-    terms = coverage.paid_terms(*(read_input(spark, data_dir, name) for name in ("billing_invoices", "billing_refunds")))
-    return coverage.gaps_and_overlaps(read_book(spark, data_dir), terms, report_date)
+    invoices, refunds = (read_input(spark, data_dir, name) for name in ("billing_invoices", "billing_refunds"))
+    return coverage.gaps_and_overlaps(read_book(spark, data_dir), coverage.paid_terms(invoices, refunds), report_date)
 
 
 def mrr_movements(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

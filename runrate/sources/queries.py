@@ -29,6 +29,7 @@ def export_customers_csv(
     The round trip shows that commas, quotes, line breaks and outer spaces in names reach downstream
     users intact. One row per customer record, all text.
     """
-    exports, customers = exports_of(Warehouse(spark, warehouse), export_root), read_input(spark, data_dir, "raw_customers")
+    exports = exports_of(Warehouse(spark, warehouse), export_root)
+    customers = read_input(spark, data_dir, "raw_customers")
     exports.write("customers", customers)
     return exports.read("customers", customers.schema)

@@ -198,7 +198,7 @@ class Table:
         return dataclasses.replace(base, version=current.version + 1, folders=base.folders + written, loads=loads)
 
     def publish(self, snapshot: Snapshot, release: str | None = None) -> Snapshot:
-        """Make a draft current, now or with a ``release``. Raises ``FileExistsError`` if the table has since changed."""
+        """Make a draft current, now or with a ``release``. Raises ``FileExistsError`` if the table has changed."""
         if self.current().version >= snapshot.version:
             raise FileExistsError(f"{self.path} has changed since version {snapshot.version} was drafted")
         record = json.dumps({name: value for name, value in vars(snapshot).items() if name != "table"})

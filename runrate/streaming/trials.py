@@ -61,7 +61,8 @@ class TrialActivations(StreamingJob):
         finding = F.struct("trial_at", F.col("activated_at").isNull(), "activated_at")
         earliest = self.findings.read().groupBy(*_KEY).agg(F.min(finding).alias("finding"))
         window_over = self.clock.read().scalar() - F.col("trial_at") > ACTIVATION_WINDOW
-        outcome = F.when(F.col("activated_at").isNotNull(), "converted").when(window_over, "expired").otherwise("pending")
+        converted = F.col("activated_at").isNotNull()
+        outcome = F.when(converted, "converted").when(window_over, "expired").otherwise("pending")
         return earliest.select(*_KEY, "finding.trial_at", "finding.activated_at").withColumn("outcome", outcome)
 
     def _findings(self, rows: DataFrame, trials: DataFrame) -> DataFrame:

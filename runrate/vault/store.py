@@ -65,7 +65,7 @@ class Vault:
         self.mart.create(records.annual_revenue(events).schema)
 
     def attach(self) -> None:
-        """Make the stored tables readable under their ``SQL_NAMES``. Later loads through this object keep them current."""
+        """Make the stored tables readable under their ``SQL_NAMES``. Later deliveries keep those current."""
 
         def attach_one(part: str) -> None:
             hidden = records.EVENT_PROVENANCE if part == "fact" else ()
@@ -160,7 +160,8 @@ class Vault:
         def merged(stored: DataFrame) -> DataFrame:
             return records.latest_events(stored.unionByName(events))
 
-        before, _ = split_by_keys(self.fact.current().read_years(set(map(year_of, months))), events, ["subscription_id"])
+        whole_years = self.fact.current().read_years(set(map(year_of, months)))
+        before, _ = split_by_keys(whole_years, events, ["subscription_id"])
         withdrawn = records.annual_revenue(before).withColumns({name: -F.col(name) for name in records.MART_MEASURES})
         changes = records.annual_revenue(merged(before)).unionByName(withdrawn)
         merge.add_to_totals(self.mart, changes, records.MART_CELL, load, keep=F.col("active_annual_subscriptions") > 0)

@@ -14,7 +14,8 @@ from tests.support.records import feed, state
 
 def states(spark, count, at):
     """A trial and an activation for each of so many subscriptions."""
-    one = feed(spark, state(at=at, status="trialing"), state(at=f"{at} 12:00:00", billing_cycle="annual", annual_price_usd=9.0))
+    activation = state(at=f"{at} 12:00:00", billing_cycle="annual", annual_price_usd=9.0)
+    one = feed(spark, state(at=at, status="trialing"), activation)
     return one.withColumn("subscription_id", F.explode(F.sequence(F.lit(1), F.lit(count)).cast("array<string>")))
 
 
@@ -33,7 +34,13 @@ def take_in(spark, name, folder, rows):
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_vault_load", "stream_live_mrr", "stream_trial_activations", "stream_csv_to_dimension", "sat_status_changes"],
+    [
+        "stream_vault_load",
+        "stream_live_mrr",
+        "stream_trial_activations",
+        "stream_csv_to_dimension",
+        "sat_status_changes",
+    ],
 )
 def test_ten_times_the_stored_state_adds_nothing_to_the_shuffle_of_a_batch(spark, tmp_path, name):
     costs = []

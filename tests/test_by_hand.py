@@ -79,7 +79,10 @@ CASES = {
     "normalized_arr": Case(BOOK, ["pro | 3 | 2 | 495.96 | 400.00 | -0.04"]),
     "arr_trend": Case(
         BOOK,
-        ["2023-11 | Pro | 8.33 | 100.00 | 100.00 | 0.00 | null", "2024-11 | Pro | 38.00 | 360.00 | 360.00 | 100.00 | 2.6"],
+        [
+            "2023-11 | Pro | 8.33 | 100.00 | 100.00 | 0.00 | null",
+            "2024-11 | Pro | 38.00 | 360.00 | 360.00 | 100.00 | 2.6",
+        ],
     ),
     "revenue_cube": Case(
         BOOK,
@@ -98,9 +101,12 @@ CASES = {
         ["2024-11 | True | 0 | 2 | 2 | 30.00 | 1.0", "2024-11 | True | 1 | 2 | 1 | 25.00 | 0.5"],
         "cohort_month = '2024-11' AND is_annual",
     ),
-    "top_customers_by_arr": Case(BOOK, ["US | SMB | 1 | c2 | 1 | 300.00 | 0.75", "US | SMB | 2 | c1 | 1 | 100.00 | 0.25"]),
+    "top_customers_by_arr": Case(
+        BOOK, ["US | SMB | 1 | c2 | 1 | 300.00 | 0.75", "US | SMB | 2 | c1 | 1 | 100.00 | 0.25"]
+    ),
     "discount_against_list": Case(
-        BOOK, ["pro | annual | 100.00 | 3 | 1 | 1 | -160.00 | 100.00", "pro | monthly | 10.00 | 1 | 1 | 0 | 2.00 | 8.00"]
+        BOOK,
+        ["pro | annual | 100.00 | 3 | 1 | 1 | -160.00 | 100.00", "pro | monthly | 10.00 | 1 | 1 | 0 | 2.00 | 8.00"],
     ),
     "billing_gaps_and_overlaps": Case(
         {
@@ -145,7 +151,10 @@ CASES = {
     ),
     "merge_source_conflicts": Case(
         DELIVERIES,
-        ["s1 | 2024-01-15 | activated | 2 | 2 | 2025-01-02 00:00:00 | True", "s3 | 2024-01-15 | activated | 2 | 1 | null | False"],
+        [
+            "s1 | 2024-01-15 | activated | 2 | 2 | 2025-01-02 00:00:00 | True",
+            "s3 | 2024-01-15 | activated | 2 | 1 | null | False",
+        ],
     ),
     "reconcile_arr": Case(FAULTY, ["2024 | pro | 960.00 | 240.00 | 0.00 | 720.00 | False"]),
     "reconcile_event_prices": Case(
@@ -155,7 +164,7 @@ CASES = {
     "reconcile_extract_with_feed": Case(
         {
             BILLING: [subscription(key) for key in ("same", "lost", "owner", "price")],
-            FEED: [state("same"), state("extra"), state("owner", user_id="c2", mrr_amount=1.0), state("price", mrr_amount=9.99)],
+            FEED: [state("same"), state("extra"), state("owner", user_id="c2"), state("price", mrr_amount=9.99)],
         },
         ["extra | feed_only", "lost | extract_only", "owner | customer_differs", "price | mrr_differs"],
         columns="subscription_id finding",
@@ -201,12 +210,18 @@ CASES = {
         "unreadable_cells > 0",
     ),
     "check_lifecycle_dates": Case(
-        {BILLING: [subscription(), subscription("a", cancelled_date="2024-01-14"), subscription("b", status="cancelled")]},
+        {
+            BILLING: [
+                subscription(),
+                subscription("a", cancelled_date="2024-01-14"),
+                subscription("b", status="cancelled"),
+            ]
+        },
         ["active_with_cancel_date | a", "cancelled_before_start | a", "cancelled_without_date | b"],
         columns="problem subscription_id",
     ),
     "check_export_files": Case(
-        {"billing_export_files": file_records([f"{HEADER}\na\nb", f'{HEADER}\na\n"b', f"{HEADER},memo\na", HEADER, HEADER])},
+        {"billing_export_files": file_records([HEADER + rest for rest in ("\na\nb", '\na\n"b', ",memo\na", "", "")])},
         [
             "1 | ok | 2 | 0 |  |  | null",
             "2 | bad_lines | 1 | 1 |  |  | null",
@@ -221,7 +236,8 @@ CASES = {
         columns="load_no load_month row_count subscriptions",
     ),
     "vault_incremental_load": Case(
-        DELIVERIES, ["2024 | pro | DE | 96.00 | 96.00 | 0.00 | 1 | 1", "2024 | pro | US | 96.00 | 240.00 | 144.00 | 1 | 1"]
+        DELIVERIES,
+        ["2024 | pro | DE | 96.00 | 96.00 | 0.00 | 1 | 1", "2024 | pro | US | 96.00 | 240.00 | 144.00 | 1 | 1"],
     ),
     "dim_subscriptions_country": Case(
         FAULTY | {CUSTOMERS: [customer(country_code="DE"), customer()]},
@@ -255,7 +271,14 @@ CASES = {
         ],
     ),
     "stream_feed_quality": Case(
-        {FEED: [state(), state(None, billing_cycle="weekly"), state(billing_cycle="annual"), state(at=None, start_date=None)]},
+        {
+            FEED: [
+                state(),
+                state(None, billing_cycle="weekly"),
+                state(billing_cycle="annual"),
+                state(at=None, start_date=None),
+            ]
+        },
         ["null | webhook | 1 | 0 | 1 | 0 | 0 | 1", "2024-01-15 | webhook | 3 | 1 | 0 | 1 | 1 | 2"],
     ),
 }
@@ -270,7 +293,8 @@ def found_lines(request, spark, tmp_path_factory):
 
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(run, name, write_inputs(tmp_path_factory.mktemp(name), CASES[name].tables)) for name in names}
+    folders = {name: write_inputs(tmp_path_factory.mktemp(name), CASES[name].tables) for name in names}
+    yield {name: pool.submit(run, name, folder) for name, folder in folders.items()}
     pool.shutdown(cancel_futures=True)
 
 

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from runrate.definitions import definition
 from runrate.estimates import annual_price, churn, clusters, plan_mix, queries, sketches
@@ -121,7 +120,8 @@ def test_clusters_that_have_not_settled_are_reported(spark, small_data, caplog):
 
 def test_a_plan_that_loses_a_tenth_each_month_is_projected_to_month_24(spark):
     moves = [("pro", "pro", 9, 100), ("pro", "cancelled", 1, 0), ("cancelled", "cancelled", 0, 5)]
-    projected = plan_mix.project(literal_frame(spark, moves, "state string, next_state string, moves long, subscriptions long"))
+    schema = "state string, next_state string, moves long, subscriptions long"
+    projected = plan_mix.project(literal_frame(spark, moves, schema))
     expected = {(month, "pro"): 100 * 0.9**month for month in range(25)}
     expected |= {(month, "cancelled"): 105 - 100 * 0.9**month for month in range(25)}
     assert {(month, state): count for month, state, count in rows_of(projected)} == pytest.approx(expected)

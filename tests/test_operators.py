@@ -89,7 +89,7 @@ def test_a_split_by_keys_loses_no_match_however_little_may_be_broadcast(spark, l
 
 
 def test_the_copies_of_one_repeated_id_are_made_by_many_tasks(wide):
-    one_task = wide.range(0, 400, numPartitions=1).select(F.lit("same").alias("id"), F.lit(400).cast("bigint").alias("copies"))
+    one_task = wide.range(0, 400, numPartitions=1).selectExpr("'same' AS id", "400L AS copies")
     assert largest_task_share(expand_copies(one_task)) < 0.2
 
 

@@ -55,13 +55,15 @@ def test_each_of_the_sixteen_checks_can_fail(spark):
     # No extract gives a monthly event an ARR, so one is corrupted on purpose.
     fact = star.fct_subscription_events.withColumn("arr_amount", F.when(F.col("subscription_id") == "orphan", 1))
     offenders = assertions.violations(STAR_CHECKS, {**star, model.FCT_EVENTS.name: fact})
-    assert dict(rows_of(assertions.report(STAR_CHECKS, offenders).select("check_no", "failed_rows"))) == dict.fromkeys(range(1, 17), 1)
+    report = assertions.report(STAR_CHECKS, offenders).select("check_no", "failed_rows")
+    assert dict(rows_of(report)) == dict.fromkeys(range(1, 17), 1)
 
 
 def test_drift_in_the_files_is_seen_although_the_tables_record_is_unchanged(spark, warehouse):
     def differences():
         findings = model_audits.schema_findings(warehouse, [model.DIM_CUSTOMERS])
-        return lines_of(findings.where("NOT passed AND column_name IN ('industry', 'memo')"), "column_name", "difference")
+        failed = findings.where("NOT passed AND column_name IN ('industry', 'memo')")
+        return lines_of(failed, "column_name", "difference")
 
     (folder,) = warehouse.declared(model.DIM_CUSTOMERS).replace(stage_customers(customers(spark, customer()))).paths()
     spark.sql("SELECT 'x' AS memo").write.mode("append").parquet(folder)

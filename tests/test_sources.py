@@ -52,7 +52,8 @@ def test_a_standard_reader_accepts_an_export(warehouse, difficult_customers):
 
 def test_exporting_again_leaves_only_the_new_rows_at_the_same_path(spark, tmp_path):
     for name, count in (("First", 3), ("Second", 1)):
-        inputs = write_inputs(tmp_path / name, {"raw_customers": [customer(customer_name=name, industry="")] * count}, count)
+        records = [customer(customer_name=name, industry="")] * count
+        inputs = write_inputs(tmp_path / name, {"raw_customers": records}, files=count)
         exported = export_customers_csv(spark, inputs, export_root=str(tmp_path / "out"))
     files = (path.read_text().splitlines() for path in (tmp_path / "out" / "customers").rglob("*.csv"))
     assert [record["customer_name"] for lines in files for record in csv.DictReader(lines)] == ["Second"]

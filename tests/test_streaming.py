@@ -58,7 +58,8 @@ def test_a_batch_that_is_delivered_again_counts_once(spark, warehouse, awkward_d
 def test_an_input_that_grows_from_one_file_to_four_counts_every_row_once(spark, warehouse, tmp_path):
     for files in range(1, 5):
         write_file(Path(input_path(tmp_path, "billing_feed")), "billing_feed", [state(), state()])
-        assert lines_of(queries.stream_feed_quality(spark, tmp_path, warehouse.location), "row_count") == [str(2 * files)]
+        counts = queries.stream_feed_quality(spark, tmp_path, warehouse.location)
+        assert lines_of(counts, "row_count") == [str(2 * files)]
 
 
 def test_the_streamed_satellite_keeps_two_states_with_one_key_from_different_batches(deliver, warehouse):

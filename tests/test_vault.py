@@ -121,7 +121,10 @@ def test_the_mart_counts_annual_events_known_not_to_be_churn(spark, vault):
 
 
 def test_an_old_delivery_that_comes_again_is_skipped(spark, vault):
-    deliveries = {"A": feed(spark, annual("a"), state(status=None)), "B": feed(spark, annual("a", annual_price_usd=200.0))}
+    deliveries = {
+        "A": feed(spark, annual("a"), state(status=None)),
+        "B": feed(spark, annual("a", annual_price_usd=200.0)),
+    }
     for name in "ABA":
         vault_load.load_delivery(vault, deliveries[name], name)
     assert lines_of(vault.mart.read(), "arr") == ["200.00"]
