@@ -1,9 +1,11 @@
 """An exact Jaccard self-join on word shingles, by prefix trees, and the groups that its links form.
 
 1. Shingles are counted over the corpus and ordered rarest first. One that occurs once matches nothing,
-   and a document with too many of those is settled at once. Equal sets go on as one.
-2. Two similar sets have a shingle in common among the first few of each (Chaudhuri, Ganti and Kaushik,
-   ICDE 2006). Each such shingle names one of its sets as leader, and the sets gather under their leaders.
+   and a document with too many of those is settled at once. Sets of one size that differ only in such
+   shingles, as copies and filled-in templates do, look alike to all others and go on as one.
+2. Two similar sets have a shingle in common among the first few of the larger and the still fewer of the
+   smaller (Xiao et al., WWW 2008). Each such shingle names one of its sets as leader, and the sets gather
+   under their leaders.
 3. Each gathering is stored in a prefix tree and searched with its own sets (``prefix_tree``). A large one
    is cut into parts, and every two parts meet in a task of their own.
 4. A task reports only how many links each set has and which sets hang together, never the pairs.
@@ -30,7 +32,10 @@ from runrate.operators.frames import with_values
 from runrate.operators.joins import lookup
 from runrate.sources.scratch import materialize, materialized
 
-_PROFILES = "doc_id long, text_hash long, n_shingles long, set_id binary, tokens binary, prefix array<long>"
+_PROFILES = (
+    "doc_id long, text_hash long, n_shingles long, set_id binary, clique binary, "
+    "tokens binary, prefix array<long>, short_prefix long"
+)
 _LINKS = "set_id binary, root binary, n_links long"
 _HASH_BITS = 57
 
@@ -64,23 +69,12 @@ def similarity_groups(
         materialized(_links(sets, exact, tree_tokens)) as links,
     ):
         components = connected_components(links.select("set_id", "root").toDF("a", "b")).toDF("set_id", "component")
-        linked = materialize(
-            sets.join(components, "set_id", "left")
-            .join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
-            .select(
-                "set_id",
-                "first_id",
-                F.coalesce("component", "set_id").alias("component"),
-                (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            )
-        )
-        first_ids = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        per_set = lookup(linked, first_ids, ["component"], "inner").select("set_id", "component_id", "n_links")
-        members = profiles.drop("tokens", "prefix")
+        outward = materialize(components.join(links.groupBy("set_id").agg(F.sum("n_links").alias("outward")), "set_id"))
+        members = profiles.select("doc_id", "text_hash", "n_shingles", "clique")
         unlinked = {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
-        alone = members.where(F.col("set_id").isNull()).withColumns(unlinked)
-        together = lookup(with_values(members, "set_id"), per_set, ["set_id"], "inner")
-        return materialize(together.unionByName(alone).drop("set_id"))
+        alone = members.where(F.col("clique").isNull()).withColumns(unlinked)
+        together = lookup(with_values(members, "clique"), _cliques(profiles, outward), ["clique"], "inner")
+        return materialize(together.unionByName(alone).drop("clique"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -111,41 +105,64 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.nda
 
 
 def _profiles(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
-    """Each document's set size and, if it can link at all, its shared shingles as tokens in the global order."""
+    """Each document's set size and, if it can link at all, its shared shingles as tokens in the global order.
+
+    Documents with the same size and tokens have one ``set_id``, and one ``clique`` if they also link.
+    """
     blocks = Blocks.of(docs, block_bytes, F.xxhash64("text").alias("text_hash"))
     census, as_table = Census(blocks), table_maker(_PROFILES)
 
     def profile_block(_: int, rows: pa.Table, replies: pa.Table) -> pa.Table:
         hashes, offsets = shingle_sets(rows["text"], width)
         counts, sizes = census.counts(replies, hashes), np.diff(offsets)
-        least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
-        prefix_lengths = np.diff(offsets_of(counts > 1)[offsets]) - least_overlap + 1
-        found = {name: [None] * len(rows) for name in ("set_id", "tokens", "prefix")}
-        for row in np.flatnonzero((prefix_lengths > 0) & (sizes > 0)):
+        part, whole = threshold.numerator, threshold.denominator
+        n_shared = np.diff(offsets_of(counts > 1)[offsets])
+        # A prefix leaves out one token less than the overlap needed: with any set, or with one at least as large.
+        prefix, short_prefix = n_shared + 1 + -sizes * part // whole, n_shared + 1 + -sizes * 2 * part // (part + whole)
+        found = {name: [None] * len(rows) for name in ("set_id", "clique", "tokens", "prefix")}
+        for row in np.flatnonzero((prefix > 0) & (sizes > 0)):
             own = slice(offsets[row], offsets[row + 1])
             shared = counts[own] > 1
             # The class of a shingle's frequency leads its token, so numeric order is rarest first.
             commonness = np.minimum(2 * np.log2(counts[own][shared] - 0.5), 62).astype(np.uint64)
             tokens = np.sort(commonness << _HASH_BITS | hashes[own][shared] >> 64 - _HASH_BITS).astype(np.int64)
-            found["set_id"][row] = xxhash.xxh3_128_digest(hashes[own])
-            found["tokens"][row], found["prefix"][row] = tokens.tobytes(), tokens[: prefix_lengths[row]]
-        return as_table({"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "n_shingles": sizes, **found})
+            set_id = found["set_id"][row] = xxhash.xxh3_128_digest(np.append(tokens, sizes[row]))
+            found["clique"][row] = set_id if short_prefix[row] > 0 else xxhash.xxh3_128_digest(hashes[own])
+            found["tokens"][row], found["prefix"][row] = tokens.tobytes(), tokens[: prefix[row]]
+        known = {"doc_id": rows["doc_id"], "text_hash": rows["text_hash"]}
+        return as_table({**known, "n_shingles": sizes, **found, "short_prefix": short_prefix})
 
     replies = census.take(blocks, lambda rows: shingle_sets(rows["text"], width)[0])
     return per_receiver_with(blocks.rows, replies, profile_block, _PROFILES)
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "tokens", "prefix")]
-    counted = [F.count("*").alias("copies"), F.min("doc_id").alias("first_id")]
-    return with_values(profiles, "set_id").groupBy("set_id").agg(*alike, *counted)
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "tokens", "prefix", "short_prefix")]
+    return with_values(profiles, "set_id").groupBy("set_id").agg(*alike, F.count("*").alias("copies"))
+
+
+def _cliques(profiles: DataFrame, outward: DataFrame) -> DataFrame:
+    """Each clique's ``component_id`` and ``n_links``, given the component and the ``outward`` links of linked sets."""
+    sized = F.count("*").alias("members"), F.min("doc_id").alias("first_id")
+    cliques = with_values(profiles, "clique").groupBy("clique", "set_id").agg(*sized)
+    linked = materialize(
+        lookup(cliques, outward, ["set_id"], probe=with_values(profiles, "set_id")).select(
+            "clique",
+            "first_id",
+            F.coalesce("component", "clique").alias("component"),
+            (F.coalesce("outward", F.lit(0)) + F.col("members") - 1).alias("n_links"),
+        )
+    )
+    first_ids = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return lookup(linked, first_ids, ["component"], "inner").select("clique", "component_id", "n_links")
 
 
 def _leaders(sets: DataFrame) -> DataFrame:
-    """For each set that shares a prefix token with another, the sorted ``leaders`` of such tokens."""
-    holdings = sets.select("set_id", "n_shingles", F.explode("prefix").alias("token"))
-    per_token = holdings.groupBy("token").agg(F.min(F.xxhash64("set_id")).alias("leader"), F.count("*").alias("sets"))
-    led = lookup(holdings, per_token.where(F.col("sets") > 1), ["token"], "inner")
+    """For each set, the sorted ``leaders`` of its prefix tokens that can link it with another."""
+    holdings = sets.select("set_id", "n_shingles", "short_prefix", F.posexplode("prefix").alias("place", "token"))
+    can_link = (F.count("*") > 1) & F.bool_or(F.col("place") < F.col("short_prefix"))
+    per_token = holdings.groupBy("token").agg(F.when(can_link, F.min(F.xxhash64("set_id"))).alias("leader"))
+    led = lookup(holdings, with_values(per_token, "leader"), ["token"], "inner")
     return led.groupBy("set_id", "n_shingles").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
 
 

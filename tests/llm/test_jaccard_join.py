@@ -14,10 +14,15 @@ from runrate.llm.prefix_tree import Membership, PrefixTree
 from tests.llm.brute_force import jaccard_groups
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support.compare import in_order, lines_of, rows_of
+from tests.support.plans import shuffled_rows
 
 SETS = st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=12)
 
 
+def filled_in(template, number, blanks):
+    return " ".join([template, *(f"field{number}.{blank}" for blank in range(blanks))])
+
+
 def search(stored, probes, threshold):
     arrays = [[np.array(sorted(tokens), np.int64) for tokens in sets] for sets in (stored, probes)]
     sizes = [np.array([len(tokens) for tokens in sets]) for sets in (stored, probes)]
@@ -45,16 +50,28 @@ def test_a_hopeless_subtree_is_left_after_one_step_on_its_common_prefix():
 def test_groups_and_link_counts_are_exact_however_gatherings_are_cut(strained, width, threshold, tree_tokens):
     rng = Random(width)
     popular, long_text, chain = prose(rng, 120), prose(rng, 15_000), [prose(rng, 150)]
+    template = prose(rng, 100)
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 2))
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a B", *chain, long_text, edited(rng, long_text, 100), popular.upper()]
     texts += [edited(rng, popular, rng.randrange(4)) for _ in range(90)] + [prose(rng, 30) for _ in range(20)]
+    texts += [filled_in(popular, number, rng.randrange(1, 30)) for number in range(30)]
+    texts += [filled_in(template, number, blanks) for number, blanks in enumerate([2, 9, 18, 50] * 3, start=30)]
     rows = list(zip(rng.sample(range(-50, 500), len(texts)), texts, strict=True))
     rows += [rows[-1], (None, popular), (None, "only this")]
     groups = similarity_groups(documents(strained, rows), width, float(threshold), tree_tokens=tree_tokens)
     assert rows_of(groups.drop("text_hash")) == in_order(jaccard_groups(rows, width, threshold))
 
 
+def test_thousands_of_filled_in_templates_link_without_being_compared(spark):
+    template = prose(Random(0), 100)
+    docs = documents(spark, [filled_in(template, number, 1) for number in range(3000)])
+    before = shuffled_rows(spark)
+    groups = similarity_groups(docs, tree_tokens=3000)
+    assert shuffled_rows(spark) - before < 10 * 3000
+    assert rows_of(groups.groupBy("component_id", "n_links").count()) == [(0, 2999, 3000)]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = [" ".join(letters) for letters in ("abcdefghij", "abcdefghi", "klmnopqrs", "klmnopqr")]
     assert lines_of(similarity_groups(documents(spark, texts), 1, 0.9), "component_id") == ["0", "0", "2", "3"]
