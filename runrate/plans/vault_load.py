@@ -92,7 +92,7 @@ def run_step(vault: Vault, step: str) -> None:
     actions = {
         "stage": lambda: vault.load_stage(vault.raw.read(), load),
         "hub": lambda: vault.load_hub(vault.stage.read(), load),
-        "satellite": lambda: vault.load_satellite(vault.stage.read(), load),
+        "satellite": lambda: vault.load_satellite(vault.stage.read(), load, in_months=True),
         "fact": lambda: vault.load_fact(vault.stage.read(), load),
         "mart": lambda: vault.load_mart(load),
     }

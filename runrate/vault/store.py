@@ -92,10 +92,11 @@ class Vault:
         """Register the combinations of subscription, customer and plan that are new."""
         merge.insert_new_keys(self.link, records.link_rows(staged), list(records.LINK_KEYS), load)
 
-    def load_satellite(self, staged: DataFrame, load: Load | None = None) -> None:
+    def load_satellite(self, staged: DataFrame, load: Load | None = None, *, in_months: bool = False) -> None:
         """Append the rows whose subscription and load time are new, changed or not.
 
         Payload columns that the stored satellite lacks are added first; its old rows read as null there.
+        A first delivery whose files already lie ``in_months``, as those staged from the raw table do, is not shuffled.
         """
         rows = records.satellite_rows(staged)
         self.satellite.create(rows.schema).add_columns(rows.schema)
@@ -103,8 +104,8 @@ class Vault:
             merge.insert_new_keys(self.satellite, rows, records.SATELLITE_KEY, load)
         else:
             # The two hashes outweigh the rest of a row, so the first and largest load adds them after its shuffle.
-            in_months = self.satellite.partitioning.arrange(staged)
-            self.satellite.append(records.satellite_rows(in_months), load, arranged=True)
+            arranged = staged if in_months else self.satellite.partitioning.arrange(staged)
+            self.satellite.append(records.satellite_rows(arranged), load, arranged=True)
 
     def load_changes(self, staged: DataFrame, load: Load | None = None) -> None:
         """Bring the compact satellite up to date, after ``load_satellite`` has taken the same delivery.
