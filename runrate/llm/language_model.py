@@ -30,9 +30,10 @@ from runrate.llm.exchange import (
 from runrate.llm.frames import table_maker
 from runrate.llm.texts import Texts
 
-# For a pair: its count and its mean number of tables. For a word: its count, the mean number of
-# tables in its own restaurant, and its mean predictive probability in the parent restaurant.
-_VALUES = np.dtype([("count", "u8"), ("tables", "f4"), ("parent", "f4")])
+# For a pair: its count, and how many of those customers joined a table instead of opening one, summed over the
+# samples. That is mostly zero, so it packs far better than a mean number of tables. For a word: the same for its
+# whole restaurant, and its mean predictive probability in the parent restaurant.
+_VALUES = np.dtype([("count", "u8"), ("joiners", "u8"), ("parent", "f4")])
 _KEY = np.dtype([("key", "u8")])
 ENTRY = np.dtype(_KEY.descr + _VALUES.descr)
 
@@ -85,6 +86,7 @@ class PitmanYorModel:
     unknown_probability: float
     discount: float
     strength: float
+    samples: int
 
     def score(self, docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """One row per document with ``score``, the log10 probability of its whole text, and its ``perplexity``.
@@ -95,7 +97,8 @@ class PitmanYorModel:
         """
         blocks, as_table = Blocks.of(docs, block_bytes), table_maker(_SCORES)
         shards, train_tokens, discount, strength = self.shards, self.train_tokens, self.discount, self.strength
-        unknown, add_one_total = self.unknown_probability, self.train_tokens + self.vocabulary_size + 1
+        samples, unknown = self.samples, self.unknown_probability
+        add_one_total = self.train_tokens + self.vocabulary_size + 1
         # A small model is copied, so that no shard has to answer for more than its share of a large corpus.
         copies = max(blocks.count // shards, 1)
 
@@ -123,7 +126,8 @@ class PitmanYorModel:
             tokens = Tokens.of(rows["text"])
             _, word, pair = wanted_by(tokens)
             values, _ = receive(answers, _VALUES)
-            count, tables, parent = (values[name].astype(np.float64) for name in _VALUES.names)
+            count, parent = values["count"].astype(np.float64), values["parent"].astype(np.float64)
+            tables = count - values["joiners"] / samples
             context, is_known = np.roll(word, 1), count[word] > 0
             from_parent = (strength + discount * tables[context]) * np.where(is_known, parent[word], unknown)
             probability = (count[pair] - discount * tables[pair] + from_parent) / (strength + count[context])

@@ -123,7 +123,7 @@ def fit_pitman_yor(
             per_receiver_with(words, seatings, partial(sampler.word_entries, parents, unknown), PACKETS),
         ]
         stored_entries = materialize(union_all(entries))
-    return PitmanYorModel(stored_entries, parts, tokens, vocabulary_size, unknown, discount, strength)
+    return PitmanYorModel(stored_entries, parts, tokens, vocabulary_size, unknown, discount, strength, samples)
 
 
 def _totals(rows: DataFrame, *columns: str) -> list:
@@ -218,7 +218,7 @@ class _Sampler:
         for row in _single_rows(batches):
             dishes, _ = unpack(row["lone"], _DISH)
             keys = pair_keys(dishes["key"], dishes["word"], tokens)
-            yield from self._entries(key=keys, count=1, tables=1).to_batches()
+            yield from self._entries(key=keys, count=1).to_batches()
 
     def repeated_entries(
         self, tokens: int, parents: Sequence[_Parent], kept: range, cell: int, own: pa.Table, draws: pa.Table
@@ -227,7 +227,8 @@ class _Sampler:
         dishes, _ = unpack(own["repeated"], _DISH)
         seatings = [self._tables(s, parents[s], cell, dishes, draws.filter(pc.equal(draws["sweep"], s))) for s in kept]
         keys = pair_keys(dishes["key"], dishes["word"], tokens)
-        return self._entries(key=keys, count=dishes["count"], tables=np.mean(seatings, axis=0))
+        joiners = len(kept) * dishes["count"] - np.sum(seatings, axis=0, dtype=np.uint64)
+        return self._entries(key=keys, count=dishes["count"], joiners=joiners)
 
     def word_entries(
         self, parents: Sequence[_Parent], unknown: float, _: int, own: pa.Table, kept: pa.Table
@@ -238,8 +239,8 @@ class _Sampler:
         samples = unpack(kept["sample"], _SAMPLE)[0].reshape(len(kept), -1)
         totals = np.array([[self._strength + parents[sweep + 1].customers] for sweep in kept["sweep"].to_pylist()])
         seated = (samples["serving_tables"] - self._discount * samples["parent_tables"]) / totals
-        tables, probability = samples["own_tables"].mean(axis=0), seated.mean(axis=0) + unknown
-        return self._entries(key=word_keys(words["key"]), count=words["count"], tables=tables, parent=probability)
+        joiners, probability = (words["count"] - samples["own_tables"]).sum(axis=0), seated.mean(axis=0) + unknown
+        return self._entries(key=word_keys(words["key"]), count=words["count"], joiners=joiners, parent=probability)
 
     def _tables(self, sweep: int, parent: _Parent, cell: int, dishes: np.ndarray, replies: pa.Table) -> np.ndarray:
         draws, _ = receive(replies, _DRAW)
