@@ -84,9 +84,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """
     groups = similarity_groups(docs, shingle_words, threshold)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    kept = rows.join(firsts.select(F.struct("doc_id", "text_hash").alias("identity")), "identity", "left_semi")
+    # One plain key, so that the join and the removal of repeated rows share a shuffle, and a null id still matches.
+    doc_id = F.col("doc_id").cast("long")
+    rows = docs.select(F.concat_ws(" ", doc_id, F.xxhash64("text")).alias("identity"), F.struct("*").alias("row"))
+    kept = rows.join(firsts.select(F.concat_ws(" ", doc_id, "text_hash").alias("identity")), "identity", "left_semi")
     return kept.dropDuplicates(["identity"]).select("row.*")
 
 

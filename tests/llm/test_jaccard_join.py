@@ -14,7 +14,7 @@ from runrate.llm.prefix_tree import Membership, PrefixTree
 from tests.llm.brute_force import jaccard_groups
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support.compare import in_order, lines_of, rows_of
-from tests.support.plans import shuffled_rows
+from tests.support.plans import plan_of, shuffled_rows
 
 SETS = st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=12)
 
@@ -77,11 +77,12 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert lines_of(similarity_groups(documents(spark, texts), 1, 0.9), "component_id") == ["0", "0", "2", "3"]
 
 
-def test_one_document_of_each_group_stays_with_all_its_columns(spark):
+def test_one_document_of_each_group_stays_with_all_its_columns(strained):
     rng = Random(0)
     text = prose(rng, 200)
     rows = [(5, text), (3, edited(rng, text, 1)), (None, text), *[(8, "alone")] * 2, (1, None), (2, None), (9, "")]
-    docs = with_clashing_columns(documents(spark, rows))
+    docs = with_clashing_columns(documents(strained, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert lines_of(kept, "doc_id") == ["1", "2", "3", "8", "9"]
+    assert plan_of(kept).count(") Exchange") == 2
