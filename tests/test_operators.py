@@ -165,7 +165,7 @@ def test_components_follow_chains_far_longer_than_one_batch(spark):
 class TestMerges:
     @pytest.fixture
     def table(self, spark, warehouse):
-        table = warehouse.keyed_table("core", "pairs", "key")
+        table = warehouse.table("core", "pairs")
         table.replace(pairs(spark, ("a", 5), ("b", 5), (None, 5)))
         return table
 
