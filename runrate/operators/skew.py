@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from runrate.operators.frames import greatest_per_key
 from runrate.operators.sizes import is_small
 
-# A key is hot if it has more rows than this setting and more than one part in MAX_HOT_KEYS of all rows.
+# A key is hot if it has more rows than this setting. Should more than MAX_HOT_KEYS be, the largest are split.
 HOT_KEY_SETTING = "spark.runrate.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 8192
 
-_PROBE_BUCKETS = 4 * MAX_HOT_KEYS
+# So many rows of a key that is just hot are expected in the sample.
+_SAMPLED_ROWS = 200
+_MOST_PIECES = 2 * MAX_HOT_KEYS
 
 
 @dataclass(frozen=True)
@@ -29,24 +31,19 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The hot keys, null included, or ``None`` if there are none.
 
-    One scan of the key columns counts rows per hash bucket, which shuffles next to nothing. Only if
-    a bucket is overfull does a second scan count its keys. Both results have a fixed size limit.
+    One scan of the key columns counts a thin sample of them, which shuffles next to nothing. It finds a hot key
+    however small its share of the table is. The sample decides only how work is spread, never a result.
     """
     if is_small(rows):
         return None
     fingerprint = F.xxhash64(*keys)
-    bucket = F.pmod(fingerprint, F.lit(_PROBE_BUCKETS))
-    bucket_rows = dict(rows.groupBy(bucket).count().collect())
-    floor = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    limit = max(floor, math.ceil(sum(bucket_rows.values()) / MAX_HOT_KEYS))
-    overfull = [number for number, count in bucket_rows.items() if count > limit]
-    if not overfull:
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    sampled_limit = min(limit, _SAMPLED_ROWS)
+    counts = rows.select(fingerprint.alias("key")).sample(sampled_limit / limit, seed=0).groupBy("key").count()
+    hot = dict(counts.where(F.col("count") > sampled_limit).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    if not hot:
         return None
-    suspects = rows.where(bucket.isin(overfull)).groupBy(fingerprint).count()
-    hot_rows = dict(suspects.where(F.col("count") > limit).collect())
-    if not hot_rows:
-        return None
-    return HotKeys(fingerprint.isin(list(hot_rows)), math.ceil(2 * sum(hot_rows.values()) / limit))
+    return HotKeys(fingerprint.isin(list(hot)), min(math.ceil(2 * sum(hot.values()) / sampled_limit), _MOST_PIECES))
 
 
 def thin_hot_keys(rows: DataFrame, key: str, period: str, order: Sequence[str]) -> DataFrame:

@@ -8,14 +8,17 @@ from runrate.sources.warehouse import Table, Warehouse
 def attach_table(table: Table, layer: str, name: str, hidden: Collection[str] = ()) -> None:
     """Point the view ``layer.name`` at the table's current files. Call it again after the table has changed."""
     stored = table.current()
-    in_files = stored.columns_in_files()
+    # Columns are only ever added. If the oldest files have them all, no query need look at every file's footer.
+    oldest = table.spark.read.parquet(stored.paths()[0]).columns if stored.folders else []
+    has_grown = len(oldest) < len(stored.columns)
+    in_files = stored.columns_in_files() if has_grown else oldest
     columns = ", ".join(
         f"`{column}`" if column in in_files else f"CAST(NULL AS {kind}) AS `{column}`"
         for column, kind in stored.columns.items()
         if column not in hidden
     )
     folders = f"{table.path}/{{{','.join(stored.folders)}}}"
-    source = f"FROM parquet.`{folders}` WITH (mergeSchema = true)" if stored.folders else "WHERE false"
+    source = f"FROM parquet.`{folders}` WITH (mergeSchema = {has_grown})" if stored.folders else "WHERE false"
     table.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
     table.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT {columns} {source}")
 

@@ -8,15 +8,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from runrate.sources.inputs import INPUT_SCHEMAS, input_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement in DuckDB, with the input tables of a folder as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(input_path(data_dir, name))
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 
 
