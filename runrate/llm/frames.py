@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BINS_PER_LOG_UNIT = 100
 
 
 def table_maker(schema: StructType | str) -> Callable[[Mapping[str, object]], pa.Table]:
@@ -49,12 +50,17 @@ def uniform(seed: int, *columns: Column | str) -> Column:
 
 
 def lowest(rows: DataFrame, priority: Column, limit: int) -> DataFrame:
-    """At most ``limit`` rows, those of the lowest priority; of rows with equal priority, one.
+    """Nearly ``limit`` rows and never more: those of the lowest positive priority, and of equal ones only one.
 
-    The cut-off is found from the priorities alone, so only the chosen rows are ever shuffled.
+    The cut-off comes from a histogram of the priorities' logarithms, so only the chosen rows are ever
+    shuffled, and no task has to merge a list from every partition.
     """
-    priorities = rows.select(priority.alias("priority")).orderBy("priority").limit(limit)
-    cutoff = priorities.agg(F.max("priority")).first()[0]
+    priorities = rows.select(priority.alias("priority")).distinct()
+    bins = priorities.groupBy(F.floor(F.log("priority") * _BINS_PER_LOG_UNIT)).agg(F.count("*"), F.max("priority"))
+    cutoff, taken = 0.0, 0
+    for _, count, highest in sorted(bins.collect()):
+        taken += count
+        cutoff = highest if taken <= limit else cutoff
     chosen = rows.where(priority <= F.lit(cutoff)).select(priority.alias("priority"), F.struct("*").alias("row"))
     return chosen.groupBy("priority").agg(F.max("row").alias("row")).select("row.*", "priority")
 

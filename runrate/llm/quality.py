@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.llm.frames import lowest, table_maker, with_fields
+from runrate.llm.frames import lowest, table_maker, uniform, with_fields
 from runrate.llm.isolation_forest import IsolationForest
 from runrate.llm.rule_statistics import COUNTS, COUNTS_SCHEMA, count_texts, fails_fixed_rules, rule_statistics
 from runrate.llm.texts import with_text_measures
@@ -85,7 +85,7 @@ def fit_quality_model(
     """
     share_library(statistics.sparkSession)
     passing = statistics.where(~fails_fixed_rules()).select("doc_id", *COUNTS)
-    drawn = lowest(passing, F.xxhash64(F.lit(seed), "*"), trees * points_per_tree).toArrow().sort_by("priority")
+    drawn = lowest(passing, uniform(seed, "doc_id", *COUNTS), trees * points_per_tree).toArrow().sort_by("priority")
     counts = {name: drawn[name].to_numpy() for name in COUNTS}
     forests = {name: IsolationForest.grow(_ratios(counts, name), trees, points_per_tree, seed) for name in ASPECTS}
     verdicts = with_values(labels, "doc_id", "quality").groupBy("doc_id").agg((F.min("quality") == 0).alias("is_bad"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from runrate.llm.arrays import flatten, offsets_of, owners_of, values_at
 from runrate.llm.features import SparseRows
-from runrate.llm.frames import lowest
+from runrate.llm.frames import lowest, uniform
 from runrate.llm.texts import Texts, with_text_measures
 from runrate.operators.frames import with_values
 from runrate.operators.joins import with_keys_of
@@ -76,9 +76,9 @@ def fit_toxicity_model(
     if not 0 <= prior <= 1:
         raise ValueError("the prior must lie between 0 and 1")
     texts = docs.select("doc_id", "text")
-    by_id, by_text = F.xxhash64(F.lit(seed), "doc_id"), F.xxhash64(F.lit(seed), "text")
-    present = with_keys_of(with_values(confirmed.select("doc_id"), "doc_id"), texts, ["doc_id"]).distinct()
-    drawn_ids = materialize(present.orderBy(by_id).limit(max_confirmed))
+    by_id, by_text = uniform(seed, "doc_id"), uniform(seed, "text")
+    present = with_keys_of(with_values(confirmed.select("doc_id"), "doc_id"), texts, ["doc_id"])
+    drawn_ids = materialize(lowest(present, by_id, max_confirmed))
     toxic = lowest(with_keys_of(texts, drawn_ids, ["doc_id"]), by_text, max_confirmed).withColumn("toxic", F.lit(True))
     unlabelled = lowest(texts, by_text, max_unlabelled).withColumn("toxic", F.lit(False))
 
