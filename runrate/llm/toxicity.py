@@ -29,6 +29,8 @@ _MOST_FEATURES = 50_000
 # and if the texts that have it seem to be toxic at least this often.
 _LEAST_SIGNIFICANCE, _LEAST_PRECISION = 3.25, 0.5
 _FIRST_MARGIN = 2.25
+# What a unit of weight costs, in confirmed texts missed. It removes words that only happen to stand beside insults.
+_LASSO_PENALTY = 0.005
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ def fit_toxicity_model(
 
 
 def minimise_risk(
-    rows: SparseRows, is_positive: np.ndarray, features: int, prior: float, steps: int = 200, rate: float = 0.02
+    rows: SparseRows, is_positive: np.ndarray, features: int, prior: float, steps: int = 300, rate: float = 0.06
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk under the sigmoid loss, by Adam.
 
@@ -120,7 +122,7 @@ def minimise_risk(
         chances = _sigmoid(rows.times(parameters[:-1]) + parameters[-1])
         risk_on_negatives = as_negative @ chances
         slopes = chances * (1 - chances) * (as_negative - as_positive if risk_on_negatives >= 0 else -as_negative)
-        gradient = np.append(rows.transposed_times(slopes, features), slopes.sum())
+        gradient = np.append(rows.transposed_times(slopes, features) + _LASSO_PENALTY * as_positive.max(), slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.001 * (np.square(gradient) - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-12)

@@ -40,6 +40,18 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     assert scored.where("score BETWEEN 0 AND 1").count() == 2 + len(ODD_TEXTS)
 
 
+def test_harmless_words_of_a_much_copied_toxic_text_do_not_become_insults(spark):
+    rng = Random(3)
+    copies = [f"quarterly marmalade blarf {prose(rng, 5)}" for _ in range(40)]
+    confirmed = [(number,) for number in (*range(0, 500, 5), *range(500, 540))]
+    docs = documents(spark, [*texts_of(0, 500), *copies])
+    model = fit_toxicity_model(docs, literal_frame(spark, confirmed, "doc_id long"), prior=140 / 540)
+    assert lines_of(model.score(documents(spark, ["quarterly marmalade", "blarf"])), "text", "predicted") == [
+        "blarf | 1",
+        "quarterly marmalade | 0",
+    ]
+
+
 def test_the_estimated_risk_on_harmless_texts_is_kept_from_running_below_zero():
     # Each positive has a feature of its own, so an unchecked learner would push that risk down to minus the prior.
     is_positive = np.arange(200) < 50
