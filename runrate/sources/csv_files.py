@@ -25,9 +25,11 @@ _DIALECT = {
 CSV_WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
 # Cells may hold line breaks, so each file is read by one task. A header that disagrees with the schema is an error.
 CSV_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
+# A cell is wholly quoted, with inner quotes doubled, or holds no quote. The possessive repeats keep
+# matching linear in time and constant in stack depth, however long a cell is.
+CELL = r'(?:(?:"[^"]*+")++|[^",]*+)'
 
 _RAW_RECORD = "_raw_record"
-_CELL = r'(?:(?:"[^"]*+")++|[^",]*+)'
 
 
 class UnusableExtractError(RefusedError):
@@ -78,7 +80,7 @@ def _complaint(records: DataFrame, lines: DataFrame, splittable: bool) -> str |
     sound. A quote left open in the last cell shows in no count of cells, but in that of the quotes.
     """
     raw, first_cell = F.col(_RAW_RECORD), records[0]
-    is_short = raw.rlike(rf"\A{_CELL}(?:,{_CELL}){{0,{len(records.columns) - 2}}}+[\r\n]*\z")
+    is_short = raw.rlike(rf"\A{CELL}(?:,{CELL}){{0,{len(records.columns) - 2}}}+[\r\n]*\z")
     malformed = F.min(F.when(~is_short, F.struct(F.left(raw, F.lit(200)).alias("text"), first_cell)))["text"]
     of_records = records.agg(
         F.when(F.count("*") == 0, "has no data rows").otherwise(F.concat(F.lit("has the malformed record "), malformed))

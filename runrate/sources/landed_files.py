@@ -8,12 +8,10 @@ and ``csv_text``. No cell spans lines. Nothing here shuffles, and all of it work
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runrate.sources.csv_files import CELL
 from runrate.sources.inputs import BILLING_COLUMNS
 
-# A cell is wholly quoted, with inner quotes doubled, or holds no quote. The possessive repeats keep
-# matching linear in time and constant in stack depth, however long a cell is.
-_CELL = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_WELL_FORMED_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_WELL_FORMED_LINE = rf"\A{CELL}(?:,{CELL})*+\z"
 _QUOTED_RUN = r'"[^"]*+"'
 _START_OF_A_RECORD = r"\n(?!\r?\n|\z)"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -86,7 +84,7 @@ def _is_well_formed(line: Column) -> Column:
 
 
 def _cells(line: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"))
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CELL}),"))
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
 
 
