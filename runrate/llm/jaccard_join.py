@@ -116,10 +116,10 @@ def _profiles(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int
     def profile_block(_: int, rows: pa.Table, replies: pa.Table) -> pa.Table:
         hashes, offsets = shingle_sets(rows["text"], width)
         counts, sizes = census.counts(replies, hashes), np.diff(offsets)
-        part, whole = threshold.numerator, threshold.denominator
         n_shared = np.diff(offsets_of(counts > 1)[offsets])
         # A prefix leaves out one token less than the overlap needed: with any set, or with one at least as large.
-        prefix, short_prefix = n_shared + 1 + -sizes * part // whole, n_shared + 1 + -sizes * 2 * part // (part + whole)
+        prefix = n_shared + 1 - _rounded_up(sizes, threshold)
+        short_prefix = n_shared + 1 - _rounded_up(sizes, 2 * threshold / (1 + threshold))
         found = {name: [None] * len(rows) for name in ("set_id", "clique", "tokens", "prefix")}
         for row in np.flatnonzero((prefix > 0) & (sizes > 0)):
             own = slice(offsets[row], offsets[row + 1])
@@ -137,6 +137,10 @@ def _profiles(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int
     return per_receiver_with(blocks.rows, replies, profile_block, _PROFILES)
 
 
+def _rounded_up(sizes: np.ndarray, share: Fraction) -> np.ndarray:
+    return (sizes * share.numerator + share.denominator - 1) // share.denominator
+
+
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
     alike = [F.first(name).alias(name) for name in ("n_shingles", "tokens", "prefix", "short_prefix")]
     return with_values(profiles, "set_id").groupBy("set_id").agg(*alike, F.count("*").alias("copies"))
@@ -168,6 +172,7 @@ def _leaders(sets: DataFrame) -> DataFrame:
 
 
 def _links(sets: DataFrame, threshold: Fraction, tree_tokens: int) -> DataFrame:
+    """From each meeting of two parts, every set that links there: how often, and the ``root`` that it hangs on."""
     leaders, as_table = materialize(_leaders(sets)), table_maker(_LINKS)
     seats = leaders.select("n_shingles", F.explode("leaders").alias("leader"))
     # Even a tiny set takes room, so that a tree is bounded in sets as well as in tokens.
