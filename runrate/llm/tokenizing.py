@@ -1,5 +1,6 @@
 """Token ids of whole texts, from a ``tokenizers`` file."""
 
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -74,4 +75,6 @@ class Encoder:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """One encoder for each worker process, so that what it remembers serves the worker's next task too."""
+    # Spark gives a task one core. The tokenizer's own threads would only compete with the other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
