@@ -104,6 +104,16 @@ def _call(function: Callable[..., pa.Table], key: tuple[pa.Scalar], *tables: pa.
     return result
 
 
+def decompress(texts: pa.ChunkedArray) -> pa.Array:
+    """The bytes of the texts of compressed ``Blocks``. Null has become empty."""
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()), pa.large_binary())
+
+
+def _compress(texts: pa.Array) -> pa.Array:
+    contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, contents), pa.binary())
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Documents dealt into blocks of about equal size, numbered by ``receiver``.
@@ -116,13 +126,17 @@ class Blocks:
     n_bytes: int
 
     @staticmethod
-    def of(docs: DataFrame, block_bytes: int, *carried: Column) -> Blocks:
-        """Blocks with the columns ``doc_id``, ``text`` and those ``carried`` along."""
+    def of(docs: DataFrame, block_bytes: int, *carried: Column, compressed: bool = False) -> Blocks:
+        """Blocks with the columns ``doc_id``, ``text`` and those ``carried`` along.
+
+        ``compressed`` texts make a much smaller shuffle than Spark's own quick codec does; ``decompress`` reads them.
+        """
         share_library(docs.sparkSession)
         n_bytes = text_bytes(docs)
         count = parts_for(docs.sparkSession, n_bytes, block_bytes)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("receiver")
-        rows = docs.select(block, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"), *carried)
+        text = F.arrow_udf(_compress, "binary")("text") if compressed else F.col("text")
+        rows = docs.select(block, F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *carried)
         return Blocks(rows.repartition("receiver"), count, n_bytes)
 
 

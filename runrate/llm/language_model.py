@@ -20,6 +20,7 @@ from runrate.llm.exchange import (
     BLOCK_BYTES,
     PACKETS,
     Blocks,
+    decompress,
     per_receiver,
     per_receiver_with,
     receive,
@@ -95,7 +96,7 @@ class PitmanYorModel:
         under add-one word counts, for comparison. A null or empty text is one end token. Repeated rows
         and null ids are scored like any other, other columns are ignored, and no rows give no rows.
         """
-        blocks, as_table = Blocks.of(docs, block_bytes), table_maker(_SCORES)
+        blocks, as_table = Blocks.of(docs, block_bytes, compressed=True), table_maker(_SCORES)
         shards, train_tokens, discount, strength = self.shards, self.train_tokens, self.discount, self.strength
         samples, unknown = self.samples, self.unknown_probability
         add_one_total = self.train_tokens + self.vocabulary_size + 1
@@ -113,7 +114,7 @@ class PitmanYorModel:
             return keys[order], places[word_ranks], places[len(word_examples) + pair_ranks]
 
         def ask(block: int, rows: pa.Table) -> pa.Table:
-            keys, _, _ = wanted_by(Tokens.of(rows["text"]))
+            keys, _, _ = wanted_by(Tokens.of(decompress(rows["text"])))
             return send(keys.view(_KEY), receiver_of(keys, shards) * copies + block % copies, block)
 
         def answer(shard: int, stored: pa.Table, questions: pa.Table) -> pa.Table:
@@ -123,7 +124,7 @@ class PitmanYorModel:
             return send(values_at(entries["key"][order], entries["values"].take(order), asked["key"]), senders, shard)
 
         def score_block(_: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
-            tokens = Tokens.of(rows["text"])
+            tokens = Tokens.of(decompress(rows["text"]))
             _, word, pair = wanted_by(tokens)
             values, _ = receive(answers, _VALUES)
             count, parent = values["count"].astype(np.float64), values["parent"].astype(np.float64)

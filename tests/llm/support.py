@@ -45,3 +45,9 @@ def documents(spark: SparkSession, rows: list) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
+
+
+def final_plan_of(rows: DataFrame) -> str:
+    """The plan as it ran, in which a shuffle that is read several times shows its input only once."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]

@@ -10,7 +10,7 @@ import pytest
 
 from runrate.llm.pitman_yor import fit_pitman_yor
 from runrate.llm.seating import ROOM, draw_openness, draw_tables
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
+from tests.llm.support import ODD_TEXTS, documents, final_plan_of, prose, with_clashing_columns, words_of
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -100,6 +100,7 @@ def test_odd_rows_are_learned_from_and_scored_whole(spark):
     assert all(-math.inf < row.score < 0 for row in scores)
 
 
-def test_a_model_of_no_rows_gives_every_text_the_probability_one(spark):
+def test_a_model_of_no_rows_gives_the_probability_one_and_shuffles_the_texts_once(spark):
     scored = fit_pitman_yor(documents(spark, [])).score(documents(spark, ["a b"]))
     assert rows_of(scored) == [(0, 3, 0, 0.0, 0.0, 1.0)]
+    assert final_plan_of(scored).count("LocalTableScan") == 1

@@ -12,7 +12,7 @@ from runrate.llm.arrays import offsets_of
 from runrate.llm.loser_tree import merge_runs
 from runrate.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.brute_force import cut_repeats
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, edited, final_plan_of, prose, with_clashing_columns
 from tests.support.compare import in_order, lines_of
 
 
@@ -68,6 +68,4 @@ def test_other_columns_pass_through_and_a_null_text_stays_null(spark):
 
 def test_the_texts_are_shuffled_once(spark):
     cut = remove_repeated_passages(documents(spark, ["x" * 60, "x" * 60]))
-    cut.collect()
-    final_plan = cut._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
-    assert final_plan.count("LocalTableScan") == 1
+    assert final_plan_of(cut).count("LocalTableScan") == 1
