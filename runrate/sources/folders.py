@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -68,3 +68,15 @@ class Folder:
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``file_name`` of every file that Spark has listed for a frame, those of zero bytes too.
+
+    Spark holds that list in any case. It goes to the tasks in slices, without a copy in Python or in the plan.
+    """
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    slices = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed))
+    strings = spark._jsparkSession.createDataset(slices.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("file_name")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from runrate.concurrency import side_by_side
 from runrate.sources import landed_files
-from runrate.sources.literals import literal_frame
+from runrate.sources.folders import listed_files
+from runrate.sources.scratch import materialized
 from runrate.sources.warehouse import Warehouse
 
 
@@ -15,8 +16,7 @@ def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
     texts = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
     # Spark lists files of zero bytes but gives them no row. Finding them opens no file.
     with_bytes = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True).select(name)
-    listed = literal_frame(spark, zip(texts.inputFiles()), "file_name string")
-    empty = listed.join(with_bytes, "file_name", "left_anti").withColumn("csv_text", F.lit(""))
+    empty = listed_files(texts).join(with_bytes, "file_name", "left_anti").withColumn("csv_text", F.lit(""))
     files = texts.select(name, F.col("value").alias("csv_text")).unionByName(empty)
     return files.select(F.xxhash64("file_name").alias("file_id"), "file_name", "csv_text")
 
@@ -25,13 +25,14 @@ def ingest_files(warehouse: Warehouse, files: DataFrame) -> tuple[DataFrame, Dat
     """Store the files' records and quarantine the rest. Returns the stored records and rejected lines.
 
     A file without records is an error of its sender. It is listed in ``quarantine/billing_files``
-    and does not hold up the other files.
+    and does not hold up the other files. Opening many small files is the main cost, so each is
+    read once, and the three tables are cut from its stored lines.
     """
-    lines = landed_files.read_lines(files)
-    records, rejects, _ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.table("raw", "billing_records").replace(landed_files.accepted_records(lines)),
-        lambda: warehouse.table("quarantine", "billing_lines").replace(landed_files.rejected_lines(lines)),
-        lambda: warehouse.table("quarantine", "billing_files").replace(landed_files.files_without_records(files)),
-    )
+    with materialized(landed_files.read_lines(files)) as lines:
+        records, rejects, _ = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.table("raw", "billing_records").replace(landed_files.accepted_records(lines)),
+            lambda: warehouse.table("quarantine", "billing_lines").replace(landed_files.rejected_lines(lines)),
+            lambda: warehouse.table("quarantine", "billing_files").replace(landed_files.files_without_records(lines)),
+        )
     return records.read(), rejects.read()

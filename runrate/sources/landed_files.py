@@ -15,6 +15,7 @@ _WELL_FORMED_LINE = rf"\A{CELL}(?:,{CELL})*+\z"
 _QUOTED_RUN = r'"[^"]*+"'
 _START_OF_A_RECORD = r"\n(?!\r?\n|\z)"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_NO_RECORDS = "no_records"
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -30,17 +31,24 @@ def read_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line after the header, with its billing cells or its ``reject_reason``.
 
     A cell is taken from under the last header of its name. It is null if the header lacks that name,
-    if the line is too short, or if the line is rejected.
+    if the line is too short, or if the line is rejected. Only a rejected line keeps its text. A file in
+    which nothing follows the header has one row all the same, with the reason ``no_records``.
     """
     from_end = F.transform(F.lit(list(BILLING_COLUMNS)), lambda name: F.array_position(F.reverse("header"), name))
     places = F.transform(from_end, lambda place: F.when(place > 0, F.array_size("header") - place).cast("int"))
-    headed = split_files(files).withColumns({"places": places, "width": F.array_size("header")})
+    is_empty = ~F.col("csv_text").rlike(_START_OF_A_RECORD)
+    per_file = {"places": places, "width": F.array_size("header"), "is_empty": is_empty}
+    is_record = (F.col("index") > 0) & (F.col("line") != "")
+    reason = F.when(F.col("is_empty"), _NO_RECORDS).otherwise(_reject_reason(F.col("line"), F.col("width")))
     # Ahead of a plain explode, Spark would split every file again just to see that it has lines.
     lines = (
-        headed.select("file_id", "file_name", "places", "width", F.posexplode_outer("lines").alias("index", "line"))
-        .where((F.col("index") > 0) & (F.col("line") != ""))
-        .withColumn("reject_reason", _reject_reason(F.col("line"), F.col("width")))
+        split_files(files)
+        .withColumns(per_file)
+        .select("file_id", "file_name", *per_file, F.posexplode_outer("lines").alias("index", "line"))
+        .where(F.when(F.col("is_empty"), F.col("index") == 0).otherwise(is_record))
+        .withColumn("reject_reason", reason)
         .withColumn("cells", F.when(F.col("reject_reason").isNull(), _cells(F.col("line"))))
+        .withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
     )
     cells = [F.get("cells", F.col("places")[index]).alias(name) for index, name in enumerate(BILLING_COLUMNS)]
     return lines.select("file_id", "file_name", (F.col("index") + 1).alias("line_no"), "line", "reject_reason", *cells)
@@ -53,12 +61,12 @@ def accepted_records(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines among ``read_lines``, verbatim, for the quarantine."""
-    return lines.where(F.col("reject_reason").isNotNull()).drop(*BILLING_COLUMNS)
+    return lines.where(F.col("reject_reason") != _NO_RECORDS).drop(*BILLING_COLUMNS)
 
 
-def files_without_records(files: DataFrame) -> DataFrame:
-    """The files in which nothing follows the header."""
-    empty = files.where(~F.col("csv_text").rlike(_START_OF_A_RECORD))
+def files_without_records(lines: DataFrame) -> DataFrame:
+    """The files among ``read_lines`` in which nothing follows the header."""
+    empty = lines.where(F.col("reject_reason") == _NO_RECORDS)
     return empty.select("file_id", "file_name", F.lit("the file has no records").alias("error"))
 
 

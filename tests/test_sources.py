@@ -147,3 +147,18 @@ def test_ingest_quarantines_bad_lines_and_reports_files_without_records(spark, w
     assert lines_of(rejects, "line_no", "line") == ["3 | b,c"]
     reported = warehouse.table("quarantine", "billing_files").read()
     assert [Path(name).name for name in lines_of(reported, "file_name")] == ["header%20only.csv", "nothing.csv"]
+
+
+def test_ingest_reads_each_file_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = landed(spark, "id\na\nb,c\n", "id\r\n\r\n\n", '"id', "")
+    records, rejects = ingest_files(warehouse, files.mapInArrow(counted, files.schema))
+    assert (lines_of(records, "id"), lines_of(rejects, "line")) == (["a"], ["b,c"])
+    assert lines_of(warehouse.table("quarantine", "billing_files").read(), "file_id") == ["2", "3", "4"]
+    assert reads.value == 4
