@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from runrate.model import DIM_CUSTOMERS, DIM_PLANS, FCT_EVENTS
 from runrate.operators.counted import COPIES, count_by
-from runrate.operators.frames import with_values
-from runrate.operators.joins import lookup
+from runrate.operators.frames import union_all, with_values
+from runrate.operators.joins import lookup, split_by_keys
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Table, Warehouse
 from runrate.star.book import latest_states
@@ -28,24 +28,24 @@ def current_subscriptions(warehouse: Warehouse) -> Table:
 
 def newer_states(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered states that win against the stored ones, with the row each ``replaces``, if any."""
-    winners = _beside_stored(delivered, stored, "left").where(_delivered_wins())
+    winners = _beside_stored(delivered, stored).where(_delivered_wins())
     return winners.select("delivered.*", F.col("stored").alias("replaces"))
 
 
 def merge_subscriptions(warehouse: Warehouse, billing: DataFrame) -> DataFrame:
-    """Merge a raw billing extract into the stored dimension, and return its rows with their ``change_type``."""
-    table = current_subscriptions(warehouse)
+    """Merge a raw billing extract into the stored dimension, and return its rows with their ``change_type``.
+
+    Only the states that win pass through scratch space. The dimension is written once.
+    """
+    table, key = current_subscriptions(warehouse), "subscription_id"
     delivered = latest_states(billing)
     if not table.exists():
         return table.replace(delivered).read().withColumn("change_type", F.lit("inserted"))
-    wins, stored = _delivered_wins(), F.col("stored")
-    outcomes = _beside_stored(delivered, table.read(), "full").select(
-        F.when(wins, F.col("delivered")).otherwise(stored).alias("state"),
-        F.when(stored.isNull(), "inserted").when(wins, "updated").otherwise("kept").alias("change_type"),
-    )
-    merged = materialize(outcomes.select("state.*", "change_type"))
-    table.replace(merged.drop("change_type"))
-    return merged
+    touched, untouched = split_by_keys(table.read(), billing.select(F.col("id").alias(key)), [key])
+    change_type = F.when(F.col("replaces").isNull(), "inserted").otherwise("updated")
+    changes = materialize(newer_states(touched, delivered).select(*delivered.columns, change_type.alias("change_type")))
+    merged = union_all([untouched, touched.join(changes, key, "left_anti"), changes.drop("change_type")])
+    return with_change_types(table.replace(merged).read(), changes.select(key, "change_type"), key)
 
 
 def merge_customers(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
@@ -107,13 +107,13 @@ def _merge_master(table: Table, updates: DataFrame, key: str, quarantine: Table)
     return changes.drop("new")
 
 
-def _beside_stored(delivered: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    """Join two frames with one row per subscription into the structs ``delivered`` and ``stored``."""
+def _beside_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each subscription's state as the struct ``delivered``, beside its ``stored`` one or null."""
     key, state = "subscription_id", F.struct(*delivered.columns)
-    return delivered.select(key, state.alias("delivered")).join(stored.select(key, state.alias("stored")), key, how)
+    return delivered.select(key, state.alias("delivered")).join(stored.select(key, state.alias("stored")), key, "left")
 
 
 def _delivered_wins() -> Column:
     """A missing ``updated_at`` is oldest, and a tie goes to the delivery."""
     held_since = F.col("stored.updated_at")
-    return F.col("delivered").isNotNull() & (held_since.isNull() | (F.col("delivered.updated_at") >= held_since))
+    return held_since.isNull() | (F.col("delivered.updated_at") >= held_since)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from runrate.sources.inputs import input_path
 from runrate.sources.warehouse import Warehouse
+from runrate.star.maintenance import merge_subscriptions
 from runrate.streaming import queries
 from runrate.vault.records import stage_feed
 from runrate.vault.store import Vault
 from tests.support.plans import shuffled_rows
-from tests.support.records import feed, state
+from tests.support.records import billing, feed, state, subscription
 
 
 def states(spark, count, at):
@@ -50,3 +51,15 @@ def test_ten_times_the_stored_state_adds_nothing_to_the_shuffle_of_a_batch(spark
         take_in(spark, name, tmp_path / str(stored), states(spark, 10, "2024-01-20"))
         costs.append(shuffled_rows(spark) - before)
     assert 0 < costs[1] <= 1.2 * costs[0]
+
+
+def test_a_small_extract_does_not_shuffle_the_stored_dimension(spark, warehouse):
+    def extract(count):
+        ids = F.sequence(F.lit(1), F.lit(count)).cast("array<string>")
+        return billing(spark, subscription("any")).withColumn("id", F.explode(ids))
+
+    merge_subscriptions(warehouse, extract(5000))
+    before = shuffled_rows(spark)
+    merged = merge_subscriptions(warehouse, extract(10))
+    assert shuffled_rows(spark) - before < 200
+    assert dict(merged.groupBy("change_type").count().collect()) == {"kept": 4990, "updated": 10}
