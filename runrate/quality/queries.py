@@ -1,5 +1,6 @@
 """Checks, audits and reconciliations on the input tables in ``data_dir``."""
 
+from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from runrate.operators.assertions import violations
 from runrate.operators.frames import union_all
 from runrate.quality import feed_audits, model_audits, reconciliation, source_audits, suite, vault_checks
 from runrate.sources.inputs import EXTRACTS, read_deliveries, read_extracts, read_input
+from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Warehouse
 from runrate.star import book, marts
 from runrate.star.dimensions import with_amounts
@@ -21,6 +23,9 @@ from runrate.star.tables import Star
 from runrate.vault.records import latest_events, stage_feed, status_events
 from runrate.vault.store import Vault
 
+# The fact's columns that decide no check. They only describe an offender, and are most of the fact's bytes.
+_UNCHECKED_COLUMNS = ("event_id", "subscription_id", "mrr_amount", "mrr_delta")
+
 
 def quality_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Run all sixteen checks on the star, record the verdict, and return each check's outcome.
@@ -29,8 +34,11 @@ def quality_report(spark: SparkSession, data_dir: str, warehouse: str | None = N
     per check with its number of offenders; a failure does not stop the others.
     """
     store = Warehouse(spark, warehouse)
-    star = Star(*read_extracts(spark, data_dir), reuse_fact=True)
-    suite.record_verdict(store, suite.STAR_CHECKS, violations(suite.STAR_CHECKS, star))
+    star = Star(*read_extracts(spark, data_dir))
+    blanks = {name: F.lit(None).cast(model.FCT_EVENTS.columns[name]) for name in _UNCHECKED_COLUMNS}
+    events = materialize(star.fct_subscription_events.drop(*blanks)).withColumns(blanks)
+    tables = ChainMap({model.FCT_EVENTS.name: events, model.MART_REVENUE.name: marts.revenue_summary(events)}, star)
+    suite.record_verdict(store, suite.STAR_CHECKS, violations(suite.STAR_CHECKS, tables))
     return store.table("quality", "report").read()
 
 
