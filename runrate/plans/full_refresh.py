@@ -134,7 +134,9 @@ class _Build:
 
     def billing(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         staged = self.store(model.STG_BILLING, staging.stage_billing(raw))
-        return staged, self.store(model.DIM_SUBSCRIPTIONS, dimensions.subscription_dimension(staged))
+        subscriptions = self.store(model.DIM_SUBSCRIPTIONS, dimensions.subscription_dimension(staged))
+        # A rebuilt dimension has no countries yet. Saying so lets the optimizer drop the fact's search for them.
+        return staged, subscriptions.withColumn("country_code", F.lit(None).cast("string"))
 
     def customers(self, raw: DataFrame) -> DataFrame:
         staged = self.store(model.STG_CUSTOMERS, staging.stage_customers(raw))
