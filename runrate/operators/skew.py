@@ -28,8 +28,8 @@ class HotKeys:
     pieces: int
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The hot keys, null included, or ``None`` if there are none.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys | None:
+    """The hot keys, null included, or ``None`` if there are none. Wide rows may name their own ``limit`` per key.
 
     One scan of the key columns counts a thin sample of them, which shuffles next to nothing. It finds a hot key
     however small its share of the table is. The sample decides only how work is spread, never a result.
@@ -37,7 +37,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if is_small(rows):
         return None
     fingerprint = F.xxhash64(*keys)
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = limit or int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sampled_limit = min(limit, _SAMPLED_ROWS)
     counts = rows.select(fingerprint.alias("key")).sample(sampled_limit / limit, seed=0).groupBy("key").count()
     hot = dict(counts.where(F.col("count") > sampled_limit).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
