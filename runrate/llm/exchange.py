@@ -22,12 +22,16 @@ from pyspark.sql.types import StructType
 from runrate.llm.arrays import begins_run, distinct, offsets_of, values_at
 from runrate.llm.frames import parts_for, text_bytes
 from runrate.llm.workers import release_memory, share_library
+from runrate.operators.skew import find_hot_keys
+from runrate.sources.scratch import materialize
 
 # A task needs about fifty times a block's text in memory. Larger blocks make fewer and fuller packets.
 BLOCK_BYTES = 4 << 20
 PACKETS = "receiver long, sender long, packet binary"
 
 _COUNTED = np.dtype([("key", "u8"), ("count", "u4")])
+# An id is hot if its rows would fill a block at this size each.
+_USUAL_TEXT_BYTES = 4096
 
 
 def pack(parts: Sequence[np.ndarray]) -> pa.Array:
@@ -137,7 +141,20 @@ class Blocks:
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("receiver")
         text = F.arrow_udf(_compress, "binary")("text") if compressed else F.col("text")
         rows = docs.select(block, F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *carried)
-        return Blocks(rows.repartition("receiver"), count, n_bytes)
+        spread = _spread_hot_ids(rows, count, max(block_bytes // _USUAL_TEXT_BYTES, 1))
+        return Blocks(spread.repartition("receiver"), count, n_bytes)
+
+
+def _spread_hot_ids(rows: DataFrame, blocks: int, limit: int) -> DataFrame:
+    """Deal the rows of much-repeated ids out by their position, since no hash of the data parts equal rows.
+
+    Positions may differ when a task runs again, so these rows are stored with the blocks that they drew.
+    """
+    hot = find_hot_keys(rows, ["doc_id"], limit)
+    if hot is None:
+        return rows
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))
+    return rows.where(~hot.matches).unionByName(materialize(rows.where(hot.matches).withColumn("receiver", block)))
 
 
 class Census:
