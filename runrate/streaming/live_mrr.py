@@ -1,93 +1,75 @@
 """The MRR and ARR of active subscriptions, kept current as newer states withdraw older ones."""
 
-import pandas as pd
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 
+from runrate.errors import RefusedError
 from runrate.functions.billing import contracted_arr
-from runrate.functions.money import MONEY, total
-from runrate.functions.periods import EPOCH
+from runrate.functions.money import total
 from runrate.history.versions import stamped_states
 from runrate.operators import merge
+from runrate.operators.frames import greatest_per_key
+from runrate.operators.joins import split_by_keys
 from runrate.sources.scratch import materialized
 from runrate.sources.warehouse import Load, Warehouse
 from runrate.streaming.job import StreamingJob
 
+_KEY = "subscription_id"
 _CELL = ("plan_code", "country_code")
-_SHARE = f"plan_code string, country_code string, mrr {MONEY}, arr {MONEY}"
 
 
 class LiveMrr(StreamingJob):
     """Keeps the totals of active subscriptions by plan and country.
 
-    Spark's state store holds, for each subscription, the rank of its latest state and that state's share
-    of the totals. A batch moves the totals by the shares that it changes, and reads nothing else.
+    A table gains each state that becomes its subscription's latest. A batch scans that table, shuffles only the
+    states of its own subscriptions, and moves the totals by the states that it adds and those that it supersedes.
     """
 
     name = "live_mrr"
     source = "billing_feed"
+    most_folders = 16
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.totals = warehouse.table("mart", "live_mrr")
+        self.states = warehouse.table("state", "live_subscriptions")
+        if self.totals.exists() and not self.states.exists():
+            raise RefusedError(f"the states behind {self.totals.path} are missing; replay the feed in a new warehouse")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        def thin_out(batches):
-            """Only a task's best state of each subscription is shuffled, however many it has read."""
-            for batch in batches:
-                ranked = batch.sort_by([("rank", "descending")])
-                yield ranked.take(pc.index_in(pc.unique(ranked["subscription_id"]), ranked["subscription_id"]))
-
-        def move_share(_, parts, held):
-            best = max(max(zip(map(bytes, part["rank"]), part["share"], strict=True)) for part in parts)
-            rank, share = held.get if held.exists else (b"", "")
-            if best[0] > rank:
-                held.update(best)
-                if best[1] != share:
-                    yield pd.DataFrame({"added": [best[1]], "withdrawn": [share]})
-
-        states = stamped_states(stream)
-        order = ["load_dts", *states.drop("subscription_id", "load_dts").columns]
-        rank = F.concat(*(_sort_key(F.col(name), states.schema[name].dataType) for name in order))
-        share = F.to_json(F.struct(*_CELL, F.col("mrr_amount").alias("mrr"), contracted_arr().alias("arr")))
-        shares = states.select(
-            "subscription_id",
-            rank.cast("binary").alias("rank"),
-            F.when(F.col("status") == "active", share).otherwise("").alias("share"),
-        )
-        by_subscription = shares.mapInArrow(thin_out, shares.schema).groupBy("subscription_id")
-        return by_subscription.applyInPandasWithState(
-            move_share, "added string, withdrawn string", "rank binary, share string", "append", "NoTimeout"
-        )
+        return stamped_states(stream)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        entries = F.explode(F.create_map(F.lit(1), "added", F.lit(-1), "withdrawn")).alias("sign", "share")
-        signed = batch.select(entries).where(F.col("share") != "").withColumn("share", F.from_json("share", _SHARE))
-        movements = signed.groupBy(*(F.col("share")[name].alias(name) for name in _CELL)).agg(
-            F.sum("sign").alias("active_subscriptions"),
-            total(F.col("share.mrr") * F.col("sign")).alias("mrr_usd"),
-            total(F.col("share.arr") * F.col("sign")).alias("arr_usd"),
-        )
-        # The state store moves on only when the batch is read, even if the table has it already.
-        with materialized(movements) as changes:
-            merge.add_to_totals(self.totals, changes, _CELL, load, keep=F.col("active_subscriptions") > 0)
+        if self.states.create(batch.schema).has_applied(load):
+            return
+        known, _ = split_by_keys(self.states.read(), batch, [_KEY])
+        with materialized(_successions(known, batch)) as changes:
+            # The totals are written first, while the stored states still say what has to be withdrawn.
+            merge.add_to_totals(self.totals, _movements(changes), _CELL, load, keep=F.col("active_subscriptions") > 0)
+            stored = self.states.append(changes.select(_KEY, "added.*"), load)
+        if len(stored.folders) > self.most_folders:
+            self.states.replace(greatest_per_key(stored.read(), [_KEY], ["load_dts"]), stored.partitions())
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
-def _sort_key(value: Column, kind: DataType) -> Column:
-    """Text that sorts as the value does, null first, and that can be followed by the key of another value."""
-    if isinstance(kind, StringType):
-        digits = F.hex(value)
-    else:
-        if isinstance(kind, DecimalType):
-            number = value * 10**kind.scale
-        elif isinstance(kind, DateType):
-            number = F.unix_date(value)
-        else:
-            number = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast(kind), value)
-        digits = F.lpad(F.hex(number.cast("bigint").bitwiseXOR(-(2**63))), 16, "0")
-    return F.coalesce(F.concat(digits, F.lit(".")), F.lit("-"))
+def _successions(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The subscriptions whose latest state changes: the one ``added``, and the one ``withdrawn`` if there was any."""
+    state = F.struct("load_dts", *arrived.drop(_KEY, "load_dts").columns)
+    contenders = known.withColumn("is_known", F.lit(True)).unionByName(arrived.withColumn("is_known", F.lit(False)))
+    latest = contenders.groupBy(_KEY).agg(
+        F.max(state).alias("added"), F.max(F.when(F.col("is_known"), state)).alias("withdrawn")
+    )
+    return latest.where(~F.col("added").eqNullSafe(F.col("withdrawn")))
+
+
+def _movements(successions: DataFrame) -> DataFrame:
+    """By how much the totals of each plan and country change."""
+    entries = F.explode(F.create_map(F.lit(1), "added", F.lit(-1), "withdrawn")).alias("sign", "state")
+    signed = successions.select(entries).select("sign", "state.*").where(F.col("status") == "active")
+    return signed.groupBy(*_CELL).agg(
+        F.sum("sign").alias("active_subscriptions"),
+        total(F.col("mrr_amount") * F.col("sign")).alias("mrr_usd"),
+        total(contracted_arr() * F.col("sign")).alias("arr_usd"),
+    )

@@ -78,6 +78,28 @@ def test_live_totals_withdraw_earlier_amounts_and_ignore_late_older_rows(deliver
     assert lines_of(deliver(LiveMrr, state(at="2024-04-01", status="cancelled"))) == []
 
 
+def test_live_totals_keep_no_subscription_in_the_memory_of_executors(spark, warehouse, tmp_path):
+    write_file(tmp_path / "arrivals", "billing_feed", [state("a"), state("b")])
+    running = LiveMrr(warehouse).start(read_stream(spark, tmp_path / "arrivals", FEED_SCHEMA))
+    running.awaitTermination()
+    assert [operator for progress in running.recentProgress for operator in progress.stateOperators] == []
+    assert lines_of(LiveMrr(warehouse).result()) == ["pro | US | 2 | 20.00 | 0.00"]
+
+
+def test_live_totals_forget_superseded_states(deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(LiveMrr, "most_folders", 1)
+    for day in (1, 3, 2):
+        totals = deliver(LiveMrr, state(at=f"2024-01-0{day}", mrr_amount=float(day)))
+    assert lines_of(totals) == ["pro | US | 1 | 3.00 | 0.00"]
+    assert lines_of(LiveMrr(warehouse).states.read(), "mrr_amount") == ["3.00"]
+
+
+def test_live_totals_without_their_states_are_refused(warehouse):
+    warehouse.table("mart", "live_mrr").create("plan_code string")
+    with pytest.raises(RefusedError, match="missing"):
+        LiveMrr(warehouse)
+
+
 def test_a_stream_compacts_what_it_appends_to(deliver, warehouse, monkeypatch):
     monkeypatch.setattr(SatelliteAppend, "most_folders", 1)
     for day in (1, 2, 3):
