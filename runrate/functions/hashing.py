@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_HASH_BYTES = 32
+# Put before text that is no hash, which makes it longer than any packed one.
+_ESCAPE = bytes(_HASH_BYTES + 1)
+
 
 def hash_key(business_key: Column | str) -> Column:
     """A surrogate key that every loader can compute without looking anything up."""
@@ -12,3 +16,15 @@ def hash_key(business_key: Column | str) -> Column:
 def hash_diff(*attributes: Column | str) -> Column:
     """A fingerprint of a state. Nulls are left out with their separator, so ``(a, null)`` equals ``(null, a)``."""
     return hash_key(F.concat_ws("|", *attributes))
+
+
+def pack_hash(name: str) -> Column:
+    """A column of hashes as bytes, which are half as much to shuffle. Other text is kept, and stays distinct."""
+    is_hash = F.col(name).rlike(rf"\A[0-9a-f]{{{2 * _HASH_BYTES}}}\z")
+    return F.when(is_hash, F.unhex(name)).otherwise(F.concat(F.lit(_ESCAPE), F.col(name).cast("binary")))
+
+
+def unpack_hash(name: str) -> Column:
+    """The text that ``pack_hash`` was given."""
+    other_text = F.substr(name, F.lit(len(_ESCAPE) + 1)).cast("string")
+    return F.when(F.length(name) == _HASH_BYTES, F.lower(F.hex(name))).otherwise(other_text)

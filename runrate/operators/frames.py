@@ -1,9 +1,9 @@
 """Everyday combinations of frames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,11 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def project(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Only the given columns, under their names and in their order."""
+    return rows.select(*(value.alias(name) for name, value in columns.items()))
+
+
 def join_groups(rows: DataFrame, per_group: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add the columns of ``per_group`` to the rows of each group. As in ``groupBy``, null equals null."""
     renamed = {name: f"_group_{name}" for name in groups}

@@ -5,15 +5,18 @@ touches are read or rewritten. Given a ``load``, a merge is applied at most once
 scanned more than once, so one that is costly to compute should be materialized first.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.errors import RefusedError
-from runrate.operators.frames import greatest_per_key, with_values
+from runrate.operators.frames import greatest_per_key, project, with_values
 from runrate.operators.joins import split_by_keys, without_keys_of
-from runrate.sources.warehouse import Load, Partitions, Table
+from runrate.sources.scratch import materialized
+from runrate.sources.warehouse import Load, Partitions, Snapshot, Table
+
+_FINGERPRINT = "_fingerprint"
 
 
 class RepeatedKeyError(RefusedError):
@@ -27,10 +30,29 @@ def refuse_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> None:
         raise RepeatedKeyError(f"the delivery repeats merge keys, for example {repeated.asDict()}")
 
 
-def insert_new_keys(table: Table, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
-    """Add the rows whose key is not stored yet. Stored rows never change; repeats in ``rows`` all go in."""
+def append_as(table: Table, rows: DataFrame, stored_as: Mapping[str, Column], load: Load | None = None) -> None:
+    """Add all rows, computing the table's columns from them only after they have been arranged for writing."""
+    partitioning = table.current().partitioning
+    table.append(project(partitioning.arrange(rows) if partitioning else rows, stored_as), load, arranged=True)
+
+
+def insert_new_keys(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    load: Load | None = None,
+    *,
+    stored_as: Mapping[str, Column] | None = None,
+) -> None:
+    """Add the rows whose key is not stored yet. Stored rows never change; repeats in ``rows`` all go in.
+
+    ``stored_as`` computes the table's columns, ``keys`` among them, from narrower ``rows``, which are shuffled instead.
+    """
     if table.has_applied(load):
         return
+    if stored_as:
+        _insert_narrow(table, rows, stored_as, keys, load, lambda new, stored: without_keys_of(new, stored, keys))
+        return
     if table.has_files():
         rows = without_keys_of(rows, _possible_matches(table, rows, keys), keys)
     table.append(rows, load)
@@ -68,10 +90,22 @@ def revise_keys(
 
     The other rows are copied without a shuffle. ``revise`` must return any of them that it is given.
     """
+    if table.has_applied(load):
+        return
+    partitioning = table.current().partitioning
+
+    def revise_and_arrange(affected: DataFrame) -> DataFrame:
+        return partitioning.arrange(revise(affected)) if partitioning else revise(affected)
+
+    table.publish(draft_revision(table, partitions, keys, revise_and_arrange, load))
+
+
+def draft_revision(
+    table: Table, partitions: Partitions, keys: DataFrame, revise: Callable[[DataFrame], DataFrame], load: Load | None
+) -> Snapshot:
+    """Write what ``revise_keys`` would, unpublished. Here ``revise`` must also arrange its rows for writing."""
     affected, others = split_by_keys(table.read(partitions), keys, keys.columns)
-    revised, partitioning = revise(affected), table.current().partitioning
-    arranged = partitioning.arrange(revised) if partitioning else revised
-    table.replace(others.unionByName(arranged), partitions, load, arranged=True)
+    return table.draft(others.unionByName(revise(affected)), partitions, load, arranged=True)
 
 
 def keep_greatest(
@@ -106,3 +140,31 @@ def _possible_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> Dat
     stored = table.current()
     shared = stored.partitions() & table.partitions_of(rows)
     return split_by_keys(stored.read(shared), rows.where(stored.partition_value().isin(shared)), keys)[0]
+
+
+def _insert_narrow(
+    table: Table,
+    rows: DataFrame,
+    stored_as: Mapping[str, Column],
+    keys: Sequence[str],
+    load: Load | None,
+    unmatched: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Add the rows that are ``unmatched`` among the stored keys.
+
+    The two sides first meet as 64-bit fingerprints of their keys. Only rows whose fingerprint may be on both
+    sides are compared in full.
+    """
+    if not table.has_files():
+        append_as(table, rows, stored_as, load)
+        return
+    current, fingerprint = table.current(), F.xxhash64(*keys)
+    delivered = rows.withColumns(dict(stored_as)).withColumn(_FINGERPRINT, fingerprint)
+    partitions = current.partitions() & table.partitions_of(delivered)
+    stored = current.read(partitions).select(*keys).withColumn(_FINGERPRINT, fingerprint)
+    sought = delivered.where(current.partition_value().isin(partitions)).select(_FINGERPRINT).distinct()
+    found, _ = split_by_keys(stored.select(_FINGERPRINT), sought, [_FINGERPRINT])
+    with materialized(sought.join(found.distinct(), _FINGERPRINT, "left_semi")) as shared:
+        doubtful, new = split_by_keys(delivered, shared, [_FINGERPRINT])
+        rivals, _ = split_by_keys(stored, shared, [_FINGERPRINT])
+        append_as(table, new.unionByName(unmatched(doubtful, rivals)).select(*rows.columns), stored_as, load)

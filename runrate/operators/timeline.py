@@ -35,15 +35,21 @@ class Timeline:
     slices: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, time: str, order: Sequence[str] = ()) -> Timeline:
-        """The rows that have a key and a time. Of those that share both, ``greatest_per_key`` picks one."""
+    def of(
+        cls, rows: DataFrame, key: str, time: str, order: Sequence[str] = (), derived: Sequence[Column] = ()
+    ) -> Timeline:
+        """The rows that have a key and a time. Of those that share both, ``greatest_per_key`` picks one.
+
+        The ``derived`` columns are added after the shuffle by key, which spares it their bytes.
+        """
         rows = with_values(rows, key, time)
         hot = find_hot_keys(rows, [key])
         ordinary = rows if hot is None else rows.where(~hot.matches)
-        whole = greatest_per_key(ordinary.repartition(key), [key, time], order)
+        whole = greatest_per_key(ordinary.repartition(key).select("*", *derived), [key, time], order)
         if hot is None:
             return cls(key, time, whole)
-        long_histories = materialize(greatest_per_key(rows.where(hot.matches), [key, time], order))
+        of_hot_keys = rows.where(hot.matches).select("*", *derived)
+        long_histories = materialize(greatest_per_key(of_hot_keys, [key, time], order))
         slices = min(hot.pieces, _MOST_SLICES)
         return cls(key, time, whole, _cut_into_slices(long_histories, time, slices), slices)
 

@@ -42,6 +42,8 @@ _VERSIONS = "_versions"
 _RELEASES = "_releases"
 # The one partition of a table that is not partitioned.
 _WHOLE = ""
+# Hexadecimal hashes fill most of the vault. This codec halves them, while Snappy leaves them as they are.
+_COMPRESSION = "zstd"
 
 Partitions = Collection[str] | None
 
@@ -248,7 +250,7 @@ class Table:
         writer, partitioning = rows.write, layout.partitioning
         if partitioning:
             writer = rows.withColumn(partitioning.name, partitioning.value()).write.partitionBy(partitioning.name)
-        writer.parquet(f"{self.path}/{name}")
+        writer.parquet(f"{self.path}/{name}", compression=_COMPRESSION)
         return self._partition_folders(name) if partitioning else [name]
 
     def _partition_folders(self, write: str) -> list[str]:

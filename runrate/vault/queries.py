@@ -86,9 +86,9 @@ def sat_status_changes(spark: SparkSession, data_dir: str, warehouse: str | None
     """
     vault = Vault(Warehouse(spark, warehouse))
     for feed in read_deliveries(spark, data_dir):
-        staged = stage_feed(feed)
+        staged, is_first = stage_feed(feed), not vault.satellite.has_files()
         vault.load_satellite(staged)
-        vault.load_changes(staged)
+        vault.load_changes(staged, is_first=is_first)
     return vault.changes.read()
 
 

@@ -1,14 +1,14 @@
 """What a delivery of the change feed contributes to each table of the vault."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.billing import contracted_arr
-from runrate.functions.hashing import hash_diff, hash_key
+from runrate.functions.hashing import hash_diff, hash_key, pack_hash, unpack_hash
 from runrate.functions.money import to_cents, total
-from runrate.operators.frames import greatest_per_key, with_values
+from runrate.operators.frames import greatest_per_key, project, with_values
 from runrate.operators.timeline import Timeline
 
 SATELLITE_KEY = ("subscription_hk", "load_dts")
@@ -28,6 +28,8 @@ EVENT_PROVENANCE = ("load_dts", "status")
 MART_CELL = ("year_key", "plan_key", "country_code")
 MART_MEASURES = ("arr", "active_annual_subscriptions")
 
+Arrange = Callable[[DataFrame], DataFrame]
+
 
 def stage_feed(feed: DataFrame) -> DataFrame:
     """The rows that have a business key, with amounts as exact money. Text is left verbatim."""
@@ -55,18 +57,36 @@ def state_hash(payload: Sequence[str] = SATELLITE_PAYLOAD) -> Column:
     return hash_diff(*(name for name in HASHED_ATTRIBUTES if name in payload))
 
 
+def satellite_states(staged: DataFrame) -> DataFrame:
+    """What satellite rows are made from. The two hashes outweigh all this, so it is shuffled in their place."""
+    return staged.select("subscription_id", "load_dts", *_payload_of(staged))
+
+
+def satellite_columns(states: DataFrame) -> dict[str, Column]:
+    """The satellite's columns, with as much of the payload as the states have."""
+    payload = _payload_of(states)
+    key = {"subscription_hk": hash_key("subscription_id"), "load_dts": F.col("load_dts")}
+    return key | {"hash_diff": state_hash(payload)} | {name: F.col(name) for name in payload}
+
+
 def satellite_rows(staged: DataFrame) -> DataFrame:
     """One row per staged row, with as much of the payload as the delivery has."""
-    payload = [name for name in SATELLITE_PAYLOAD if name in staged.columns]
-    key = hash_key("subscription_id").alias("subscription_hk")
-    return staged.select(key, "load_dts", state_hash(payload).alias("hash_diff"), *payload)
+    return project(staged, satellite_columns(staged))
 
 
-def state_changes(satellite: DataFrame) -> DataFrame:
-    """Each subscription's first satellite row, and those whose hash differs from the row just before."""
-    history = Timeline.of(satellite, *SATELLITE_KEY, order=SATELLITE_TIE_ORDER)
-    compared = history.with_earlier("earlier_hash", F.col("hash_diff")).frame()
-    return compared.where(~F.col("hash_diff").eqNullSafe(F.col("earlier_hash"))).drop("earlier_hash")
+def state_changes(satellite: DataFrame, arrange: Arrange) -> DataFrame:
+    """Each subscription's first satellite row, and those whose hash differs from the row just before.
+
+    The hashes are spelled out only after ``arrange`` has laid the rows out for writing.
+    """
+    states = satellite.withColumn("subscription_hk", pack_hash("subscription_hk")).drop("hash_diff")
+    columns = satellite_columns(states) | {"subscription_hk": unpack_hash("subscription_hk")}
+    return project(arrange(_changed_states(states, "subscription_hk")), columns)
+
+
+def staged_state_changes(staged: DataFrame, arrange: Arrange) -> DataFrame:
+    """The ``state_changes`` of a delivery's own satellite rows, found by the shorter business keys."""
+    return satellite_rows(arrange(_changed_states(satellite_states(staged), "subscription_id")))
 
 
 def status_events(staged: DataFrame) -> DataFrame:
@@ -102,3 +122,14 @@ def annual_revenue(fact: DataFrame, by: Sequence[str] = MART_CELL) -> DataFrame:
         total("arr_amount").alias("arr"),
         F.count_distinct("subscription_id").alias("active_annual_subscriptions"),
     )
+
+
+def _payload_of(rows: DataFrame) -> list[str]:
+    return [name for name in SATELLITE_PAYLOAD if name in rows.columns]
+
+
+def _changed_states(states: DataFrame, key: str) -> DataFrame:
+    hashed = state_hash(states.columns).alias("hash_diff")
+    history = Timeline.of(states, key, "load_dts", order=SATELLITE_TIE_ORDER, derived=[hashed])
+    compared = history.with_earlier("earlier_hash", F.col("hash_diff")).frame()
+    return compared.where(~F.col("hash_diff").eqNullSafe(F.col("earlier_hash"))).select(*states.columns)

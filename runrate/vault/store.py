@@ -10,7 +10,7 @@ from runrate.concurrency import side_by_side
 from runrate.functions.periods import month_key
 from runrate.operators import merge
 from runrate.operators.frames import greatest_per_key
-from runrate.operators.joins import lookup, split_by_keys
+from runrate.operators.joins import split_by_keys
 from runrate.sources.inputs import FEED_SCHEMA
 from runrate.sources.literals import empty_frame
 from runrate.sources.partitioning import by_month, year_of
@@ -101,36 +101,45 @@ class Vault:
         rows = records.satellite_rows(staged)
         self.satellite.create(rows.schema).add_columns(rows.schema)
         if self.satellite.has_files():
-            merge.insert_new_keys(self.satellite, rows, records.SATELLITE_KEY, load)
+            states, columns = records.satellite_states(staged), records.satellite_columns(staged)
+            merge.insert_new_keys(self.satellite, states, records.SATELLITE_KEY, load, stored_as=columns)
         else:
             # The two hashes outweigh the rest of a row, so the first and largest load adds them after its shuffle.
             arranged = staged if in_months else self.satellite.partitioning.arrange(staged)
             self.satellite.append(records.satellite_rows(arranged), load, arranged=True)
 
-    def load_changes(self, staged: DataFrame, load: Load | None = None) -> None:
+    def load_changes(self, staged: DataFrame, load: Load | None = None, *, is_first: bool = False) -> None:
         """Bring the compact satellite up to date, after ``load_satellite`` has taken the same delivery.
 
         A late row can make a kept row redundant or a skipped one matter, but only among the rows after
-        it. So the kept rows of the delivered subscriptions are compared again with their full history from
-        the earliest delivered time on, which for most is the delivery alone. Only those months are rewritten.
+        it. So the delivered subscriptions' earlier kept rows are compared again with their full history from the
+        first delivered day on. Only the months in which one has rows from its own earliest time on are rewritten.
+        A delivery that ``is_first`` in the satellite is the whole history, which then need not be read back.
         """
         if self.changes.has_applied(load):
             return
+        arrange = self.changes.partitioning.arrange
+        if is_first:
+            self.changes.replace(records.staged_state_changes(staged, arrange), load=load, arranged=True)
+            return
         if not self.changes.exists():
-            self.changes.replace(records.state_changes(self.satellite.read()), load=load)
+            self.changes.replace(records.state_changes(self.satellite.read(), arrange), load=load, arranged=True)
             return
-        earliest = records.satellite_rows(staged).groupBy("subscription_hk").agg(F.min("load_dts").alias("since"))
-        with materialized(earliest) as delivered:
-            first_day = delivered.agg(F.to_date(F.min("since"))).first()[0] or date.max
-            history, _ = split_by_keys(self.satellite.current().read_period(first_day), delivered, ["subscription_hk"])
-            kept, _ = split_by_keys(self.changes.read(), delivered, ["subscription_hk"])
-            of_delivered = lookup(history, delivered, ["subscription_hk"], "inner")
-            with materialized(of_delivered.where("load_dts >= since").drop("since")) as recent:
-                months = self.changes.partitions_of(recent)
-                changes = records.state_changes(kept.unionByName(recent, allowMissingColumns=True))
-                in_months = changes.where(month_key("load_dts").isin(months))
-                self.changes.add_columns(recent.schema)
-                merge.revise_keys(self.changes, months, delivered.select("subscription_hk"), lambda _: in_months, load)
+        delivered = records.satellite_rows(staged)
+        keys, fingerprint = delivered.select("subscription_hk"), F.xxhash64("subscription_hk").alias("key")
+        first_day = delivered.agg(F.to_date(F.min("load_dts"))).first()[0] or date.max
+        history, _ = split_by_keys(self.satellite.current().read_period(first_day), keys, keys.columns)
+        kept, _ = split_by_keys(self.changes.current().read_period(last=first_day), keys, keys.columns)
+        # Subscriptions that share a fingerprint can only add months, which are then rewritten as they were.
+        earliest = delivered.groupBy(fingerprint).agg(F.min("load_dts").alias("since"))
+        latest = history.groupBy(fingerprint, month_key("load_dts")).agg(F.max("load_dts").alias("load_dts"))
+        months = self.changes.partitions_of(latest.join(earliest, "key").where("load_dts >= since"))
+        changes = records.state_changes(
+            kept.unionByName(history, allowMissingColumns=True),
+            lambda rows: arrange(rows.where(month_key("load_dts").isin(months))),
+        )
+        self.changes.add_columns(history.schema)
+        self.changes.publish(merge.draft_revision(self.changes, months, keys, lambda _: changes, load))
 
     def load_fact(self, staged: DataFrame, load: Load | None = None, *, strict: bool = False) -> None:
         """Upsert a delivery's latest event per key; it replaces the stored one, even a newer one.

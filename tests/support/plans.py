@@ -1,6 +1,7 @@
 """Looking at what Spark makes of a frame."""
 
 import io
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,5 +23,16 @@ def largest_task_share(rows: DataFrame) -> float:
 
 def shuffled_rows(spark: SparkSession) -> int:
     """How many rows the application has written to shuffles so far."""
+    return _executor_count(spark, "shuffleRecordsWritten")
+
+
+def bytes_shuffled_by(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and say how many bytes it wrote to shuffles."""
+    before = _executor_count(spark, "shuffleBytesWritten")
+    job()
+    return _executor_count(spark, "shuffleBytesWritten") - before
+
+
+def _executor_count(spark: SparkSession, name: str) -> int:
     executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    return executor.metricRegistry().counter("shuffleRecordsWritten").getCount()
+    return executor.metricRegistry().counter(name).getCount()
