@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runrate.functions.hashing import pack_hash, unpack_hash
 from runrate.operators.counted import COPIES, copies, count_by
 from runrate.operators.frames import union_all
-from runrate.operators.joins import without_keys_of
+from runrate.operators.joins import split_by_keys, without_keys_of
 from runrate.sources.literals import literal_frame
 
 Tables = Mapping[str, DataFrame]
@@ -29,12 +30,14 @@ class RowRule:
 class Unique:
     """No combination of the columns may occur twice, null being one value. Each that does offends once.
 
-    Only the rows that satisfy the SQL condition ``among`` are compared.
+    Only the rows that satisfy the SQL condition ``among`` are compared. A ``screened`` check scans the table twice
+    to shuffle less: it counts 64-bit fingerprints first, and then compares the rows whose fingerprint may repeat.
     """
 
     table: str
     columns: tuple[str, ...]
     among: str = "true"
+    screened: bool = False
 
     @property
     def name(self) -> str:
@@ -43,13 +46,17 @@ class Unique:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """Each row's ``column`` must occur in ``parent``, by default under the same name; a null never does."""
+    """Each row's ``column`` must occur in ``parent``, by default under the same name; a null never does.
+
+    The rows of a ``hashed`` check are named by that column, a hash key. They are counted per key, and it is packed.
+    """
 
     table: str
     column: str
     parent: str
     row_key: str
     parent_column: str | None = None
+    hashed: bool = False
 
     @property
     def name(self) -> str:
@@ -126,7 +133,11 @@ def _rule_breakers(rules: Mapping[int, RowRule], rows: DataFrame) -> DataFrame:
 
 
 def _repeated(number: int, check: Unique, rows: DataFrame) -> DataFrame:
-    counted = count_by(rows.where(check.among), *check.columns)
+    compared = rows.where(check.among)
+    if check.screened:
+        marked = compared.withColumn("_fingerprint", F.xxhash64(*check.columns))
+        compared, _ = split_by_keys(marked, count_by(marked, "_fingerprint").where(F.col(COPIES) > 1), ["_fingerprint"])
+    counted = count_by(compared, *check.columns)
     repeated = counted.where(F.col(COPIES) > 1).withColumnRenamed(COPIES, "occurrences")
     key = check.columns[0] if len(check.columns) == 1 else F.to_json(F.struct(*check.columns))
     return repeated.select(F.lit(number).alias("check_no"), _row_key(key), *_evidence(repeated))
@@ -135,7 +146,13 @@ def _repeated(number: int, check: Unique, rows: DataFrame) -> DataFrame:
 def _orphans(number: int, check: ForeignKey, rows: DataFrame, parent: DataFrame) -> DataFrame:
     named = rows.select(*dict.fromkeys([check.row_key, check.column]), copies(rows).alias(COPIES))
     known = parent.select(F.col(check.parent_column or check.column).alias(check.column))
-    orphans = without_keys_of(named, known, [check.column])
+    if check.hashed:
+        packed = {check.column: pack_hash(check.column)}
+        counted = count_by(named.withColumns(packed), *named.drop(COPIES).columns)
+        unknown = counted.join(known.withColumns(packed).distinct(), check.column, "left_anti")
+        orphans = unknown.withColumn(check.column, unpack_hash(check.column)).select(*named.columns)
+    else:
+        orphans = without_keys_of(named, known, [check.column])
     return orphans.select(F.lit(number).alias("check_no"), _row_key(check.row_key), *_evidence(orphans))
 
 

@@ -9,19 +9,19 @@ from runrate.vault.store import FACT, HUB, LINK, SATELLITE, Vault
 
 # The loads keep rows that fail checks 3, 4 and 9, which therefore measure the feed. The others test the loads.
 VAULT_CHECKS: dict[int, Check] = {
-    1: Unique(HUB, ("subscription_hk",)),
+    1: Unique(HUB, ("subscription_hk",), screened=True),
     2: RowRule(
         HUB,
         "subscription_hk is the hash of subscription_bk",
         offends="subscription_hk IS DISTINCT FROM sha2(subscription_bk, 256)",
         row_key="subscription_bk",
     ),
-    3: Unique(SATELLITE, SATELLITE_KEY),
+    3: Unique(SATELLITE, SATELLITE_KEY, screened=True),
     4: not_null(SATELLITE, "load_dts", row_key="subscription_hk"),
-    5: ForeignKey(SATELLITE, "subscription_hk", HUB, row_key="subscription_hk"),
-    6: Unique(LINK, tuple(LINK_KEYS)),
-    7: ForeignKey(LINK, "subscription_hk", HUB, row_key="subscription_hk"),
-    8: Unique(FACT, EVENT_KEY, among="event_type IS NOT NULL"),
+    5: ForeignKey(SATELLITE, "subscription_hk", HUB, row_key="subscription_hk", hashed=True),
+    6: Unique(LINK, tuple(LINK_KEYS), screened=True),
+    7: ForeignKey(LINK, "subscription_hk", HUB, row_key="subscription_hk", hashed=True),
+    8: Unique(FACT, EVENT_KEY, among="event_type IS NOT NULL", screened=True),
     9: not_null(FACT, "event_type", row_key="subscription_id"),
     10: ForeignKey(FACT, "subscription_id", HUB, row_key="subscription_id", parent_column="subscription_bk"),
 }

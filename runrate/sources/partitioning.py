@@ -9,6 +9,9 @@ from runrate.functions.periods import month_key
 
 UNDATED = "undated"
 
+# Files with fewer rows than this, on average, are worth a shuffle that joins them.
+_LEAST_ROWS_PER_FILE = 10_000
+
 
 class Partitioning(NamedTuple):
     """One folder per month of a date or time ``column``."""
@@ -28,6 +31,20 @@ class Partitioning(NamedTuple):
         """Shuffle rows for writing: a small partition gets one file, and a large one is split over many tasks."""
         return rows.withColumn(self.name, self.value()).hint("rebalance", self.name).drop(self.name)
 
+    def sort(self, rows: DataFrame) -> DataFrame:
+        """Order each task's rows as the writer would, so that columns added afterwards are not sorted or spilled."""
+        return rows.sortWithinPartitions(self.value())
+
+    def arrange_if_scattered(self, rows: DataFrame) -> DataFrame:
+        """``arrange`` rows only if writing them from the tasks that hold them would make many small files.
+
+        Finding that out takes a scan of the one column, so this is for rows that come straight from files.
+        """
+        pieces = rows.select(F.spark_partition_id().alias("task"), self.value().alias("month")).groupBy("task", "month")
+        files, fewest = F.count("*"), F.count_distinct("task") + F.count_distinct("month")
+        is_scattered = (files > 2 * fewest) & (F.avg("count") < _LEAST_ROWS_PER_FILE)
+        return self.arrange(rows) if pieces.count().agg(is_scattered).first()[0] else self.sort(rows)
+
 
 def by_month(column: str) -> Partitioning:
     """For tables that are loaded and read by period. Rows without a date form the partition ``undated``."""

@@ -9,6 +9,7 @@ from runrate.functions.billing import contracted_arr
 from runrate.functions.hashing import hash_diff, hash_key, pack_hash, unpack_hash
 from runrate.functions.money import to_cents, total
 from runrate.operators.frames import greatest_per_key, project, with_values
+from runrate.operators.skew import thin_hot_keys
 from runrate.operators.timeline import Timeline
 
 SATELLITE_KEY = ("subscription_hk", "load_dts")
@@ -114,6 +115,19 @@ def latest_events(events: DataFrame) -> DataFrame:
     return keyed.unionByName(events.where(F.col("event_type").isNull()))
 
 
+def arranged_latest_events(events: DataFrame, arrange: Arrange, stored: DataFrame | None = None) -> DataFrame:
+    """The ``latest_events`` of new and ``stored`` ones, laid out for writing by the same shuffle that finds them.
+
+    Each task gets a range of dates and subscriptions, so it holds whole keys and few months.
+    """
+    occasions = with_values(events, "event_type").withColumn("occasion", F.struct("event_date", "event_type"))
+    keyed = thin_hot_keys(occasions, "subscription_id", "occasion", EVENT_ORDER).drop("occasion")
+    if stored is not None:
+        keyed, events = keyed.unionByName(with_values(stored, "event_type")), events.unionByName(stored)
+    latest = greatest_per_key(keyed.repartitionByRange("event_date", "subscription_id"), EVENT_KEY, EVENT_ORDER)
+    return latest.unionByName(arrange(events.where(F.col("event_type").isNull())))
+
+
 def annual_revenue(fact: DataFrame, by: Sequence[str] = MART_CELL) -> DataFrame:
     """The vault's mart: ARR and subscriptions of the annual events known not to be churn."""
     counted = with_values(fact, "arr_amount").where(~F.col("is_churn"))

@@ -105,7 +105,7 @@ class Vault:
             merge.insert_new_keys(self.satellite, states, records.SATELLITE_KEY, load, stored_as=columns)
         else:
             # The two hashes outweigh the rest of a row, so the first and largest load adds them after its shuffle.
-            arranged = staged if in_months else self.satellite.partitioning.arrange(staged)
+            arranged = staged if in_months else self.satellite.partitioning.arrange_if_scattered(staged)
             self.satellite.append(records.satellite_rows(arranged), load, arranged=True)
 
     def load_changes(self, staged: DataFrame, load: Load | None = None, *, is_first: bool = False) -> None:
@@ -149,11 +149,11 @@ class Vault:
         events = records.status_events(staged)
         if strict:
             merge.refuse_repeated_keys(events, records.EVENT_KEY)
-        latest = records.latest_events(events)
         if not self.fact.has_files():
-            self.fact.append(latest, load)
+            latest = records.arranged_latest_events(events, self.fact.partitioning.arrange)
+            self.fact.append(latest, load, arranged=True)
             return
-        with materialized(latest) as delivery:
+        with materialized(records.latest_events(events)) as delivery:
             merge.upsert(self.fact, delivery, records.EVENT_KEY, load)
 
     def load_events_part(self, staged: DataFrame, load: Load) -> None:

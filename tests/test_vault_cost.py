@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from runrate.functions.hashing import pack_hash, unpack_hash
+from runrate.quality.vault_checks import integrity_report
 from runrate.sources.literals import literal_frame
 from runrate.vault.records import stage_feed
 from runrate.vault.store import Vault
 from tests.support.compare import assert_same_rows
-from tests.support.plans import bytes_shuffled_by
+from tests.support.plans import bytes_shuffled_by, shuffled_rows
 from tests.support.records import feed, state
 
 ROWS = 20_000
@@ -46,3 +47,19 @@ def test_the_compact_satellite_neither_shuffles_nor_stores_hashes_at_full_length
     assert bytes_shuffled_by(spark, lambda: vault.load_satellite(late)) < HASHES_AS_TEXT
     vault.load_changes(late)
     assert_same_rows(vault.changes.read(), vault.satellite.read().where("day(load_dts) = 5"))
+
+
+def test_the_integrity_checks_shuffle_no_hash_as_text(spark, vault):
+    vault.load_hub(delivery(spark).where("subscription_id != '7'"))
+    vault.load_satellite(delivery(spark).unionByName(delivery(spark).where("subscription_id = '7'")))
+    failures = []
+    cost = bytes_shuffled_by(spark, lambda: failures.extend(integrity_report(vault).where("NOT passed").collect()))
+    assert {row.check_no: row.failed_rows for row in failures} == {3: 1, 5: 2}
+    assert cost < 2 * HASHES_AS_TEXT
+
+
+def test_the_first_load_of_the_fact_shuffles_each_event_once(spark, vault):
+    before = shuffled_rows(spark)
+    vault.load_fact(delivery(spark))
+    assert shuffled_rows(spark) - before < 1.1 * ROWS
+    assert vault.events().count() == ROWS
