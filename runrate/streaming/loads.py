@@ -12,7 +12,7 @@ from runrate.sources.scratch import materialized
 from runrate.sources.warehouse import Load, Warehouse
 from runrate.star.book import latest_records, priced_states
 from runrate.streaming.job import StreamingJob
-from runrate.vault.records import satellite_rows, stage_feed
+from runrate.vault.records import satellite_columns, satellite_rows, stage_feed
 from runrate.vault.store import Vault
 
 
@@ -39,7 +39,7 @@ class VaultLoad(StreamingJob):
         side_by_side(
             self.spark,
             lambda: vault.load_events_part(batch, load),
-            lambda: vault.satellite.append(satellite_rows(batch), load),
+            lambda: merge.append_as(vault.satellite, batch, satellite_columns(batch), load),
             lambda: vault.load_hub(batch, load),
         )
 

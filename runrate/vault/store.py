@@ -16,7 +16,7 @@ from runrate.sources.literals import empty_frame
 from runrate.sources.partitioning import by_month, year_of
 from runrate.sources.scratch import materialized
 from runrate.sources.views import attach_table
-from runrate.sources.warehouse import Load, Warehouse
+from runrate.sources.warehouse import Load, Snapshot, Warehouse
 from runrate.vault import records
 
 HUB = "hub_subscription"
@@ -160,22 +160,23 @@ class Vault:
         """Take part of a delivery into fact and mart, so that the latest event per key wins whichever part brought it.
 
         Each subscription adds to the mart's cells by itself, so the mart moves by what the part's subscriptions
-        add now less what they added before. It is written first, while the fact still says what that was.
+        add now less what they added before. The fact is published last, so a repeat still finds what that was.
         """
         if self.fact.has_applied(load):
             return
         events = records.status_events(staged)
         months = self.fact.partitions_of(events)
 
-        def merged(stored: DataFrame) -> DataFrame:
-            return records.latest_events(stored.unionByName(events))
+        def share_of_mart(fact: Snapshot) -> DataFrame:
+            whole_years = fact.read_years(set(map(year_of, months)))
+            return records.annual_revenue(split_by_keys(whole_years, events, ["subscription_id"])[0])
 
-        whole_years = self.fact.current().read_years(set(map(year_of, months)))
-        before, _ = split_by_keys(whole_years, events, ["subscription_id"])
-        withdrawn = records.annual_revenue(before).withColumns({name: -F.col(name) for name in records.MART_MEASURES})
-        changes = records.annual_revenue(merged(before)).unionByName(withdrawn)
+        merged = partial(records.arranged_latest_events, events, self.fact.partitioning.arrange)
+        draft = merge.draft_revision(self.fact, months, events.select(*records.EVENT_KEY), merged, load)
+        negated = {name: -F.col(name) for name in records.MART_MEASURES}
+        changes = share_of_mart(draft).unionByName(share_of_mart(self.fact.current()).withColumns(negated))
         merge.add_to_totals(self.mart, changes, records.MART_CELL, load, keep=F.col("active_annual_subscriptions") > 0)
-        merge.revise_keys(self.fact, months, events.select("subscription_id"), merged, load)
+        self.fact.publish(draft)
 
     def load_mart(self, load: Load | None = None) -> None:
         """Rebuild the mart from the whole fact."""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from runrate.functions.hashing import pack_hash, unpack_hash
 from runrate.quality.vault_checks import integrity_report
 from runrate.sources.literals import literal_frame
+from runrate.sources.warehouse import Load
+from runrate.streaming.loads import VaultLoad
 from runrate.vault.records import stage_feed
 from runrate.vault.store import Vault
 from tests.support.compare import assert_same_rows
@@ -63,3 +65,9 @@ def test_the_first_load_of_the_fact_shuffles_each_event_once(spark, vault):
     vault.load_fact(delivery(spark))
     assert shuffled_rows(spark) - before < 1.1 * ROWS
     assert vault.events().count() == ROWS
+
+
+def test_a_streamed_batch_shuffles_less_than_one_hash_per_row_for_all_four_tables(spark, warehouse, vault):
+    job = VaultLoad(warehouse)
+    assert bytes_shuffled_by(spark, lambda: job.apply(delivery(spark), Load(job.name, "0"))) < HASHES_AS_TEXT
+    assert [table.read().count() for table in (vault.hub, vault.satellite, vault.fact)] == [ROWS] * 3
