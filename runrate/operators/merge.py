@@ -58,15 +58,24 @@ def insert_new_keys(
     table.append(rows, load)
 
 
-def insert_new_rows(table: Table, rows: DataFrame, load: Load | None = None) -> None:
-    """Add each distinct row that is not stored yet, comparing all columns with null equal to null."""
+def insert_new_rows(
+    table: Table, rows: DataFrame, load: Load | None = None, *, stored_as: Mapping[str, Column] | None = None
+) -> None:
+    """Add each distinct row that is not stored yet, comparing all columns with null equal to null.
+
+    ``stored_as`` is as for ``insert_new_keys``, and must keep different rows different.
+    """
     if table.has_applied(load):
         return
-    seen = rows.withColumn("_is_new", F.lit(True))
-    if table.has_files():
-        seen = seen.unionByName(_possible_matches(table, rows, rows.columns).withColumn("_is_new", F.lit(False)))
-    distinct = seen.groupBy(*rows.columns).agg(F.every("_is_new").alias("_is_new"))
-    table.append(distinct.where("_is_new").drop("_is_new"), load)
+    columns = stored_as or {name: F.col(name) for name in rows.columns}
+
+    def unmatched(new: DataFrame, stored: DataFrame) -> DataFrame:
+        known = stored.withColumn("_is_new", F.lit(False))
+        seen = new.withColumn("_is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+        unstored = [F.first(name).alias(name) for name in rows.columns if name not in columns]
+        return seen.groupBy(*columns).agg(F.every("_is_new").alias("_is_new"), *unstored).where("_is_new")
+
+    _insert_narrow(table, rows, columns, list(columns), load, unmatched, distinct=True)
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
@@ -149,14 +158,16 @@ def _insert_narrow(
     keys: Sequence[str],
     load: Load | None,
     unmatched: Callable[[DataFrame, DataFrame], DataFrame],
+    *,
+    distinct: bool = False,
 ) -> None:
-    """Add the rows that are ``unmatched`` among the stored keys.
+    """Add the rows that are ``unmatched`` among the stored keys, or only the ``distinct`` ones of them.
 
     The two sides first meet as 64-bit fingerprints of their keys. Only rows whose fingerprint may be on both
     sides are compared in full.
     """
     if not table.has_files():
-        append_as(table, rows, stored_as, load)
+        append_as(table, rows.distinct() if distinct else rows, stored_as, load)
         return
     current, fingerprint = table.current(), F.xxhash64(*keys)
     delivered = rows.withColumns(dict(stored_as)).withColumn(_FINGERPRINT, fingerprint)
@@ -167,4 +178,5 @@ def _insert_narrow(
     with materialized(sought.join(found.distinct(), _FINGERPRINT, "left_semi")) as shared:
         doubtful, new = split_by_keys(delivered, shared, [_FINGERPRINT])
         rivals, _ = split_by_keys(stored, shared, [_FINGERPRINT])
-        append_as(table, new.unionByName(unmatched(doubtful, rivals)).select(*rows.columns), stored_as, load)
+        added = new.select(*rows.columns).unionByName(unmatched(doubtful, rivals).select(*rows.columns))
+        append_as(table, added.distinct() if distinct else added, stored_as, load)

@@ -12,7 +12,7 @@ from runrate.sources.scratch import materialized
 from runrate.sources.warehouse import Load, Warehouse
 from runrate.star.book import latest_records, priced_states
 from runrate.streaming.job import StreamingJob
-from runrate.vault.records import satellite_columns, satellite_rows, stage_feed
+from runrate.vault.records import satellite_columns, satellite_states, stage_feed
 from runrate.vault.store import Vault
 
 
@@ -60,11 +60,11 @@ class SatelliteAppend(StreamingJob):
         self.appended_tables = [self.satellite, self.quarantine]
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        usable = satellite_rows(with_values(stage_feed(batch), "load_dts"))
+        usable = satellite_states(with_values(stage_feed(batch), "load_dts"))
         unusable = batch.where(F.col("subscription_id").isNull() | F.col("load_dts").isNull())
         side_by_side(
             self.spark,
-            lambda: merge.insert_new_rows(self.satellite, usable, load),
+            lambda: merge.insert_new_rows(self.satellite, usable, load, stored_as=satellite_columns(usable)),
             lambda: self.quarantine.append(unusable, load),
         )
 

@@ -10,7 +10,7 @@ from runrate.functions.hashing import pack_hash, unpack_hash
 from runrate.quality.vault_checks import integrity_report
 from runrate.sources.literals import literal_frame
 from runrate.sources.warehouse import Load
-from runrate.streaming.loads import VaultLoad
+from runrate.streaming.loads import SatelliteAppend, VaultLoad
 from runrate.vault.records import stage_feed
 from runrate.vault.store import Vault
 from tests.support.compare import assert_same_rows
@@ -71,3 +71,11 @@ def test_a_streamed_batch_shuffles_less_than_one_hash_per_row_for_all_four_table
     job = VaultLoad(warehouse)
     assert bytes_shuffled_by(spark, lambda: job.apply(delivery(spark), Load(job.name, "0"))) < HASHES_AS_TEXT
     assert [table.read().count() for table in (vault.hub, vault.satellite, vault.fact)] == [ROWS] * 3
+
+
+def test_the_streamed_satellite_shuffles_hashes_only_for_copies(spark, warehouse):
+    job = SatelliteAppend(warehouse)
+    job.apply(delivery(spark), Load(job.name, "0"))
+    batch = delivery(spark, "2024-01-11").unionByName(delivery(spark).where("length(subscription_id) < 3"))
+    assert bytes_shuffled_by(spark, lambda: job.apply(batch, Load(job.name, "1"))) < HASHES_AS_TEXT
+    assert job.result().count() == 2 * ROWS
