@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from runrate.concurrency import side_by_side
 from runrate.errors import RefusedError
+from runrate.functions.hashing import pack_hash
 from runrate.functions.money import TOTAL, or_zero
 from runrate.operators.frames import pair_up, union_all
 from runrate.operators.merge import refuse_repeated_keys
@@ -119,8 +120,8 @@ def control_totals(vault: Vault) -> DataFrame:
     """Rows, subscriptions and a sum for each stored table, by which two loads can be compared."""
     controls = (
         (vault.stage, "subscription_id", "mrr_amount"),
-        (vault.hub, "subscription_hk", None),
-        (vault.satellite, "subscription_hk", "mrr_amount"),
+        (vault.hub, pack_hash("subscription_hk"), None),
+        (vault.satellite, pack_hash("subscription_hk"), "mrr_amount"),
         (vault.fact, "subscription_id", "mrr_amount"),
         (vault.mart, None, "arr"),
     )
@@ -128,7 +129,7 @@ def control_totals(vault: Vault) -> DataFrame:
         table.read().agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            (F.count_distinct(key) if key else F.lit(None)).cast("bigint").alias("subscriptions"),
+            (F.lit(None) if key is None else F.count_distinct(key)).cast("bigint").alias("subscriptions"),
             (F.sum(amount) if amount else F.lit(None)).cast(TOTAL).alias("control_total"),
         )
         for table, key, amount in controls

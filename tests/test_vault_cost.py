@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runrate.functions.hashing import pack_hash, unpack_hash
+from runrate.plans import vault_load
 from runrate.quality.vault_checks import integrity_report
 from runrate.sources.literals import literal_frame
 from runrate.sources.warehouse import Load
@@ -79,3 +80,13 @@ def test_the_streamed_satellite_shuffles_hashes_only_for_copies(spark, warehouse
     batch = delivery(spark, "2024-01-11").unionByName(delivery(spark).where("length(subscription_id) < 3"))
     assert bytes_shuffled_by(spark, lambda: job.apply(batch, Load(job.name, "1"))) < HASHES_AS_TEXT
     assert job.result().count() == 2 * ROWS
+
+
+def test_control_totals_count_hash_keys_without_shuffling_them_as_text(spark, vault):
+    vault.create_tables()
+    vault.load_hub(delivery(spark))
+    vault.load_satellite(delivery(spark))
+    totals = []
+    cost = bytes_shuffled_by(spark, lambda: totals.extend(vault_load.control_totals(vault).collect()))
+    assert [row.subscriptions for row in totals if row.row_count] == [ROWS, ROWS]
+    assert cost < 1.5 * HASHES_AS_TEXT
