@@ -78,7 +78,8 @@ class Vault:
     def load_raw(self, feed: DataFrame, load: Load | None = None) -> None:
         """Replace the whole raw table with a delivery."""
         columns = self.raw.create(FEED_SCHEMA).current().columns
-        self.raw.replace(feed.select(*(F.col(name).cast(kind) for name, kind in columns.items())), load=load)
+        typed = feed.select(*(F.col(name).cast(kind) for name, kind in columns.items()))
+        self.raw.replace(self.raw.partitioning.arrange_if_scattered(typed), load=load, arranged=True)
 
     def load_stage(self, feed: DataFrame, load: Load | None = None) -> None:
         """Replace the staging table with the staged rows of a delivery."""

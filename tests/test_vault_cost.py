@@ -90,3 +90,12 @@ def test_control_totals_count_hash_keys_without_shuffling_them_as_text(spark, va
     cost = bytes_shuffled_by(spark, lambda: totals.extend(vault_load.control_totals(vault).collect()))
     assert [row.subscriptions for row in totals if row.row_count] == [ROWS, ROWS]
     assert cost < 1.5 * HASHES_AS_TEXT
+
+
+@pytest.mark.parametrize(("month", "is_shuffled"), [("id div 100", False), ("id % 12", True)])
+def test_a_raw_delivery_is_shuffled_only_if_its_months_are_scattered(spark, vault, month, is_shuffled):
+    stamps = spark.range(1200, numPartitions=12).selectExpr(f"make_date(2024, 1 + {month}, 1) AS load_dts")
+    before = shuffled_rows(spark)
+    vault.load_raw(stamps.crossJoin(F.broadcast(feed(spark, state()).drop("load_dts"))))
+    assert (shuffled_rows(spark) - before >= 1200) == is_shuffled
+    assert (vault.raw.read().count(), len(vault.raw.read().inputFiles())) == (1200, 12)
