@@ -105,8 +105,9 @@ class Vault:
             states, columns = records.satellite_states(staged), records.satellite_columns(staged)
             merge.insert_new_keys(self.satellite, states, records.SATELLITE_KEY, load, stored_as=columns)
         else:
-            # The two hashes outweigh the rest of a row, so the first and largest load adds them after its shuffle.
-            arranged = staged if in_months else self.satellite.partitioning.arrange_if_scattered(staged)
+            # The two hashes outweigh the rest of a row, so the first and largest load adds them last of all.
+            partitioning = self.satellite.partitioning
+            arranged = partitioning.sort(staged) if in_months else partitioning.arrange_if_scattered(staged)
             self.satellite.append(records.satellite_rows(arranged), load, arranged=True)
 
     def load_changes(self, staged: DataFrame, load: Load | None = None, *, is_first: bool = False) -> None:

@@ -99,3 +99,10 @@ def test_a_raw_delivery_is_shuffled_only_if_its_months_are_scattered(spark, vaul
     vault.load_raw(stamps.crossJoin(F.broadcast(feed(spark, state()).drop("load_dts"))))
     assert (shuffled_rows(spark) - before >= 1200) == is_shuffled
     assert (vault.raw.read().count(), len(vault.raw.read().inputFiles())) == (1200, 12)
+
+
+def test_a_whole_further_delivery_shuffles_less_than_two_hashes_per_row(spark, vault):
+    vault_load.load_delivery(vault, delivery(spark))
+    further = delivery(spark, "2024-01-11")
+    assert bytes_shuffled_by(spark, lambda: vault_load.load_delivery(vault, further)) < 2 * HASHES_AS_TEXT
+    assert [table.read().count() for table in (vault.hub, vault.satellite, vault.fact)] == [ROWS, 2 * ROWS, ROWS]
